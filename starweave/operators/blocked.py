@@ -1,0 +1,72 @@
+"""Fitting through MLlib's blocked solver, for ranks too wide to solve in columns.
+
+MLlib keeps all cells of an id in one block, so it suits data without extreme hot keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starweave.operators.indexing import build_dictionary, split_dictionary, with_numbers
+from starweave.operators.matrix import merged_cells, single_cells
+from starweave.operators.model import FactorModel, Settings
+from starweave.operators.skew import task_count
+from starweave.sides import Side
+from starweave.sources.scratch import materialize, materialize_measured, shared_folder
+
+# Normal equations take about rank squared columns, and nonnegative ones 2 ** rank solves.
+MAX_COLUMN_RANK = 10
+MAX_NONNEGATIVE_COLUMN_RANK = 4
+
+
+def needs_blocks(settings: Settings) -> bool:
+    """Whether the settings ask for the blocked solver, or are too wide for the other one."""
+    widest = MAX_NONNEGATIVE_COLUMN_RANK if settings.nonnegative else MAX_COLUMN_RANK
+    return bool(settings.user_blocks or settings.business_blocks) or settings.rank > widest
+
+
+def fit_blocked(ratings: DataFrame, settings: Settings) -> FactorModel:
+    """Number the ids, fit with MLlib, and key the vectors by their text ids again."""
+    if settings.start != "seeded":
+        raise ValueError("the blocked solver draws its own start from the seed")
+    spark = ratings.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+    dictionaries = split_dictionary(build_dictionary(ratings))
+    cells = merged_cells(ratings) if settings.implicit else single_cells(ratings)
+    numbered = with_numbers(cells, dictionaries).select("user_no", "business_no", "n", "total")
+    numbered, measured = materialize_measured(numbered, n_cells=F.count("*"))
+    if measured["n_cells"]:
+        fitted = _estimator(settings, task_count(numbered)).fit(numbered)
+        factors = {Side.USER: fitted.userFactors, Side.BUSINESS: fitted.itemFactors}
+    else:
+        factors = dict.fromkeys(Side, spark.createDataFrame([], "id int, features array<float>"))
+
+    def table(side: Side) -> DataFrame:
+        vectors = factors[side].selectExpr("id AS id_no", "features::array<double> AS vector")
+        means = numbered.groupBy(F.col(side.number).alias("id_no")).agg(
+            F.expr("sum(total) / sum(n) AS mean_stars")
+        )
+        return materialize(dictionaries[side].join(means, "id_no").join(vectors, "id_no"))
+
+    return FactorModel(table(Side.USER), table(Side.BUSINESS), settings)
+
+
+def _estimator(settings: Settings, default_blocks: int) -> ALS:
+    return ALS(
+        userCol=Side.USER.number,
+        itemCol=Side.BUSINESS.number,
+        ratingCol="total",
+        rank=settings.rank,
+        regParam=settings.reg,
+        maxIter=settings.sweeps,
+        nonnegative=settings.nonnegative,
+        implicitPrefs=settings.implicit,
+        alpha=settings.alpha,
+        seed=settings.seed,
+        numUserBlocks=settings.user_blocks or default_blocks,
+        numItemBlocks=settings.business_blocks or default_blocks,
+    )
