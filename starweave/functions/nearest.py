@@ -7,7 +7,8 @@ block, and bound the scores in a block without looking at it.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +17,182 @@ from pyspark import cloudpickle
 
 # Scores that agree to this many decimals are tied, and the lower id wins.
 SCORE_DECIMALS = 9
-_QUERIES_PER_STEP = 512
-_ITEMS_PER_STEP = 512
+# Nearby vectors are handled in bundles of at most this many.
+_BUNDLE_SIZE = 256
+_WIDE = 16
+# So many bundles of items are scored at once.
+_BUNDLES_PER_STEP = 16
+# The likeliest items of a step go first, and their scores rule out most of the others.
+_TURNS = (64,)
 # Bounds are widened by more than their floating-point error.
-_LENGTH_SLACK = 1e-12
-_ANGLE_SLACK = 1e-7
-
-# Items in id order, and their places in steps from long to short, each with its greatest length.
-Block = tuple[pa.RecordBatch, list[tuple[float, np.ndarray]]]
+_SLACK = 1e-12
 
 # The helpers travel with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class Balls(NamedTuple):
+    """For each of some sets of vectors, a ball that holds the set and its greatest length."""
+
+    centre: np.ndarray
+    radius: np.ndarray
+    longest: np.ndarray
+
+    @classmethod
+    def around(cls, sets: Iterable[np.ndarray]) -> Balls:
+        """The balls of non-empty matrices of vectors."""
+        described = [(x.mean(0), _lengths(x - x.mean(0)).max(), _lengths(x).max()) for x in sets]
+        return cls(*map(np.array, zip(*described)))
+
+    @classmethod
+    def of_points(cls, points: np.ndarray) -> Balls:
+        """Every vector as a set of its own."""
+        return cls(points, np.zeros(len(points)), _lengths(points))
+
+    def take(self, places: np.ndarray) -> Balls:
+        """The balls at some places."""
+        return Balls(*(column[places] for column in self))
+
+    def ceilings(self, directions: np.ndarray, within: float = 0.0) -> np.ndarray:
+        """The highest score in each ball for a unit vector ``within`` a distance of each direction.
+
+        A score can't pass the ball's far edge, and it falls short of the greatest length by more
+        the farther the ball lies to the side. The second bound is the tight one for cosines.
+        """
+        along, out = directions @ self.centre.T, _lengths(self.centre)
+        longest = np.maximum(self.longest, _SLACK)
+        squared = out**2 - 2 * longest * along + (longest * _lengths(directions)[:, None]) ** 2
+        aside = (np.sqrt(squared.clip(0)) - self.radius - within * longest).clip(0)
+        far_edge = along + self.radius + within * out
+        return np.minimum(far_edge, longest - aside**2 / (2 * longest)) + _SLACK * longest
+
+
+class Block:
+    """``id, vector`` rows, prepared for scoring."""
+
+    def __init__(self, items: pa.Table):
+        self._items = items.select(["id", "vector"]).sort_by("id").combine_chunks().to_batches()[0]
+        vectors = to_matrix(self._items["vector"])
+        self._bundles = list(_bundles(vectors))
+        self._balls = Balls.around(vectors[bundle] for bundle in self._bundles)
+
+    def best_matches(self, queries: pa.Table, k: int, margin: float) -> pa.ListArray:
+        """Each query's best ``k`` items as ``id, score, vector``.
+
+        Items in a query's ``excluded`` list are skipped. So are those that can't beat, by more
+        than ``margin``, the query's ``floor`` or its k-th best so far.
+        """
+        points, floors = to_matrix(queries["vector"]), queries["floor"].to_numpy()
+        banned = self._places_of(queries["excluded"])
+        scores, places = np.empty((len(points), k)), np.empty((len(points), k), dtype=np.int64)
+        for rows in _query_bundles(points):
+            leaders = _Leaders(points[rows], floors[rows], banned.take(rows), k, margin)
+            self._scan(leaders)
+            scores[rows], places[rows] = leaders.scores, leaders.places
+
+        found = scores > -np.inf
+        chosen = self._items.take(places[found]).add_column(1, "score", pa.array(scores[found]))
+        return _to_lists(chosen.to_struct_array(), found.sum(axis=1))
+
+    def _places_of(self, id_lists: pa.ChunkedArray) -> pa.ListArray:
+        ids = pc.list_flatten(id_lists).combine_chunks()
+        places = pc.index_in(ids, self._items["id"]) if len(ids) else pa.array([], pa.int32())
+        return _to_lists(places, pc.list_value_length(id_lists).fill_null(0).to_numpy())
+
+    def _scan(self, leaders: _Leaders) -> None:
+        """Score the most promising items first, until no bundle can hold a better one."""
+        vectors, reach = to_matrix(self._items["vector"]), leaders.reach(self._balls)
+        waiting = np.argsort(-reach - self._balls.centre @ leaders.heading)
+        while len(waiting := waiting[reach[waiting] > leaders.lowest_need()]):
+            step, waiting = np.split(waiting, [_BUNDLES_PER_STEP])
+            places = np.concatenate([self._bundles[bundle] for bundle in step])
+            items = Balls.of_points(vectors.take(places, axis=0))
+            own_reach = leaders.reach(items)
+            for turn in np.split(np.argsort(-items.centre @ leaders.heading), _TURNS):
+                turn = turn[own_reach[turn] > leaders.lowest_need()]
+                if len(turn):
+                    turn = turn[np.argsort(places[turn])]
+                    leaders.offer(places[turn], items.centre.take(turn, axis=0))
+
+
+class _Seekers:
+    """Queries of similar direction, each with the score that an item must beat."""
+
+    def __init__(self, points: np.ndarray, to_beat: np.ndarray):
+        self._points, self._to_beat = points, to_beat
+        self._directions, self._lengths = _directions(points), _lengths(points)
+        (self.heading,), (self._spread,), _ = Balls.around([self._directions])
+
+    def reach(self, balls: Balls) -> np.ndarray:
+        """For each ball, the highest score of any of the queries, per unit of query length."""
+        return balls.ceilings(self.heading[None], self._spread)[0]
+
+    def lowest_need(self) -> float:
+        """The :meth:`reach` that a ball must pass to be of use to some query."""
+        of_zero = np.where(self._to_beat < 0, -np.inf, np.inf)
+        return np.divide(self._to_beat, self._lengths, out=of_zero, where=self._lengths > 0).min()
+
+    def may_gain_from(self, balls: Balls) -> np.ndarray:
+        """For each query and ball, whether the ball could hold a high enough score."""
+        return self._lengths[:, None] * balls.ceilings(self._directions) > self._to_beat[:, None]
+
+
+class _Leaders(_Seekers):
+    """Queries with the ``scores`` and ``places`` of their best ``k`` items so far."""
+
+    def __init__(
+        self, points: np.ndarray, floors: np.ndarray, banned: pa.ListArray, k: int, margin: float
+    ):
+        super().__init__(points, floors + margin)
+        self._k, self._margin = k, margin
+        self._banned_row = pc.list_parent_indices(banned).to_numpy()
+        self._banned_place = banned.flatten().to_numpy()
+        self.scores = np.full((len(points), k), -np.inf)
+        self.places = np.zeros((len(points), k), dtype=np.int64)
+
+    def offer(self, places: np.ndarray, vectors: np.ndarray) -> None:
+        """Score the items at some ascending places, and keep those that lead."""
+        scores = self._points @ vectors.T
+        column = places.searchsorted(self._banned_place)
+        here = places.take(column, mode="clip") == self._banned_place
+        scores[self._banned_row[here], column[here]] = -np.inf
+
+        gains = scores > self._to_beat[:, None]
+        rows, useful = np.flatnonzero(gains.any(axis=1)), gains.any(axis=0)
+        if not len(rows):
+            return
+        best, columns = _row_maxima(scores[rows].compress(useful, axis=1), self._k)
+        pooled_scores = np.hstack([self.scores[rows], best])
+        pooled_places = np.hstack([self.places[rows], places[useful][columns]])
+        kept = np.lexsort((pooled_places, -pooled_scores.round(SCORE_DECIMALS)))[:, : self._k]
+        self.scores[rows] = np.take_along_axis(pooled_scores, kept, axis=1)
+        self.places[rows] = np.take_along_axis(pooled_places, kept, axis=1)
+        self._to_beat = np.maximum(self._to_beat, self.scores[:, -1] + self._margin)
+
+
+def most_promising_cell(queries: pa.Table, cells: Balls) -> pa.ListArray:
+    """For each query a list of one cell: that whose centre it scores highest."""
+    points = to_matrix(queries["vector"])
+    steps = np.split(points, range(_BUNDLE_SIZE, len(points), _BUNDLE_SIZE))
+    best = np.concatenate([(step @ cells.centre.T).argmax(axis=1) for step in steps])
+    return _to_lists(pa.array(best), np.ones_like(best))
+
+
+def rival_cells(queries: pa.Table, cells: Balls, margin: float) -> pa.ListArray:
+    """For each query the cells, other than its own ``cell``, that could beat its ``floor``."""
+    points = to_matrix(queries["vector"])
+    floors, own = queries["floor"].to_numpy(), queries["cell"].to_numpy()
+    bundles, lists = list(_query_bundles(points)), []
+    for rows in bundles:
+        seekers = _Seekers(points[rows], floors[rows] + margin)
+        near = np.flatnonzero(seekers.reach(cells) > seekers.lowest_need())
+        rivals = seekers.may_gain_from(cells.take(near)) & (near != own[rows, None])
+        lists.append(_to_lists(pa.array(near[rivals.nonzero()[1]]), rivals.sum(axis=1)))
+    return pa.concat_arrays(lists).take(np.argsort(np.concatenate(bundles)))
+
+
 def by_group(rows: pa.Table) -> Iterator[tuple[object, pa.Table]]:
-    """Each value of the ``group`` column with its rows."""
+    """Each value of the ``group`` column with its rows, which keep their order."""
     coded = rows["group"].combine_chunks().dictionary_encode(null_encoding="encode")
     codes = coded.indices.to_numpy()
     members = np.split(np.argsort(codes, kind="stable"), np.bincount(codes).cumsum())
@@ -38,58 +200,26 @@ def by_group(rows: pa.Table) -> Iterator[tuple[object, pa.Table]]:
         yield group, rows.take(places)
 
 
-def in_steps(queries: pa.Table) -> list[pa.RecordBatch]:
-    """Batches small enough for their scores to stay in the processor's cache."""
-    return queries.combine_chunks().to_batches(_QUERIES_PER_STEP)
-
-
-def make_block(items: pa.Table) -> Block:
-    """Prepare ``id, vector`` rows for scoring."""
-    items = items.select(["id", "vector"]).sort_by("id").combine_chunks().to_batches()[0]
-    lengths = np.linalg.norm(_to_matrix(items["vector"]), axis=1)
-    by_length = np.argsort(-lengths, kind="stable")
-    steps = np.split(by_length, range(_ITEMS_PER_STEP, len(by_length), _ITEMS_PER_STEP))
-    return items, [(lengths[step[0]] * (1 + _LENGTH_SLACK), np.sort(step)) for step in steps]
-
-
-def best_matches(queries: pa.RecordBatch, block: Block, k: int, margin: float) -> pa.ListArray:
-    """Each query's best ``k`` items as ``id, score, vector``.
-
-    Items in a query's ``excluded`` list are skipped. So are those that can't beat, by more than
-    ``margin``, the query's ``floor`` or its k-th best so far.
-    """
-    items, steps = block
-    points, vectors = _to_matrix(queries["vector"]), _to_matrix(items["vector"])
-    lengths = np.linalg.norm(points, axis=1)
-    floor = queries["floor"].to_numpy().copy()
-    banned_row = pc.list_parent_indices(queries["excluded"]).to_numpy()
-    banned = _places_of(pc.list_flatten(queries["excluded"]), items["id"])
-    best_score = np.full((len(points), k), -np.inf)
-    best_item = np.zeros((len(points), k), dtype=np.int64)
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long vectors as the rows of a matrix."""
+    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
 
-    for longest, step in steps:
-        rows = np.flatnonzero(lengths * longest > floor + margin)
-        if not len(rows):
-            break
-        scores = points[rows] @ vectors[step].T
-        hit = np.isin(banned, step) & np.isin(banned_row, rows)
-        scores[rows.searchsorted(banned_row[hit]), step.searchsorted(banned[hit])] = -np.inf
-        improves = scores.max(axis=1) > floor[rows] + margin
-        rows, (new_score, columns) = rows[improves], _row_maxima(scores[improves], k)
-        pool_score = np.hstack([best_score[rows], new_score])
-        pool_item = np.hstack([best_item[rows], step[columns]])
-        kept = np.lexsort((pool_item, -pool_score.round(SCORE_DECIMALS)))[:, :k]
-        best_score[rows] = np.take_along_axis(pool_score, kept, axis=1)
-        best_item[rows] = np.take_along_axis(pool_item, kept, axis=1)
-        floor[rows] = np.maximum(floor[rows], best_score[rows, -1])
 
-    found = best_score > -np.inf
-    chosen = items.take(best_item[found]).add_column(1, "score", pa.array(best_score[found]))
-    return _to_lists(chosen.to_struct_array(), found.sum(axis=1))
+def _query_bundles(points: np.ndarray) -> Iterator[np.ndarray]:
+    """Bundles by direction. Wide vectors gain more from large products than from tight bundles."""
+    return _bundles(_directions(points), _BUNDLE_SIZE * (4 if points.shape[1] >= _WIDE else 1))
 
 
-def _places_of(wanted: pa.Array, ids: pa.Array) -> np.ndarray:
-    return pc.index_in(wanted, ids).to_numpy() if len(wanted) else np.zeros(0, dtype=np.int64)
+def _bundles(points: np.ndarray, size: int = _BUNDLE_SIZE) -> Iterator[np.ndarray]:
+    """The row numbers in compact bundles, made by halving along the axis that varies most."""
+    pending = [np.arange(len(points))]
+    while pending:
+        rows = pending.pop()
+        if len(rows) <= size:
+            yield rows
+        else:
+            half, axis = len(rows) // 2, points[rows].var(axis=0).argmax()
+            pending += np.split(rows[np.argpartition(points[rows, axis], half)], [half])
 
 
 def _row_maxima(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,49 +234,13 @@ def _row_maxima(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(values), np.column_stack(columns)
 
 
-def enclosing_cone(vectors: pa.ChunkedArray) -> dict[str, object]:
-    """A cone around some vectors: its ``axis`` and ``angle``, and their extreme lengths."""
-    directions, lengths = _directions(_to_matrix(vectors))
-    axis = _directions(directions.mean(axis=0, keepdims=True))[0][0]
-    angle = np.arccos(np.clip(directions @ axis, -1, 1)).max() + _ANGLE_SLACK
-    return {"axis": axis, "angle": angle, "shortest": lengths.min(), "longest": lengths.max()}
-
-
-def most_promising_cell(queries: pa.RecordBatch, cones: pa.Table) -> pa.ListArray:
-    """For each query a list of one cell: the highest bound, and of equal ones the best aligned."""
-    bounds, cosine = _score_bounds(queries["vector"], cones)
-    best = (bounds + 1e-3 * np.abs(bounds) * cosine).argmax(axis=1)
-    return _to_lists(cones["cell"].combine_chunks().take(best), np.ones(len(best), dtype=int))
-
-
-def rival_cells(queries: pa.RecordBatch, cones: pa.Table, margin: float) -> pa.ListArray:
-    """For each query the cells, other than its own ``cell``, that could beat its ``floor``."""
-    cells = cones["cell"].to_numpy()
-    bounds, _ = _score_bounds(queries["vector"], cones)
-    rivals = bounds > queries["floor"].to_numpy()[:, None] + margin
-    rivals &= cells != queries["cell"].to_numpy()[:, None]
-    return _to_lists(pa.array(cells[rivals.nonzero()[1]]), rivals.sum(axis=1))
-
-
-def _score_bounds(vectors: pa.Array, cones: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """For each query and cone: the highest score it can hold, and the cosine to its axis."""
-    directions, lengths = _directions(_to_matrix(vectors))
-    cosine = np.clip(directions @ _to_matrix(cones["axis"]).T, -1, 1)
-    angle = np.minimum(cones["angle"].to_numpy(), np.pi)
-    to_edge = cosine * np.cos(angle) + np.sqrt(1 - cosine * cosine) * np.sin(angle)
-    closest = np.where(cosine >= np.cos(angle), 1.0, to_edge) + _LENGTH_SLACK
-    reach = np.where(closest > 0, cones["longest"].to_numpy(), cones["shortest"].to_numpy())
-    return lengths[:, None] * reach * closest, cosine
-
+def _lengths(points: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", points, points))
 
-def _directions(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.linalg.norm(points, axis=1)
-    return points / np.where(lengths > 0, lengths, 1.0)[:, None], lengths
 
-
-def _to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long vectors as the rows of a matrix."""
-    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
+def _directions(points: np.ndarray) -> np.ndarray:
+    lengths = _lengths(points)
+    return points / np.where(lengths > 0, lengths, 1.0)[:, None]
 
 
 def _to_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:

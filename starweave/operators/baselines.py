@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starweave.operators.matrix import CachedStarMatrix, StarMatrix, merged_cells
 from starweave.operators.skew import lookup
 from starweave.sides import Side
-from starweave.sources.scratch import materialize, materialize_measured
+from starweave.sources.scratch import discard, materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -73,7 +73,7 @@ class _OffsetSystem:
 
     def solve(self, tolerance: float, max_steps: int) -> DataFrame:
         """Run conjugate gradients in the form of Chronopoulos and Gear: one pass for each step."""
-        state = self._initial_state()
+        stored = state = self._initial_state()
         length = last_progress = None
         for step in range(max_steps):
             state, sums = materialize_measured(
@@ -83,6 +83,8 @@ class _OffsetSystem:
                 # The system is diagonally dominant, so this bounds the error of every offset.
                 error=F.expr("coalesce(max(abs(residual) / row_sum), 0D)"),
             )
+            discard(stored)
+            stored = state
             logger.info("offsets, step %d: error at most %.3g", step, sums["error"])
             if sums["error"] <= tolerance:
                 return state

@@ -9,12 +9,12 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.limits import task_count
 from starweave.operators.indexing import build_dictionary, split_dictionary, with_numbers
 from starweave.operators.matrix import merged_cells, single_cells
-from starweave.operators.model import FactorModel, Settings
-from starweave.operators.skew import task_count
+from starweave.operators.model import Settings
 from starweave.sides import Side
-from starweave.sources.scratch import materialize, materialize_measured, shared_folder
+from starweave.sources.scratch import materialize_measured, shared_folder
 
 # Normal equations take about rank squared columns, and nonnegative ones 2 ** rank solves.
 MAX_COLUMN_RANK = 10
@@ -27,7 +27,7 @@ def needs_blocks(settings: Settings) -> bool:
     return bool(settings.user_blocks or settings.business_blocks) or settings.rank > widest
 
 
-def fit_blocked(ratings: DataFrame, settings: Settings) -> FactorModel:
+def fit_blocked(ratings: DataFrame, settings: Settings) -> dict[Side, DataFrame]:
     """Number the ids, fit with MLlib, and key the vectors by their text ids again."""
     if settings.start != "seeded":
         raise ValueError("the blocked solver draws its own start from the seed")
@@ -50,9 +50,9 @@ def fit_blocked(ratings: DataFrame, settings: Settings) -> FactorModel:
         means = numbered.groupBy(F.col(side.number).alias("id_no")).agg(
             F.expr("sum(total) / sum(n) AS mean_stars")
         )
-        return materialize(dictionaries[side].join(means, "id_no").join(vectors, "id_no"))
+        return dictionaries[side].join(means, "id_no").join(vectors, "id_no")
 
-    return FactorModel(table(Side.USER), table(Side.BUSINESS), settings)
+    return {side: table(side) for side in Side}
 
 
 def _estimator(settings: Settings, default_blocks: int) -> ALS:

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from starweave.functions.draws import seeded_direction
 from starweave.functions.vectors import scaled
-from starweave.operators.factorization import first_sweep, next_sweep, start_vector
+from starweave.operators.factorization import start_vector, sweep
+from starweave.operators.families import VARIANT, ModelFamily
 from starweave.operators.losses import StarLoss
 from starweave.operators.matrix import CachedStarMatrix, StarMatrix, merged_cells
 from starweave.operators.metrics import rmse
-from starweave.operators.model import VARIANT, FactorModel, Settings
+from starweave.operators.model import FactorModel, Settings
+from starweave.sides import Side
 from starweave.sources.store import Store, Version
 
 logger = logging.getLogger(__name__)
@@ -31,19 +33,19 @@ def errors_by_sweep(train: DataFrame, test: DataFrame, settings: Settings) -> Da
     The training figures fall out of the normal equations, and one pass over the test ratings
     scores all the sweeps, so following the errors adds almost nothing to the fit.
     """
-    loss = StarLoss.of(settings)
+    users, models = start_vector(settings), []
     with CachedStarMatrix(merged_cells(train)) as matrix:
-        started = matrix.cells.withColumn("partner", start_vector(settings))
-        history = [first_sweep(matrix, loss, started)]
-        while len(history) < settings.sweeps:
-            history.append(next_sweep(matrix, loss, users=history[-1][0]))
+        for _ in range(settings.sweeps):
+            users, businesses = sweep(matrix, StarLoss.of(settings), users)
+            models.append(FactorModel(users, businesses, settings))
 
-    users, businesses = (_as_variants(tables) for tables in zip(*history))
-    trained = users.groupBy(VARIANT).agg(
+    numbered = (model.users.withColumn(VARIANT, F.lit(n)) for n, model in enumerate(models))
+    by_sweep = reduce(DataFrame.union, numbered).groupBy(VARIANT)
+    trained = by_sweep.agg(
         F.sum("loss").alias("loss"),
         F.sqrt(F.sum("squared_error") / F.sum("n_ratings")).alias("train_rmse"),
     )
-    scored = FactorModel(users, businesses, settings).predict(test)
+    scored = ModelFamily.of(models).predict(test)
     tested = scored.groupBy(VARIANT).agg(rmse().alias("test_rmse"))
     sweeps = train.sparkSession.range(settings.sweeps).selectExpr(f"int(id) AS {VARIANT}")
     figures = sweeps.join(trained, VARIANT, "left").join(tested, VARIANT, "left")
@@ -80,12 +82,9 @@ def fit_until_converged(
 def _save_next_sweep(
     matrix: StarMatrix, settings: Settings, store: Store, previous: Version | None
 ) -> Version:
-    draft, loss = store.draft(SWEEP_LABEL), StarLoss.of(settings)
-    if previous:
-        users, _ = next_sweep(matrix, loss, FactorModel.load(previous).users, draft.write)
-    else:
-        started = matrix.cells.withColumn("partner", _balanced_start(matrix, settings))
-        users, _ = first_sweep(matrix, loss, started, draft.write)
+    draft = store.draft(SWEEP_LABEL)
+    start = previous.table(Side.USER.value) if previous else _balanced_start(matrix, settings)
+    users, _ = sweep(matrix, StarLoss.of(settings), start, draft)
     losses = [*_losses(previous), users.agg(F.sum("loss")).first()[0] or 0.0]
     logger.info("sweep %d: loss %.6g", len(losses), losses[-1])
     return draft.commit(settings=asdict(replace(settings, sweeps=len(losses))), losses=losses)
@@ -108,8 +107,3 @@ def _losses(version: Version | None) -> list[float]:
 
 def _has_converged(losses: list[float], min_gain: float) -> bool:
     return len(losses) > 1 and losses[-1] >= losses[-2] * (1 - min_gain)
-
-
-def _as_variants(tables: tuple[DataFrame, ...]) -> DataFrame:
-    numbered = (table.withColumn(VARIANT, F.lit(place)) for place, table in enumerate(tables))
-    return reduce(DataFrame.unionByName, numbered)

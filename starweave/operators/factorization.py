@@ -8,7 +8,6 @@ it can't start from given vectors; it takes over only where the rank is too wide
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -18,15 +17,13 @@ from starweave.functions.draws import digest_vector, seeded_direction
 from starweave.operators.blocked import fit_blocked, needs_blocks
 from starweave.operators.losses import ImplicitLoss, Loss, OffsetLoss, StarLoss
 from starweave.operators.matrix import CachedStarMatrix, StarMatrix, merged_cells, single_cells
-from starweave.operators.model import DEFAULT_SEED, VARIANT, FactorModel, Settings
+from starweave.operators.model import DEFAULT_SEED, FactorModel, Settings
 from starweave.sides import Side
-from starweave.sources.scratch import materialize
-from starweave.sources.store import Store
+from starweave.sources.scratch import discard, materialize
+from starweave.sources.store import Draft, Store
 
 # The user table and the business table of a model.
 Tables = tuple[DataFrame, DataFrame]
-# Stores the table of the named side and returns the stored copy.
-Keep = Callable[[str, DataFrame], DataFrame]
 
 # A spread this wide gives the start of a model with offsets no preferred direction.
 _ANY_DIRECTION = 1000.0
@@ -43,51 +40,31 @@ def start_vector(settings: Settings, key: str = "user_id") -> Column:
     return seeded_direction(key, settings.rank, settings.seed)
 
 
-def fit(ratings: DataFrame, settings: Settings = Settings()) -> FactorModel:
-    """Fit a model to ``user_id, business_id, stars``."""
+def fit(
+    ratings: DataFrame, settings: Settings = Settings(), into: Draft | None = None
+) -> FactorModel:
+    """Fit a model to ``user_id, business_id, stars``.
+
+    A model that is to be saved can be fitted straight ``into`` a draft, which spares a copy.
+    """
     if needs_blocks(settings):
-        return fit_blocked(ratings, settings)
+        tables = fit_blocked(ratings, settings)
+        return FactorModel(*(_keep(tables[side], side, into) for side in Side), settings)
     loss = ImplicitLoss(settings) if settings.implicit else StarLoss.of(settings)
-    with _matrix_for(ratings, settings) as matrix:
-        started = matrix.cells.withColumn("partner", start_vector(settings))
-        return FactorModel(*_run_sweeps(matrix, loss, started, settings.sweeps), settings)
+    with matrix_for(ratings, settings) as matrix:
+        tables = _run_sweeps(matrix, loss, start_vector(settings), settings.sweeps, into)
+    return FactorModel(*tables, settings)
 
 
 def load_or_fit(
     store: Store, label: str, ratings: DataFrame, settings: Settings = Settings()
 ) -> FactorModel:
     """The model saved under ``label``, which is fitted and saved first if it isn't there."""
-    return FactorModel.load(store.latest(label) or fit(ratings, settings).save(store, label))
-
-
-def can_fit_together(variants: Sequence[Settings]) -> bool:
-    """Whether the models are explicit, narrow, and alike in sweeps and in sign constraint."""
-    plain = not any(variant.implicit or needs_blocks(variant) for variant in variants)
-    return plain and len({(variant.sweeps, variant.nonnegative) for variant in variants}) == 1
-
-
-def fit_variants(
-    ratings: DataFrame, variants: Sequence[Settings], trains_on: Column | None = None
-) -> FactorModel:
-    """Fit several models in the passes over the ratings that one of them would take.
-
-    The models are numbered by ``variant`` in the given order. Those of lower rank are padded with
-    zeros, which stay zero. ``trains_on`` gives each its own training set: it is a condition on
-    ``variant`` and on a column ``part`` of the ratings.
-    """
-    if not can_fit_together(variants):
-        raise ValueError(f"these models can't be fitted together: {list(variants)}")
-    widest = max(variants, key=lambda variant: variant.rank)
-    loss = StarLoss(widest.rank, [each.reg for each in variants], widest.nonnegative, trains_on)
-    starts = [
-        F.concat(start_vector(variant), F.expr(f"array_repeat(0D, {widest.rank - variant.rank})"))
-        for variant in variants
-    ]
-    with _matrix_for(ratings, widest, *([] if trains_on is None else ["part"])) as matrix:
-        started = matrix.cells.withColumn("starts", F.array(*starts)).select(
-            *matrix.cells.columns, F.posexplode("starts").alias(VARIANT, "partner")
-        )
-        return FactorModel(*_run_sweeps(matrix, loss, started, widest.sweeps), widest)
+    version = store.latest(label)
+    if version is None:
+        draft = store.draft(label)
+        version = fit(ratings, settings, draft).commit(draft)
+    return FactorModel.load(version)
 
 
 def fit_with_offsets(
@@ -101,30 +78,37 @@ def fit_with_offsets(
     """Fit offsets from ``mean`` together with tastes: the accurate choice for showing stars."""
     with CachedStarMatrix(merged_cells(ratings)) as matrix:
         tastes = seeded_direction("user_id", n_tastes, seed, _ANY_DIRECTION)
-        started = matrix.cells.withColumn("partner", F.concat(tastes, F.lit([0.0, 1.0])))
-        tables = _run_sweeps(matrix, OffsetLoss(n_tastes, ridge, mean), started, sweeps)
+        start = F.concat(tastes, F.lit([0.0, 1.0]))
+        tables = _run_sweeps(matrix, OffsetLoss(n_tastes, ridge, mean), start, sweeps)
     return FactorModel(*tables, Settings(rank=n_tastes + 2, sweeps=sweeps, seed=seed))
 
 
 def as_partners(table: DataFrame, side: Side) -> DataFrame:
     """One side's vectors, named for joining them to cells."""
-    variant = [VARIANT] if VARIANT in table.columns else []
-    return table.selectExpr(f"id AS {side.key}", *variant, "vector AS partner")
+    return table.selectExpr(f"id AS {side.key}", "vector AS partner")
 
 
-def first_sweep(
-    matrix: StarMatrix, loss: Loss, started: DataFrame, keep: Keep | None = None
-) -> Tables:
-    """Sweep from ``started``: the matrix's cells with their user's start vector as ``partner``."""
-    users = started.selectExpr("user_id AS id", "partner AS vector").distinct()
-    return _sweep(matrix, loss, started, users, keep)
+def matrix_for(ratings: DataFrame, settings: Settings, *extra_keys: str) -> StarMatrix:
+    """The cheapest form of the ratings for a fit; ``extra_keys`` stay columns of its cells."""
+    if settings.sweeps == 1 and not settings.implicit:
+        return StarMatrix(single_cells(ratings))
+    return CachedStarMatrix(merged_cells(ratings, *extra_keys))
 
 
-def next_sweep(
-    matrix: StarMatrix, loss: Loss, users: DataFrame, keep: Keep | None = None
+def sweep(
+    matrix: StarMatrix, loss: Loss, users: DataFrame | Column, into: Draft | None = None
 ) -> Tables:
-    """Sweep from stored user vectors."""
-    return _sweep(matrix, loss, matrix.join(Side.USER, as_partners(users, Side.USER)), users, keep)
+    """Give every business its best vector, and then every user.
+
+    ``users`` is their stored vectors so far, or an expression of ``user_id`` to start from.
+    """
+    if isinstance(users, Column):
+        paired = matrix.cells.withColumn("partner", users)
+        users = matrix.cells.select("user_id").distinct().withColumn("vector", users)
+    else:
+        paired = matrix.join(Side.USER, as_partners(users, Side.USER))
+    businesses = _keep(loss.best_vectors(paired, Side.BUSINESS, users), Side.BUSINESS, into)
+    return _keep(_best_users(matrix, loss, businesses), Side.USER, into), businesses
 
 
 def fit_users(ratings: DataFrame, model: FactorModel) -> DataFrame:
@@ -139,7 +123,7 @@ def fold_in(ratings: DataFrame, model: FactorModel) -> FactorModel:
     users = model.users.withColumn("is_new", F.lit(False)).unionByName(
         newcomers.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
-    return replace(model, users=materialize(users))
+    return replace(model, users=users)
 
 
 def warm_starts(ids: DataFrame, model: FactorModel, side: Side) -> DataFrame:
@@ -151,36 +135,30 @@ def warm_starts(ids: DataFrame, model: FactorModel, side: Side) -> DataFrame:
     )
 
 
-def continue_fit(ratings: DataFrame, model: FactorModel) -> FactorModel:
+def continue_fit(ratings: DataFrame, model: FactorModel, into: Draft | None = None) -> FactorModel:
     """One more sweep over ``ratings``, which may hold ids that the model hasn't seen."""
     ids = ratings.selectExpr("user_id AS id").distinct()
     users = warm_starts(ids, model, Side.USER).selectExpr("id", "start_vector AS vector")
     matrix, loss = StarMatrix(single_cells(ratings)), StarLoss.of(model.settings)
     settings = replace(model.settings, sweeps=model.settings.sweeps + 1)
-    return FactorModel(*next_sweep(matrix, loss, materialize(users)), settings)
-
-
-def _matrix_for(ratings: DataFrame, settings: Settings, *extra_keys: str) -> StarMatrix:
-    if settings.sweeps == 1 and not settings.implicit:
-        return StarMatrix(single_cells(ratings))
-    return CachedStarMatrix(merged_cells(ratings, *extra_keys))
-
+    return FactorModel(*sweep(matrix, loss, materialize(users), into), settings)
 
-def _run_sweeps(matrix: StarMatrix, loss: Loss, started: DataFrame, count: int) -> Tables:
-    users, businesses = first_sweep(matrix, loss, started)
-    for _ in range(count - 1):
-        users, businesses = next_sweep(matrix, loss, users)
-    return users, businesses
 
-
-def _sweep(
-    matrix: StarMatrix, loss: Loss, paired: DataFrame, users: DataFrame, keep: Keep | None
+def _run_sweeps(
+    matrix: StarMatrix, loss: Loss, start: Column, count: int, into: Draft | None = None
 ) -> Tables:
-    keep = keep or (lambda _, table: materialize(table))
-    businesses = keep(Side.BUSINESS.value, loss.best_vectors(paired, Side.BUSINESS, users))
-    return keep(Side.USER.value, _best_users(matrix, loss, businesses)), businesses
+    users, tables = start, ()
+    for remaining in reversed(range(count)):
+        superseded, tables = tables, sweep(matrix, loss, users, None if remaining else into)
+        users = tables[0]
+        discard(*superseded)
+    return tables
 
 
 def _best_users(matrix: StarMatrix, loss: Loss, businesses: DataFrame) -> DataFrame:
     paired = matrix.join(Side.BUSINESS, as_partners(businesses, Side.BUSINESS))
     return loss.best_vectors(paired, Side.USER, businesses)
+
+
+def _keep(table: DataFrame, side: Side, into: Draft | None) -> DataFrame:
+    return into.write(side.value, table) if into else materialize(table)

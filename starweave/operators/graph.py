@@ -12,7 +12,7 @@ from starweave.operators.indexing import of_side
 from starweave.operators.matrix import CachedStarMatrix
 from starweave.operators.skew import lookup
 from starweave.sides import Side
-from starweave.sources.scratch import materialize, materialize_measured
+from starweave.sources.scratch import discard, materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -58,12 +58,15 @@ def dense_core(ratings: DataFrame, min_partners: int = 3) -> DataFrame:
     is_weak = F.col("n_partners") < min_partners
     with CachedStarMatrix(ratings.select("user_id", "business_id").distinct()) as links:
         changes = links.cells.select(per_side("id"), F.lit(1).alias("n_partners"))
+        superseded: list[DataFrame] = []
         while True:
             counts = changes.groupBy("side", "id").agg(F.sum("n_partners").alias("n_partners"))
             # Ids that left earlier have nothing but losses, and so drop out here.
             members, measured = materialize_measured(
                 counts.where("n_partners > 0"), n_weak=F.count_if(is_weak)
             )
+            discard(*superseded)
+            superseded = [members]
             logger.info("dense core: %d ids leave", measured["n_weak"])
             if not measured["n_weak"]:
                 return members

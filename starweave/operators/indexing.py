@@ -7,12 +7,14 @@ memory of one process.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.concurrency import together
 from starweave.functions.ratings import per_side
-from starweave.operators.ordering import ranged_running_totals
+from starweave.operators.ordering import places_in_huge_groups
 from starweave.operators.skew import lookup
 from starweave.sides import Side
 from starweave.sources.changelog import AppendTable
@@ -31,8 +33,7 @@ def number_ids(counts: DataFrame, taken: Mapping[str, int] | None = None) -> Dat
 
     It starts at zero, or after the numbers that ``taken`` says a side has used.
     """
-    order = [F.desc("n_ratings"), "id"]
-    placed = ranged_running_totals(counts, ["side"], order, place=F.lit(1))
+    placed = places_in_huge_groups(counts, ["side"], [F.desc("n_ratings"), "id"])
     starts = [F.when(F.col("side") == side, used) for side, used in (taken or {}).items()]
     number = F.coalesce(*starts, F.lit(0)) + F.col("place") - 1
     overflow = F.raise_error(F.format_string("too many %s ids for 32-bit numbers", "side"))
@@ -57,7 +58,8 @@ def of_side(table: DataFrame, side: Side) -> DataFrame:
 
 def split_dictionary(dictionary: DataFrame) -> dict[Side, DataFrame]:
     """Store each side on its own, so that the smaller one can be broadcast on its own."""
-    return {side: materialize(of_side(dictionary, side)) for side in Side}
+    steps = (partial(materialize, of_side(dictionary, side)) for side in Side)
+    return dict(zip(Side, together(dictionary.sparkSession, *steps)))
 
 
 def with_numbers(ratings: DataFrame, dictionaries: Mapping[Side, DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.ridge import components, gram_sums, moment_sums, solve
-from starweave.operators.model import VARIANT, Settings
+from starweave.operators.model import Settings
 from starweave.sides import Side
 
 _MODEL_COLUMNS = ("id", "n_ratings", "mean_stars", "vector")
@@ -31,40 +31,36 @@ class Loss(Protocol):
 class StarLoss:
     """Squared error of the stars, plus ``reg`` times both vectors' squared lengths per rating.
 
-    A list of penalties stands for several variants that are fitted together, each on the cells for
-    which ``trains_on`` holds. The result also has each id's ``squared_error`` and ``loss``, which
-    add up, over the side that was solved last, to those of the model.
+    ``reg`` is a SQL expression. It may depend on ``keys``, the columns that tell several models
+    apart. The result also has each id's ``squared_error`` and ``loss``, which add up, over the
+    side that was solved last, to those of the model.
     """
 
     rank: int
-    reg: float | Sequence[float]
+    reg: str
     nonnegative: bool = False
-    trains_on: Column | None = None
+    keys: Sequence[str] = ()
 
     @classmethod
     def of(cls, settings: Settings) -> StarLoss:
         """The loss of one explicit model."""
         if settings.implicit:
             raise ValueError("this operation needs a model of explicit ratings")
-        return cls(settings.rank, settings.reg, settings.nonnegative)
+        return cls(settings.rank, f"{settings.reg!r}D", settings.nonnegative)
 
-    def best_vectors(self, paired: DataFrame, side: Side, partners: DataFrame) -> DataFrame:
-        if isinstance(self.reg, Sequence):
-            keys, reg = [VARIANT], f"array({', '.join(f'{x!r}D' for x in self.reg)})[{VARIANT}]"
-        else:
-            keys, reg = [], f"{self.reg!r}D"
-        if self.trains_on is not None:
-            paired = paired.where(self.trains_on)
-        features = components("partner", self.rank)
+    def best_vectors(
+        self, paired: DataFrame, side: Side, partners: DataFrame | None = None
+    ) -> DataFrame:
+        features, ridge = components("partner", self.rank), f"{self.reg} * n_ratings"
         sums = [*gram_sums(features, "n"), *moment_sums(features, "total")]
-        per_id = _sum_per_id(paired, side, [F.sum("squares").alias("squares"), *sums], keys)
+        per_id = _sum_per_id(paired, side, [F.expr("sum(squares) AS squares"), *sums], self.keys)
         own_length = " + ".join(f"{x} * {x}" for x in components("vector", self.rank))
         partner_lengths = " + ".join(f"gram_{axis}_{axis}" for axis in range(self.rank))
-        return solve(per_id, self.rank, f"{reg} * n_ratings", self.nonnegative).selectExpr(
-            *keys,
+        return solve(per_id, self.rank, ridge, self.nonnegative).selectExpr(
+            *self.keys,
             *_MODEL_COLUMNS,
-            f"squares - gain - {reg} * n_ratings * ({own_length}) AS squared_error",
-            f"squares - gain + {reg} * ({partner_lengths}) AS loss",
+            f"greatest(squares - gain - {ridge} * ({own_length}), 0D) AS squared_error",
+            f"squares - gain + {self.reg} * ({partner_lengths}) AS loss",
         )
 
 

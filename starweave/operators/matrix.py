@@ -9,7 +9,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.operators.skew import SALT, Salting, fits_broadcast, lookup, task_count
+from starweave.limits import fits_broadcast, task_count
+from starweave.operators.skew import SALT, Salting
 from starweave.sides import Side
 from starweave.sources.scratch import materialize
 
@@ -21,7 +22,7 @@ def single_cells(ratings: DataFrame) -> DataFrame:
 
 def merged_cells(ratings: DataFrame, *extra_keys: str) -> DataFrame:
     """One cell for each user and business that a rating joins."""
-    sums = [F.sum(name).alias(name) for name in ("n", "total", "squares")]
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("n", "total", "squares")]
     return single_cells(ratings).groupBy("user_id", "business_id", *extra_keys).agg(*sums)
 
 
@@ -30,6 +31,7 @@ class StarMatrix:
 
     def __init__(self, cells: DataFrame):
         self.cells = cells
+        self._saltings: dict[Side, Salting] = {}
 
     def __enter__(self) -> StarMatrix:
         return self
@@ -39,11 +41,23 @@ class StarMatrix:
 
     def join(self, side: Side, table: DataFrame) -> DataFrame:
         """The cells with the rows of ``table`` that have the same ``side.key``."""
-        return lookup(self.cells, {side.key: table})
+        if fits_broadcast(table):
+            return self.cells.join(F.broadcast(table), side.key)
+        return self._salting(side).join(self.cells, table)
+
+    def gather(self, cells: DataFrame, side: Side) -> DataFrame:
+        """Bring each id's ``cells`` together in one task, or in several if the id is hot."""
+        salting = self._salting(side)
+        return salting.spread(cells).repartition(task_count(self.cells), *salting.keys)
+
+    def _salting(self, side: Side) -> Salting:
+        if side not in self._saltings:
+            self._saltings[side] = Salting(self.cells, [side.key])
+        return self._saltings[side]
 
 
 class CachedStarMatrix(StarMatrix):
-    """Cells laid out for many passes. Use it in a ``with`` block.
+    """Merged cells laid out for many passes. Use it in a ``with`` block.
 
     A table that is too large to broadcast is shuffled to a cached copy of the cells, which is
     salted, partitioned and sorted by that side once. So a pass moves per-id values and partial
@@ -53,29 +67,30 @@ class CachedStarMatrix(StarMatrix):
     def __init__(self, cells: DataFrame):
         super().__init__(materialize(cells))
         self._partitions = task_count(self.cells)
-        self._layouts: dict[Side, tuple[Salting, DataFrame]] = {}
+        self._layouts: dict[Side, DataFrame] = {}
 
     def __exit__(self, *_) -> None:
-        for _, cells in self._layouts.values():
+        for cells in self._layouts.values():
             cells.unpersist()
 
     def join(self, side: Side, table: DataFrame) -> DataFrame:
         if fits_broadcast(table):
-            return self.cells.join(F.broadcast(table), side.key)
-        salting, cells = self._layout(side)
+            # What follows is a sum per id of the other side, which that side's layout keeps local.
+            cells = self._layouts.get(side.other, self.cells)
+            return cells.join(F.broadcast(table), side.key).drop(SALT)
+        salting = self._salting(side)
         pieces = salting.replicate(table).repartition(self._partitions, *salting.keys)
-        return cells.join(pieces.hint("merge"), salting.keys).drop(SALT)
+        return self._layout(side).join(pieces.hint("merge"), salting.keys).drop(SALT)
 
-    def _layout(self, side: Side) -> tuple[Salting, DataFrame]:
+    def _layout(self, side: Side) -> DataFrame:
         if side not in self._layouts:
-            salting = Salting(self.cells, [side.key])
-            cells = (
+            salting = self._salting(side)
+            self._layouts[side] = (
                 salting.spread(self.cells, by=F.xxhash64(side.other.key))
                 .repartition(self._partitions, *salting.keys)
                 .sortWithinPartitions(*salting.keys)
                 .persist(StorageLevel.MEMORY_AND_DISK)
             )
-            self._layouts[side] = salting, cells
             # Spark plans around the partitioning of a cache only after the cache is filled.
-            cells.count()
+            self._layouts[side].count()
         return self._layouts[side]

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from starweave.functions.vectors import as_floats, dot
 from starweave.operators.skew import lookup
 from starweave.sides import Side
-from starweave.sources.store import Store, Version
+from starweave.sources.store import Draft, Store, Version
 
 DEFAULT_SEED = 7
-VARIANT = "variant"
 
 
 @dataclass(frozen=True)
@@ -64,19 +63,13 @@ RANK_ONE = Settings(rank=1)
 class FactorModel:
     """A vector for every trained user and business; their dot product predicts the stars.
 
-    Both tables are stored and hold at least ``id, n_ratings, mean_stars, vector``. Models that
-    were fitted together share the tables and are told apart by a ``variant`` column.
+    Both tables are stored and hold at least ``id, n_ratings, mean_stars, vector``.
     """
 
     users: DataFrame
     businesses: DataFrame
     settings: Settings
 
-    @property
-    def variant_keys(self) -> list[str]:
-        """``["variant"]`` if the tables hold several models, else nothing."""
-        return [VARIANT] if VARIANT in self.users.columns else []
-
     def table(self, side: Side) -> DataFrame:
         """The vectors of one side."""
         return self.users if side is Side.USER else self.businesses
@@ -95,24 +88,23 @@ class FactorModel:
         """
         tables = {
             side.key: self.table(side).selectExpr(
-                *self.variant_keys,
-                *[f"{x} AS {side.value}_{x}" for x in ("id", "n_ratings", "mean_stars", "vector")],
+                *[f"{x} AS {side.value}_{x}" for x in ("id", "n_ratings", "mean_stars", "vector")]
             )
             for side in Side
         }
-        how = "left" if keep_cold else "inner"
-        known = lookup(ratings, tables, how, also_on=self.variant_keys, like=like)
+        known = lookup(ratings, tables, "left" if keep_cold else "inner", like=like)
         score = dot(F.col("user_vector"), F.col("business_vector"), self.settings.rank)
         return known.withColumn("prediction", score)
 
-    def save(
-        self, store: Store, label: str = "model", dictionary: DataFrame | None = None, **facts: Any
-    ) -> Version:
-        """Commit the model, and optionally its id dictionaries, as the store's next version."""
-        tables = {side.value: self.table(side) for side in Side}
-        if dictionary is not None:
-            tables["dictionary"] = dictionary
-        return store.commit(tables, label, settings=asdict(self.settings), **facts)
+    def save(self, store: Store, label: str = "model", **facts: Any) -> Version:
+        """Write the model as the store's next version."""
+        draft = store.draft(label)
+        draft.write_all({side.value: self.table(side) for side in Side})
+        return self.commit(draft, **facts)
+
+    def commit(self, draft: Draft, **facts: Any) -> Version:
+        """Finish saving a model whose tables are in ``draft``, because it was fitted into it."""
+        return draft.commit(settings=asdict(self.settings), **facts)
 
     @classmethod
     def load(cls, version: Version) -> FactorModel:

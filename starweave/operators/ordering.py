@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starweave.operators.skew import hot_key_rows
+from starweave.limits import HOT_KEY_ROWS, fits_broadcast
 from starweave.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -22,6 +22,23 @@ def top_per_group(rows: DataFrame, within: Sequence[str], order: Order, k: int)
     return rows.withColumn("pos", position).where(F.col("pos") <= k)
 
 
+def places_in_huge_groups(rows: DataFrame, within: Sequence[str], order: Order) -> DataFrame:
+    """Add ``place``, the position from one in each of a fixed handful of groups, or in all rows.
+
+    One sort cuts the rows into ranges that number their own rows. A table with one row for each
+    range and group then tells where each begins. ``order`` must have no ties.
+    """
+    ranges = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    numbered = materialize(
+        ranges.selectExpr("*", "spark_partition_id() _range", "monotonically_increasing_id() _row")
+    )
+    run = [*within, "_range"]
+    runs = numbered.groupBy(*run).agg(F.expr("count(*) AS _size"), F.expr("max(_row) AS _last"))
+    shift = F.sum("_size").over(_rows_so_far(within, ["_range"])) - F.col("_last")
+    shifts = F.broadcast(runs.select(*run, shift.alias("_shift")))
+    return numbered.join(shifts, run).select(*rows.columns, F.expr("_row + _shift AS place"))
+
+
 def running_totals(
     rows: DataFrame, within: Sequence[str], order: Order, **amounts: Column
 ) -> DataFrame:
@@ -30,8 +47,8 @@ def running_totals(
     Uses one window if every group is known to be small, else :func:`ranged_running_totals`.
     ``rows`` is read twice and ``order`` must have no ties.
     """
-    limit = hot_key_rows(rows.sparkSession)
-    if not rows.groupBy(*within).count().where(F.col("count") > limit).isEmpty():
+    hot = rows.groupBy(*within).count().where(F.col("count") > HOT_KEY_ROWS.of(rows.sparkSession))
+    if not (fits_broadcast(rows) or hot.isEmpty()):
         return ranged_running_totals(rows, within, order, **amounts)
     so_far = _rows_so_far(within, order)
     return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
@@ -61,6 +78,6 @@ def ranged_running_totals(
     )
 
 
-def _rows_so_far(within: Sequence[str], order: Order):
+def _rows_so_far(within: Sequence[str], order: Order) -> WindowSpec:
     window = Window.partitionBy(*within).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.concurrency import together
 from starweave.functions.ratings import is_liked
+from starweave.limits import task_count
 from starweave.operators.indexing import build_dictionary, split_dictionary, with_numbers
 from starweave.operators.ordering import running_totals, top_per_group
-from starweave.operators.skew import Salting, lookup, task_count
+from starweave.operators.skew import Salting, lookup
 from starweave.sides import Side
 from starweave.sources.scratch import materialize
 
@@ -31,7 +33,8 @@ def businesses_with_shared_fans(ratings: DataFrame, k: int, min_shared: int = 3)
     likes, dictionaries = _numbered_likes(ratings)
     businesses = _with_busiest_fans(likes, dictionaries[Side.BUSINESS], min_shared)
     with_busiest = lookup(likes, {"business_no": businesses.select("business_no", "busiest")})
-    prefixes = materialize(with_busiest.where("NOT array_contains(busiest, user_no)").drop("busiest"))
+    quieter = with_busiest.where("NOT array_contains(busiest, user_no)")
+    prefixes = materialize(quieter.drop("busiest"))
 
     a, b = (prefixes.selectExpr("user_no", f"business_no AS {end}") for end in "ab")
     met = materialize(_meet(a, b, "user_no", "a").where("a < b").groupBy("a", "b").count())
@@ -40,13 +43,9 @@ def businesses_with_shared_fans(ratings: DataFrame, k: int, min_shared: int = 3)
     both_ways = pairs.selectExpr(
         "inline(array(struct(a, b), struct(b AS a, a AS b)))", "n_shared", "similarity"
     )
-    ids = {
-        "a": businesses.selectExpr("business_no AS a", "id AS business_id"),
-        "b": businesses.selectExpr("business_no AS b", "id AS other_id"),
-    }
-    order = [F.round("similarity", 9).desc(), "other_id"]
-    best = top_per_group(lookup(both_ways, ids), ["business_id"], order, k)
-    return best.select("business_id", "pos", "other_id", "n_shared", "similarity")
+    named = lookup(both_ways, _as_both_ends(businesses, "business_no", "id"))
+    best = top_per_group(named, ["a"], [F.round("similarity", 9).desc(), "b_id"], k)
+    return best.selectExpr("a_id business_id", "pos", "b_id other_id", "n_shared", "similarity")
 
 
 def users_with_shared_likes(
@@ -58,26 +57,21 @@ def users_with_shared_likes(
     likes, dictionaries = _numbered_likes(ratings)
     users = dictionaries[Side.USER].where(F.col("n_ratings") >= min_likes)
     sized = lookup(likes, {"user_no": users.selectExpr("id_no AS user_no", "n_ratings AS size")})
-    candidates = materialize(_candidate_users(sized, min_jaccard))
-
-    segments = materialize(
-        sized.groupBy("user_no", F.expr(f"business_no div {_SEGMENT} AS segment"), "size").agg(
-            F.collect_list("business_no").alias("likes")
-        )
+    segmented = sized.groupBy("user_no", F.expr(f"business_no div {_SEGMENT} AS segment"), "size")
+    candidates, segments = together(
+        ratings.sparkSession,
+        lambda: materialize(_candidate_users(sized, min_jaccard)),
+        lambda: materialize(segmented.agg(F.collect_list("business_no").alias("likes"))),
     )
-    sets = {
-        end: segments.selectExpr(f"user_no {end}", "segment", f"size {end}_size", f"likes {end}_likes")
-        for end in "ab"
-    }
     similar = (
-        lookup(candidates, sets, also_on=["segment"])
+        lookup(candidates, _as_both_ends(segments, "user_no", "segment", "size", "likes"))
+        .where("a_segment = b_segment")
         .groupBy("a", "b", "a_size", "b_size")
         .agg(F.expr("sum(size(array_intersect(a_likes, b_likes))) AS n_shared"))
         .selectExpr("a", "b", "n_shared", "n_shared / (a_size + b_size - n_shared) AS jaccard")
         .where(F.col("jaccard") >= min_jaccard)
     )
-    ids = {end: users.selectExpr(f"id_no AS {end}", f"id AS {end}_id") for end in "ab"}
-    return lookup(materialize(similar), ids).selectExpr(
+    return lookup(materialize(similar), _as_both_ends(users, "id_no", "id")).selectExpr(
         "least(a_id, b_id) AS user_a", "greatest(a_id, b_id) AS user_b", "n_shared", "jaccard"
     )
 
@@ -90,6 +84,14 @@ def _numbered_likes(ratings: DataFrame) -> tuple[DataFrame, dict[Side, DataFrame
     return materialize(numbered), dictionaries
 
 
+def _as_both_ends(table: DataFrame, key: str, *columns: str) -> dict[str, DataFrame]:
+    """The table once for each end of a pair ``a, b``, with its columns named after that end."""
+    return {
+        end: table.selectExpr(f"{key} AS {end}", *[f"{x} AS {end}_{x}" for x in columns])
+        for end in "ab"
+    }
+
+
 def _meet(left: DataFrame, right: DataFrame, member: str, left_set: str) -> DataFrame:
     """Join prefixes on a shared member, spreading the members that many prefixes hold."""
     salting = Salting(left, [member], _PREFIXES_PER_TASK)
@@ -122,11 +124,7 @@ def _complete_counts(
 
     They are all among the busiest fans of one end: the end whose last busy fan is the less active.
     """
-    columns = ("busiest", "mask", "n_likers")
-    ends = {
-        end: businesses.selectExpr(f"business_no {end}", *[f"{x} {end}_{x}" for x in columns])
-        for end in "ab"
-    }
+    ends = _as_both_ends(businesses, "business_no", "busiest", "mask", "n_likers")
     from_a = "array_max(a_busiest) >= array_max(b_busiest)"
     pairs = lookup(met, ends).selectExpr(
         *("a", "b", "count AS n_shared", "sqrt(double(a_n_likers) * b_n_likers) AS scale"),
@@ -137,8 +135,8 @@ def _complete_counts(
     possible = pairs.where(f"n_shared + size(unchecked) >= {min_shared}")
     checks = possible.withColumn("user_no", F.explode_outer("unchecked"))
     checked = checks.join(likes.withColumn("likes", F.lit(1)), ["user_no", "business_no"], "left")
-    counted = checked.groupBy("a", "b", "scale").agg(F.expr("max(n_shared) + count(likes) n_shared"))
-    enough = counted.where(F.col("n_shared") >= min_shared)
+    total = F.expr("max(n_shared) + count(likes) AS n_shared")
+    enough = checked.groupBy("a", "b", "scale").agg(total).where(F.col("n_shared") >= min_shared)
     return enough.selectExpr("a", "b", "n_shared", "n_shared / scale AS similarity")
 
 

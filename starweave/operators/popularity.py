@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.ratings import LIKED_ABOVE, is_liked
-from starweave.operators.ordering import ranged_running_totals, running_totals
+from starweave.operators.ordering import places_in_huge_groups, running_totals
 from starweave.operators.skew import lookup
 from starweave.sources.scratch import materialize
 
@@ -52,8 +52,7 @@ def popular_unrated(users: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
     """
     pairs = materialize(rated_pairs(ratings))
     liked = count_likers(pairs).where("n_likers > 0")
-    order = [F.desc("n_likers"), "business_id"]
-    chart = materialize(ranged_running_totals(liked, [], order, place=F.lit(1)))
+    chart = materialize(places_in_huge_groups(liked, [], [F.desc("n_likers"), "business_id"]))
 
     rated = lookup(pairs.drop("liked"), {"business_id": chart.select("business_id", "place")})
     counted = running_totals(rated.drop("business_id"), ["user_id"], ["place"], nth=F.lit(1))

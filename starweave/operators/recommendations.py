@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starweave.concurrency import together
 from starweave.functions.ratings import is_liked
 from starweave.functions.vectors import as_floats, is_finite_vector, norm, scaled
 from starweave.operators.indexing import of_side
-from starweave.operators.model import VARIANT, FactorModel
+from starweave.operators.model import FactorModel
 from starweave.operators.ordering import top_per_group
 from starweave.operators.search import EXACT_TIES, build_index
 from starweave.operators.skew import lookup
@@ -27,31 +28,29 @@ def recommend(
     users: DataFrame | None = None,
     seen: DataFrame | None = None,
 ) -> DataFrame:
-    """The model's user table with ``matches``, each user's ``k`` best businesses.
+    """``id, vector, matches``: each user with their ``k`` best businesses.
 
     Args:
         users: serve only these ``user_id``; those that the model doesn't know give no row.
         seen: ``user_id, business_id`` pairs that must not be recommended.
     """
-    queries, catalogue = model.users, model.businesses
+    queries = model.users.select("id", "vector")
     if users is not None:
         queries = queries.join(users.selectExpr("user_id AS id").distinct(), "id", "left_semi")
     if seen is not None:
         seen = seen.selectExpr("user_id AS id", "business_id AS match_id")
-    if model.variant_keys:
-        queries, catalogue = (x.withColumn("group", F.col(VARIANT)) for x in (queries, catalogue))
-    return build_index(catalogue).search(queries, k, seen).drop("group")
+    return build_index(model.businesses).search(queries, k, seen)
 
 
 def audiences(model: FactorModel, k: int = TOP_K) -> DataFrame:
-    """The model's business table with ``matches``, the ``k`` users who would rate it highest."""
-    return build_index(model.users).search(model.businesses, k)
+    """``id, vector, matches``: each business with the ``k`` users who would rate it highest."""
+    return build_index(model.users).search(model.businesses.select("id", "vector"), k)
 
 
 def recommend_nearby(
     model: FactorModel, ratings: DataFrame, businesses: DataFrame, k: int = TOP_K
 ) -> DataFrame:
-    """The user table with ``home_city`` and ``matches`` among the open businesses there.
+    """``id, vector, home_city, matches``: each user with the best open businesses there.
 
     The home city is the one with most of the user's ratings, compared without case and padding.
     """
@@ -65,9 +64,13 @@ def recommend_nearby(
         .agg(F.expr("min(struct(-count, city)).city AS group"))
     )
     open_places = places.where("is_open = 1").selectExpr("business_id AS id", "city AS group")
-    catalogue = materialize(model.businesses.select("id", "vector").join(open_places, "id"))
-    found = build_index(catalogue).search(materialize(model.users.join(homes, "id", "left")), k)
-    return found.withColumnRenamed("group", "home_city")
+    users, catalogue = (model.table(side).select("id", "vector") for side in Side)
+    index, queries = together(
+        ratings.sparkSession,
+        lambda: build_index(materialize(catalogue.join(open_places, "id"))),
+        lambda: materialize(users.join(homes, "id", "left")),
+    )
+    return index.search(queries, k).withColumnRenamed("group", "home_city")
 
 
 def nearest_by_cosine(vectors: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -90,7 +93,8 @@ def nearest_by_dot_product(vectors: DataFrame, k: int = TOP_K) -> DataFrame:
     """
     usable = vectors.where(is_finite_vector(F.col("vector"))).withColumn("group", F.size("vector"))
     # Of any number of equal vectors only the lowest ids can win a tie, and one may be the query.
-    catalogue = materialize(top_per_group(usable, ["vector"], ["id"], k + 1))
+    digested = usable.withColumn("digest", F.sha2(F.col("vector").cast("string"), 256))
+    catalogue = materialize(top_per_group(digested, ["digest"], ["id"], k + 1).drop("digest"))
     found = build_index(catalogue).search(usable, k + 1, margin=EXACT_TIES)
     others = found.select("id", _others(F.lit(k)).alias("matches"))
     return explode_matches(others).drop("match_vector")

@@ -1,11 +1,11 @@
 """Exact top-k search by dot product, without pairing every query with every item.
 
-A catalogue that is measured to be within the broadcast limit is sent to the tasks that hold the
-queries. A larger one is sorted by length and direction and cut into cells, each described by a
-cone. A query first visits its most promising cell, which gives it a score to beat, and then only
-those cells whose cones could beat that score. For the narrow vectors of a factor model that is a
-handful of cells. Wide vectors without structure defeat any exact bound; for them the cells are
-made larger, and the work becomes evenly spread matrix products that keep ``k`` results each.
+A catalogue that is measured to be within a size limit is sent to the tasks that hold the queries.
+A larger one is sorted along a space-filling curve and cut into cells, each described by a ball.
+A query first visits its most promising cell, which gives it a score to beat, and then only those
+cells whose balls could beat that score. For the narrow vectors of a factor model that is a handful
+of cells. Wide vectors without structure defeat any exact bound; for them the cells are made
+larger, and the work becomes evenly spread matrix products that keep ``k`` results each.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -21,22 +22,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from starweave import limits
 from starweave.functions import nearest
-from starweave.functions.vectors import norm
 from starweave.operators.ordering import ranged_running_totals
-from starweave.operators.skew import Salting, broadcast_limit, lookup, task_count
+from starweave.operators.skew import Salting, lookup
 from starweave.sources.scratch import materialize
 
 # How far an item must beat a query's k-th best to be worth looking at. The positive margin leaves
 # near ties to chance, which keeps a crowd of equal vectors cheap; the negative one settles every
 # tie by id.
-OPEN_TIES = 1e-7
-EXACT_TIES = -2 * 10.0**-nearest.SCORE_DECIMALS
+OPEN_TIES = 10.0**-nearest.SCORE_DECIMALS
+EXACT_TIES = -2 * OPEN_TIES
 
-CELL_SIZE_SETTING = "spark.starweave.searchCellSize"
-_ITEMS_PER_CELL_AND_AXIS = 512
+_ITEMS_PER_CELL_AND_AXIS = 2048
 _BYTES_PER_TILE_SIDE = 32 << 20
-# Bounds the broadcast cones: there are at most twice this many.
+_BATCHES_PER_CALL = 8
+# Bounds the broadcast balls: there are at most twice this many.
 _MAX_CELLS = 1 << 16
 _NO_FLOOR = float("-inf")
 
@@ -52,7 +53,7 @@ def build_index(items: DataFrame) -> VectorIndex:
     size = items.selectExpr(
         "count(*) AS n_items", f"sum({row_bytes}) AS n_bytes", "max(size(vector)) AS width"
     ).first()
-    if not size.n_items or size.n_bytes <= broadcast_limit(items.sparkSession):
+    if not size.n_items or size.n_bytes <= limits.SEARCH_BROADCAST_BYTES.of(items.sparkSession):
         return _BroadcastIndex(items)
     return _CellIndex(items, size.n_items, size.width)
 
@@ -111,7 +112,7 @@ class _BroadcastIndex(VectorIndex):
 
     def __init__(self, items: DataFrame):
         super().__init__(items)
-        blocks = {key: nearest.make_block(rows) for key, rows in nearest.by_group(items.toArrow())}
+        blocks = {key: nearest.Block(rows) for key, rows in nearest.by_group(items.toArrow())}
         self._blocks = items.sparkSession.sparkContext.broadcast(blocks)
 
     def _search(
@@ -119,14 +120,12 @@ class _BroadcastIndex(VectorIndex):
     ) -> DataFrame:
         if excluded is not None:
             excluded = self._exclusion_lists(excluded, self._items.select("id", "group"))
-        spread = queries.repartition(task_count(queries), "id", "group")
-        ready = self._with_exclusions(spread, excluded).withColumn("floor", F.lit(_NO_FLOOR))
         return _with_list_column(
-            ready,
+            self._with_exclusions(_spread(queries), excluded).withColumn("floor", F.lit(_NO_FLOOR)),
             "matches",
             self._matches_type,
             self._blocks,
-            lambda batch, block: nearest.best_matches(batch, block, k, margin),
+            lambda rows, block: block.best_matches(rows, k, margin),
         )
 
 
@@ -138,31 +137,32 @@ class _CellIndex(VectorIndex):
         spark = items.sparkSession
         self._tile_rows = max(1, _BYTES_PER_TILE_SIDE // (8 * width + 1024))
         preferred = min(_ITEMS_PER_CELL_AND_AXIS * width, self._tile_rows)
-        cell_size = max(
-            int(spark.conf.get(CELL_SIZE_SETTING, str(preferred))), math.ceil(n_items / _MAX_CELLS)
-        )
-        order = ["length_band", "direction_key", "id"]
-        placed = ranged_running_totals(_with_sort_keys(items), ["group"], order, place=F.lit(1))
+        size = max(limits.SEARCH_CELL_SIZE.of(spark) or preferred, math.ceil(n_items / _MAX_CELLS))
+        placed = ranged_running_totals(_on_curve(items), ["group"], ["curve", "id"], place=F.lit(1))
         self._cells = materialize(
-            placed.selectExpr("group", f"int((place - 1) div {cell_size}) AS cell", "id", "vector")
+            placed.selectExpr("group", f"int((place - 1) div {size}) AS cell", "id", "vector")
         )
-        self._cones = spark.sparkContext.broadcast(dict(nearest.by_group(self._describe_cells())))
+        self._balls = spark.sparkContext.broadcast(self._describe_cells())
 
-    def _describe_cells(self) -> pa.Table:
-        """The cones of the groups with several cells. Any other group needs no choice of cell."""
+    def _describe_cells(self) -> dict[object, nearest.Balls]:
+        """The balls of the groups with several cells. Any other group needs no choice of cell."""
 
         def describe(key: tuple, members: pa.Table) -> pa.Table:
-            cone = pa.Table.from_pylist([nearest.enclosing_cone(members["vector"])])
-            first = members.slice(0, 1)
-            return cone.append_column("group", first["group"]).append_column("cell", first["cell"])
+            ball = nearest.Balls.around([nearest.to_matrix(members["vector"])])
+            keys = {name: members[name].slice(0, 1) for name in ("group", "cell")}
+            return pa.table(keys | {name: x.tolist() for name, x in ball._asdict().items()})
 
         divided = materialize(self._cells.where("cell > 0").select("group").distinct())
-        schema = StructType.fromDDL(
-            "axis array<double>, angle double, shortest double, longest double"
-        )
         cells = lookup(self._cells, {"group": divided}, "left_semi").groupBy("group", "cell")
-        fields = [*schema, *self._cells.select("group", "cell").schema]
-        return cells.applyInArrow(describe, StructType(fields)).toArrow().sort_by("cell")
+        ball = StructType.fromDDL("centre array<double>, radius double, longest double")
+        schema = StructType([*self._cells.select("group", "cell").schema, *ball])
+        described = cells.applyInArrow(describe, schema).toArrow().sort_by("cell")
+        return {
+            group: nearest.Balls(
+                nearest.to_matrix(x["centre"]), x["radius"].to_numpy(), x["longest"].to_numpy()
+            )
+            for group, x in nearest.by_group(described)
+        }
 
     def _search(
         self, queries: DataFrame, k: int, excluded: DataFrame | None, margin: float
@@ -179,7 +179,7 @@ class _CellIndex(VectorIndex):
         to_beat = F.coalesce(F.get("matches", k - 1)["score"], F.lit(_NO_FLOOR)).alias("floor")
         routed = self._with_cells(
             first.select("group", "id", "vector", "cell", to_beat),
-            lambda batch, cones: nearest.rival_cells(batch, cones, margin),
+            lambda rows, balls: nearest.rival_cells(rows, balls, margin),
         )
         rivals = routed.select("group", "id", "vector", "floor", F.explode("cells").alias("cell"))
         more = (
@@ -193,8 +193,7 @@ class _CellIndex(VectorIndex):
 
     def _with_cells(self, queries: DataFrame, choose: Callable) -> DataFrame:
         cells_type = DataType.fromDDL("array<int>")
-        spread = queries.repartition(task_count(queries), "id", "group")
-        return _with_list_column(spread, "cells", cells_type, self._cones, choose)
+        return _with_list_column(_spread(queries), "cells", cells_type, self._balls, choose)
 
     def _visit(
         self, visits: DataFrame, k: int, excluded: DataFrame | None, margin: float
@@ -206,16 +205,15 @@ class _CellIndex(VectorIndex):
 
         def score_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
             if len(queries) and len(items):
-                block, steps = nearest.make_block(items), nearest.in_steps(queries)
-                matches = [nearest.best_matches(step, block, k, margin) for step in steps]
+                matches = nearest.Block(items).best_matches(queries, k, margin)
             else:
-                matches = [pa.array([[]] * len(queries), matches_type)]
-            return queries.select(columns).append_column("matches", pa.chunked_array(matches))
+                matches = pa.array([[]] * len(queries), matches_type)
+            return queries.select(columns).append_column("matches", matches)
 
         salting = Salting(visits, ["group", "cell"], self._tile_rows)
         queries = salting.spread(self._with_exclusions(visits, excluded), by=F.xxhash64("id"))
         items = salting.replicate(self._cells)
-        tasks = task_count(visits)
+        tasks = limits.task_count(visits)
         left, right = (
             rows.repartition(tasks, *salting.keys).groupBy(*salting.keys)
             for rows in (queries, items)
@@ -228,46 +226,44 @@ def _with_group(rows: DataFrame) -> DataFrame:
     return rows if "group" in rows.columns else rows.withColumn("group", F.lit(0))
 
 
+def _spread(queries: DataFrame) -> DataFrame:
+    return queries.repartition(limits.task_count(queries), "id", "group")
+
+
 def _with_list_column(
     queries: DataFrame, name: str, list_type: DataType, per_group: Broadcast, compute: Callable
 ) -> DataFrame:
-    """Add ``compute(batch, per_group.value[group])``; the list is empty for unknown groups."""
+    """Add ``compute(rows, per_group.value[group])``; the list is empty for unknown groups."""
     arrow_type = to_arrow_type(list_type)
 
     def add_column(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group, rows in nearest.by_group(pa.Table.from_batches([batch])):
-                for step in nearest.in_steps(rows):
-                    if group in per_group.value:
-                        lists = compute(step, per_group.value[group]).cast(arrow_type)
-                    else:
-                        lists = pa.array([[]] * len(step), arrow_type)
-                    yield step.append_column(name, lists)
+        batches = iter(batches)
+        while several := list(islice(batches, _BATCHES_PER_CALL)):
+            for group, rows in nearest.by_group(pa.Table.from_batches(several)):
+                if group in per_group.value:
+                    lists = compute(rows, per_group.value[group]).cast(arrow_type)
+                else:
+                    lists = pa.array([[]] * len(rows), arrow_type)
+                yield from rows.append_column(name, lists).to_batches()
 
     return queries.mapInArrow(add_column, StructType(list(queries.schema)).add(name, list_type))
 
 
-def _with_sort_keys(items: DataFrame, bits: int = 12) -> DataFrame:
-    """Add keys that bring vectors of similar length and direction together.
-
-    Directions follow a Z-order curve through the first three axes.
-    """
+def _on_curve(items: DataFrame, axes: int = 3, bits: int = 16) -> DataFrame:
+    """Add ``curve``, the place of a vector's first axes on a Z-order curve."""
+    leading = [f"coalesce(get(vector, {axis}), 0)" for axis in range(axes)]
+    extents = items.selectExpr(*[f"max(abs({x}))" for x in leading]).first()
+    scale = (2**bits - 1) / 2
     grid = [
-        f"bigint((coalesce(try_divide(get(vector, {axis}), length), 0) + 1) * {2**bits - 1} / 2)"
-        f" AS grid_{axis}"
-        for axis in range(3)
+        f"bigint(({x} / {max(extents) or 1.0!r}D + 1) * {scale}) AS grid_{axis}"
+        for axis, x in enumerate(leading)
     ]
     interleaved = " + ".join(
-        f"shiftleft(bigint(getbit(grid_{axis}, {bit})), {3 * bit + axis})"
+        f"shiftleft(bigint(getbit(grid_{axis}, {bit})), {axes * bit + axis})"
         for bit in range(bits)
-        for axis in range(3)
-    )
-    measured = items.withColumn("length", norm(F.col("vector"))).selectExpr("*", *grid)
-    return measured.selectExpr(
-        *items.columns,
-        "int(rint(-4 * log2(length))) AS length_band",
-        f"{interleaved} AS direction_key",
+        for axis in range(axes)
     )
+    return items.selectExpr("*", *grid).selectExpr(*items.columns, f"{interleaved} AS curve")
 
 
 def _best_of(matches: Column, k: int) -> Column:

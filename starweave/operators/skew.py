@@ -8,45 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.sources.scratch import materialize_measured
+from starweave.limits import HOT_KEY_ROWS, fits_broadcast
 
-HOT_ROWS_SETTING = "spark.starweave.hotKeyRows"
-DEFAULT_HOT_ROWS = 100_000
-# Bounds the broadcast list of hot keys. Any other key holds less than this share of the rows.
-MAX_HOT_KEYS = 100_000
-BYTES_PER_TASK = 32 << 20
 SALT = "_salt"
-
-
-def hot_key_rows(spark: SparkSession) -> int:
-    """How many rows of one key a single task may be given."""
-    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if disabled."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def planned_bytes(rows: DataFrame) -> int:
-    """Spark's size for a plan: measured from the files for a table, pessimistic after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table is within the session's broadcast limit."""
-    return planned_bytes(table) <= broadcast_limit(table.sparkSession)
-
-
-def task_count(rows: DataFrame) -> int:
-    """Partitions for work that costs more than its input suggests: at least one for each core."""
-    spark = rows.sparkSession
-    by_size = planned_bytes(rows) // BYTES_PER_TASK
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, min(by_size, most))
+# Bounds the broadcast list of hot keys. Any other key holds less than one in so many of the rows.
+MAX_HOT_KEYS = 100_000
+# Keys are counted on a sample with this many rows to a piece, so sizes are off by about a tenth.
+_SAMPLED_PER_PIECE = 100
 
 
 class Salting:
@@ -54,21 +25,15 @@ class Salting:
 
     :meth:`spread` deals the rows of a hot key over its pieces and :meth:`replicate` copies the
     other input to all of them; then the two meet on :attr:`keys`. Without hot keys both do nothing.
+    Give ``rows_per_piece`` where a row costs more than it does in a join.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_piece: int | None = None):
-        piece = rows_per_piece or hot_key_rows(rows.sparkSession)
         self._key_hash = F.xxhash64(*keys)
-        hot = (
-            rows.groupBy(self._key_hash.alias("_hot_key"))
-            .agg(F.ceil(F.count("*") / piece).cast("int").alias("_pieces"))
-            .where("_pieces > 1")
-            .orderBy(F.desc("_pieces"), "_hot_key")
-            .limit(MAX_HOT_KEYS)
-        )
-        hot, measured = materialize_measured(hot, n_hot=F.count("*"))
-        self._hot = hot if measured["n_hot"] else None
-        self.keys = [*keys, SALT] if measured["n_hot"] else list(keys)
+        self._hot = None
+        if rows_per_piece or not fits_broadcast(rows):
+            self._hot = self._find_hot(rows, rows_per_piece or HOT_KEY_ROWS.of(rows.sparkSession))
+        self.keys = list(keys) if self._hot is None else [*keys, SALT]
 
     def spread(self, rows: DataFrame, by: Column | None = None) -> DataFrame:
         """Give every row one piece, chosen by the number ``by`` or else by its input partition.
@@ -83,6 +48,23 @@ class Salting:
         """Copy every row to all the pieces of its key."""
         return self._with_salt(rows, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
 
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the skewed ``rows`` to a ``table`` that has few rows per key."""
+        return self.spread(rows).join(self.replicate(table), self.keys, how).drop(SALT)
+
+    def _find_hot(self, rows: DataFrame, piece: int) -> DataFrame | None:
+        sampled = min(piece, _SAMPLED_PER_PIECE)
+        hot = (
+            rows.sample(sampled / piece, seed=0)
+            .groupBy(self._key_hash.alias("_hot_key"))
+            .agg(F.ceil(F.count("*") / sampled).cast("int").alias("_pieces"))
+            .where("_pieces > 1")
+            .orderBy(F.desc("_pieces"), "_hot_key")
+            .limit(MAX_HOT_KEYS)
+            .toArrow()
+        )
+        return rows.sparkSession.createDataFrame(hot) if len(hot) else None
+
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self._hot is None:
             return rows
@@ -91,7 +73,7 @@ class Salting:
 
     @staticmethod
     def _pieces() -> Column:
-        return F.coalesce("_pieces", F.lit(1))
+        return F.expr("coalesce(_pieces, 1)")
 
 
 def lookup(
@@ -99,7 +81,6 @@ def lookup(
     tables: Mapping[str, DataFrame],
     how: str = "inner",
     *,
-    also_on: Sequence[str] = (),
     like: DataFrame | None = None,
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to stored tables that have few rows per key.
@@ -109,16 +90,13 @@ def lookup(
     Args:
         tables: each table under the name of the column that it is joined on.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        also_on: further columns that must agree wherever both inputs have them.
         like: rows with the same hot keys, to measure on when ``rows`` is a stream or is costly.
     """
+    small = [key for key, table in tables.items() if fits_broadcast(table)]
     joined = rows
-    for key, table in tables.items():
-        others = [name for name in also_on if name in joined.columns and name in table.columns]
-        if fits_broadcast(table):
-            joined = joined.join(F.broadcast(table), [key, *others], how)
-        else:
-            salting = Salting(rows if like is None else like, [key])
-            copies = salting.replicate(table)
-            joined = salting.spread(joined).join(copies, [*salting.keys, *others], how).drop(SALT)
+    # The shuffles come first, so that they don't carry the columns of the small tables.
+    for key in (key for key in tables if key not in small):
+        joined = Salting(rows if like is None else like, [key]).join(joined, tables[key], how)
+    for key in small:
+        joined = joined.join(F.broadcast(tables[key]), key, how)
     return joined

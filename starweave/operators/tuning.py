@@ -16,16 +16,20 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starweave.operators.factorization import can_fit_together, fit, fit_variants
+from starweave.concurrency import together
+from starweave.operators.factorization import fit
+from starweave.operators.families import VARIANT, ModelFamily, can_fit_together, fit_family
 from starweave.operators.metrics import rmse
-from starweave.operators.model import VARIANT, FactorModel, Settings
-from starweave.operators.recommendations import recommend
+from starweave.operators.model import FactorModel, Settings
+from starweave.operators.search import build_index
 from starweave.operators.splits import (
     TUNING_FIT_SHARE,
     TUNING_TRAIN_SHARE,
     digest_fold,
     digest_split,
 )
+from starweave.sides import Side
+from starweave.sources.store import Draft
 
 logger = logging.getLogger(__name__)
 
@@ -75,7 +79,7 @@ def validate(train: DataFrame, held_out: DataFrame, candidates: Sequence[Setting
         if len(batch) == 1:
             errors[batch[0]] = measure(fit(train, batch[0]).predict(held_out))
         else:
-            scored = fit_variants(train, batch).predict(held_out)
+            scored = fit_family(train, batch).predict(held_out)
             errors.update(zip(batch, _measure_variants(scored, len(batch))))
     return [errors[candidate.effective()] for candidate in candidates]
 
@@ -105,13 +109,15 @@ class Search:
         ]
 
 
-def search_grid(ratings: DataFrame, candidates: Sequence[Settings]) -> Search:
+def search_grid(
+    ratings: DataFrame, candidates: Sequence[Settings], into: Draft | None = None
+) -> Search:
     """Set 30% aside, choose a candidate on a quarter of the rest, and refit it on all the rest."""
     fitting, validation, _ = digest_split(ratings, TUNING_FIT_SHARE, TUNING_TRAIN_SHARE)
     errors = validate(fitting, validation, candidates)
     best = best_place([error.rmse for error in errors])
     train, test = digest_split(ratings, TUNING_TRAIN_SHARE)
-    search = Search(candidates, errors, best, fit(train, candidates[best]), test)
+    search = Search(candidates, errors, best, fit(train, candidates[best], into), test)
     for point in search.report():
         logger.info("grid point: %s", point)
     return search
@@ -164,31 +170,36 @@ def compare_seeds(
     """
     if len(seeds) < 2:
         raise ValueError("comparing seeds takes at least two")
-    models = fit_variants(train, grid(settings, seed=seeds))
-    errors = _measure_variants(models.predict(test), len(seeds))
+    models = fit_family(train, grid(settings, seed=seeds))
+    errors, agreement = together(
+        train.sparkSession,
+        lambda: _measure_variants(models.predict(test), len(seeds)),
+        lambda: {row.group: row.asDict() for row in _list_agreement(models, k).collect()},
+    )
+    return [
+        {"seed": seed, "n_scored": error.n_scored, "test_rmse": error.rmse, "n_users": 0}
+        | agreement.get(place, {})
+        for place, (seed, error) in enumerate(zip(seeds, errors))
+    ]
 
-    lists = recommend(models, k).selectExpr("id", VARIANT, "matches.id AS list")
+
+def _list_agreement(models: ModelFamily, k: int) -> DataFrame:
+    users, businesses = (models.vectors(side).withColumnRenamed(VARIANT, "group") for side in Side)
+    lists = build_index(businesses).search(users, k).selectExpr("id", "group", "matches.id AS list")
     gathered = lists.withColumn("lists", F.collect_list("list").over(Window.partitionBy("id")))
-    others = len(seeds) - 1
     shared = "size(filter(flatten(lists), id -> array_contains(list, id)))"
     same_best = "size(filter(lists, other -> other[0] = list[0]))"
-    agreement = gathered.groupBy(VARIANT).agg(
-        F.expr(f"avg(({shared} / size(list) - 1) / {others}) AS list_overlap"),
-        F.expr(f"avg(({same_best} - 1) / {others}) AS same_best_share"),
+    return gathered.groupBy("group").agg(
+        F.expr(f"avg(({shared} / size(list) - 1) / (size(lists) - 1)) AS list_overlap"),
+        F.expr(f"avg(({same_best} - 1) / (size(lists) - 1)) AS same_best_share"),
         F.expr("count(*) AS n_users"),
     )
-    agreed = {row[VARIANT]: row.asDict() for row in agreement.collect()}
-    return [
-        {"seed": seed, "n_scored": error.n_scored, "test_rmse": error.rmse, "n_users": 0}
-        | agreed.get(place, {})
-        for place, (seed, error) in enumerate(zip(seeds, errors))
-    ]
 
 
 def _fit_and_measure(
     ratings: DataFrame, variants: Sequence[Settings], trains_on: Column, tests_on: Column
 ) -> list[Error]:
-    scored = fit_variants(ratings, variants, trains_on).predict(ratings).where(tests_on)
+    scored = fit_family(ratings, variants, trains_on).predict(ratings).where(tests_on)
     return _measure_variants(scored, len(variants))
 
 

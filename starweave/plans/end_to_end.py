@@ -1,19 +1,20 @@
 """The two whole jobs: from raw JSON to a tested model and named recommendations.
 
-Each commits one version to ``out_dir``, with the tables ``lists`` (one nested list per user) and
-``named`` (one row per recommendation), and with the run's report as its facts.
+Each commits one version to ``out_dir``: the model and its ``dictionary``, the tables ``lists`` (one
+nested list per user) and ``named`` (one row per recommendation), and the run's report as its facts.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import asdict
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.concurrency import together
 from starweave.operators import metrics
 from starweave.operators.factorization import fit
 from starweave.operators.indexing import build_dictionary, of_side
@@ -28,16 +29,16 @@ from starweave.operators.records import latest_records
 from starweave.operators.splits import hold_out, sample
 from starweave.operators.tuning import search_grid, standard_grid
 from starweave.sides import Side
-from starweave.sources.exports import NAME_EXPORTS, REVIEW_EXPORT
+from starweave.sources.exports import NAME_EXPORTS, RATING_EXPORT
 from starweave.sources.scratch import materialize, materialize_measured, output_folder
-from starweave.sources.store import Store
+from starweave.sources.store import Draft, Store
 
 logger = logging.getLogger(__name__)
 
 PREVIEW_USERS = 3
 
-# Turns ratings into a model, the ratings held out from it, and anything to add to the report.
-Trainer = Callable[[DataFrame], tuple[FactorModel, DataFrame, Mapping[str, Any]]]
+# Fits ratings into a draft; gives the model, the ratings held out, and additions to the report.
+Trainer = Callable[[DataFrame, Draft], tuple[FactorModel, DataFrame, Mapping[str, Any]]]
 
 
 def recommend_fixed_model(
@@ -54,9 +55,9 @@ def recommend_fixed_model(
     users. Rows come by user number, with each user's best business last.
     """
 
-    def train(ratings: DataFrame):
+    def train(ratings: DataFrame, draft: Draft):
         training, test = hold_out(ratings)
-        return fit(training, Settings(seed=seed)), test, {}
+        return fit(training, Settings(seed=seed), draft), test, {}
 
     return _run(spark, data_dir, out_dir, train, half_sample, preview, seed)
 
@@ -74,8 +75,8 @@ def recommend_tuned_model(
     Options and result are those of :func:`recommend_fixed_model`.
     """
 
-    def train(ratings: DataFrame):
-        search = search_grid(ratings, standard_grid(seed))
+    def train(ratings: DataFrame, draft: Draft):
+        search = search_grid(ratings, standard_grid(seed), draft)
         return search.model, search.test, {"grid": search.report()}
 
     return _run(spark, data_dir, out_dir, train, half_sample, preview, seed)
@@ -93,35 +94,55 @@ def _run(
     ratings, names, lines_left_out = _read_exports(spark, data_dir)
     if half_sample:
         ratings = sample(ratings, 0.5, seed)
-    dictionary = materialize(build_dictionary(ratings))
+    draft = Store(spark, output_folder(spark, out_dir)).draft()
 
-    model, test, details = train(ratings)
-    report = {"lines_left_out": lines_left_out, "settings": asdict(model.settings), **details}
-    report |= _test_figures(model, test)
-    logger.info("report: %s", report)
-
-    busiest = of_side(dictionary, Side.USER).where(F.col("id_no") < PREVIEW_USERS)
-    served = busiest.selectExpr("id AS user_id") if preview else None
-    lists = materialize(recommend(model, users=served).select("id", "vector", "matches"))
-    nested = published_matches(Side.BUSINESS).alias("recommendations")
-    tables = {
-        "lists": lists.select(F.col("id").alias("user_id"), nested),
-        "named": named_recommendations(lists, dictionary, names),
-    }
-    version = Store(spark, output_folder(spark, out_dir)).commit(tables, **report)
-    return version.table("named").orderBy("user_no", "score", F.desc("pos"))
+    (model, test, details), dictionary = together(
+        spark,
+        lambda: train(ratings, draft),
+        lambda: draft.write("dictionary", build_dictionary(ratings)),
+    )
+    named, figures = together(
+        spark,
+        lambda: _write_lists(draft, model, dictionary, names, preview),
+        lambda: _test_figures(model, test),
+    )
+    version = model.commit(draft, lines_left_out=lines_left_out, **details, **figures)
+    logger.info("report: %s", version.facts)
+    return named.orderBy("user_no", "score", F.desc("pos"))
 
 
 def _read_exports(
     spark: SparkSession, data_dir: str
 ) -> tuple[DataFrame, dict[Side, DataFrame], dict[str, int]]:
     """The ratings, each side's current names, and the number of lines left out of each export."""
-    left_out, names = {}, {}
-    ratings, left_out[REVIEW_EXPORT.name] = REVIEW_EXPORT.records(spark, data_dir, numbered=False)
-    for side, export in NAME_EXPORTS.items():
-        records, left_out[export.name] = export.records(spark, data_dir)
-        names[side] = latest_records(records, side.key, ["name"]).select(side.key, "name")
-    return ratings, names, left_out
+    exports = [RATING_EXPORT, *NAME_EXPORTS.values()]
+    steps = (partial(x.records, spark, data_dir, numbered=x is not RATING_EXPORT) for x in exports)
+    (ratings, *records), left_out = zip(*together(spark, *steps))
+    names = {
+        side: latest_records(lines, side.key, ["name"]).select(side.key, "name")
+        for side, lines in zip(NAME_EXPORTS, records)
+    }
+    return ratings, names, {export.name: count for export, count in zip(exports, left_out)}
+
+
+def _write_lists(
+    draft: Draft,
+    model: FactorModel,
+    dictionary: DataFrame,
+    names: Mapping[Side, DataFrame],
+    preview: bool,
+) -> DataFrame:
+    """Write the nested lists and the named recommendations, and return the latter."""
+    busiest = of_side(dictionary, Side.USER).where(F.col("id_no") < PREVIEW_USERS)
+    served = busiest.selectExpr("id AS user_id") if preview else None
+    lists = materialize(recommend(model, users=served))
+    nested = published_matches(Side.BUSINESS).alias("recommendations")
+    named, _ = together(
+        lists.sparkSession,
+        lambda: draft.write("named", named_recommendations(lists, dictionary, names)),
+        lambda: draft.write("lists", lists.select(F.col("id").alias("user_id"), nested)),
+    )
+    return named
 
 
 def _test_figures(model: FactorModel, test: DataFrame) -> dict[str, Any]:

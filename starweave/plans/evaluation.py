@@ -56,7 +56,7 @@ def predict_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report RMSE, average precision and precision at 3 per user, and overall under a null user."""
-    scored = predict_held_out(spark, data_dir).select("user_id", "business_id", "stars", "prediction")
+    scored = predict_held_out(spark, data_dir).drop("review_id", "user_vector", "business_vector")
     return metrics.quality_report(materialize(scored), TOP_K)
 
 

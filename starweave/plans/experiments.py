@@ -21,10 +21,11 @@ def tune_model_grid(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Report the validation error of the eight grid points; refit, test and save the winner."""
-    search = tuning.search_grid(read_ratings(spark, data_dir), tuning.standard_grid(seed))
+    draft = Store(spark, output_folder(spark, out_dir)).draft("model")
+    search = tuning.search_grid(read_ratings(spark, data_dir), tuning.standard_grid(seed), draft)
     tested = tuning.measure(search.model.predict(search.test))
     outcome = {"n_tested": tested.n_scored, "test_rmse": tested.rmse}
-    search.model.save(Store(spark, output_folder(spark, out_dir)), grid=search.report(), **outcome)
+    search.model.commit(draft, grid=search.report(), **outcome)
     return report_table(
         spark,
         [point | outcome for point in search.report()],
@@ -61,7 +62,7 @@ def cross_validate_grid(spark: SparkSession, data_dir: str, n_folds: int = 4) ->
 
 
 def learning_curve(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
-    """Follow loss, training error and test error sweep by sweep, to see where overfitting begins."""
+    """Follow loss, training error and test error sweep by sweep, to see overfitting begin."""
     train, test = hold_out(read_ratings(spark, data_dir))
     return errors_by_sweep(train, test, Settings(sweeps=sweeps, start="digest")).orderBy("sweep")
 

@@ -17,10 +17,12 @@ from __future__ import annotations
 import logging
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.concurrency import together
 from starweave.operators import tuning
 from starweave.operators.factorization import fit_users, load_or_fit
 from starweave.operators.indexing import StoredDictionary
@@ -31,7 +33,7 @@ from starweave.operators.splits import TUNING_TRAIN_SHARE, digest_split
 from starweave.plans.loading import merge_export, open_ratings_table
 from starweave.sides import Side
 from starweave.sources.changelog import UpsertTable
-from starweave.sources.exports import NAME_EXPORTS, REVIEW_EXPORT
+from starweave.sources.exports import NAME_EXPORTS, RATING_EXPORT
 from starweave.sources.scratch import materialize, output_folder
 from starweave.sources.store import Store, Version
 from starweave.sources.tables import read_names
@@ -71,7 +73,7 @@ class _Site:
     """The stored state of the nightly run, and the steps that advance it."""
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str):
-        self.data_dir = data_dir
+        self.spark, self.data_dir = spark, data_dir
         self.ratings = open_ratings_table(spark, data_dir, f"{folder}/ratings")
         self.names = {
             side: UpsertTable(
@@ -84,15 +86,13 @@ class _Site:
         self.decisions = Store(spark, f"{folder}/decisions")
         self.published = Store(spark, f"{folder}/published")
         if not self.decisions.latest():
-            self._set_up(spark)
+            self._set_up()
 
     def take_in_export(self, label: str) -> DataFrame:
         """Merge the three exports, number the new ids, and return all current ratings."""
-        for side, table in self.names.items():
-            if not table.has(label):
-                merge_export(table, NAME_EXPORTS[side], self.data_dir, label)
-        if not self.ratings.has(label):
-            merge_export(self.ratings, REVIEW_EXPORT, self.data_dir, label)
+        merges = [(self.ratings, RATING_EXPORT), *zip(self.names.values(), NAME_EXPORTS.values())]
+        pending = [(table, export) for table, export in merges if not table.has(label)]
+        together(self.spark, *(partial(merge_export, *x, self.data_dir, label) for x in pending))
         ratings = materialize(self.ratings.read())
         self.dictionary.extend(ratings, label)
         return ratings
@@ -104,8 +104,9 @@ class _Site:
         model is ever trained.
         """
         if not self.models.latest(label):
-            search = tuning.search_grid(ratings, NIGHTLY_GRID)
-            search.model.save(self.models, label, grid=search.report())
+            draft = self.models.draft(label)
+            search = tuning.search_grid(ratings, NIGHTLY_GRID, draft)
+            search.model.commit(draft, grid=search.report())
         serving = self.decisions.latest().facts["serving"]
         _, test = digest_split(ratings, TUNING_TRAIN_SHARE)
         by_current = self._model(serving).predict(test).selectExpr(
@@ -130,17 +131,24 @@ class _Site:
         """Fit every user to the serving model's businesses, and write their named lists."""
         model = self._model(decision.facts["serving"])
         model = replace(model, users=materialize(fit_users(ratings, model)))
-        lists = materialize(recommend(model, seen=ratings).select("id", "vector", "matches"))
+        lists = materialize(recommend(model, seen=ratings))
         names = {side: table.read() for side, table in self.names.items()}
         named = named_recommendations(lists, self.dictionary.read(), names)
         return self.published.commit({"named": named}, label, **decision.facts)
 
-    def _set_up(self, spark: SparkSession) -> None:
-        for side, table in self.names.items():
-            table.write(read_names(spark, self.data_dir, side), _INITIAL)
+    def _set_up(self) -> None:
+        def store_names() -> None:
+            for side, table in self.names.items():
+                table.write(read_names(self.spark, self.data_dir, side), _INITIAL)
+
         ratings = self.ratings.read()
-        self.dictionary.extend(ratings, _INITIAL)
-        load_or_fit(self.models, _INITIAL, digest_split(ratings, TUNING_TRAIN_SHARE)[0])
+        train, _ = digest_split(ratings, TUNING_TRAIN_SHARE)
+        together(
+            self.spark,
+            store_names,
+            lambda: self.dictionary.extend(ratings, _INITIAL),
+            lambda: load_or_fit(self.models, _INITIAL, train),
+        )
         self.decisions.commit({}, _INITIAL, serving=_INITIAL)
 
     def _model(self, label: str) -> FactorModel:

@@ -36,9 +36,10 @@ def recommend_all_users(
     The model goes to ``out_dir/model`` and the lists to ``out_dir/recommendations``.
     """
     folder = output_folder(spark, out_dir)
-    model = fit(read_ratings(spark, data_dir))
-    saved = model.save(Store(spark, f"{folder}/model"))
-    lists = _with_lists(recommend(model)).select("id", "vector", "recommendations")
+    draft = Store(spark, f"{folder}/model").draft("model")
+    model = fit(read_ratings(spark, data_dir), into=draft)
+    saved = model.commit(draft)
+    lists = _with_lists(recommend(model, k)).select("id", "vector", "recommendations")
     published = Store(spark, f"{folder}/recommendations").commit({"lists": lists}, model=saved.name)
     return _beside_model(published.table("lists"), model)
 

@@ -29,10 +29,11 @@ def fit_explicit_factors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Factorise all ratings with the standard settings; save the model and its dictionaries."""
-    model = fit(read_ratings(spark, data_dir), Settings(seed=seed))
-    dictionary = number_ids(model.vectors().select("side", "id", "n_ratings"))
-    version = model.save(Store(spark, output_folder(spark, out_dir)), dictionary=dictionary)
-    return FactorModel.load(version).vectors().select(*_VECTORS)
+    draft = Store(spark, output_folder(spark, out_dir)).draft("model")
+    model = fit(read_ratings(spark, data_dir), Settings(seed=seed), draft)
+    draft.write("dictionary", number_ids(model.vectors().select("side", "id", "n_ratings")))
+    model.commit(draft)
+    return model.vectors().select(*_VECTORS)
 
 
 def fit_nonnegative_factors(
@@ -84,6 +85,8 @@ def refresh_model_warm_start(
     ratings = read_ratings(spark, data_dir)
     store = Store(spark, output_folder(spark, out_dir))
     saved = load_or_fit(store, f"before-{cutoff}", split_by_delivery(ratings, cutoff)[0])
-    refreshed = FactorModel.load(continue_fit(ratings, saved).save(store, "refreshed"))
+    draft = store.draft("refreshed")
+    refreshed = continue_fit(ratings, saved, draft)
+    refreshed.commit(draft)
     vectors = stack_sides(*(warm_starts(refreshed.table(side), saved, side) for side in Side))
     return vectors.select("side", "id", "is_new", "n_ratings", as_floats("start_vector"), "vector")

@@ -6,10 +6,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The jobs run many short queries of the same few shapes. These keep the compiled shapes, and skip
+# per-call bookkeeping that only helps interactive and multi-tenant sessions.
+BATCH_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Whatever isn't passed is left to ``spark-submit`` and the cluster."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    """Get or create a session. All other settings are left to ``spark-submit`` and the cluster."""
+    builder = SparkSession.builder.appName(name).config(map=BATCH_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

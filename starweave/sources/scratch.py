@@ -7,24 +7,37 @@ known size, which is what the join helpers check before they broadcast.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from starweave.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder of every intermediate table that this process made. Nothing else is ever removed.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_TEMPORARY: ContextVar[list[DataFrame] | None] = ContextVar("temporary_tables", default=None)
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder of the session. Only a local session may go without naming one."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starweave-"))
-    return context.getCheckpointDir()
+    with _CHOOSING_FOLDER:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if folder:
+            return folder.rstrip("/")
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="starweave-"))
+        return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession) -> str:
@@ -46,7 +59,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a durable copy."""
-    return write_table(rows, fresh_folder(rows.sparkSession))
+    folder = fresh_folder(rows.sparkSession)
+    table = write_table(rows, folder)
+    _OWN_FOLDERS[table] = folder
+    if (temporary := _TEMPORARY.get()) is not None:
+        temporary.append(table)
+    return table
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -55,3 +73,23 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     named = [measure.alias(name) for name, measure in measures.items()]
     copy = materialize(rows.observe(observation, *named))
     return copy, observation.get
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned. Any other is left alone."""
+    for table in tables:
+        if own_folder := _OWN_FOLDERS.pop(table, None):
+            file_system, location = files.locate(table.sparkSession, own_folder)
+            file_system.delete(location, True)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Discard the intermediate tables of a block at its end; use its results before that."""
+    made: list[DataFrame] = []
+    outer = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        discard(*made)

@@ -13,12 +13,13 @@ import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starweave.concurrency import together
 from starweave.sources import files
 from starweave.sources.scratch import write_table
 
@@ -51,13 +52,10 @@ class Store:
         latest = self.latest()
         return Draft(Version(self, latest.number + 1 if latest else 1, label))
 
-    def commit(
-        self, tables: Mapping[str, DataFrame], label: str = "run", **facts: Any
-    ) -> Version:
+    def commit(self, tables: Mapping[str, DataFrame], label: str = "run", **facts: Any) -> Version:
         """Write ``tables`` and JSON-serialisable ``facts`` as the next version."""
         draft = self.draft(label)
-        for name, rows in tables.items():
-            draft.write(name, rows)
+        draft.write_all(tables)
         return draft.commit(**facts)
 
 
@@ -111,6 +109,10 @@ class Draft:
         self._schemas[name] = rows.schema.jsonValue()
         return write_table(rows, f"{self.version.store.path}/{self._folder}/{name}")
 
+    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add several tables at the same time."""
+        together(self.version.store.spark, *(partial(self.write, *each) for each in tables.items()))
+
     def commit(self, **facts: Any) -> Version:
         """Make the version visible."""
         manifest = {"folder": self._folder, "facts": facts, "schemas": self._schemas}

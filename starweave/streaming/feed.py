@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starweave.sources.changelog import AppendTable
-from starweave.sources.scratch import materialize
+from starweave.sources.scratch import materialize, temporary_tables
 
 # No row is ever dropped for being late, so state only grows. It belongs on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -62,7 +62,8 @@ class Feed:
             # The rows are stored, but the state advances only if the batch is computed again.
             batch.write.format("noop").mode("append").save()
         else:
-            self.table.write(self.finish(materialize(batch)) if self.finish else batch, label)
+            with temporary_tables():
+                self.table.write(self.finish(materialize(batch)) if self.finish else batch, label)
 
 
 def count_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,19 +17,19 @@ from starweave.operators.model import FactorModel
 from starweave.operators.skew import lookup
 from starweave.sides import Side
 from starweave.sources.changelog import AppendTable, HighWaterTable, TotalsTable, UpsertTable
-from starweave.sources.exports import OK, REVIEW_EXPORT
+from starweave.sources.exports import OK, RATING_EXPORT
 from starweave.streaming.feed import Feed, count_arrivals, first_arrivals
 
 
 def distinct_ratings(lines: DataFrame, folder: str) -> Feed:
     """The ratings in JSON lines, each appended once however late or often it comes again."""
-    usable = REVIEW_EXPORT.parse(lines).where(F.col("status") == OK)
-    return _appended(first_arrivals(usable.select(*REVIEW_EXPORT.ids, "stars")), folder)
+    usable = RATING_EXPORT.parse(lines).where(F.col("status") == OK)
+    return _appended(first_arrivals(usable.select(*RATING_EXPORT.ids, "stars")), folder)
 
 
 def rejected_lines(lines: DataFrame, folder: str) -> Feed:
     """The JSON lines that hold no rating, with their status."""
-    rejected = REVIEW_EXPORT.parse(lines).where(F.col("status") != OK)
+    rejected = RATING_EXPORT.parse(lines).where(F.col("status") != OK)
     return _appended(rejected.select("status", "line"), folder)
 
 
@@ -94,7 +94,7 @@ def user_vectors(ratings: DataFrame, folder: str, model: FactorModel, history: D
     """
     partners = {"business_id": as_partners(model.businesses, Side.BUSINESS)}
     paired = lookup(single_cells(ratings), partners, like=history)
-    users = StarLoss.of(model.settings).best_vectors(paired, Side.USER, model.businesses)
+    users = StarLoss.of(model.settings).best_vectors(paired, Side.USER)
     return _upserted(users.select("id", "n_ratings", "vector"), folder, ["id"])
 
 

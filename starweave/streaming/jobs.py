@@ -17,7 +17,7 @@ from starweave.operators.model import RANK_ONE, stack_sides
 from starweave.operators.popularity import most_liked
 from starweave.operators.recommendations import TOP_K, recommend
 from starweave.operators.splits import DEFAULT_CUTOFF, split_by_delivery
-from starweave.sources.exports import REVIEW_EXPORT
+from starweave.sources.exports import RATING_EXPORT
 from starweave.sources.scratch import output_folder
 from starweave.sources.store import Store, Version
 from starweave.sources.tables import read_ratings, stream_table
@@ -28,7 +28,7 @@ def stream_review_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Take in review JSON as it lands: append each rating once and quarantine the other lines."""
-    folder, lines = output_folder(spark, out_dir), REVIEW_EXPORT.stream(spark, data_dir)
+    folder, lines = output_folder(spark, out_dir), RATING_EXPORT.stream(spark, data_dir)
     quarantine = feeds.rejected_lines(lines, f"{folder}/quarantine").start(availableNow=True)
     try:
         return feeds.distinct_ratings(lines, f"{folder}/ratings").catch_up()

@@ -9,31 +9,30 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from starweave.session import build_session
 from tests import sites
 
 # Short jobs on tiny tables are fastest with the simplest compiler and collector.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:ReservedCodeCacheSize=400m -Xms1g"
+_SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+}
 
 # Makes a few hundred rows take the paths that are meant for billions.
 _LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.starweave.hotKeyRows": "10",
+    "spark.starweave.searchBroadcastBytes": "0",
     "spark.starweave.searchCellSize": "7",
 }
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("starweave-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
-        .getOrCreate()
-    )
+    session = build_session("starweave-tests", "local[*]", _SESSION_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -20,33 +20,39 @@ def vector_table(vectors: np.ndarray, **columns) -> pa.Table:
 
 
 def brute_force(query, items, k, excluded=()):
-    allowed = (item for item in range(len(items)) if item not in excluded)
-    scores = (items @ query).round(9)
-    return sorted(allowed, key=lambda item: (-scores[item], item))[:k]
+    ranking = np.argsort(-(items @ query).round(9), kind="stable")
+    return ranking[~np.isin(ranking, list(excluded))][:k].tolist()
 
 
 @settings(deadline=None, database=None)
 @given(queries=matrices, items=matrices)
-def test_a_cone_never_rules_out_a_score_that_it_holds(queries, items):
-    cone = nearest.enclosing_cone(vector_table(items)["vector"])
-    cones = pa.Table.from_pylist([cone | {"cell": 1}])
+def test_a_ball_never_rules_out_a_score_that_it_holds(queries, items):
     best = (queries @ items.T).max(axis=1)
-    (batch,) = vector_table(queries, floor=best, cell=[0] * len(queries)).to_batches()
-    assert nearest.rival_cells(batch, cones, EXACT_TIES).to_pylist() == [[1]] * len(queries)
+    table = vector_table(queries, floor=best, cell=[1] * len(queries))
+    rivals = nearest.rival_cells(table, nearest.Balls.around([items]), EXACT_TIES)
+    assert rivals.to_pylist() == [[0]] * len(queries)
 
 
-def test_a_block_of_many_steps_is_scored_exactly():
+SHAPES = {
+    "tied": lambda random, n: random.integers(-6, 7, (n, 3)).astype(float),
+    "unit": lambda random, n: (x := random.normal(size=(n, 3))) / np.hypot.reduce(x, 1)[:, None],
+    "long tailed": lambda random, n: 1 + random.standard_cauchy((n, 2)),
+    "single": lambda random, n: random.normal(size=(n, 1)),
+    "wide": lambda random, n: random.normal(size=(n, 24)),
+}
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_a_block_of_many_bundles_is_scored_exactly(shape):
     random = np.random.default_rng(0)
-    items, queries = (random.integers(-6, 7, (n, 3)).astype(float) for n in (3000, 700))
+    items, queries = (SHAPES[shape](random, n) for n in (9000, 1100))
     excluded = [brute_force(query, items, number % 4) for number, query in enumerate(queries)]
     table = vector_table(queries, floor=[-np.inf] * len(queries), excluded=excluded)
-    block = nearest.make_block(vector_table(items).take(random.permutation(len(items))))
-    found = [
-        [match["id"] for match in matches]
-        for step in nearest.in_steps(table)
-        for matches in nearest.best_matches(step, block, 4, EXACT_TIES).to_pylist()
+    block = nearest.Block(vector_table(items).take(random.permutation(len(items))))
+    found = block.best_matches(table, 4, EXACT_TIES).to_pylist()
+    assert [[match["id"] for match in matches] for matches in found] == [
+        brute_force(query, items, 4, out) for query, out in zip(queries, excluded)
     ]
-    assert found == [brute_force(query, items, 4, out) for query, out in zip(queries, excluded)]
 
 
 def test_search_is_exact_with_ties_zero_vectors_and_long_exclusions(spark, either_path):
