@@ -19,11 +19,12 @@ from pyspark import cloudpickle
 SCORE_DECIMALS = 9
 # Nearby vectors are handled in bundles of at most this many.
 _BUNDLE_SIZE = 256
+# Vectors with this many axes gain more from large matrix products than from tight bundles.
 _WIDE = 16
 # So many bundles of items are scored at once.
 _BUNDLES_PER_STEP = 16
 # The likeliest items of a step go first, and their scores rule out most of the others.
-_TURNS = (64,)
+_FIRST_TURN = 64
 # Bounds are widened by more than their floating-point error.
 _SLACK = 1e-12
 
@@ -44,11 +45,6 @@ class Balls(NamedTuple):
         described = [(x.mean(0), _lengths(x - x.mean(0)).max(), _lengths(x).max()) for x in sets]
         return cls(*map(np.array, zip(*described)))
 
-    @classmethod
-    def of_points(cls, points: np.ndarray) -> Balls:
-        """Every vector as a set of its own."""
-        return cls(points, np.zeros(len(points)), _lengths(points))
-
     def take(self, places: np.ndarray) -> Balls:
         """The balls at some places."""
         return Balls(*(column[places] for column in self))
@@ -105,14 +101,10 @@ class Block:
         waiting = np.argsort(-reach - self._balls.centre @ leaders.heading)
         while len(waiting := waiting[reach[waiting] > leaders.lowest_need()]):
             step, waiting = np.split(waiting, [_BUNDLES_PER_STEP])
-            places = np.concatenate([self._bundles[bundle] for bundle in step])
-            items = Balls.of_points(vectors.take(places, axis=0))
-            own_reach = leaders.reach(items)
-            for turn in np.split(np.argsort(-items.centre @ leaders.heading), _TURNS):
-                turn = turn[own_reach[turn] > leaders.lowest_need()]
-                if len(turn):
-                    turn = turn[np.argsort(places[turn])]
-                    leaders.offer(places[turn], items.centre.take(turn, axis=0))
+            step = step[leaders.may_gain_from(self._balls.take(step)).any(axis=0)]
+            if len(step):
+                places = np.sort(np.concatenate([self._bundles[bundle] for bundle in step]))
+                leaders.offer(places, vectors.take(places, axis=0))
 
 
 class _Seekers:
@@ -151,7 +143,14 @@ class _Leaders(_Seekers):
         self.places = np.zeros((len(points), k), dtype=np.int64)
 
     def offer(self, places: np.ndarray, vectors: np.ndarray) -> None:
-        """Score the items at some ascending places, and keep those that lead."""
+        """Take in those of the items, at some ascending places, that lead for some query."""
+        reach = self.reach(Balls(vectors, np.zeros(len(vectors)), _lengths(vectors)))
+        for turn in np.split(np.argsort(-vectors @ self.heading), [_FIRST_TURN]):
+            turn = np.sort(turn[reach[turn] > self.lowest_need()])
+            if len(turn):
+                self._score(places[turn], vectors.take(turn, axis=0))
+
+    def _score(self, places: np.ndarray, vectors: np.ndarray) -> None:
         scores = self._points @ vectors.T
         column = places.searchsorted(self._banned_place)
         here = places.take(column, mode="clip") == self._banned_place
@@ -206,7 +205,6 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _query_bundles(points: np.ndarray) -> Iterator[np.ndarray]:
-    """Bundles by direction. Wide vectors gain more from large products than from tight bundles."""
     return _bundles(_directions(points), _BUNDLE_SIZE * (4 if points.shape[1] >= _WIDE else 1))
 
 

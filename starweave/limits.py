@@ -50,7 +50,7 @@ def over_all_cores(table: DataFrame) -> DataFrame:
     Anything larger keeps the cores busy as it is, and is never shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    is_narrow = _planned_bytes(table) < cores * BYTES_PER_TASK and len(table.inputFiles()) < cores
+    is_narrow = _planned_bytes(table) < BYTES_PER_TASK and len(table.inputFiles()) < cores
     return table.repartition(cores) if is_narrow else table
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.concurrency import together
 from starweave.operators.matrix import CachedStarMatrix, StarMatrix, merged_cells
 from starweave.operators.skew import lookup
 from starweave.sides import Side
@@ -25,12 +27,12 @@ def with_training_means(test: DataFrame, train: DataFrame, keep_cold: bool = Fal
 
     Rows with an id that training lacks are dropped, or get a null with ``keep_cold``.
     """
-    means = {
-        side.key: materialize(
-            train.groupBy(side.key).agg(F.avg("stars").alias(f"{side.value}_mean_stars"))
-        )
-        for side in Side
-    }
+
+    def means_of(side: Side) -> tuple[str, DataFrame]:
+        mean = F.avg("stars").alias(f"{side.value}_mean_stars")
+        return side.key, materialize(train.groupBy(side.key).agg(mean))
+
+    means = dict(together(train.sparkSession, *(partial(means_of, side) for side in Side)))
     return lookup(test, means, "left" if keep_cold else "inner")
 
 

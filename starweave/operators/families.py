@@ -90,30 +90,36 @@ def fit_family(
     loss = StarLoss(widest.rank, f"array({penalties})[{VARIANT}]", widest.nonnegative, [VARIANT])
 
     def best_vectors(paired: DataFrame, side: Side) -> DataFrame:
-        fanned = paired.select("*", F.explode("vectors").alias(VARIANT, "partner"))
-        training = fanned if trains_on is None else fanned.where(trains_on)
+        training = paired if trains_on is None else paired.where(trains_on)
         return _pack(loss.best_vectors(training, side))
 
     with matrix_for(ratings, widest, *([] if trains_on is None else ["part"])) as matrix:
 
         def given(partners: DataFrame, side: Side) -> DataFrame:
-            paired = matrix.join(side.other, partners.withColumnRenamed("id", side.other.key))
-            return best_vectors(matrix.gather(paired, side), side)
+            packed = matrix.join(side.other, partners.withColumnRenamed("id", side.other.key))
+            each_model = F.explode("vectors").alias(VARIANT, "partner")
+            return best_vectors(matrix.gather(packed, side).select("*", each_model), side)
 
-        started = matrix.gather(matrix.cells, Side.BUSINESS)
-        started = started.withColumn("vectors", _start_vectors(variants, widest.rank))
+        started = _with_starts(matrix.gather(matrix.cells, Side.BUSINESS), variants, widest.rank)
         businesses = best_vectors(started, Side.BUSINESS)
         for _ in range(widest.sweeps - 1):
             businesses = given(given(businesses, Side.USER), Side.BUSINESS)
         return ModelFamily(given(businesses, Side.USER), businesses, widest.rank)
 
 
-def _start_vectors(variants: Sequence[Settings], rank: int) -> Column:
+def _with_starts(cells: DataFrame, variants: Sequence[Settings], rank: int) -> DataFrame:
+    """Each cell once for every ``variant``, with its user's start as ``partner``.
+
+    Most models of an experiment start alike, and each different start is worked out only once.
+    """
+    starts = [Settings(rank=x.rank, start=x.start, seed=x.seed) for x in variants]
+    distinct = list(dict.fromkeys(starts))
     padded = [
-        F.concat(start_vector(variant), F.expr(f"array_repeat(0D, {rank - variant.rank})"))
-        for variant in variants
+        F.concat(start_vector(x), F.expr(f"array_repeat(0D, {rank - x.rank})")) for x in distinct
     ]
-    return F.map_from_arrays(F.expr(f"sequence(0, {len(variants) - 1})"), F.array(*padded))
+    which = F.posexplode(F.lit([distinct.index(start) for start in starts])).alias(VARIANT, "which")
+    fanned = cells.withColumn("starts", F.array(*padded)).select("*", which)
+    return fanned.withColumn("partner", F.expr("starts[which]"))
 
 
 def _pack(vectors: DataFrame) -> DataFrame:

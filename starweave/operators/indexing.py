@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from starweave.functions.ratings import per_side
 from starweave.operators.ordering import places_in_huge_groups
 from starweave.operators.skew import lookup
 from starweave.sides import Side
-from starweave.sources.changelog import AppendTable
-from starweave.sources.scratch import materialize
+from starweave.sources.changelog import AppendTable, HighWaterTable
+from starweave.sources.scratch import materialize, materialize_measured
 
 MAX_ID_NO = 2**31 - 1
 
@@ -41,11 +42,6 @@ def number_ids(counts: DataFrame, taken: Mapping[str, int] | None = None) -> Dat
     return placed.select("side", "id", id_no.alias("id_no"), "n_ratings")
 
 
-def numbers_taken(dictionary: DataFrame) -> dict[str, int]:
-    """How many numbers each side of a dictionary has used."""
-    return dict(dictionary.groupBy("side").agg(F.max("id_no").cast("long") + 1).collect())
-
-
 def build_dictionary(ratings: DataFrame) -> DataFrame:
     """``side, id, id_no, n_ratings`` of every rated id."""
     return number_ids(count_ids(ratings))
@@ -71,23 +67,51 @@ def with_numbers(ratings: DataFrame, dictionaries: Mapping[Side, DataFrame]) ->
     return lookup(ratings, numbers)
 
 
-class StoredDictionary:
-    """Dictionaries that only grow, so that a number means the same id to every saved model."""
+class StoredDictionary(AppendTable):
+    """Dictionaries that only grow, so that a number means the same id to every saved model.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = AppendTable(spark, path, "side string, id string, id_no int, batch string")
+    The rows are ``side, id, id_no``, and the label of the ``batch`` that brought the id.
+    """
 
-    def read(self) -> DataFrame:
-        """``side, id, id_no``, and the label of the ``batch`` that brought the id."""
-        return self._table.read()
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "side string, id string, id_no int, batch string")
 
     def extend(self, ratings: DataFrame, label: str) -> None:
-        """Number those ids of ``ratings`` that have no number yet."""
-        self.append(count_ids(ratings).join(self.read(), ["side", "id"], "left_anti"), label)
-
-    def append(self, new_counts: DataFrame, label: str) -> None:
-        """Give the next free numbers to ids that are known to be new; once for each label."""
-        if self._table.has(label):
+        """Number those ids of ``ratings`` that have no number yet, once for each label."""
+        if self.has(label):
             return
-        numbered = number_ids(new_counts, numbers_taken(self.read()))
-        self._table.write(numbered.withColumn("batch", F.lit(label)), label)
+        unknown = count_ids(ratings).join(self.read(), ["side", "id"], "left_anti")
+        numbered, taken = _number_newcomers(unknown.withColumn("is_new", F.lit(True)), self.facts)
+        self.write(numbered.withColumn("batch", F.lit(label)), label, **taken)
+
+
+class CountingDictionary(HighWaterTable):
+    """Growing dictionaries of ``side, id, id_no, n_ratings`` for a writer that knows what is new.
+
+    A batch holds ``side, id, n_ratings, is_new``. Writing it never reads the stored rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "side string, id string, id_no int, n_ratings bigint"
+        super().__init__(spark, path, schema, ["side", "id"])
+
+    def write(self, rows: DataFrame, label: str, **facts: Any) -> None:
+        """Number the new ids of a batch and update the counts of the others."""
+        numbered, taken = _number_newcomers(rows, self.facts)
+        super().write(numbered, label, **facts, **taken)
+
+
+def _number_newcomers(
+    counts: DataFrame, facts: Mapping[str, Any]
+) -> tuple[DataFrame, dict[str, int]]:
+    """Add ``id_no`` where an id ``is_new``; also return how many numbers each side has then used.
+
+    ``facts`` holds those amounts from before, under the names of the sides.
+    """
+    taken = {side.value: facts.get(side.value, 0) for side in Side}
+    counts, added = materialize_measured(
+        counts, **{side: F.count_if(F.col("is_new") & (F.col("side") == side)) for side in taken}
+    )
+    numbered = number_ids(counts.where("is_new"), taken)
+    rows = numbered.unionByName(counts.where("NOT is_new"), allowMissingColumns=True)
+    return rows, {side: taken[side] + added[side] for side in taken}

@@ -73,6 +73,20 @@ def recommend_nearby(
     return index.search(queries, k).withColumnRenamed("group", "home_city")
 
 
+def recommend_by_friends(model: FactorModel, members: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``id, n_friends, vector, matches`` for the ``user_id, friends`` whom the model doesn't know.
+
+    Each borrows the mean vector of the distinct friends that it does know, so a score is the mean
+    of those friends' predicted stars. A member without such a friend gives no row.
+    """
+    unknown = members.selectExpr("user_id AS id", "friends").join(model.users, "id", "left_anti")
+    links = materialize(unknown.selectExpr("id", "explode(array_distinct(friends)) AS friend"))
+    known = lookup(links, {"friend": model.users.selectExpr("id AS friend", "vector")})
+    mean = F.array(*[F.avg(F.col("vector")[axis]) for axis in range(model.settings.rank)])
+    borrowed = known.groupBy("id").agg(F.count("*").alias("n_friends"), mean.alias("vector"))
+    return build_index(model.businesses).search(borrowed, k)
+
+
 def nearest_by_cosine(vectors: DataFrame, k: int = TOP_K) -> DataFrame:
     """``id, vector, matches``: the ``k`` other rows at the smallest angle.
 

@@ -11,13 +11,14 @@ larger, and the work becomes evenly spread matrix products that keep ``k`` resul
 from __future__ import annotations
 
 import math
+import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -113,7 +114,7 @@ class _BroadcastIndex(VectorIndex):
     def __init__(self, items: DataFrame):
         super().__init__(items)
         blocks = {key: nearest.Block(rows) for key, rows in nearest.by_group(items.toArrow())}
-        self._blocks = items.sparkSession.sparkContext.broadcast(blocks)
+        self._blocks = _broadcast(items.sparkSession, blocks)
 
     def _search(
         self, queries: DataFrame, k: int, excluded: DataFrame | None, margin: float
@@ -142,7 +143,7 @@ class _CellIndex(VectorIndex):
         self._cells = materialize(
             placed.selectExpr("group", f"int((place - 1) div {size}) AS cell", "id", "vector")
         )
-        self._balls = spark.sparkContext.broadcast(self._describe_cells())
+        self._balls = _broadcast(spark, self._describe_cells())
 
     def _describe_cells(self) -> dict[object, nearest.Balls]:
         """The balls of the groups with several cells. Any other group needs no choice of cell."""
@@ -230,18 +231,23 @@ def _spread(queries: DataFrame) -> DataFrame:
     return queries.repartition(limits.task_count(queries), "id", "group")
 
 
+def _broadcast(spark: SparkSession, per_group: dict) -> Broadcast:
+    """Send objects together with their classes, which the executors may not have."""
+    return spark.sparkContext.broadcast(cloudpickle.dumps(per_group))
+
+
 def _with_list_column(
-    queries: DataFrame, name: str, list_type: DataType, per_group: Broadcast, compute: Callable
+    queries: DataFrame, name: str, list_type: DataType, shared: Broadcast, compute: Callable
 ) -> DataFrame:
-    """Add ``compute(rows, per_group.value[group])``; the list is empty for unknown groups."""
+    """Add ``compute(rows, value)`` with each group's ``shared`` value; empty without one."""
     arrow_type = to_arrow_type(list_type)
 
     def add_column(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = iter(batches)
+        batches, per_group = iter(batches), pickle.loads(shared.value)
         while several := list(islice(batches, _BATCHES_PER_CALL)):
             for group, rows in nearest.by_group(pa.Table.from_batches(several)):
-                if group in per_group.value:
-                    lists = compute(rows, per_group.value[group]).cast(arrow_type)
+                if group in per_group:
+                    lists = compute(rows, per_group[group]).cast(arrow_type)
                 else:
                     lists = pa.array([[]] * len(rows), arrow_type)
                 yield from rows.append_column(name, lists).to_batches()

@@ -45,9 +45,9 @@ def digest_split(ratings: DataFrame, *cuts: float) -> list[DataFrame]:
     """
     if not cuts or any(low >= high for low, high in pairwise([0, *cuts, 1])):
         raise ValueError(f"cuts must ascend between 0 and 1, not {cuts}")
-    bounds = ["", *(f"{int(cut * 16**4):04x}" for cut in cuts), "g"]
-    digest = F.md5("review_id")
-    return [ratings.where((digest >= low) & (digest < high)) for low, high in pairwise(bounds)]
+    below = [F.md5("review_id") < f"{int(cut * 16**4):04x}" for cut in cuts]
+    between = [~lower & upper for lower, upper in pairwise(below)]
+    return [ratings.where(part) for part in (below[0], *between, ~below[-1])]
 
 
 def hold_out(ratings: DataFrame) -> list[DataFrame]:

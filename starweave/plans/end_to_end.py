@@ -47,9 +47,9 @@ def recommend_fixed_model(
     out_dir: str | None = None,
     half_sample: bool = False,
     preview: bool = False,
-    seed: int = DEFAULT_SEED,
+    settings: Settings = Settings(),
 ) -> DataFrame:
-    """From raw JSON, train and test the standard model and recommend named businesses.
+    """From raw JSON, train and test a model with fixed settings and recommend named businesses.
 
     ``half_sample`` uses a random half of the reviews. ``preview`` serves only the three most active
     users. Rows come by user number, with each user's best business last.
@@ -57,9 +57,9 @@ def recommend_fixed_model(
 
     def train(ratings: DataFrame, draft: Draft):
         training, test = hold_out(ratings)
-        return fit(training, Settings(seed=seed), draft), test, {}
+        return fit(training, settings, draft), test, {}
 
-    return _run(spark, data_dir, out_dir, train, half_sample, preview, seed)
+    return _run(spark, data_dir, out_dir, train, half_sample, preview, settings.seed)
 
 
 def recommend_tuned_model(
@@ -72,7 +72,7 @@ def recommend_tuned_model(
 ) -> DataFrame:
     """From raw JSON, search the grid, test the best model and recommend named businesses.
 
-    Options and result are those of :func:`recommend_fixed_model`.
+    ``half_sample``, ``preview`` and the result are those of ``recommend_fixed_model``.
     """
 
     def train(ratings: DataFrame, draft: Draft):
@@ -116,7 +116,7 @@ def _read_exports(
 ) -> tuple[DataFrame, dict[Side, DataFrame], dict[str, int]]:
     """The ratings, each side's current names, and the number of lines left out of each export."""
     exports = [RATING_EXPORT, *NAME_EXPORTS.values()]
-    steps = (partial(x.records, spark, data_dir, numbered=x is not RATING_EXPORT) for x in exports)
+    steps = (partial(export.records, spark, data_dir) for export in exports)
     (ratings, *records), left_out = zip(*together(spark, *steps))
     names = {
         side: latest_records(lines, side.key, ["name"]).select(side.key, "name")

@@ -17,7 +17,7 @@ from starweave.operators import metrics
 from starweave.operators.baselines import mean_stars, with_training_means
 from starweave.operators.bootstrap import rmse_interval
 from starweave.operators.factorization import fit, fit_with_offsets
-from starweave.operators.model import RANK_ONE, stack_sides
+from starweave.operators.model import RANK_ONE, Settings, stack_sides
 from starweave.operators.profile import cold_start_counts
 from starweave.operators.recommendations import TOP_K, retrieval_hits
 from starweave.operators.splits import hold_out
@@ -32,12 +32,14 @@ ERROR_QUANTILES = (0.5, 0.75, 0.9, 0.99)
 _REVIEW = ("review_id", "user_id", "business_id", "stars")
 
 
-def predict_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_held_out(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Predict the stars of the scored test ratings, unclamped, and show the vectors behind them."""
     train, test = hold_out(read_ratings(spark, data_dir))
-    scored = fit(train).predict(test).withColumn("prediction", F.col("prediction").cast("float"))
+    scored = fit(train, settings).predict(test)
     vectors = [as_floats("user_vector"), as_floats("business_vector")]
-    return scored.select(*_REVIEW, "prediction", *vectors)
+    return scored.select(*_REVIEW, F.col("prediction").cast("float"), *vectors)
 
 
 def predict_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +56,11 @@ def predict_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_REVIEW, source.alias("source"), shown.alias("prediction"))
 
 
-def evaluate_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_fixed_model(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Report RMSE, average precision and precision at 3 per user, and overall under a null user."""
-    scored = predict_held_out(spark, data_dir).drop("review_id", "user_vector", "business_vector")
+    scored = predict_held_out(spark, data_dir, settings).select(*_REVIEW[1:], "prediction")
     return metrics.quality_report(materialize(scored), TOP_K)
 
 

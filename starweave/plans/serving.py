@@ -11,10 +11,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.concurrency import together
 from starweave.operators import recommendations
 from starweave.operators.factorization import fit, load_or_fit
-from starweave.operators.model import FactorModel, stack_sides
+from starweave.operators.model import FactorModel, Settings, stack_sides
 from starweave.operators.popularity import popular_unrated
+from starweave.operators.reasons import strongest_reasons
 from starweave.operators.recommendations import TOP_K, published_matches, recommend
 from starweave.operators.records import merge_into
 from starweave.operators.search import build_index
@@ -29,7 +31,11 @@ from starweave.sources.tables import read_names, read_ratings, read_table
 
 
 def recommend_all_users(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = TOP_K
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = TOP_K,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Train on all ratings, and publish the model and every user's best businesses.
 
@@ -37,7 +43,7 @@ def recommend_all_users(
     """
     folder = output_folder(spark, out_dir)
     draft = Store(spark, f"{folder}/model").draft("model")
-    model = fit(read_ratings(spark, data_dir), into=draft)
+    model = fit(read_ratings(spark, data_dir), settings, draft)
     saved = model.commit(draft)
     lists = _with_lists(recommend(model, k)).select("id", "vector", "recommendations")
     published = Store(spark, f"{folder}/recommendations").commit({"lists": lists}, model=saved.name)
@@ -96,6 +102,24 @@ def recommend_popular_named(spark: SparkSession, data_dir: str, k: int = TOP_K)
     return named.select(*columns).orderBy("user_id", F.desc("pos"))
 
 
+def recommend_from_friends(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Give registered users who haven't rated anything the lists that suit their friends best.
+
+    It is more personal than popularity for people whom the model can't serve. The result has one
+    row for each such user with a friend who has ratings; ``n_friends`` counts those friends.
+    """
+    model, members = fit(read_ratings(spark, data_dir)), read_table(spark, data_dir, "reviewers")
+    lists = _with_lists(recommendations.recommend_by_friends(model, members, k))
+    return lists.selectExpr("id AS user_id", "n_friends", "recommendations")
+
+
+def explain_recommendations(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Say for each unseen recommendation which of the user's own ratings did most to cause it."""
+    ratings = read_ratings(spark, data_dir)
+    model = fit(ratings)
+    return strongest_reasons(recommend(model, k, seen=ratings), model, ratings)
+
+
 def catalogue_exposure(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Audit how many lists hold each business, beside how many ratings it has."""
     model = fit(read_ratings(spark, data_dir))
@@ -115,8 +139,11 @@ def refresh_recommendation_table(
     old_label, new_label = f"before-{cutoff}", f"from-{cutoff}"
 
     old_model = load_or_fit(models, old_label, split_by_delivery(ratings, cutoff)[0])
-    table.write(_id_lists(old_model), old_label)
-    new_model = load_or_fit(models, new_label, ratings)
+    new_model, _ = together(
+        spark,
+        lambda: load_or_fit(models, new_label, ratings),
+        lambda: table.write(_id_lists(old_model), old_label),
+    )
     changes = merge_into(table, _id_lists(new_model), new_label).selectExpr(
         "id", "vector", "stored.list AS old_list", "list AS new_list", "outcome"
     )

@@ -26,11 +26,11 @@ _VECTORS = ("side", "id", "n_ratings", "vector")
 
 
 def fit_explicit_factors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Factorise all ratings with the standard settings; save the model and its dictionaries."""
+    """Factorise all ratings with fixed settings; save the model and its dictionaries."""
     draft = Store(spark, output_folder(spark, out_dir)).draft("model")
-    model = fit(read_ratings(spark, data_dir), Settings(seed=seed), draft)
+    model = fit(read_ratings(spark, data_dir), settings, draft)
     draft.write("dictionary", number_ids(model.vectors().select("side", "id", "n_ratings")))
     model.commit(draft)
     return model.vectors().select(*_VECTORS)

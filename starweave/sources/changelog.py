@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import takewhile
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +32,17 @@ class AppendTable:
         """Whether the batch with this label is in the table."""
         return self.store.latest(label) is not None
 
-    def write(self, rows: DataFrame, label: str) -> None:
+    @property
+    def facts(self) -> dict[str, Any]:
+        """What was recorded with the newest batch."""
+        latest = self.store.latest()
+        return latest.facts if latest else {}
+
+    def write(self, rows: DataFrame, label: str, **facts: Any) -> None:
         """Add a batch, unless a batch with this label was added before."""
         if self.has(label):
             return
-        self._commit(rows, label)
+        self._commit(rows, label, facts)
         if len(_since_snapshot(self.store.versions())) > BATCHES_PER_SNAPSHOT:
             self._compact()
 
@@ -56,12 +63,12 @@ class AppendTable:
             return spark.createDataFrame([], schema).limit(0)
         return spark.read.schema(schema).parquet(*(batch.table_path("rows") for batch in batches))
 
-    def _commit(self, rows: DataFrame, label: str) -> None:
+    def _commit(self, rows: DataFrame, label: str, facts: dict[str, Any]) -> None:
         draft = self.store.draft(label)
         columns = [F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema]
         number = F.lit(draft.version.number).cast("long").alias("_version")
         draft.write("rows", rows.select(*columns, number))
-        draft.commit()
+        draft.commit(**facts)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -81,7 +88,7 @@ class _KeyedTable(AppendTable):
         self.values = [name for name in self.schema.names if name not in self.keys]
 
     def _compact(self) -> None:
-        self._commit(self.read(), _SNAPSHOT)
+        self._commit(self.read(), _SNAPSHOT, self.facts)
 
 
 class UpsertTable(_KeyedTable):

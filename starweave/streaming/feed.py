@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starweave.sources.changelog import AppendTable
-from starweave.sources.scratch import materialize, temporary_tables
+from starweave.sources.scratch import temporary_tables
 
 # No row is ever dropped for being late, so state only grows. It belongs on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -33,7 +33,7 @@ class Feed:
     Attributes:
         stream: the changes; an aggregation contributes the rows that a micro-batch updated.
         table: where the changes go.
-        finish: batch work that turns a micro-batch into rows of the table.
+        finish: batch work that turns a micro-batch, which it reads once, into rows of the table.
     """
 
     stream: DataFrame
@@ -63,7 +63,7 @@ class Feed:
             batch.write.format("noop").mode("append").save()
         else:
             with temporary_tables():
-                self.table.write(self.finish(materialize(batch)) if self.finish else batch, label)
+                self.table.write(self.finish(batch) if self.finish else batch, label)
 
 
 def count_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

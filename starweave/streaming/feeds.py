@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from starweave.functions.ratings import is_liked, per_side
 from starweave.operators.factorization import as_partners
-from starweave.operators.indexing import number_ids, numbers_taken
+from starweave.operators.indexing import CountingDictionary
 from starweave.operators.losses import StarLoss
 from starweave.operators.matrix import single_cells
 from starweave.operators.metrics import rmse
 from starweave.operators.model import FactorModel
 from starweave.operators.skew import lookup
 from starweave.sides import Side
-from starweave.sources.changelog import AppendTable, HighWaterTable, TotalsTable, UpsertTable
+from starweave.sources.changelog import AppendTable, TotalsTable, UpsertTable
 from starweave.sources.exports import OK, RATING_EXPORT
+from starweave.sources.scratch import materialize
 from starweave.streaming.feed import Feed, count_arrivals, first_arrivals
 
 
@@ -43,15 +44,9 @@ def latest_ratings(ratings: DataFrame, folder: str) -> Feed:
 
 def id_numbers(ratings: DataFrame, folder: str) -> Feed:
     """``side, id, id_no, n_ratings``: an id gets its side's next number when it first appears."""
-    schema = "side string, id string, id_no int, n_ratings bigint"
-    table = HighWaterTable(ratings.sparkSession, folder, schema, ["side", "id"])
-
-    def number_new_ids(batch: DataFrame) -> DataFrame:
-        counts = batch.withColumnRenamed("n_rows", "n_ratings")
-        numbered = number_ids(counts.where("is_new"), numbers_taken(table.changes()))
-        return numbered.unionByName(counts.where("NOT is_new"), allowMissingColumns=True)
-
-    return Feed(count_arrivals(ratings.select(per_side("id")), table.keys), table, number_new_ids)
+    counts = count_arrivals(ratings.select(per_side("id")), ["side", "id"])
+    table = CountingDictionary(ratings.sparkSession, folder)
+    return Feed(counts.withColumnRenamed("n_rows", "n_ratings"), table)
 
 
 def weekly_totals(ratings: DataFrame, folder: str) -> Feed:
@@ -103,7 +98,7 @@ def answers(requests: DataFrame, folder: str, lists: DataFrame, popular: Sequenc
 
     def answer(batch: DataFrame) -> DataFrame:
         fallback = F.lit(list(popular)).cast("array<string>")
-        return lookup(batch, {"user_id": lists}, "left").withColumns(
+        return lookup(materialize(batch), {"user_id": lists}, "left").withColumns(
             {
                 "source": F.when(F.isnull("business_ids"), "popular").otherwise("model"),
                 "business_ids": F.coalesce("business_ids", fallback),

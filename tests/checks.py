@@ -11,7 +11,7 @@ from itertools import combinations
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Row
 
 from tests.sites import SCHEMAS, read_rows
 
@@ -160,7 +160,7 @@ def assert_best_ids(listed: Sequence, query: np.ndarray, candidates: Mapping, k:
     assert [candidates[key] @ query for key in listed] == pytest.approx(best, abs=1e-4)
 
 
-def assert_best_scores(listed: Sequence, query: np.ndarray, candidates: Mapping, k: int = 3) -> None:
+def assert_best_scores(listed: Sequence, query: np.ndarray, candidates: Mapping, k=3) -> None:
     """Like :func:`assert_best_ids` for ``id, score`` entries, whose scores must be true."""
     assert_best_ids([entry[0] for entry in listed], query, candidates, k)
     true_scores = [candidates[entry[0]] @ query for entry in listed]
@@ -184,16 +184,10 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [value for value in row if isinstance(value, float)]
 
-    actual, expected = sorted(map(tuple, actual), key=order), sorted(map(tuple, expected), key=order)
+    actual, expected = (sorted(map(tuple, rows), key=order) for rows in (actual, expected))
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         assert got == tuple(
             pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) else value
             for value in wanted
         )
-
-
-def assert_matches_sql(result: DataFrame, site: str, statement: str) -> None:
-    columns, rows = run_sql(site, statement)
-    assert result.columns == columns
-    assert_same_rows(result.collect(), rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,24 +12,19 @@ from pyspark.sql import SparkSession
 
 from starweave.session import build_session
 from tests import sites
+from tests.runs import LARGE_DATA_SETTINGS, Order, Run
 
 # Short jobs on tiny tables are fastest with the simplest compiler and collector.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:ReservedCodeCacheSize=400m -Xms1g"
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=600m -Xms2g"
 _SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
-    "spark.driver.memory": "4g",
+    # Keeps the working folder, and so this package, off the path of the Python workers.
+    "spark.executorEnv.PYTHONSAFEPATH": "1",
+    "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": _JVM_OPTIONS,
 }
 
-# Makes a few hundred rows take the paths that are meant for billions.
-_LARGE_DATA_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.starweave.hotKeyRows": "10",
-    "spark.starweave.searchBroadcastBytes": "0",
-    "spark.starweave.searchCellSize": "7",
-}
-
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -56,16 +52,11 @@ def settings(spark) -> Iterator:
             spark.conf.set(name, value)
 
 
-@pytest.fixture
-def large_data_paths(settings) -> None:
-    settings(_LARGE_DATA_SETTINGS)
-
-
 @pytest.fixture(params=["small", "large"])
 def either_path(request, settings) -> None:
     """Runs a test once as small data is run, and once as large data is."""
     if request.param == "large":
-        settings(_LARGE_DATA_SETTINGS)
+        settings(LARGE_DATA_SETTINGS)
 
 
 @pytest.fixture(scope="session")
@@ -83,9 +74,23 @@ def empty_site(tmp_path_factory) -> str:
     return sites.write_site(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "odd"])
-def site(request, settings) -> str:
-    """The sample tables as they normally run, then the odd ones on the paths for large data."""
-    if request.param == "odd":
-        settings(_LARGE_DATA_SETTINGS)
-    return request.getfixturevalue(f"{request.param}_site")
+@pytest.fixture(scope="session")
+def finished_runs(request, spark, tmp_path_factory) -> dict[Order, Future[Run]]:
+    tests = (test for test in request.session.items if hasattr(test, "callspec"))
+    orders = dict.fromkeys(test.callspec.params.get("run") for test in tests)
+    with ThreadPoolExecutor(os.cpu_count()) as pool:
+        return {
+            order: pool.submit(
+                order.carry_out,
+                spark,
+                request.getfixturevalue(f"{order.site_name}_site"),
+                str(tmp_path_factory.mktemp("run")),
+            )
+            for order in filter(None, orders)
+        }
+
+
+@pytest.fixture
+def run(request, finished_runs) -> Run:
+    """One of the runs that the test asked for with ``runs_of``."""
+    return finished_runs[request.param].result()

@@ -26,7 +26,7 @@ SCHEMAS = {
             "delivered_on": pa.date32(),
         }
     ),
-    "reviewers": pa.schema({"user_id": _TEXT, "name": _TEXT}),
+    "reviewers": pa.schema({"user_id": _TEXT, "name": _TEXT, "friends": pa.list_(_TEXT)}),
     "businesses": pa.schema(
         {"business_id": _TEXT, "name": _TEXT, "city": _TEXT, "is_open": pa.int32()}
     ),
@@ -96,7 +96,7 @@ def odd_tables() -> dict[str, list[dict]]:
     triples = [(chance.choice(users), chance.choice(places), stars()) for _ in range(330)]
     triples += [("busy", chance.choice(places), stars()) for _ in range(150)]
     triples += [(chance.choice(users), "famous", stars()) for _ in range(150)]
-    triples += [(f"twin{twin}", place, 5.0) for twin in range(3) for place in places[twin : twin + 7]]
+    triples += [(f"twin{n}", place, 5.0) for n in range(3) for place in places[n : n + 7]]
     triples += [(f"chain{n}", f"link{n + step}", stars()) for n in range(9) for step in (0, 1)]
     triples += [(f"once{n}", chance.choice(places), stars()) for n in range(15)]
     triples += [("u1", "b1", bad) for bad in (None, float("nan"), 0.0, -1.0, 6.0, float("inf"))]
@@ -112,8 +112,8 @@ def odd_tables() -> dict[str, list[dict]]:
     exported = [{name: review[name] for name in fields} for review in usable[:300]]
     exported += [line | {"stars": 3, "date": "2024-02-29 23:59:59"} for line in exported[:25]]
     exported += [
-        line | {"review_id": f"new{n}", "user_id": f"newcomer{n % 6}", "date": "2023-02-29 10:00:00"}
-        for n, line in enumerate(exported[:60])
+        x | {"review_id": f"new{n}", "user_id": f"newcomer{n % 6}", "date": "2023-02-29 10:00:00"}
+        for n, x in enumerate(exported[:60])
     ]
     exported += [exported[0] | change for change in ({"stars": "4"}, {"stars": 9}, {"user_id": 7})]
 
@@ -131,6 +131,8 @@ def odd_tables() -> dict[str, list[dict]]:
     reviewers = [
         {"user_id": user, "name": chance.choice(names)} for user in [*users[3:], "busy", "silent"]
     ]
+    circles = [None, [], ["nobody", None], ["busy"], ["u4", "u4", "", "nobody"], users]
+    lurkers = [{"user_id": f"lurker{n}", "friends": circles[n % 6]} for n in range(60)]
     nested = {"hours": {"name": "x", "mon": {"from": 9.5}}, "is_open": 1.0, "name": 5}
     asking = [chance.choice([*users, None, "nobody", "busy"]) for _ in range(60)]
     requests = [{"request_id": number, "user_id": user} for number, user in enumerate(asking)]
@@ -139,7 +141,7 @@ def odd_tables() -> dict[str, list[dict]]:
     vectors += [[0.0] * 4, [1.5], [-2.0], [1.0, 2.0], None, [], [1.0, None], [float("nan"), 1.0]]
     return {
         "reviews": reviews,
-        "reviewers": reviewers,
+        "reviewers": reviewers + lurkers,
         "businesses": businesses,
         "review_lines": lines_of([*exported, *_BROKEN_LINES, *exported[:10]]),
         "reviewer_lines": lines_of(

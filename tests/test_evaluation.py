@@ -8,6 +8,7 @@ from starweave.operators import bootstrap, metrics
 from starweave.plans import evaluation
 from starweave.sources.store import Store
 from tests import checks
+from tests.runs import runs_of
 
 SCORED = "user_id string, business_id string, stars double, prediction double"
 REVIEW = ("review_id", "user_id", "business_id", "stars")
@@ -29,20 +30,20 @@ def rank_one_errors_by_user(site):
     return [errors for errors in by_user if len(errors)]
 
 
-def test_predictions_cover_exactly_the_scored_ratings(spark, site):
-    train, test = checks.split_at(checks.ratings_of(site))
-    rows = evaluation.predict_held_out(spark, site).collect()
-    assert reviews(rows) == reviews(filter(is_known(train), test))
-    products = [np.dot(row.user_vector, row.business_vector) for row in rows]
-    assert [row.prediction for row in rows] == pytest.approx(products, abs=1e-4)
+@runs_of(evaluation.predict_held_out)
+def test_predictions_cover_exactly_the_scored_ratings(run):
+    train, test = checks.split_at(checks.ratings_of(run.site))
+    assert reviews(run.rows) == reviews(filter(is_known(train), test))
+    products = [np.dot(row.user_vector, row.business_vector) for row in run.rows]
+    assert [row.prediction for row in run.rows] == pytest.approx(products, abs=1e-4)
 
 
-def test_display_predictions_are_complete_on_scale_and_accurate(spark, site):
-    train, test = checks.split_at(checks.ratings_of(site))
-    rows = evaluation.predict_with_fallback(spark, site).collect()
-    assert reviews(rows) == reviews(test)
-    assert all(1 <= row.prediction <= 5 for row in rows)
-    modelled = [row for row in rows if row.source == "model"]
+@runs_of(evaluation.predict_with_fallback)
+def test_display_predictions_are_complete_on_scale_and_accurate(run):
+    train, test = checks.split_at(checks.ratings_of(run.site))
+    assert reviews(run.rows) == reviews(test)
+    assert all(1 <= row.prediction <= 5 for row in run.rows)
+    modelled = [row for row in run.rows if row.source == "model"]
     assert reviews(modelled) == reviews(filter(is_known(train), test))
 
     by_business = checks.grouped(train, "business_id")
@@ -50,16 +51,18 @@ def test_display_predictions_are_complete_on_scale_and_accurate(spark, site):
     def mean_for(row):
         return np.mean([rating["stars"] for rating in by_business.get(row.business_id, train)])
 
-    fallbacks = [row for row in rows if row.source == "fallback"]
+    fallbacks = [row for row in run.rows if row.source == "fallback"]
     assert [row.prediction for row in fallbacks] == pytest.approx(list(map(mean_for, fallbacks)))
     if len(modelled) >= 1000:
         by_model = checks.root_mean_square(row.stars - row.prediction for row in modelled)
-        assert by_model < 0.9 * checks.root_mean_square(row.stars - mean_for(row) for row in modelled)
+        by_means = checks.root_mean_square(row.stars - mean_for(row) for row in modelled)
+        assert by_model < 0.9 * by_means
 
 
-def test_quality_report_follows_from_its_own_predictions(spark, site):
-    train, test = checks.split_at(checks.ratings_of(site))
-    users = {row.user_id: row for row in evaluation.evaluate_fixed_model(spark, site).collect()}
+@runs_of(evaluation.evaluate_fixed_model)
+def test_quality_report_follows_from_its_own_predictions(run):
+    train, test = checks.split_at(checks.ratings_of(run.site))
+    users = {row.user_id: row for row in run.rows}
     overall = users.pop(None)
     expected_counts = checks.counts(filter(is_known(train), test), "user_id")
     assert {user: len(row.scored) for user, row in users.items()} == expected_counts
@@ -110,37 +113,41 @@ def test_measures_agree_with_mllib(spark, either_path):
     assert scored.agg(metrics.rmse()).first()[0] == pytest.approx(error)
 
 
-def test_error_quantiles_are_errors_near_their_rank(spark, site):
-    errors = np.abs(np.concatenate(rank_one_errors_by_user(site)))
-    rows = evaluation.approx_error_quantiles(spark, site).collect()
-    assert [(row.p, row.n_scored) for row in rows] == [(p, len(errors)) for p in (0.5, 0.75, 0.9, 0.99)]
-    for row in rows:
-        first, last = 1 + np.sum(errors < row.abs_error - 1e-9), np.sum(errors < row.abs_error + 1e-9)
+@runs_of(evaluation.approx_error_quantiles)
+def test_error_quantiles_are_errors_near_their_rank(run):
+    errors = np.abs(np.concatenate(rank_one_errors_by_user(run.site)))
+    assert [row[:2] for row in run.rows] == [(p, len(errors)) for p in (0.5, 0.75, 0.9, 0.99)]
+    for row in run.rows:
+        first = 1 + np.sum(errors < row.abs_error - 1e-9)
+        last = np.sum(errors < row.abs_error + 1e-9)
         slack = 0.001 * len(errors) + 1
         assert first <= last
         assert first - slack <= row.p * len(errors) <= last + slack
 
 
-def test_interval_matches_a_plain_bootstrap(spark, site, monkeypatch):
+@pytest.mark.parametrize("name", ["sample_site", "odd_site"])
+def test_interval_matches_a_plain_bootstrap(spark, name, either_path, request, monkeypatch):
+    site = request.getfixturevalue(name)
     monkeypatch.setattr(bootstrap, "USERS_PER_BUCKET", 30)
     users = np.array([(np.sum(own**2), len(own)) for own in rank_one_errors_by_user(site)])
     row = evaluation.rmse_confidence_interval(spark, site).first()
     assert row.n_users == len(users)
     assert row.rmse == pytest.approx(np.sqrt(users[:, 0].sum() / users[:, 1].sum()))
 
-    weights = np.random.default_rng(0).multinomial(len(users), [1 / len(users)] * len(users), 20_000)
+    chances = [1 / len(users)] * len(users)
+    weights = np.random.default_rng(0).multinomial(len(users), chances, 20_000)
     resampled = np.sqrt(weights @ users[:, 0] / (weights @ users[:, 1]))
     assert 0.01 < np.mean(resampled < row.rmse_low) < 0.05
     assert 0.95 < np.mean(resampled < row.rmse_high) < 0.99
 
 
-def test_hit_rate_counts_liked_businesses_among_the_best_unrated(spark, site, tmp_path):
-    train, test = checks.split_at(checks.ratings_of(site))
-    rows = evaluation.catalogue_hit_rate(spark, site, str(tmp_path)).collect()
-    users, businesses = checks.assert_fitted(rows, train)
+@runs_of(evaluation.catalogue_hit_rate)
+def test_hit_rate_counts_liked_businesses_among_the_best_unrated(spark, run):
+    train, test = checks.split_at(checks.ratings_of(run.site))
+    users, businesses = checks.assert_fitted(run.rows, train)
     trained_on, tested_on = (checks.grouped(part, "user_id") for part in (train, test))
 
-    for row in (row for row in rows if row.side == "user"):
+    for row in (row for row in run.rows if row.side == "user"):
         unrated = businesses.keys() - {rating["business_id"] for rating in trained_on[row.id]}
         scores = {business: businesses[business] @ users[row.id] for business in unrated}
         liked = unrated & {x["business_id"] for x in tested_on[row.id] if x["stars"] > 2}
@@ -150,6 +157,7 @@ def test_hit_rate_counts_liked_businesses_among_the_best_unrated(spark, site, tm
         assert row.hits <= sum(scores[business] > third - 1e-4 for business in liked)
         assert row.recall == (row.hits / len(liked) if liked else None)
 
-    recalls = np.array([row.recall for row in rows if row.recall is not None])
-    expected = {"n_users": len(recalls), "hit_rate": np.mean(recalls > 0), "mean_recall": recalls.mean()}
-    assert Store(spark, str(tmp_path)).latest().facts == pytest.approx(expected)
+    recalls = np.array([row.recall for row in run.rows if row.recall is not None])
+    rates = {"hit_rate": np.mean(recalls > 0), "mean_recall": recalls.mean()}
+    expected = {"n_users": len(recalls), **rates}
+    assert Store(spark, run.out_dir).latest().facts == pytest.approx(expected)

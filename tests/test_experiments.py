@@ -15,26 +15,29 @@ from starweave.plans import experiments
 from starweave.sources.store import Store
 from starweave.sources.tables import read_ratings
 from tests import checks
+from tests.runs import runs_of
 
 
-def test_grid_search_picks_refits_and_saves_the_lowest_error(spark, site, tmp_path):
-    rows = experiments.tune_model_grid(spark, site, str(tmp_path)).collect()
-    assert [row[:3] for row in rows] == list(product((1, 2), (0.01, 0.02), (1.0, 2.0)))
-    best = min(rows, key=lambda row: (round(row.validation_rmse, 6), *row[:3]))
-    assert [row for row in rows if row.is_best] == [best]
-    assert [row.validation_rmse for row in rows[::2]] == [row.validation_rmse for row in rows[1::2]]
+@runs_of(experiments.tune_model_grid)
+def test_grid_search_picks_refits_and_saves_the_lowest_error(spark, run):
+    assert [row[:3] for row in run.rows] == list(product((1, 2), (0.01, 0.02), (1.0, 2.0)))
+    best = min(run.rows, key=lambda row: (round(row.validation_rmse, 6), *row[:3]))
+    assert [row for row in run.rows if row.is_best] == [best]
+    validated = [row.validation_rmse for row in run.rows]
+    assert validated[::2] == validated[1::2]
 
-    train, test = checks.split_at(checks.ratings_of(site), "b333")
+    train, test = checks.split_at(checks.ratings_of(run.site), "b333")
     fitting, validation = checks.split_at(train, "8666")
     ones = dict.fromkeys(checks.counts(fitting, "user_id"), np.ones(1))
-    for row in rows[:4]:
+    for row in run.rows[:4]:
         errors = checks.errors(validation, *checks.sweep(fitting, ones, reg=row.reg))
         assert row.n_validated == len(errors)
         assert row.validation_rmse == pytest.approx(checks.root_mean_square(errors))
 
-    saved = FactorModel.load(Store(spark, str(tmp_path)).latest()).vectors().collect()
-    errors = checks.errors(test, *checks.assert_fitted(saved, train, reg=best.reg, nonnegative=True))
-    assert {row.n_tested for row in rows} == {len(errors)}
+    saved = FactorModel.load(Store(spark, run.out_dir).latest()).vectors().collect()
+    model = checks.assert_fitted(saved, train, reg=best.reg, nonnegative=True)
+    errors = checks.errors(test, *model)
+    assert {row.n_tested for row in run.rows} == {len(errors)}
     assert best.test_rmse == pytest.approx(checks.root_mean_square(errors))
 
 
@@ -55,45 +58,49 @@ def test_near_ties_go_to_the_earlier_candidate_and_missing_errors_lose():
     assert tuning.best_place([None, None]) == 0
 
 
-def test_cross_validation(spark, site):
-    ratings = checks.ratings_of(site)
+@runs_of(experiments.cross_validate_grid)
+def test_cross_validation(run):
+    ratings = checks.ratings_of(run.site)
     folds = [int(checks.md5(rating["review_id"])[0], 16) % 4 for rating in ratings]
-    rows = experiments.cross_validate_grid(spark, site).collect()
-    assert [row[:3] for row in rows] == list(product((1, 2), (0.01, 0.02), range(4)))
+    assert [row[:3] for row in run.rows] == list(product((1, 2), (0.01, 0.02), range(4)))
 
-    for row in rows:
+    for row in run.rows:
         train = [rating for rating, fold in zip(ratings, folds) if fold != row.fold]
         test = [rating for rating, fold in zip(ratings, folds) if fold == row.fold]
         starts = checks.digest_starts(train, row.n_factors)
         errors = checks.errors(test, *checks.sweep(train, starts, reg=row.reg, nonnegative=True))
-        assert (row.n_scored, row.rmse) == pytest.approx((len(errors), checks.root_mean_square(errors)))
-        same_point = [other.rmse for other in rows if other[:2] == row[:2]]
+        assert row.n_scored == len(errors)
+        assert row.rmse == pytest.approx(checks.root_mean_square(errors))
+        same_point = [other.rmse for other in run.rows if other[:2] == row[:2]]
         assert row.mean_rmse == pytest.approx(np.mean(same_point))
-    best = min(rows, key=lambda row: (round(row.mean_rmse, 6), *row[:2]))
-    assert [row[:2] for row in rows if row.is_best] == [best[:2]] * 4
+    best = min(run.rows, key=lambda row: (round(row.mean_rmse, 6), *row[:2]))
+    assert [row[:2] for row in run.rows if row.is_best] == [best[:2]] * 4
 
 
-def test_learning_curve(spark, site):
-    train, test = checks.split_at(checks.ratings_of(site))
+@runs_of(experiments.learning_curve)
+def test_learning_curve(run):
+    train, test = checks.split_at(checks.ratings_of(run.site))
     users, expected = checks.digest_starts(train, 3), []
     for sweep in range(1, 11):
         users, businesses = checks.sweep(train, users)
         errors = (checks.errors(part, users, businesses) for part in (train, test))
         loss = checks.total_loss(train, users, businesses)
         expected.append((sweep, loss, *map(checks.root_mean_square, errors)))
-    np.testing.assert_allclose(experiments.learning_curve(spark, site).collect(), expected, rtol=1e-8)
+    np.testing.assert_allclose(run.rows, expected, rtol=1e-8)
 
 
-def test_seed_stability_matches_separate_runs(spark, odd_site):
-    rows = experiments.seed_stability(spark, odd_site, n_seeds=3).collect()
-    train, test = hold_out(read_ratings(spark, odd_site))
-    models = [fit(train, Settings(seed=row.seed)) for row in rows]
+@runs_of(experiments.seed_stability, on=["odd"], n_seeds=3)
+def test_seed_stability_matches_separate_runs(spark, run):
+    train, test = hold_out(read_ratings(spark, run.site))
+    models = [fit(train, Settings(seed=row.seed)) for row in run.rows]
     errors = [tuning.measure(model.predict(test)).rmse for model in models]
-    assert [row.test_rmse for row in rows] == pytest.approx(errors)
-    assert (rows[0].mean_rmse, rows[0].rmse_stddev) == pytest.approx((np.mean(errors), np.std(errors, ddof=1)))
+    assert [row.test_rmse for row in run.rows] == pytest.approx(errors)
+    assert run.rows[0].mean_rmse == pytest.approx(np.mean(errors))
+    assert run.rows[0].rmse_stddev == pytest.approx(np.std(errors, ddof=1))
 
     own, *others = (dict(recommend(m).select("id", F.col("matches.id")).collect()) for m in models)
     pairs = [(own[user], other[user]) for other in others for user in own]
-    assert rows[0].n_users == len(own)
-    assert rows[0].list_overlap == pytest.approx(np.mean([len({*a} & {*b}) / 3 for a, b in pairs]))
-    assert rows[0].same_best_share == pytest.approx(np.mean([a[0] == b[0] for a, b in pairs]))
+    assert run.rows[0].n_users == len(own)
+    overlaps = [len({*a} & {*b}) / 3 for a, b in pairs]
+    assert run.rows[0].list_overlap == pytest.approx(np.mean(overlaps))
+    assert run.rows[0].same_best_share == pytest.approx(np.mean([a[0] == b[0] for a, b in pairs]))

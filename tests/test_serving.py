@@ -1,14 +1,18 @@
 """Recommendation lists against scoring every candidate."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
+from starweave.operators.factorization import fit
 from starweave.plans import serving, similarity
 from starweave.sources.changelog import UpsertTable
 from starweave.sources.store import Store
+from starweave.sources.tables import read_ratings
 from tests import checks
+from tests.runs import runs_of
 from tests.sites import read_rows
 
 
@@ -17,78 +21,114 @@ def lists_of(rows, side="user", name="recommendations"):
     return checks.column(rows, side, name).items()
 
 
-def test_everyone_and_then_requested_users_are_served_from_one_model(spark, site, tmp_path):
-    rows = serving.recommend_all_users(spark, site, str(tmp_path)).collect()
-    users, businesses = checks.assert_fitted(rows, checks.ratings_of(site))
-    for user, listed in lists_of(rows):
+@runs_of(serving.recommend_all_users)
+def test_everyone_and_then_requested_users_are_served_from_one_model(spark, run):
+    users, businesses = checks.assert_fitted(run.rows, checks.ratings_of(run.site))
+    for user, listed in lists_of(run.rows):
         checks.assert_best_scores(listed, users[user], businesses)
-    assert Store(spark, f"{tmp_path}/recommendations").latest().table("lists").count() == len(users)
+    published = Store(spark, f"{run.out_dir}/recommendations").latest()
+    assert published.table("lists").count() == len(users)
 
-    requested = serving.recommend_requested_users(spark, site, str(tmp_path)).collect()
-    asked = {request["user_id"] for request in read_rows(site, "rec_requests")}
+    requested = serving.recommend_requested_users(spark, run.site, run.out_dir).collect()
+    asked = {request["user_id"] for request in read_rows(run.site, "rec_requests")}
     served, catalogue = checks.vectors_of(requested)
     assert (served.keys(), catalogue.keys()) == (asked & users.keys(), businesses.keys())
     for user, listed in lists_of(requested):
         checks.assert_best_scores(listed, users[user], businesses)
-    assert len(Store(spark, f"{tmp_path}/model").versions()) == 1
+    assert len(Store(spark, f"{run.out_dir}/model").versions()) == 1
 
 
-def test_unseen_lists_leave_out_everything_rated(spark, site):
-    ratings = checks.ratings_of(site)
-    rows = serving.recommend_unseen(spark, site).collect()
-    users, businesses = checks.assert_fitted(rows, ratings)
+@runs_of(serving.recommend_unseen)
+def test_unseen_lists_leave_out_everything_rated(run):
+    ratings = checks.ratings_of(run.site)
+    users, businesses = checks.assert_fitted(run.rows, ratings)
     by_user = checks.grouped(ratings, "user_id")
-    for user, listed in lists_of(rows):
+    for user, listed in lists_of(run.rows):
         unrated = businesses.keys() - {rating["business_id"] for rating in by_user[user]}
         checks.assert_best_scores(listed, users[user], {key: businesses[key] for key in unrated})
 
 
-def test_home_city_lists_hold_open_businesses_there(spark, site):
-    ratings, records = checks.ratings_of(site), read_rows(site, "businesses")
-    rows = serving.recommend_in_home_city(spark, site).collect()
-    users, businesses = checks.assert_fitted(rows, ratings)
+@runs_of(serving.recommend_in_home_city)
+def test_home_city_lists_hold_open_businesses_there(run):
+    ratings, records = checks.ratings_of(run.site), read_rows(run.site, "businesses")
+    users, businesses = checks.assert_fitted(run.rows, ratings)
     cities = {each["business_id"]: (each["city"] or "").strip(" ").lower() for each in records}
     is_open = {each["business_id"] for each in records if each["is_open"] == 1} & businesses.keys()
-    homes, by_user = checks.column(rows, "user", "home_city"), checks.grouped(ratings, "user_id")
+    homes = checks.column(run.rows, "user", "home_city")
+    by_user = checks.grouped(ratings, "user_id")
 
-    for user, listed in lists_of(rows):
+    for user, listed in lists_of(run.rows):
         visits = Counter(filter(None, (cities.get(each["business_id"]) for each in by_user[user])))
         assert homes[user] == min(visits, key=lambda city: (-visits[city], city), default=None)
         nearby = {key: businesses[key] for key in is_open if cities[key] == homes[user]}
         checks.assert_best_scores(listed, users[user], nearby)
 
 
-def test_audiences(spark, site):
-    rows = serving.recommend_audiences(spark, site).collect()
-    users, businesses = checks.assert_fitted(rows, checks.ratings_of(site))
-    for business, listed in lists_of(rows, "business", "audience"):
+@runs_of(serving.recommend_from_friends)
+def test_users_without_ratings_get_what_suits_their_friends(spark, run):
+    users, businesses = checks.vectors_of(fit(read_ratings(spark, run.site)).vectors().collect())
+    unrated = (x for x in read_rows(run.site, "reviewers") if x["user_id"] not in users)
+    circles = {x["user_id"]: users.keys() & set(x["friends"] or []) for x in unrated}
+    assert run.rows
+    assert sorted(row.user_id for row in run.rows) == sorted(filter(circles.get, circles))
+    for user, n_friends, listed in run.rows:
+        assert n_friends == len(circles[user])
+        taste = np.mean([users[friend] for friend in circles[user]], axis=0)
+        checks.assert_best_scores(listed, taste, businesses)
+
+
+@runs_of(serving.explain_recommendations)
+def test_the_reason_is_the_largest_term_of_the_score(spark, run):
+    users, businesses = checks.vectors_of(fit(read_ratings(spark, run.site)).vectors().collect())
+    by_user = checks.grouped(checks.ratings_of(run.site), "user_id")
+    assert sorted(row[:2] for row in run.rows) == sorted(product(users, (1, 2, 3)))
+    for row in run.rows:
+        own = by_user[row.user_id]
+        rated = np.array([businesses[rating["business_id"]] for rating in own])
+        equations = rated.T @ rated + 0.01 * len(own) * np.eye(3)
+        weights = rated @ np.linalg.solve(equations, businesses[row.business_id])
+        terms = Counter()
+        for rating, weight in zip(own, weights):
+            terms[rating["business_id"]] += rating["stars"] * weight
+        given = [rating["stars"] for rating in own if rating["business_id"] == row.reason_id]
+        assert row.business_id not in terms
+        assert row.score == pytest.approx(terms.total(), abs=1e-3)
+        assert row.contribution == pytest.approx(max(terms.values()), abs=1e-3)
+        assert row.contribution == pytest.approx(terms[row.reason_id], abs=1e-3)
+        assert row.reason_stars == pytest.approx(np.mean(given))
+
+
+@runs_of(serving.recommend_audiences)
+def test_audiences(run):
+    users, businesses = checks.assert_fitted(run.rows, checks.ratings_of(run.site))
+    for business, listed in lists_of(run.rows, "business", "audience"):
         checks.assert_best_scores(listed, businesses[business], users)
 
 
-def test_similar_businesses_have_the_highest_cosines(spark, site):
-    rows = similarity.similar_businesses_by_factors(spark, site).collect()
-    _, businesses = checks.assert_fitted(rows, checks.ratings_of(site))
+@runs_of(similarity.similar_businesses_by_factors)
+def test_similar_businesses_have_the_highest_cosines(run):
+    _, businesses = checks.assert_fitted(run.rows, checks.ratings_of(run.site))
     directions = {key: vector / np.linalg.norm(vector) for key, vector in businesses.items()}
-    for business, listed in lists_of(rows, "business", "neighbours"):
+    for business, listed in lists_of(run.rows, "business", "neighbours"):
         others = {key: vector for key, vector in directions.items() if key != business}
         checks.assert_best_scores(listed, directions[business], others)
 
 
-def test_approximate_lists_have_true_scores_and_high_recall(spark, site):
-    rows = serving.approx_top_recommendations(spark, site).collect()
-    users, businesses = checks.assert_fitted(rows, checks.ratings_of(site))
+@runs_of(serving.approx_top_recommendations)
+def test_approximate_lists_have_true_scores_and_high_recall(run):
+    users, businesses = checks.assert_fitted(run.rows, checks.ratings_of(run.site))
     catalogue, good = np.array(list(businesses.values())), []
-    for user, listed in lists_of(rows):
+    for user, listed in lists_of(run.rows):
         assert len(listed) == 3
         checks.assert_best_scores(listed, users[user], {key: businesses[key] for key, _ in listed})
         good += [score >= np.sort(catalogue @ users[user])[-3] - 1e-4 for _, score in listed]
     assert np.mean(good) >= 0.95
 
 
-def test_exposure_counts_the_lists_that_hold_each_business(spark, site):
-    rows = serving.catalogue_exposure(spark, site).collect()
-    users, businesses = checks.assert_fitted(rows, checks.ratings_of(site))
-    listed = checks.column(rows, "business", "n_listed")
+@runs_of(serving.catalogue_exposure)
+def test_exposure_counts_the_lists_that_hold_each_business(run):
+    users, businesses = checks.assert_fitted(run.rows, checks.ratings_of(run.site))
+    listed = checks.column(run.rows, "business", "n_listed")
     n_listed = np.array([listed[business] for business in businesses])
     scores = np.array(list(users.values())) @ np.array(list(businesses.values())).T
     fourth, third = np.sort(scores)[:, -4:-2].T[:, :, None]
@@ -96,15 +136,16 @@ def test_exposure_counts_the_lists_that_hold_each_business(spark, site):
     assert np.all((scores > third - 1e-4).sum(axis=0) >= n_listed)
     assert n_listed.sum() == 3 * len(users)
     reach = {business: count / len(users) for business, count in listed.items()}
-    assert checks.column(rows, "business", "reach") == pytest.approx(reach)
+    assert checks.column(run.rows, "business", "reach") == pytest.approx(reach)
 
 
-def test_refresh_writes_only_changed_lists_and_only_once(spark, odd_site, tmp_path):
-    ratings = checks.ratings_of(odd_site)
-    rows = serving.refresh_recommendation_table(spark, odd_site, str(tmp_path)).collect()
-    users, businesses = checks.assert_fitted(rows, ratings)
-    old_users, old_businesses = checks.assert_fitted(rows, checks.before_cutoff(ratings), "old_vector")
-    for row in (row for row in rows if row.side == "user"):
+@runs_of(serving.refresh_recommendation_table, on=["odd"])
+def test_refresh_writes_only_changed_lists_and_only_once(spark, run):
+    ratings = checks.ratings_of(run.site)
+    users, businesses = checks.assert_fitted(run.rows, ratings)
+    earlier = checks.before_cutoff(ratings)
+    old_users, old_businesses = checks.assert_fitted(run.rows, earlier, "old_vector")
+    for row in (row for row in run.rows if row.side == "user"):
         checks.assert_best_ids(row.new_list, users[row.id], businesses)
         if row.id in old_users:
             checks.assert_best_ids(row.old_list, old_users[row.id], old_businesses)
@@ -112,9 +153,9 @@ def test_refresh_writes_only_changed_lists_and_only_once(spark, odd_site, tmp_pa
         else:
             assert (row.old_list, row.outcome) == (None, "inserted")
 
-    again = serving.refresh_recommendation_table(spark, odd_site, str(tmp_path)).collect()
-    checks.assert_same_rows(again, rows)
-    table = UpsertTable(spark, f"{tmp_path}/lists", "id string, list array<string>", ["id"])
-    assert dict(table.read().collect()) == checks.column(rows, "user", "new_list")
-    changed = sum(row.outcome in ("inserted", "updated") for row in rows)
+    again = serving.refresh_recommendation_table(spark, run.site, run.out_dir).collect()
+    checks.assert_same_rows(again, run.rows)
+    table = UpsertTable(spark, f"{run.out_dir}/lists", "id string, list array<string>", ["id"])
+    assert dict(table.read().collect()) == checks.column(run.rows, "user", "new_list")
+    changed = sum(row.outcome in ("inserted", "updated") for row in run.rows)
     assert table.changes().count() == len(old_users) + changed

@@ -31,7 +31,8 @@ def replay(spark, odd_site, tmp_path, monkeypatch, settings):
         deliver(data_dir, streamed, "first", rows[1::2])
         early = job(spark, str(data_dir), out_dir).collect()
         deliver(data_dir, streamed, "second", rows[::2])
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stopping = pytest.raises(StreamingQueryException, match="stopped")
+        with monkeypatch.context() as patch, stopping:
             patch.setattr(AppendTable, "write", store_batch_then_stop)
             job(spark, str(data_dir), out_dir)
         deliver(data_dir, streamed, "third", [])
@@ -101,7 +102,8 @@ def test_every_request_is_answered_once(replay, odd_site):
     likers = checks.counts({(x["user_id"], x["business_id"]) for x in ratings if x["stars"] > 2}, 1)
     popular = sorted(likers, key=lambda business: (-likers[business], business))[:3]
     modelled = [row for row in final if row.user_id in checks.counts(ratings, "user_id")]
-    listed = {k: np.array(v) for row in modelled for k, v in zip(row.business_ids, row.business_vectors)}
+    entries = (entry for row in modelled for entry in zip(row.business_ids, row.business_vectors))
+    listed = {business: np.array(vector) for business, vector in entries}
     assert 0 < len(modelled) < len(final)
     for row in final:
         if row in modelled:

@@ -1,16 +1,18 @@
 """The jobs that run from raw JSON to published recommendations."""
 
 import gzip
-import json
 from datetime import date
 
 import numpy as np
 import pytest
 
-from starweave.operators.model import Settings
+from starweave.operators.model import FactorModel, Settings
 from starweave.plans import end_to_end, loading_sql, nightly
 from starweave.sources.store import Store
 from tests import checks, sites
+from tests.runs import runs_of
+
+TRAINING_CUTS = {end_to_end.recommend_fixed_model: "cccc", end_to_end.recommend_tuned_model: "b333"}
 
 
 def exported_ratings(site):
@@ -27,18 +29,16 @@ def names(site, statement):
     return {row[0]: row[1] for row in checks.run_sql(site, statement)[1]}
 
 
-@pytest.mark.parametrize(
-    "job, cut",
-    [(end_to_end.recommend_fixed_model, "cccc"), (end_to_end.recommend_tuned_model, "b333")],
-)
-def test_every_trained_user_gets_three_named_businesses(spark, site, tmp_path, job, cut):
+@runs_of(*TRAINING_CUTS)
+def test_every_trained_user_gets_three_named_businesses(run):
+    site, rows, cut = run.site, run.rows, TRAINING_CUTS[run.job]
     ratings = exported_ratings(site)
-    train, test = checks.split_at(ratings, cut)
-    rows = job(spark, site, str(tmp_path)).collect()
+    train, _ = checks.split_at(ratings, cut)
     trained_users, trained_businesses = (checks.counts(train, key) for key in checks.OTHER)
     user_nos, business_nos = (numbers(ratings, key) for key in checks.OTHER)
     order = sorted((user_nos[user], user) for user in trained_users)
-    assert [(x.user_no, x.user_id, x.pos) for x in rows] == [(*u, p) for u in order for p in (3, 2, 1)]
+    best_last = [(*user, pos) for user in order for pos in (3, 2, 1)]
+    assert [(row.user_no, row.user_id, row.pos) for row in rows] == best_last
 
     user_names = names(site, loading_sql.CURRENT_USER_RECORDS)
     business_names = names(site, loading_sql.CURRENT_BUSINESS_RECORDS)
@@ -52,16 +52,35 @@ def test_every_trained_user_gets_three_named_businesses(spark, site, tmp_path, j
         entries = [(row.business_id, row.score) for row in reversed(own)]
         checks.assert_best_scores(entries, np.array(own[0].user_vector), listed)
 
-    version = Store(spark, str(tmp_path)).latest()
-    report = version.facts
-    scored = [x for x in test if x["user_id"] in trained_users and x["business_id"] in trained_businesses]
-    n_lines = len(sites.read_rows(site, "review_lines"))
+
+@runs_of(*TRAINING_CUTS)
+def test_report_and_lists_follow_from_the_saved_model(spark, run):
+    ratings, version = exported_ratings(run.site), Store(spark, run.out_dir).latest()
+    train, test = checks.split_at(ratings, TRAINING_CUTS[run.job])
+    model, report = FactorModel.load(version), version.facts
+    loss = {"reg": model.settings.reg, "nonnegative": model.settings.nonnegative}
+    users, businesses = checks.assert_fitted(model.vectors().collect(), train, **loss)
+
+    lists = dict(version.table("lists").collect())
+    assert lists.keys() == users.keys()
+    for user, listed in lists.items():
+        checks.assert_best_scores(listed, users[user], businesses)
+
+    n_lines = len(sites.read_rows(run.site, "review_lines"))
     assert report["lines_left_out"]["review_lines"] == n_lines - len(ratings)
-    assert report["n_tested"] == len(scored)
-    assert 0 < report["test_rmse"] < 3
-    assert 0 < report["precision_at_3"] <= report["mean_avg_precision"] <= 1
-    assert len(report.get("grid", [])) == (8 if cut == "b333" else 0)
-    assert version.table("lists").where("size(recommendations) = 3").count() == len(trained_users)
+    assert len(report.get("grid", [])) == (8 if model.settings.nonnegative else 0)
+    errors = checks.errors(test, users, businesses)
+    assert report["n_tested"] == len(errors)
+    assert report["test_rmse"] == pytest.approx(checks.root_mean_square(errors), rel=1e-5)
+
+    def measures(user, own):
+        known = ((x["business_id"], x["stars"]) for x in own if x["business_id"] in businesses)
+        return checks.ranking_measures([(*x, businesses[x[0]] @ users[user]) for x in known])
+
+    tested = (measures(*own) for own in checks.grouped(test, "user_id").items() if own[0] in users)
+    means = np.mean(list(filter(None, tested)), axis=0)
+    reported = report["mean_avg_precision"], report["precision_at_3"]
+    assert reported == pytest.approx(means, abs=2e-3)
 
 
 def test_text_files_give_the_same_recommendations_as_archived_lines(spark, odd_site, tmp_path):
@@ -73,17 +92,18 @@ def test_text_files_give_the_same_recommendations_as_archived_lines(spark, odd_s
         (folder / "part-1.json").write_bytes(b"".join(lines[:20]))
         (folder / "part-2.json.gz").write_bytes(gzip.compress(b"".join(lines[20:])))
     from_text, from_archive = (
-        end_to_end.recommend_fixed_model(spark, folder).collect() for folder in (str(tmp_path), odd_site)
+        end_to_end.recommend_fixed_model(spark, folder).collect()
+        for folder in (str(tmp_path), odd_site)
     )
     assert [row[:7] for row in from_text] == [row[:7] for row in from_archive]
 
 
-def test_preview_of_a_half_sample(spark, odd_site):
-    rows = end_to_end.recommend_fixed_model(spark, odd_site, half_sample=True, preview=True).collect()
-    assert [(row.user_no, row.pos) for row in rows] == [(u, p) for u in range(3) for p in (3, 2, 1)]
+@runs_of(end_to_end.recommend_fixed_model, on=["odd"], half_sample=True, preview=True)
+def test_preview_of_a_half_sample(run):
+    assert [row[:2] for row in run.rows] == [(user, pos) for user in range(3) for pos in (3, 2, 1)]
 
 
-def test_nights_resume_keep_numbers_and_refuse_a_worse_model(spark, odd_site, tmp_path, monkeypatch):
+def test_nights_resume_keep_numbers_and_refuse_worse_models(spark, odd_site, tmp_path, monkeypatch):
     state, monday, tuesday = str(tmp_path / "state"), date(2025, 1, 6), date(2025, 1, 7)
 
     def stop(*_):
@@ -105,7 +125,7 @@ def test_nights_resume_keep_numbers_and_refuse_a_worse_model(spark, odd_site, tm
     assert "newcomer0" in {row.user_id for row in first}
 
     review = {"review_id": "late", "user_id": "latecomer", "business_id": "famous", "stars": 5}
-    next_export = sites.write_site(tmp_path / "next", review_lines=sites.lines_of([json.dumps(review)]))
+    next_export = sites.write_site(tmp_path / "next", review_lines=sites.lines_of([review]))
     monkeypatch.setattr(nightly, "NIGHTLY_GRID", [Settings(rank=1, reg=50.0)])
     second = nightly.nightly_retrain_and_publish(spark, next_export, state, tuesday).collect()
     assert not second[0].promoted
