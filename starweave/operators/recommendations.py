@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starweave.concurrency import together
 from starweave.functions.ratings import is_liked
 from starweave.functions.vectors import as_floats, is_finite_vector, norm, scaled
+from starweave.limits import task_count
 from starweave.operators.indexing import of_side
 from starweave.operators.model import FactorModel
 from starweave.operators.ordering import top_per_group
@@ -109,7 +110,8 @@ def nearest_by_dot_product(vectors: DataFrame, k: int = TOP_K) -> DataFrame:
     # Of any number of equal vectors only the lowest ids can win a tie, and one may be the query.
     digested = usable.withColumn("digest", F.sha2(F.col("vector").cast("string"), 256))
     catalogue = materialize(top_per_group(digested, ["digest"], ["id"], k + 1).drop("digest"))
-    found = build_index(catalogue).search(usable, k + 1, margin=EXACT_TIES)
+    queries = usable.repartition(task_count(usable), "id")
+    found = build_index(catalogue).search(queries, k + 1, margin=EXACT_TIES)
     others = found.select("id", _others(F.lit(k)).alias("matches"))
     return explode_matches(others).drop("match_vector")
 

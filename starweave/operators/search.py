@@ -121,8 +121,9 @@ class _BroadcastIndex(VectorIndex):
     ) -> DataFrame:
         if excluded is not None:
             excluded = self._exclusion_lists(excluded, self._items.select("id", "group"))
+        ready = self._with_exclusions(limits.over_all_cores(queries), excluded)
         return _with_list_column(
-            self._with_exclusions(_spread(queries), excluded).withColumn("floor", F.lit(_NO_FLOOR)),
+            ready.withColumn("floor", F.lit(_NO_FLOOR)),
             "matches",
             self._matches_type,
             self._blocks,
@@ -194,7 +195,7 @@ class _CellIndex(VectorIndex):
 
     def _with_cells(self, queries: DataFrame, choose: Callable) -> DataFrame:
         cells_type = DataType.fromDDL("array<int>")
-        return _with_list_column(_spread(queries), "cells", cells_type, self._balls, choose)
+        return _with_list_column(queries, "cells", cells_type, self._balls, choose)
 
     def _visit(
         self, visits: DataFrame, k: int, excluded: DataFrame | None, margin: float
@@ -227,10 +228,6 @@ def _with_group(rows: DataFrame) -> DataFrame:
     return rows if "group" in rows.columns else rows.withColumn("group", F.lit(0))
 
 
-def _spread(queries: DataFrame) -> DataFrame:
-    return queries.repartition(limits.task_count(queries), "id", "group")
-
-
 def _broadcast(spark: SparkSession, per_group: dict) -> Broadcast:
     """Send objects together with their classes, which the executors may not have."""
     return spark.sparkContext.broadcast(cloudpickle.dumps(per_group))

@@ -16,6 +16,8 @@ from starweave.limits import HOT_KEY_ROWS, fits_broadcast
 SALT = "_salt"
 # Bounds the broadcast list of hot keys. Any other key holds less than one in so many of the rows.
 MAX_HOT_KEYS = 100_000
+# More pieces than a stage has tasks would only make more copies of the other input.
+_MAX_JOIN_PIECES = 100_000
 # Keys are counted on a sample with this many rows to a piece, so sizes are off by about a tenth.
 _SAMPLED_PER_PIECE = 100
 
@@ -31,8 +33,10 @@ class Salting:
     def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_piece: int | None = None):
         self._key_hash = F.xxhash64(*keys)
         self._hot = None
-        if rows_per_piece or not fits_broadcast(rows):
-            self._hot = self._find_hot(rows, rows_per_piece or HOT_KEY_ROWS.of(rows.sparkSession))
+        if rows_per_piece:
+            self._hot = self._find_hot(rows, rows_per_piece)
+        elif not fits_broadcast(rows):
+            self._hot = self._find_hot(rows, HOT_KEY_ROWS.of(rows.sparkSession), _MAX_JOIN_PIECES)
         self.keys = list(keys) if self._hot is None else [*keys, SALT]
 
     def spread(self, rows: DataFrame, by: Column | None = None) -> DataFrame:
@@ -52,12 +56,12 @@ class Salting:
         """Join the skewed ``rows`` to a ``table`` that has few rows per key."""
         return self.spread(rows).join(self.replicate(table), self.keys, how).drop(SALT)
 
-    def _find_hot(self, rows: DataFrame, piece: int) -> DataFrame | None:
+    def _find_hot(self, rows: DataFrame, piece: int, most: int | None = None) -> DataFrame | None:
         sampled = min(piece, _SAMPLED_PER_PIECE)
         hot = (
             rows.sample(sampled / piece, seed=0)
             .groupBy(self._key_hash.alias("_hot_key"))
-            .agg(F.ceil(F.count("*") / sampled).cast("int").alias("_pieces"))
+            .agg(F.least(F.ceil(F.count("*") / sampled), F.lit(most)).cast("int").alias("_pieces"))
             .where("_pieces > 1")
             .orderBy(F.desc("_pieces"), "_hot_key")
             .limit(MAX_HOT_KEYS)

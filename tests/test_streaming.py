@@ -18,16 +18,18 @@ def replay(spark, odd_site, tmp_path, monkeypatch, settings):
     settings({"spark.sql.shuffle.partitions": "2"})
     store_batch = AppendTable.write
 
-    def store_batch_then_stop(table, rows, label):
-        store_batch(table, rows, label)
+    def store_batch_then_stop(table, rows, label, **facts):
+        store_batch(table, rows, label, **facts)
         raise ConnectionError("stopped after storing the batch")
 
-    def run(job, streamed: str):
+    def run(job, streamed: str, is_history=lambda row: False):
         data_dir, out_dir = tmp_path / "data", str(tmp_path / "out")
         for table in sites.SCHEMAS.keys() - {streamed}:
             sites.write_rows(data_dir / f"{table}.parquet", table, sites.read_rows(odd_site, table))
-        rows = sites.read_rows(odd_site, streamed)
+        everything = sites.read_rows(odd_site, streamed)
+        rows = [row for row in everything if not is_history(row)]
 
+        deliver(data_dir, streamed, "history", list(filter(is_history, everything)))
         deliver(data_dir, streamed, "first", rows[1::2])
         early = job(spark, str(data_dir), out_dir).collect()
         deliver(data_dir, streamed, "second", rows[::2])
@@ -55,15 +57,19 @@ def deliver(data_dir: Path, table: str, name: str, rows: list[dict]) -> None:
     [
         (jobs.stream_latest_ratings, jobs_sql.LATEST_RATINGS),
         (jobs.stream_weekly_business_ratings, jobs_sql.WEEKLY_BUSINESS_RATINGS),
-        (jobs.stream_error_monitor, jobs_sql.DAILY_ERRORS),
     ],
-    ids=["latest", "weekly", "errors"],
+    ids=["latest", "weekly"],
 )
 def test_batches_and_restarts_do_not_change_the_result(replay, odd_site, job, statement):
     _, final = replay(job, "reviews")
     checks.assert_same_rows(final, checks.run_sql(odd_site, statement)[1])
 
 
+def test_daily_errors_of_a_model_trained_beforehand_survive_restarts(replay, odd_site):
+    _, final = replay(jobs.stream_error_monitor, "reviews", lambda row: checks.before_cutoff([row]))
+    checks.assert_same_rows(final, checks.run_sql(odd_site, jobs_sql.DAILY_ERRORS)[1])
+
+
 def test_ingest_appends_each_rating_and_each_rejected_line_once(spark, replay, odd_site, tmp_path):
     _, final = replay(jobs.stream_review_ingest, "review_lines")
     checks.assert_same_rows(final, checks.run_sql(odd_site, jobs_sql.DISTINCT_EXPORTED_RATINGS)[1])
