@@ -169,23 +169,14 @@ class _Leaders(_Seekers):
         self._to_beat = np.maximum(self._to_beat, self.scores[:, -1] + self._margin)
 
 
-def most_promising_cell(queries: pa.Table, cells: Balls) -> pa.ListArray:
-    """For each query a list of one cell: that whose centre it scores highest."""
-    points = to_matrix(queries["vector"])
-    steps = np.split(points, range(_BUNDLE_SIZE, len(points), _BUNDLE_SIZE))
-    best = np.concatenate([(step @ cells.centre.T).argmax(axis=1) for step in steps])
-    return _to_lists(pa.array(best), np.ones_like(best))
-
-
 def rival_cells(queries: pa.Table, cells: Balls, margin: float) -> pa.ListArray:
-    """For each query the cells, other than its own ``cell``, that could beat its ``floor``."""
-    points = to_matrix(queries["vector"])
-    floors, own = queries["floor"].to_numpy(), queries["cell"].to_numpy()
+    """For each query the numbers of the cells that could beat its ``floor``."""
+    points, floors = to_matrix(queries["vector"]), queries["floor"].to_numpy()
     bundles, lists = list(_query_bundles(points)), []
     for rows in bundles:
         seekers = _Seekers(points[rows], floors[rows] + margin)
         near = np.flatnonzero(seekers.reach(cells) > seekers.lowest_need())
-        rivals = seekers.may_gain_from(cells.take(near)) & (near != own[rows, None])
+        rivals = seekers.may_gain_from(cells.take(near))
         lists.append(_to_lists(pa.array(near[rivals.nonzero()[1]]), rivals.sum(axis=1)))
     return pa.concat_arrays(lists).take(np.argsort(np.concatenate(bundles)))
 

@@ -14,7 +14,7 @@ from starweave.limits import task_count
 from starweave.operators.indexing import of_side
 from starweave.operators.model import FactorModel
 from starweave.operators.ordering import top_per_group
-from starweave.operators.search import EXACT_TIES, build_index
+from starweave.operators.search import EXACT_TIES, VectorIndex
 from starweave.operators.skew import lookup
 from starweave.sides import Side
 from starweave.sources.scratch import materialize
@@ -40,12 +40,12 @@ def recommend(
         queries = queries.join(users.selectExpr("user_id AS id").distinct(), "id", "left_semi")
     if seen is not None:
         seen = seen.selectExpr("user_id AS id", "business_id AS match_id")
-    return build_index(model.businesses).search(queries, k, seen)
+    return VectorIndex(model.businesses).search(queries, k, seen)
 
 
 def audiences(model: FactorModel, k: int = TOP_K) -> DataFrame:
     """``id, vector, matches``: each business with the ``k`` users who would rate it highest."""
-    return build_index(model.users).search(model.businesses.select("id", "vector"), k)
+    return VectorIndex(model.users).search(model.businesses.select("id", "vector"), k)
 
 
 def recommend_nearby(
@@ -68,7 +68,7 @@ def recommend_nearby(
     users, catalogue = (model.table(side).select("id", "vector") for side in Side)
     index, queries = together(
         ratings.sparkSession,
-        lambda: build_index(materialize(catalogue.join(open_places, "id"))),
+        lambda: VectorIndex(materialize(catalogue.join(open_places, "id"))),
         lambda: materialize(users.join(homes, "id", "left")),
     )
     return index.search(queries, k).withColumnRenamed("group", "home_city")
@@ -85,7 +85,7 @@ def recommend_by_friends(model: FactorModel, members: DataFrame, k: int = TOP_K)
     known = lookup(links, {"friend": model.users.selectExpr("id AS friend", "vector")})
     mean = F.array(*[F.avg(F.col("vector")[axis]) for axis in range(model.settings.rank)])
     borrowed = known.groupBy("id").agg(F.count("*").alias("n_friends"), mean.alias("vector"))
-    return build_index(model.businesses).search(borrowed, k)
+    return VectorIndex(model.businesses).search(borrowed, k)
 
 
 def nearest_by_cosine(vectors: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -96,7 +96,7 @@ def nearest_by_cosine(vectors: DataFrame, k: int = TOP_K) -> DataFrame:
     measured = vectors.select("id", F.col("vector").alias("own"), norm(F.col("vector")).alias("n"))
     stretch = F.coalesce(F.try_divide(F.lit(1.0), "n"), F.lit(0.0))
     directions = measured.withColumn("vector", scaled(F.col("own"), stretch))
-    found = build_index(directions.where("n > 0")).search(directions, k + 1)
+    found = VectorIndex(directions.where("n > 0")).search(directions, k + 1)
     matches = _others(F.when(F.col("n") > 0, k).otherwise(0))
     return found.select("id", F.col("own").alias("vector"), matches.alias("matches"))
 
@@ -111,7 +111,7 @@ def nearest_by_dot_product(vectors: DataFrame, k: int = TOP_K) -> DataFrame:
     digested = usable.withColumn("digest", F.sha2(F.col("vector").cast("string"), 256))
     catalogue = materialize(top_per_group(digested, ["digest"], ["id"], k + 1).drop("digest"))
     queries = usable.repartition(task_count(usable), "id")
-    found = build_index(catalogue).search(queries, k + 1, margin=EXACT_TIES)
+    found = VectorIndex(catalogue).search(queries, k + 1, margin=EXACT_TIES)
     others = found.select("id", _others(F.lit(k)).alias("matches"))
     return explode_matches(others).drop("match_vector")
 

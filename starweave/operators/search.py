@@ -1,10 +1,11 @@
 """Exact top-k search by dot product, without pairing every query with every item.
 
-A catalogue that is measured to be within a size limit is sent to the tasks that hold the queries.
-A larger one is sorted along a space-filling curve and cut into cells, each described by a ball.
-A query first visits its most promising cell, which gives it a score to beat, and then only those
-cells whose balls could beat that score. For the narrow vectors of a factor model that is a handful
-of cells. Wide vectors without structure defeat any exact bound; for them the cells are made
+The *head* of a catalogue is as much of it as fits a size limit, and is sent to the tasks that hold
+the queries. It is made of the longest vectors, which win most often, and of an even sample, so
+every query finds a good score to beat there. The *tail*, if there is one, is sorted along a
+space-filling curve and cut into cells, each described by a ball. A query travels only to the cells
+whose balls could beat its score. For the narrow vectors of a factor model that is a handful of
+cells, or none. Wide vectors without structure defeat any exact bound; for them the cells are made
 larger, and the work becomes evenly spread matrix products that keep ``k`` results each.
 """
 
@@ -12,7 +13,6 @@ from __future__ import annotations
 
 import math
 import pickle
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
@@ -20,14 +20,16 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from starweave import limits
 from starweave.functions import nearest
+from starweave.functions.draws import uniform
+from starweave.functions.vectors import norm
 from starweave.operators.ordering import ranged_running_totals
 from starweave.operators.skew import Salting, lookup
-from starweave.sources.scratch import materialize
+from starweave.sources.scratch import materialize, materialize_measured
 
 # How far an item must beat a query's k-th best to be worth looking at. The positive margin leaves
 # near ties to chance, which keeps a crowd of equal vectors cheap; the negative one settles every
@@ -35,6 +37,9 @@ from starweave.sources.scratch import materialize
 OPEN_TIES = 10.0**-nearest.SCORE_DECIMALS
 EXACT_TIES = -2 * OPEN_TIES
 
+_ROW_BYTES = "8 * size(vector) + octet_length(string(id)) + octet_length(string(group)) + 16"
+# The share of the head that is an even sample.
+_SAMPLED_SHARE = 0.5
 _ITEMS_PER_CELL_AND_AXIS = 2048
 _BYTES_PER_TILE_SIDE = 32 << 20
 _BATCHES_PER_CALL = 8
@@ -43,31 +48,26 @@ _MAX_CELLS = 1 << 16
 _NO_FLOOR = float("-inf")
 
 
-def build_index(items: DataFrame) -> VectorIndex:
-    """Prepare ``id, vector`` rows for searching.
+class VectorIndex:
+    """A catalogue of ``id, vector`` rows that can be searched any number of times.
 
     With a ``group`` column, items are found only by queries of the same group. The vectors of a
     group are finite and equally long. ``items`` is read more than once.
     """
-    items = _with_group(items).select("group", "id", F.col("vector").cast("array<double>"))
-    row_bytes = "8 * size(vector) + octet_length(string(id)) + octet_length(string(group)) + 16"
-    size = items.selectExpr(
-        "count(*) AS n_items", f"sum({row_bytes}) AS n_bytes", "max(size(vector)) AS width"
-    ).first()
-    if not size.n_items or size.n_bytes <= limits.SEARCH_BROADCAST_BYTES.of(items.sparkSession):
-        return _BroadcastIndex(items)
-    return _CellIndex(items, size.n_items, size.width)
-
-
-class VectorIndex(ABC):
-    """A catalogue of vectors that can be searched any number of times."""
 
     def __init__(self, items: DataFrame):
-        self._items = items
-        self._id_type = items.schema["id"].dataType.simpleString()
-        self._matches_type = DataType.fromDDL(
-            f"array<struct<id: {self._id_type}, score: double, vector: array<double>>>"
-        )
+        spark = items.sparkSession
+        items = _with_group(items).select("group", "id", F.col("vector").cast("array<double>"))
+        n_items, n_bytes, width = items.selectExpr(
+            "count(*)", f"sum({_ROW_BYTES})", "max(size(vector))"
+        ).first()
+        self._head, self._tail = items, None
+        limit = limits.SEARCH_BROADCAST_BYTES.of(spark)
+        if n_items and n_bytes > limit:
+            self._head, tail = _cut_head(items, limit, sampled=_SAMPLED_SHARE * limit / n_bytes)
+            self._tail = _Cells(tail, n_items, width)
+        groups = nearest.by_group(self._head.toArrow())
+        self._blocks = _broadcast(spark, {group: nearest.Block(rows) for group, rows in groups})
 
     def search(
         self,
@@ -86,67 +86,56 @@ class VectorIndex(ABC):
         """
         if k < 1:
             raise ValueError(f"k must be positive, not {k}")
-        found = self._search(_with_group(queries), k, excluded, margin)
-        return found.select(*queries.columns, "matches")
-
-    @abstractmethod
-    def _search(
-        self, queries: DataFrame, k: int, excluded: DataFrame | None, margin: float
-    ) -> DataFrame:
-        """Do the work of :meth:`search` for queries that have a group."""
-
-    def _with_exclusions(self, queries: DataFrame, lists: DataFrame | None) -> DataFrame:
-        if lists is None:
-            return queries.withColumn("excluded", F.lit(None).cast(f"array<{self._id_type}>"))
-        return queries.join(lists, lists.drop("excluded").columns, "left")
-
-    @staticmethod
-    def _exclusion_lists(excluded: DataFrame, places: DataFrame) -> DataFrame:
-        """A query's excluded ids for each block in ``places``, so no list outgrows a block."""
-        blocks = places.drop("id").columns
-        placed = lookup(excluded, {"match_id": places.withColumnRenamed("id", "match_id")})
-        return placed.groupBy("id", *blocks).agg(F.collect_set("match_id").alias("excluded"))
-
-
-class _BroadcastIndex(VectorIndex):
-    """A catalogue of checked size, of which every task gets a copy."""
-
-    def __init__(self, items: DataFrame):
-        super().__init__(items)
-        blocks = {key: nearest.Block(rows) for key, rows in nearest.by_group(items.toArrow())}
-        self._blocks = _broadcast(items.sparkSession, blocks)
-
-    def _search(
-        self, queries: DataFrame, k: int, excluded: DataFrame | None, margin: float
-    ) -> DataFrame:
-        if excluded is not None:
-            excluded = self._exclusion_lists(excluded, self._items.select("id", "group"))
-        ready = self._with_exclusions(limits.over_all_cores(queries), excluded)
-        return _with_list_column(
-            ready.withColumn("floor", F.lit(_NO_FLOOR)),
-            "matches",
-            self._matches_type,
+        ready = _with_group(limits.over_all_cores(queries)).withColumn("floor", F.lit(_NO_FLOOR))
+        found = _with_list_column(
+            _with_exclusions(ready, excluded, self._head),
+            StructField("matches", _matches_type(self._head)),
             self._blocks,
             lambda rows, block: block.best_matches(rows, k, margin),
+            otherwise=[],
         )
+        if self._tail:
+            found = self._tail.improve(materialize(found.drop("excluded")), k, excluded, margin)
+        return found.select(*queries.columns, "matches")
 
 
-class _CellIndex(VectorIndex):
-    """A catalogue of any size, stored as cells of similar vectors."""
+class _Cells:
+    """Any number of items, stored as cells of similar vectors."""
 
     def __init__(self, items: DataFrame, n_items: int, width: int):
-        super().__init__(items)
         spark = items.sparkSession
         self._tile_rows = max(1, _BYTES_PER_TILE_SIDE // (8 * width + 1024))
         preferred = min(_ITEMS_PER_CELL_AND_AXIS * width, self._tile_rows)
         size = max(limits.SEARCH_CELL_SIZE.of(spark) or preferred, math.ceil(n_items / _MAX_CELLS))
         placed = ranged_running_totals(_on_curve(items), ["group"], ["curve", "id"], place=F.lit(1))
-        self._cells = materialize(
+        self._items = materialize(
             placed.selectExpr("group", f"int((place - 1) div {size}) AS cell", "id", "vector")
         )
-        self._balls = _broadcast(spark, self._describe_cells())
+        self._balls = _broadcast(spark, self._describe())
 
-    def _describe_cells(self) -> dict[object, nearest.Balls]:
+    def improve(
+        self, found: DataFrame, k: int, excluded: DataFrame | None, margin: float
+    ) -> DataFrame:
+        """Merge into each query's stored ``matches`` whatever the cells hold that is better."""
+        to_beat = F.coalesce(F.get("matches", k - 1)["score"], F.lit(_NO_FLOOR)).alias("floor")
+        routed = _with_list_column(
+            found.select("group", "id", "vector", to_beat),
+            StructField("cells", DataType.fromDDL("array<int>")),
+            self._balls,
+            lambda rows, balls: nearest.rival_cells(rows, balls, margin),
+            otherwise=[0],
+        )
+        visits, measured = materialize_measured(
+            routed.withColumn("cell", F.explode("cells")).drop("cells"), n_visits=F.count("*")
+        )
+        if not measured["n_visits"]:
+            return found
+        more = self._visit(visits, k, excluded, margin).where(F.size("matches") > 0)
+        more = more.groupBy("group", "id").agg(F.flatten(F.collect_list("matches")).alias("more"))
+        merged = F.coalesce(_best_of(F.concat("matches", "more"), k), "matches")
+        return found.join(more, ["group", "id"], "left").withColumn("matches", merged)
+
+    def _describe(self) -> dict[object, nearest.Balls]:
         """The balls of the groups with several cells. Any other group needs no choice of cell."""
 
         def describe(key: tuple, members: pa.Table) -> pa.Table:
@@ -154,10 +143,10 @@ class _CellIndex(VectorIndex):
             keys = {name: members[name].slice(0, 1) for name in ("group", "cell")}
             return pa.table(keys | {name: x.tolist() for name, x in ball._asdict().items()})
 
-        divided = materialize(self._cells.where("cell > 0").select("group").distinct())
-        cells = lookup(self._cells, {"group": divided}, "left_semi").groupBy("group", "cell")
+        divided = materialize(self._items.where("cell > 0").select("group").distinct())
+        cells = lookup(self._items, {"group": divided}, "left_semi").groupBy("group", "cell")
         ball = StructType.fromDDL("centre array<double>, radius double, longest double")
-        schema = StructType([*self._cells.select("group", "cell").schema, *ball])
+        schema = StructType([*self._items.select("group", "cell").schema, *ball])
         described = cells.applyInArrow(describe, schema).toArrow().sort_by("cell")
         return {
             group: nearest.Balls(
@@ -166,78 +155,70 @@ class _CellIndex(VectorIndex):
             for group, x in nearest.by_group(described)
         }
 
-    def _search(
-        self, queries: DataFrame, k: int, excluded: DataFrame | None, margin: float
-    ) -> DataFrame:
-        if excluded is not None:
-            places = self._cells.select("id", "group", "cell")
-            excluded = materialize(self._exclusion_lists(excluded, places))
-
-        routed = self._with_cells(queries, nearest.most_promising_cell)
-        homes = routed.withColumn("cell", F.expr("coalesce(get(cells, 0), 0)")).drop("cells")
-        first = self._visit(homes.withColumn("floor", F.lit(_NO_FLOOR)), k, excluded, margin)
-        first = materialize(first)
-
-        to_beat = F.coalesce(F.get("matches", k - 1)["score"], F.lit(_NO_FLOOR)).alias("floor")
-        routed = self._with_cells(
-            first.select("group", "id", "vector", "cell", to_beat),
-            lambda rows, balls: nearest.rival_cells(rows, balls, margin),
-        )
-        rivals = routed.select("group", "id", "vector", "floor", F.explode("cells").alias("cell"))
-        more = (
-            self._visit(rivals, k, excluded, margin)
-            .where(F.size("matches") > 0)
-            .groupBy("group", "id")
-            .agg(F.flatten(F.collect_list("matches")).alias("more"))
-        )
-        merged = F.coalesce(_best_of(F.concat("matches", "more"), k), "matches")
-        return first.join(more, ["group", "id"], "left").withColumn("matches", merged)
-
-    def _with_cells(self, queries: DataFrame, choose: Callable) -> DataFrame:
-        cells_type = DataType.fromDDL("array<int>")
-        return _with_list_column(queries, "cells", cells_type, self._balls, choose)
-
     def _visit(
         self, visits: DataFrame, k: int, excluded: DataFrame | None, margin: float
     ) -> DataFrame:
-        """Add the best ``matches`` in each visit's ``cell``; a busy cell is copied as needed."""
-        visits = materialize(visits)
-        columns = visits.columns
-        matches_type = to_arrow_type(self._matches_type)
+        """``group, id, matches`` for each visit to a ``cell``; a busy cell is copied as needed."""
+        schema = visits.select("group", "id").schema
+        schema = StructType([*schema, StructField("matches", _matches_type(self._items))])
+        nothing = to_arrow_schema(schema).empty_table()
 
         def score_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
-            if len(queries) and len(items):
-                matches = nearest.Block(items).best_matches(queries, k, margin)
-            else:
-                matches = pa.array([[]] * len(queries), matches_type)
-            return queries.select(columns).append_column("matches", matches)
+            if not (len(queries) and len(items)):
+                return nothing
+            matches = nearest.Block(items).best_matches(queries, k, margin)
+            return queries.select(["group", "id"]).append_column("matches", matches)
 
         salting = Salting(visits, ["group", "cell"], self._tile_rows)
-        queries = salting.spread(self._with_exclusions(visits, excluded), by=F.xxhash64("id"))
-        items = salting.replicate(self._cells)
-        tasks = limits.task_count(visits)
+        queries = salting.spread(_with_exclusions(visits, excluded, self._items), F.xxhash64("id"))
+        tasks = max(limits.task_count(visits), limits.task_count(self._items))
         left, right = (
             rows.repartition(tasks, *salting.keys).groupBy(*salting.keys)
-            for rows in (queries, items)
+            for rows in (queries, salting.replicate(self._items))
         )
-        schema = StructType(list(visits.schema)).add("matches", self._matches_type)
         return left.cogroup(right).applyInArrow(score_tile, schema)
 
 
+def _cut_head(items: DataFrame, limit: int, sampled: float) -> tuple[DataFrame, DataFrame]:
+    """At most ``limit`` bytes of a ``sampled`` share and then the longest items; and the rest."""
+    drawn = uniform("id", seed=0, purpose="head") < sampled
+    keyed = items.withColumns({"drawn": drawn, "length": norm(F.col("vector"))})
+    order = [F.desc("drawn"), F.desc("length"), "group", "id"]
+    ranked = materialize(ranged_running_totals(keyed, [], order, n_bytes=F.expr(_ROW_BYTES)))
+    fits = F.col("n_bytes") <= limit
+    return ranked.where(fits).select(items.columns), ranked.where(~fits).select(items.columns)
+
+
 def _with_group(rows: DataFrame) -> DataFrame:
     return rows if "group" in rows.columns else rows.withColumn("group", F.lit(0))
 
 
+def _matches_type(items: DataFrame) -> DataType:
+    id_type = items.schema["id"].dataType.simpleString()
+    return DataType.fromDDL(f"array<struct<id: {id_type}, score: double, vector: array<double>>>")
+
+
+def _with_exclusions(queries: DataFrame, excluded: DataFrame | None, items: DataFrame) -> DataFrame:
+    """Add the ids ``excluded`` in a query's own group or cell, so no list outgrows its block."""
+    if excluded is None:
+        nothing = F.lit(None).cast(ArrayType(items.schema["id"].dataType))
+        return queries.withColumn("excluded", nothing)
+    places = items.drop("vector").withColumnRenamed("id", "match_id")
+    keys = ["id", *places.drop("match_id").columns]
+    placed = lookup(excluded, {"match_id": places}).groupBy(*keys)
+    return queries.join(placed.agg(F.collect_set("match_id").alias("excluded")), keys, "left")
+
+
 def _broadcast(spark: SparkSession, per_group: dict) -> Broadcast:
     """Send objects together with their classes, which the executors may not have."""
     return spark.sparkContext.broadcast(cloudpickle.dumps(per_group))
 
 
 def _with_list_column(
-    queries: DataFrame, name: str, list_type: DataType, shared: Broadcast, compute: Callable
+    queries: DataFrame, column: StructField, shared: Broadcast, compute: Callable, otherwise: list
 ) -> DataFrame:
-    """Add ``compute(rows, value)`` with each group's ``shared`` value; empty without one."""
-    arrow_type = to_arrow_type(list_type)
+    """Add ``compute(rows, value)`` with each group's ``shared`` value, or else ``otherwise``."""
+    arrow_type = to_arrow_type(column.dataType)
 
     def add_column(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches, per_group = iter(batches), pickle.loads(shared.value)
@@ -246,10 +227,10 @@ def _with_list_column(
                 if group in per_group:
                     lists = compute(rows, per_group[group]).cast(arrow_type)
                 else:
-                    lists = pa.array([[]] * len(rows), arrow_type)
-                yield from rows.append_column(name, lists).to_batches()
+                    lists = pa.array([otherwise] * len(rows), arrow_type)
+                yield from rows.append_column(column.name, lists).to_batches()
 
-    return queries.mapInArrow(add_column, StructType(list(queries.schema)).add(name, list_type))
+    return queries.mapInArrow(add_column, StructType([*queries.schema, column]))
 
 
 def _on_curve(items: DataFrame, axes: int = 3, bits: int = 16) -> DataFrame:

@@ -21,7 +21,7 @@ from starweave.operators.factorization import fit
 from starweave.operators.families import VARIANT, ModelFamily, can_fit_together, fit_family
 from starweave.operators.metrics import rmse
 from starweave.operators.model import FactorModel, Settings
-from starweave.operators.search import build_index
+from starweave.operators.search import VectorIndex
 from starweave.operators.splits import (
     TUNING_FIT_SHARE,
     TUNING_TRAIN_SHARE,
@@ -185,7 +185,7 @@ def compare_seeds(
 
 def _list_agreement(models: ModelFamily, k: int) -> DataFrame:
     users, businesses = (models.vectors(side).withColumnRenamed(VARIANT, "group") for side in Side)
-    lists = build_index(businesses).search(users, k).selectExpr("id", "group", "matches.id AS list")
+    lists = VectorIndex(businesses).search(users, k).selectExpr("id", "group", "matches.id AS list")
     gathered = lists.withColumn("lists", F.collect_list("list").over(Window.partitionBy("id")))
     shared = "size(filter(flatten(lists), id -> array_contains(list, id)))"
     same_best = "size(filter(lists, other -> other[0] = list[0]))"

@@ -19,7 +19,7 @@ from starweave.operators.popularity import popular_unrated
 from starweave.operators.reasons import strongest_reasons
 from starweave.operators.recommendations import TOP_K, published_matches, recommend
 from starweave.operators.records import merge_into
-from starweave.operators.search import build_index
+from starweave.operators.search import VectorIndex
 from starweave.operators.shortlists import approximate_search
 from starweave.operators.skew import lookup
 from starweave.operators.splits import DEFAULT_CUTOFF, split_by_delivery
@@ -81,7 +81,7 @@ def recommend_in_home_city(spark: SparkSession, data_dir: str, k: int = TOP_K) -
 def approx_top_recommendations(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Find nearly the best businesses for everyone, searching once per taste and not per user."""
     model = fit(read_ratings(spark, data_dir))
-    lists = approximate_search(build_index(model.businesses), model.users, model.settings.rank, k)
+    lists = approximate_search(VectorIndex(model.businesses), model.users, model.settings.rank, k)
     return _beside_model(_with_lists(lists), model)
 
 

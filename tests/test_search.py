@@ -9,7 +9,7 @@ from hypothesis.extra.numpy import arrays
 
 from starweave.functions import nearest
 from starweave.operators.recommendations import nearest_by_cosine
-from starweave.operators.search import EXACT_TIES, build_index
+from starweave.operators.search import EXACT_TIES, VectorIndex
 
 SMALL_WHOLE_NUMBERS = st.integers(-4, 4).map(float)
 matrices = arrays(float, st.tuples(st.integers(1, 12), st.just(3)), elements=SMALL_WHOLE_NUMBERS)
@@ -28,7 +28,7 @@ def brute_force(query, items, k, excluded=()):
 @given(queries=matrices, items=matrices)
 def test_a_ball_never_rules_out_a_score_that_it_holds(queries, items):
     best = (queries @ items.T).max(axis=1)
-    table = vector_table(queries, floor=best, cell=[1] * len(queries))
+    table = vector_table(queries, floor=best)
     rivals = nearest.rival_cells(table, nearest.Balls.around([items]), EXACT_TIES)
     assert rivals.to_pylist() == [[0]] * len(queries)
 
@@ -62,7 +62,7 @@ def test_search_is_exact_with_ties_zero_vectors_and_long_exclusions(spark, eithe
     excluded = {1: range(150), 2: range(148), 3: brute_force(queries[3], items, 100)}
     pairs = [(query, item) for query, out in excluded.items() for item in [*out, *out, 999]]
 
-    index = build_index(spark.createDataFrame(vector_table(items)))
+    index = VectorIndex(spark.createDataFrame(vector_table(items)))
     found = index.search(
         spark.createDataFrame(vector_table(queries)),
         4,
@@ -85,4 +85,4 @@ def test_zero_vectors_have_no_neighbours_and_are_none(spark, either_path):
 def test_k_must_be_positive(spark):
     vectors = spark.createDataFrame(vector_table(np.eye(2)))
     with pytest.raises(ValueError, match="positive"):
-        build_index(vectors).search(vectors, 0)
+        VectorIndex(vectors).search(vectors, 0)
