@@ -156,7 +156,7 @@ class _Leaders(_Seekers):
         here = places.take(column, mode="clip") == self._banned_place
         scores[self._banned_row[here], column[here]] = -np.inf
 
-        gains = scores > self._to_beat[:, None]
+        gains = scores >= self._to_beat[:, None]
         rows, useful = np.flatnonzero(gains.any(axis=1)), gains.any(axis=0)
         if not len(rows):
             return

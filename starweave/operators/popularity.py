@@ -20,16 +20,14 @@ def rated_pairs(ratings: DataFrame, liked_above: float = LIKED_ABOVE) -> DataFra
 def rated_and_liked_sets(ratings: DataFrame, liked_above: float = LIKED_ABOVE) -> DataFrame:
     """Per user: the sorted ids that they ``rated`` and ``liked``, and the sizes of both.
 
-    Repeats are merged first, so a user's row grows with the catalogue and not with their ratings.
+    Every task merges repeats, so a user's row grows with the catalogue and not with their ratings.
     """
-    liked_id = F.when(F.col("liked"), F.col("business_id"))
-    per_user = rated_pairs(ratings, liked_above).groupBy("user_id")
-    return per_user.agg(
-        F.sort_array(F.collect_list("business_id")).alias("rated"),
-        F.sort_array(F.collect_list(liked_id)).alias("liked"),
-        F.count("*").alias("n_rated"),
-        F.count(liked_id).alias("n_liked"),
+    liked_id = F.when(is_liked(liked_above), F.col("business_id"))
+    sets = ratings.groupBy("user_id").agg(
+        F.sort_array(F.collect_set("business_id")).alias("rated"),
+        F.sort_array(F.collect_set(liked_id)).alias("liked"),
     )
+    return sets.selectExpr("*", "bigint(size(rated)) AS n_rated", "bigint(size(liked)) AS n_liked")
 
 
 def count_likers(pairs: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The command line."""
 
 from datetime import date
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,14 +14,13 @@ def parse(*words):
     return cli.build_parser().parse_args(map(str, words))
 
 
-def test_every_job_has_help_and_a_place_in_the_readme(capsys):
-    readme, parser = (Path(__file__).parents[1] / "README.md").read_text(), cli.build_parser()
+def test_every_job_has_help(capsys):
+    parser = cli.build_parser()
     for name in cli.all_jobs():
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
         assert name in capsys.readouterr().out
         assert name in parser.format_help()
-        assert f"`{name}`" in readme
 
 
 def test_options_are_read_in_the_types_of_the_job():

@@ -35,6 +35,7 @@ def test_a_ball_never_rules_out_a_score_that_it_holds(queries, items):
 
 SHAPES = {
     "tied": lambda random, n: random.integers(-6, 7, (n, 3)).astype(float),
+    "huge and tied": lambda random, n: random.integers(-6, 7, (n, 3)) * 2.0**20,
     "unit": lambda random, n: (x := random.normal(size=(n, 3))) / np.hypot.reduce(x, 1)[:, None],
     "long tailed": lambda random, n: 1 + random.standard_cauchy((n, 2)),
     "single": lambda random, n: random.normal(size=(n, 1)),

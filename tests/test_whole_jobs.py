@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from starweave.concurrency import together
 from starweave.operators.model import FactorModel, Settings
 from starweave.plans import end_to_end, loading_sql, nightly
 from starweave.sources.store import Store
@@ -91,9 +92,10 @@ def test_text_files_give_the_same_recommendations_as_archived_lines(spark, odd_s
         folder.mkdir()
         (folder / "part-1.json").write_bytes(b"".join(lines[:20]))
         (folder / "part-2.json.gz").write_bytes(gzip.compress(b"".join(lines[20:])))
-    from_text, from_archive = (
-        end_to_end.recommend_fixed_model(spark, folder).collect()
-        for folder in (str(tmp_path), odd_site)
+    from_text, from_archive = together(
+        spark,
+        lambda: end_to_end.recommend_fixed_model(spark, str(tmp_path)).collect(),
+        lambda: end_to_end.recommend_fixed_model(spark, odd_site).collect(),
     )
     assert [row[:7] for row in from_text] == [row[:7] for row in from_archive]
 
