@@ -24,7 +24,9 @@ class Limit:
 
 # A key with more rows than this is shared among several tasks.
 HOT_KEY_ROWS = Limit("spark.starweave.hotKeyRows", 100_000)
-# A catalogue of vectors that measures more than this is searched in cells, and not broadcast.
+# The most likes of one user, or of one business, that a task pairs up with each other.
+PAIRING_LIMIT = Limit("spark.starweave.pairingLimit", 1000)
+# So much of a catalogue of vectors is broadcast; the rest is searched in cells.
 SEARCH_BROADCAST_BYTES = Limit("spark.starweave.searchBroadcastBytes", 64 << 20)
 # Vectors in each of those cells; zero lets their width decide.
 SEARCH_CELL_SIZE = Limit("spark.starweave.searchCellSize", 0)

@@ -1,9 +1,8 @@
-"""Exact set similarity over likes: businesses by their fans, users by their favourites.
+"""What the exact searches for overlapping sets of likes have in common.
 
-Both searches use prefix filtering (Chaudhuri, Ganti and Kaushik, 2006; Xiao and others, 2008). The
-members of every set are ordered from the rarest to the most common, and two sets that overlap
-enough must already meet among their rare members. So the most active users and the most popular
-businesses, which would pair everything with everything, propose no pairs but still count in all.
+Both use prefix filtering (Chaudhuri, Ganti and Kaushik, 2006; Xiao and others, 2008). The members
+of every set are ordered from the rarest to the most common, and two sets that overlap enough must
+already meet in their *prefixes*, the rare members.
 """
 
 from __future__ import annotations
@@ -11,72 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.concurrency import together
 from starweave.functions.ratings import is_liked
-from starweave.limits import task_count
+from starweave.limits import PAIRING_LIMIT, task_count
 from starweave.operators.indexing import build_dictionary, split_dictionary, with_numbers
-from starweave.operators.ordering import running_totals, top_per_group
-from starweave.operators.skew import Salting, lookup
+from starweave.operators.skew import Salting
 from starweave.sides import Side
 from starweave.sources.scratch import materialize
 
-# A member of more prefixes than this proposes its pairs in several tasks.
-_PREFIXES_PER_TASK = 512
-# Sets are compared in segments of this many consecutive numbers, which bounds every array.
-_SEGMENT = 1 << 16
-# Keeps a product that is a whole number from being rounded up because of floating-point error.
-_EPSILON = 1e-9
 
-
-def businesses_with_shared_fans(ratings: DataFrame, k: int, min_shared: int = 3) -> DataFrame:
-    """``business_id, pos, other_id, n_shared, similarity``: the top ``k`` by cosine of likers."""
-    likes, dictionaries = _numbered_likes(ratings)
-    businesses = _with_busiest_fans(likes, dictionaries[Side.BUSINESS], min_shared)
-    with_busiest = lookup(likes, {"business_no": businesses.select("business_no", "busiest")})
-    quieter = with_busiest.where("NOT array_contains(busiest, user_no)")
-    prefixes = materialize(quieter.drop("busiest"))
-
-    a, b = (prefixes.selectExpr("user_no", f"business_no AS {end}") for end in "ab")
-    met = materialize(_meet(a, b, "user_no", "a").where("a < b").groupBy("a", "b").count())
-    pairs = materialize(_complete_counts(met, likes, businesses, min_shared))
-
-    both_ways = pairs.selectExpr(
-        "inline(array(struct(a, b), struct(b AS a, a AS b)))", "n_shared", "similarity"
-    )
-    named = lookup(both_ways, _as_both_ends(businesses, "business_no", "id"))
-    best = top_per_group(named, ["a"], [F.round("similarity", 9).desc(), "b_id"], k)
-    return best.selectExpr("a_id business_id", "pos", "b_id other_id", "n_shared", "similarity")
-
-
-def users_with_shared_likes(
-    ratings: DataFrame, min_jaccard: float = 0.5, min_likes: int = 5
-) -> DataFrame:
-    """``user_a, user_b, n_shared, jaccard`` of every pair of users who are similar enough."""
-    if not 0 < min_jaccard <= 1:
-        raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
-    likes, dictionaries = _numbered_likes(ratings)
-    users = dictionaries[Side.USER].where(F.col("n_ratings") >= min_likes)
-    sized = lookup(likes, {"user_no": users.selectExpr("id_no AS user_no", "n_ratings AS size")})
-    segmented = sized.groupBy("user_no", F.expr(f"business_no div {_SEGMENT} AS segment"), "size")
-    candidates, segments = together(
-        ratings.sparkSession,
-        lambda: materialize(_candidate_users(sized, min_jaccard)),
-        lambda: materialize(segmented.agg(F.collect_list("business_no").alias("likes"))),
-    )
-    similar = (
-        lookup(candidates, _as_both_ends(segments, "user_no", "segment", "size", "likes"))
-        .where("a_segment = b_segment")
-        .groupBy("a", "b", "a_size", "b_size")
-        .agg(F.expr("sum(size(array_intersect(a_likes, b_likes))) AS n_shared"))
-        .selectExpr("a", "b", "n_shared", "n_shared / (a_size + b_size - n_shared) AS jaccard")
-        .where(F.col("jaccard") >= min_jaccard)
-    )
-    return lookup(materialize(similar), _as_both_ends(users, "id_no", "id")).selectExpr(
-        "least(a_id, b_id) AS user_a", "greatest(a_id, b_id) AS user_b", "n_shared", "jaccard"
-    )
-
-
-def _numbered_likes(ratings: DataFrame) -> tuple[DataFrame, dict[Side, DataFrame]]:
+def numbered_likes(ratings: DataFrame) -> tuple[DataFrame, dict[Side, DataFrame]]:
     """The distinct likes as ``user_no, business_no``; the more likes, the lower the number."""
     likes = materialize(ratings.where(is_liked()).select("user_id", "business_id").distinct())
     dictionaries = split_dictionary(build_dictionary(likes))
@@ -84,7 +26,7 @@ def _numbered_likes(ratings: DataFrame) -> tuple[DataFrame, dict[Side, DataFrame
     return materialize(numbered), dictionaries
 
 
-def _as_both_ends(table: DataFrame, key: str, *columns: str) -> dict[str, DataFrame]:
+def as_both_ends(table: DataFrame, key: str, *columns: str) -> dict[str, DataFrame]:
     """The table once for each end of a pair ``a, b``, with its columns named after that end."""
     return {
         end: table.selectExpr(f"{key} AS {end}", *[f"{x} AS {end}_{x}" for x in columns])
@@ -92,68 +34,10 @@ def _as_both_ends(table: DataFrame, key: str, *columns: str) -> dict[str, DataFr
     }
 
 
-def _meet(left: DataFrame, right: DataFrame, member: str, left_set: str) -> DataFrame:
+def meet(left: DataFrame, right: DataFrame, member: str, left_set: str) -> DataFrame:
     """Join prefixes on a shared member, spreading the members that many prefixes hold."""
-    salting = Salting(left, [member], _PREFIXES_PER_TASK)
+    salting = Salting(left, [member], PAIRING_LIMIT.of(left.sparkSession))
     tasks = task_count(left)
     left = salting.spread(left, by=F.xxhash64(left_set)).repartition(tasks, *salting.keys)
     right = salting.replicate(right).repartition(tasks, *salting.keys)
     return left.join(right.hint("merge"), salting.keys)
-
-
-def _with_busiest_fans(likes: DataFrame, businesses: DataFrame, min_shared: int) -> DataFrame:
-    """Businesses with enough likers, each with the ``min_shared - 1`` most active of them.
-
-    ``mask`` has one of 64 bits set for each liker, to rule out most others without a join.
-    """
-    busiest = top_per_group(likes, ["business_no"], ["user_no"], min_shared)
-    busiest = busiest.groupBy("business_no").agg(
-        F.slice(F.sort_array(F.collect_list("user_no")), 1, min_shared - 1).alias("busiest")
-    )
-    masks = likes.groupBy("business_no").agg(F.expr("bit_or(shiftleft(1L, user_no % 64)) AS mask"))
-    enough = businesses.where(F.col("n_ratings") >= min_shared).selectExpr(
-        "id_no AS business_no", "id", "n_ratings AS n_likers"
-    )
-    return materialize(enough.join(busiest, "business_no").join(masks, "business_no"))
-
-
-def _complete_counts(
-    met: DataFrame, likes: DataFrame, businesses: DataFrame, min_shared: int
-) -> DataFrame:
-    """Add the shared likers that the prefixes left out, and keep the pairs with enough.
-
-    They are all among the busiest fans of one end: the end whose last busy fan is the less active.
-    """
-    ends = _as_both_ends(businesses, "business_no", "busiest", "mask", "n_likers")
-    from_a = "array_max(a_busiest) >= array_max(b_busiest)"
-    pairs = lookup(met, ends).selectExpr(
-        *("a", "b", "count AS n_shared", "sqrt(double(a_n_likers) * b_n_likers) AS scale"),
-        f"if({from_a}, b, a) AS business_no",
-        f"filter(if({from_a}, a_busiest, b_busiest),"
-        f" fan -> getbit(if({from_a}, b_mask, a_mask), fan % 64) = 1) AS unchecked",
-    )
-    possible = pairs.where(f"n_shared + size(unchecked) >= {min_shared}")
-    checks = possible.withColumn("user_no", F.explode_outer("unchecked"))
-    checked = checks.join(likes.withColumn("likes", F.lit(1)), ["user_no", "business_no"], "left")
-    total = F.expr("max(n_shared) + count(likes) AS n_shared")
-    enough = checked.groupBy("a", "b", "scale").agg(total).where(F.col("n_shared") >= min_shared)
-    return enough.selectExpr("a", "b", "n_shared", "n_shared / scale AS similarity")
-
-
-def _candidate_users(likes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a, b`` that pass the prefix, length and position filters; ``a`` has more likes."""
-    counted = running_totals(likes, ["user_no"], ["business_no"], remaining=F.lit(1))
-    share = threshold / (1 + threshold)
-
-    # At a pair's rarest common like, both users must have the whole overlap still to come.
-    def prefix(end: str, needed: float) -> DataFrame:
-        rare = counted.where(F.col("remaining") >= needed * F.col("size") - _EPSILON)
-        return rare.selectExpr(
-            "business_no", f"user_no {end}", f"size {end}_size", f"remaining {end}_remaining"
-        )
-
-    counted = materialize(counted.where(F.col("remaining") >= threshold * F.col("size") - _EPSILON))
-    met = _meet(prefix("a", threshold), prefix("b", 2 * share), "business_no", "a")
-    overlap = share * (F.col("a_size") + F.col("b_size")) - _EPSILON
-    feasible = (F.col("a") < F.col("b")) & (F.least("a_remaining", "b_remaining") >= overlap)
-    return met.where(feasible).select("a", "b").distinct()

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starweave.operators.factorization import fit
 from starweave.operators.model import stack_sides
-from starweave.operators.overlap import businesses_with_shared_fans, users_with_shared_likes
 from starweave.operators.recommendations import (
     TOP_K,
     nearest_by_cosine,
     nearest_by_dot_product,
     published_matches,
 )
+from starweave.operators.shared_fans import businesses_with_shared_fans
+from starweave.operators.shared_likes import users_with_shared_likes
 from starweave.sides import Side
 from starweave.sources.tables import read_ratings, read_table
 

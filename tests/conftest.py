@@ -16,6 +16,7 @@ from tests.runs import LARGE_DATA_SETTINGS, Order, Run
 
 # Short jobs on tiny tables are fastest with the simplest compiler and collector.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=600m -Xms2g"
+_RUNS_AT_A_TIME = 8
 _SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
@@ -78,7 +79,7 @@ def empty_site(tmp_path_factory) -> str:
 def finished_runs(request, spark, tmp_path_factory) -> dict[Order, Future[Run]]:
     tests = (test for test in request.session.items if hasattr(test, "callspec"))
     orders = dict.fromkeys(test.callspec.params.get("run") for test in tests)
-    with ThreadPoolExecutor(os.cpu_count()) as pool:
+    with ThreadPoolExecutor(_RUNS_AT_A_TIME) as pool:
         return {
             order: pool.submit(
                 order.carry_out,

@@ -17,6 +17,7 @@ from pyspark.sql import Row, SparkSession
 LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.starweave.hotKeyRows": "10",
+    "spark.starweave.pairingLimit": "5",
     "spark.starweave.searchBroadcastBytes": "400",
     "spark.starweave.searchCellSize": "7",
 }

@@ -15,8 +15,9 @@ N_ROWS = 60_000
 
 
 @pytest.fixture
-def skewed(spark, settings):
+def skewed(spark, settings, monkeypatch):
     """Cells of which a third name business 0, with nothing allowed to be broadcast or merged."""
+    monkeypatch.setattr("starweave.operators.matrix.task_count", lambda cells: 8)
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
