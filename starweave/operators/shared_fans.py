@@ -1,14 +1,14 @@
 """Businesses whose fans overlap: people who liked this also liked.
 
-A pair with enough shared fans shares one who is not among the busiest few of either business, so
-those few propose no pairs. Any other user proposes pairs among a limited number of businesses.
-What heavier users like is first reduced to one business for each set of heavy fans. All users
-still count in every overlap, and the result is exact.
+Only users with a limited number of likes propose pairs of businesses directly. The *heavy* users
+above that limit are handled in two ways. A pair with enough shared fans shares one who is not among
+the busiest few of either business, so those few propose nothing. What the other heavy users like is
+reduced to one business for each set of heavy fans. Every user counts, and the result is exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.limits import PAIRING_LIMIT
@@ -16,7 +16,7 @@ from starweave.operators.ordering import top_per_group
 from starweave.operators.overlap import as_both_ends, meet, numbered_likes
 from starweave.operators.skew import lookup
 from starweave.sides import Side
-from starweave.sources.scratch import materialize
+from starweave.sources.scratch import materialize, materialize_measured
 
 _SIMILARITY_DECIMALS = 9
 # Up to this many likers, one more always lowers a similarity by more than its rounding.
@@ -26,11 +26,21 @@ _MAX_TWIN_LIKERS = 400
 def businesses_with_shared_fans(ratings: DataFrame, k: int, min_shared: int = 3) -> DataFrame:
     """``business_id, pos, other_id, n_shared, similarity``: the top ``k`` by cosine of likers."""
     likes, dictionaries = numbered_likes(ratings)
-    businesses = _with_busiest_fans(likes, dictionaries[Side.BUSINESS], min_shared)
-    with_busiest = lookup(likes, {"business_no": businesses.select("business_no", "busiest")})
-    quieter = with_busiest.where("NOT array_contains(busiest, user_no)")
-    candidates = _candidates(materialize(quieter.drop("busiest")), businesses, k)
-    pairs = materialize(_complete_counts(materialize(candidates), likes, businesses, min_shared))
+    limit = PAIRING_LIMIT.of(ratings.sparkSession)
+    is_heavy = F.col("user_no") < dictionaries[Side.USER].where(F.col("n_ratings") > limit).count()
+    heavy_likes = materialize(likes.where(is_heavy))
+    businesses = _with_heavy_fans(heavy_likes, dictionaries[Side.BUSINESS], min_shared)
+
+    described = lookup(likes, {"business_no": businesses.drop("id", "n_likers")})
+    prefixes, measured = materialize_measured(
+        described.where("NOT array_contains(busiest, user_no)").drop("busiest"),
+        n_heavy=F.count_if(is_heavy),
+    )
+    if measured["n_heavy"] <= limit:
+        candidates = _promising(_count_meetings(prefixes), min_shared).where("a < b")
+    else:
+        candidates = _candidates_through_twins(prefixes, is_heavy, businesses, k, min_shared)
+    pairs = _complete_counts(materialize(candidates), heavy_likes, businesses, min_shared)
 
     both_ways = pairs.selectExpr(
         "inline(array(struct(a, b), struct(b AS a, a AS b)))", "n_shared", "similarity"
@@ -41,55 +51,61 @@ def businesses_with_shared_fans(ratings: DataFrame, k: int, min_shared: int = 3)
     return best.selectExpr("a_id business_id", "pos", "b_id other_id", "n_shared", "similarity")
 
 
-def _with_busiest_fans(likes: DataFrame, businesses: DataFrame, min_shared: int) -> DataFrame:
-    """Businesses with enough likers, each with the ``min_shared - 1`` most active of them.
+def _with_heavy_fans(heavy_likes: DataFrame, businesses: DataFrame, min_shared: int) -> DataFrame:
+    """Businesses with enough likers: ``n_heavy`` heavy fans, and ``min_shared - 1`` ``busiest``.
 
-    ``mask`` has one of 64 bits set for each liker, to rule out most others without a join.
+    ``mask`` has one of 64 bits set for each heavy fan, to rule out most others without a join.
     """
-    busiest = top_per_group(likes, ["business_no"], ["user_no"], min_shared)
-    busiest = busiest.groupBy("business_no").agg(
-        F.slice(F.sort_array(F.collect_list("user_no")), 1, min_shared - 1).alias("busiest")
+    first = top_per_group(heavy_likes, ["business_no"], ["user_no"], min_shared - 1)
+    busiest = first.groupBy("business_no").agg(F.expr("sort_array(collect_list(user_no)) busiest"))
+    masks = heavy_likes.groupBy("business_no").agg(
+        F.expr("bit_or(shiftleft(1L, user_no % 64)) AS mask"), F.count("*").alias("n_heavy")
     )
-    masks = likes.groupBy("business_no").agg(F.expr("bit_or(shiftleft(1L, user_no % 64)) AS mask"))
     enough = businesses.where(F.col("n_ratings") >= min_shared).selectExpr(
         "id_no AS business_no", "id", "n_ratings AS n_likers"
     )
-    return materialize(enough.join(busiest, "business_no").join(masks, "business_no"))
+    described = enough.join(busiest.join(masks, "business_no"), "business_no", "left").fillna(0)
+    return materialize(described.withColumn("busiest", F.expr("coalesce(busiest, array())")))
 
 
-def _candidates(prefixes: DataFrame, businesses: DataFrame, k: int) -> DataFrame:
-    """``a, b, count``: the pairs that may be in a top ``k``, and the fans their prefixes share."""
-    over_limit = F.col("count") > PAIRING_LIMIT.of(prefixes.sparkSession)
-    heavy_users = prefixes.groupBy("user_no").count().where(over_limit)
-    last_heavy = heavy_users.agg(F.max("user_no")).first()[0]
-    if last_heavy is None:
-        return _count_meetings(prefixes).where("a < b")
+def _count_meetings(prefixes: DataFrame) -> DataFrame:
+    """``a, b, count`` of the fans that two prefixes share, and the ``most_heavy`` they may."""
+    a, b = (
+        prefixes.selectExpr("user_no", f"business_no {x}", f"mask {x}_mask", f"n_heavy {x}_heavy")
+        for x in "ab"
+    )
+    most_heavy = F.expr("max(if((a_mask & b_mask) = 0, 0, least(a_heavy, b_heavy))) AS most_heavy")
+    return meet(a, b, "user_no", "a").groupBy("a", "b").agg(F.count("*").alias("count"), most_heavy)
+
+
+def _promising(meetings: DataFrame, min_shared: int) -> DataFrame:
+    return meetings.where(f"count + most_heavy >= {min_shared}").drop("most_heavy")
 
-    is_heavy = F.col("user_no") <= last_heavy
+
+def _candidates_through_twins(
+    prefixes: DataFrame, is_heavy: Column, businesses: DataFrame, k: int, min_shared: int
+) -> DataFrame:
+    """``a, b, count``: the pairs that may be in a top ``k``, and the fans their prefixes share."""
     twins = _group_twins(prefixes.where(is_heavy), businesses)
     one_of_each = twins.where("business_no = kind").select("business_no")
     reduced = materialize(lookup(prefixes.where(is_heavy), {"business_no": one_of_each}))
     kinds = materialize(_count_meetings(reduced))
 
-    proposed = _count_meetings(prefixes.where(~is_heavy)).union(_best_twins(twins, kinds, k))
-    pairs = materialize(proposed.where("a < b").groupBy("a", "b").agg(F.max("count").alias("n")))
+    direct = _promising(_count_meetings(prefixes.where(~is_heavy)), min_shared)
+    proposed = direct.union(_best_twins(twins, kinds, k)).where("a < b")
+    pairs = materialize(proposed.groupBy("a", "b").agg(F.max("count").alias("n")))
     placed = lookup(pairs, as_both_ends(twins, "business_no", "kind"), "left")
     placed = materialize(placed.selectExpr("a", "b", "n", "array(a_kind, b_kind) AS kinds"))
     heavy = {"kinds": kinds.selectExpr("array(a, b) AS kinds", "count AS n_heavy")}
     return lookup(placed, heavy, "left").selectExpr("a", "b", "n + coalesce(n_heavy, 0) AS count")
 
 
-def _count_meetings(prefixes: DataFrame) -> DataFrame:
-    a, b = (prefixes.selectExpr("user_no", f"business_no AS {end}") for end in "ab")
-    return meet(a, b, "user_no", "a").groupBy("a", "b").count()
-
-
 def _group_twins(heavy_prefixes: DataFrame, businesses: DataFrame) -> DataFrame:
     """Give one ``kind`` to *twins*: businesses with few likers and exactly the same heavy fans.
 
     A kind is the number of its first business. A business with many likers is its own kind.
     """
-    described = lookup(heavy_prefixes, {"business_no": businesses.drop("mask")})
+    described = lookup(heavy_prefixes, {"business_no": businesses.drop("mask", "n_heavy")})
     mark = F.expr(f"if(n_likers <= {_MAX_TWIN_LIKERS}, user_no, -1 - business_no)")
     marks = described.groupBy("business_no", "id", "n_likers", "busiest")
     marked = marks.agg(F.concat("busiest", F.sort_array(F.collect_set(mark))).alias("fans"))
@@ -110,7 +126,7 @@ def _best_twins(twins: DataFrame, kinds: DataFrame, k: int) -> DataFrame:
 
 
 def _complete_counts(
-    met: DataFrame, likes: DataFrame, businesses: DataFrame, min_shared: int
+    met: DataFrame, heavy_likes: DataFrame, businesses: DataFrame, min_shared: int
 ) -> DataFrame:
     """Add the shared likers that the prefixes left out, and keep the pairs with enough.
 
@@ -126,7 +142,8 @@ def _complete_counts(
     )
     possible = pairs.where(f"n_shared + size(unchecked) >= {min_shared}")
     checks = possible.withColumn("user_no", F.explode_outer("unchecked"))
-    checked = checks.join(likes.withColumn("likes", F.lit(1)), ["user_no", "business_no"], "left")
+    known = heavy_likes.withColumn("likes", F.lit(1))
+    checked = checks.join(known, ["user_no", "business_no"], "left")
     total = F.expr("max(n_shared) + count(likes) AS n_shared")
     enough = checked.groupBy("a", "b", "scale").agg(total).where(F.col("n_shared") >= min_shared)
-    return enough.selectExpr("a", "b", "n_shared", "n_shared / scale AS similarity")
+    return materialize(enough.selectExpr("a", "b", "n_shared", "n_shared / scale AS similarity"))

@@ -10,12 +10,12 @@ from starweave.plans import similarity, similarity_sql
 from tests import checks, sites
 
 
-@pytest.mark.parametrize("share_liked", [1.0, 0.8])
+@pytest.mark.parametrize("n_bots, share_liked", [(2, 0.8), (4, 0.8), (4, 1.0)])
 def test_heavy_users_count_exactly_without_pairing_all_their_likes(
-    spark, settings, tmp_path, monkeypatch, share_liked
+    spark, settings, tmp_path, monkeypatch, n_bots, share_liked
 ):
     chance, places = random.Random(3), [f"b{number}" for number in range(1500)]
-    likes = [(f"bot{n}", x) for n in range(4) for x in places if chance.random() < share_liked]
+    likes = [(f"bot{n}", x) for n in range(n_bots) for x in places if chance.random() < share_liked]
     likes += [(f"u{n}", x) for n in range(300) for x in chance.sample(places[: 5 * n + 5], 5)]
     likes += [(f"fan{n}", x) for n in range(450) for x in places[:2]]
     site = sites.write_site(tmp_path, reviews=sites.reviews_of((*like, 5.0) for like in likes))
