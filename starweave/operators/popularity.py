@@ -11,10 +11,9 @@ from starweave.operators.skew import lookup
 from starweave.sources.scratch import materialize
 
 
-def rated_pairs(ratings: DataFrame, liked_above: float = LIKED_ABOVE) -> DataFrame:
+def rated_pairs(ratings: DataFrame) -> DataFrame:
     """Each ``user_id, business_id`` once; ``liked`` if any of its ratings is high enough."""
-    liked = F.bool_or(is_liked(liked_above)).alias("liked")
-    return ratings.groupBy("user_id", "business_id").agg(liked)
+    return ratings.groupBy("user_id", "business_id").agg(F.bool_or(is_liked()).alias("liked"))
 
 
 def rated_and_liked_sets(ratings: DataFrame, liked_above: float = LIKED_ABOVE) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from starweave.plans import loading_sql
 from starweave.sources.changelog import AppendTable
+from starweave.sources.store import Store
 from starweave.streaming import jobs, jobs_sql
 from tests import checks, sites
 
@@ -90,6 +91,19 @@ def test_numbers_are_dense_and_never_change(replay, odd_site):
     assert len(early) < len(final)
 
 
+def test_a_backlog_is_worked_off_in_batches_across_snapshots(
+    spark, odd_site, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("starweave.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("starweave.sources.changelog.BATCHES_PER_SNAPSHOT", 1)
+    rows = jobs.stream_id_numbers(spark, odd_site, str(tmp_path)).collect()
+    labels = [version.label for version in Store(spark, str(tmp_path)).versions()]
+    assert labels == ["batch-0", "batch-1", "_snapshot", "batch-2", "_snapshot"]
+    counts = checks.counts(checks.ratings_of(odd_site), "user_id")
+    assert checks.column(rows, "user", "n_ratings") == counts
+    assert sorted(checks.column(rows, "user", "id_no").values()) == list(range(len(counts)))
+
+
 def test_user_vectors_rest_on_all_ratings_of_frozen_businesses(replay, odd_site):
     early, final = replay(jobs.stream_user_vectors, "reviews")
     users, businesses = checks.vectors_of(final)
