@@ -23,16 +23,13 @@ _PASSES_PER_DRAW = 3
 def connected_components(ratings: DataFrame) -> DataFrame:
     """``side, id, component, n_users, n_businesses``; a component is named by its lowest business.
 
-    Each user is merged into one of their businesses, and the remaining graph of businesses is
-    contracted at random (Boegeholz, Brand and Todor, 2020). The number of passes grows with the
-    logarithm of a component's size, however long its chains are.
+    Each user is merged into one of their businesses, which leaves a graph of businesses.
     """
     anchors = materialize(ratings.groupBy("user_id").agg(F.min("business_id").alias("node")))
     links = lookup(ratings.select("user_id", "business_id"), {"user_id": anchors})
     links = materialize(links.selectExpr("business_id AS a", "node AS b").distinct())
 
-    nodes = links.selectExpr("a AS node").distinct()
-    labelled = _relabel(nodes.withColumn("label", F.col("node")), _contract(links))
+    labelled = label_components(links.selectExpr("a AS node").distinct(), links)
     anchored = anchors.groupBy("node").agg(F.count("*").alias("n_anchored"))
     businesses = materialize(labelled.join(anchored, "node", "left"))
     sizes = businesses.groupBy("label").agg(
@@ -49,6 +46,15 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     )
 
 
+def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, label`` of every ``node``; those that the links ``a, b`` connect share a label.
+
+    The graph is contracted at random (Boegeholz, Brand and Todor, 2020). The number of passes
+    grows with the logarithm of a component's size, however long its chains are.
+    """
+    return _relabel(nodes.selectExpr("node", "node AS label"), _contract(links))
+
+
 def dense_core(ratings: DataFrame, min_partners: int = 3) -> DataFrame:
     """``side, id, n_partners`` of the largest set whose members all have enough partners in it.
 

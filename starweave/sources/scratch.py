@@ -6,19 +6,25 @@ known size, which is what the join helpers check before they broadcast.
 
 from __future__ import annotations
 
+import functools
+import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from typing import Any, ParamSpec
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starweave.sources import files
 
+logger = logging.getLogger(__name__)
+
+Arguments = ParamSpec("Arguments")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The folder of every intermediate table that this process made. Nothing else is ever removed.
@@ -47,8 +53,11 @@ def fresh_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """Where a job writes: the folder it was given, or else a fresh one."""
-    return out_dir or fresh_folder(spark)
+    """Where a job writes: the folder it was given, or else a fresh one, which is logged."""
+    if not out_dir:
+        out_dir = fresh_folder(spark)
+        logger.warning("no output folder was given; writing to %s", out_dir)
+    return out_dir
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -93,3 +102,33 @@ def temporary_tables() -> Iterator[None]:
     finally:
         _TEMPORARY.reset(outer)
         discard(*made)
+
+
+def frees_intermediates(step: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a step discard, as it ends, those of its tables that its result doesn't read."""
+
+    @functools.wraps(step)
+    def tidy(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        outer = _TEMPORARY.get()
+        with temporary_tables():
+            result = step(*args, **kwargs)
+            made = _TEMPORARY.get()
+            for table in _tables_read(result, made):
+                made.remove(table)
+                if outer is not None:
+                    outer.append(table)
+        return result
+
+    return tidy
+
+
+def _tables_read(result: DataFrame, tables: list[DataFrame]) -> list[DataFrame]:
+    """Those of the intermediate tables that the plan of ``result`` scans, cached or not."""
+    names = set()
+    leaves = result._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    while leaves.hasNext():
+        leaf = leaves.next()
+        if leaf.nodeName() == "LogicalRelation" and "location" in dir(leaf.relation()):
+            roots = leaf.relation().location().rootPaths().mkString("\n")
+            names.update(root.rpartition("/")[2] for root in roots.splitlines())
+    return [table for table in tables if _OWN_FOLDERS.get(table, "").rpartition("/")[2] in names]
