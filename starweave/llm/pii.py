@@ -57,11 +57,12 @@ def train_tagger(labelled: DataFrame, max_examples: int = 5000, epochs: int = 4)
     """Fit a tagger to short rows of ``text`` and ``spans``, each with ``kind, start, end``.
 
     At most ``max_examples`` rows, chosen by hash, are collected for it. Rows with null spans are
-    examples of clean text. Without any span the tagger finds only the standard forms.
+    examples of clean text, and spans with a null field are ignored. Without any span the tagger
+    finds only the standard forms.
     """
     rows = labelled.select("text", "spans").where(F.col("text").rlike(r"\S"))
     rows = rows.orderBy(F.xxhash64("text"), "text", "spans").head(max_examples)
-    spans = [[span for span in row.spans or () if span and None not in span] for row in rows]
+    spans = [[x for x in row.spans or () if x and None not in (x.kind, x.start, x.end)] for row in rows]
     kinds = sorted({span.kind for own in spans for span in own})
     steps = (slice(n, n + _EXAMPLES_PER_STEP) for n in range(0, len(rows), _EXAMPLES_PER_STEP))
     examples = [_example([row.text for row in rows[step]], spans[step], kinds) for step in steps]
