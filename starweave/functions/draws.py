@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MD5_BYTES = 16
+# Spelling a direction out lets Spark compile it, but the text grows with the square of the rank.
+_MAX_SPELLED_RANK = 10
 
 
 def uniform(key: str, seed: int, purpose: str) -> Column:
@@ -26,18 +28,23 @@ def seeded_direction(key: str, rank: int, seed: int, spread: float = 1.0) -> Col
         f"(1 + {spread!r}D * (2 * {_uniform_sql(key, seed, f'axis {axis}')} - 1))"
         for axis in range(rank)
     ]
+    if rank > _MAX_SPELLED_RANK:
+        divided = "aggregate(v, 0D, (s, x) -> s + x * x, s -> transform(v, x -> x / sqrt(s)))"
+        return F.expr(f"transform(array(array({', '.join(parts)})), v -> {divided})[0]")
     length = f"sqrt({' + '.join(f'{part} * {part}' for part in parts)})"
     return F.expr(f"array({', '.join(f'{part} / {length}' for part in parts)})")
 
 
 def digest_vector(key: str, rank: int) -> Column:
-    """A vector that any system can reproduce: ``(byte + 1) / 256`` over the key's MD5."""
-    if rank > MD5_BYTES:
-        raise ValueError(f"an MD5 digest gives at most {MD5_BYTES} components, not {rank}")
-    parts = [
-        f"(int(conv(substr(md5({key}), {2 * axis + 1}, 2), 16, 10)) + 1) / 256D"
-        for axis in range(rank)
-    ]
+    """A vector that any system can reproduce: ``(byte + 1) / 256`` over the key's MD5.
+
+    Beyond 16 components it goes on with the MD5 of the key followed by ``:1``, ``:2`` and so on.
+    """
+    parts = []
+    for axis in range(rank):
+        turn, byte = divmod(axis, MD5_BYTES)
+        digest = f"md5(string({key}) || ':{turn}')" if turn else f"md5(string({key}))"
+        parts.append(f"(int(conv(substr({digest}, {2 * byte + 1}, 2), 16, 10)) + 1) / 256D")
     return F.expr(f"array({', '.join(parts)})")
 
 

@@ -2,19 +2,19 @@
 
 Half a sweep joins the ratings to one side's vectors and sums small normal equations for the other
 side. The sums are combined before the shuffle, so a business with a third of all ratings costs no
-task more than its own share of them. MLlib's solver keeps all ratings of an id in one block, and
-it can't start from given vectors; it takes over only where the rank is too wide for columns.
+task more than its own share of them. MLlib's solver would keep all ratings of an id in one block,
+and it can't start from given vectors. The start and the loss are the same at every rank.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.draws import digest_vector, seeded_direction
-from starweave.operators.blocked import fit_blocked, needs_blocks
 from starweave.operators.losses import ImplicitLoss, Loss, OffsetLoss, StarLoss
 from starweave.operators.matrix import CachedStarMatrix, StarMatrix, merged_cells, single_cells
 from starweave.operators.model import DEFAULT_SEED, FactorModel, Settings
@@ -24,6 +24,8 @@ from starweave.sources.store import Draft, Store
 
 # The user table and the business table of a model.
 Tables = tuple[DataFrame, DataFrame]
+# The number of parts that a side's table is kept in, where that is not left to Spark.
+Blocks = Mapping[Side, int | None]
 
 # A spread this wide gives the start of a model with offsets no preferred direction.
 _ANY_DIRECTION = 1000.0
@@ -47,12 +49,10 @@ def fit(
 
     A model that is to be saved can be fitted straight ``into`` a draft, which spares a copy.
     """
-    if needs_blocks(settings):
-        tables = fit_blocked(ratings, settings)
-        return FactorModel(*(_keep(tables[side], side, into) for side in Side), settings)
     loss = ImplicitLoss(settings) if settings.implicit else StarLoss.of(settings)
     with matrix_for(ratings, settings) as matrix:
-        tables = _run_sweeps(matrix, loss, start_vector(settings), settings.sweeps, into)
+        blocks = {Side.USER: settings.user_blocks, Side.BUSINESS: settings.business_blocks}
+        tables = _run_sweeps(matrix, loss, start_vector(settings), settings.sweeps, into, blocks)
     return FactorModel(*tables, settings)
 
 
@@ -96,19 +96,29 @@ def matrix_for(ratings: DataFrame, settings: Settings, *extra_keys: str) -> Star
 
 
 def sweep(
-    matrix: StarMatrix, loss: Loss, users: DataFrame | Column, into: Draft | None = None
+    matrix: StarMatrix,
+    loss: Loss,
+    users: DataFrame | Column,
+    into: Draft | None = None,
+    blocks: Blocks | None = None,
 ) -> Tables:
     """Give every business its best vector, and then every user.
 
     ``users`` is their stored vectors so far, or an expression of ``user_id`` to start from.
     """
+
+    def keep(table: DataFrame, side: Side) -> DataFrame:
+        if blocks and blocks[side]:
+            table = table.repartition(blocks[side], "id")
+        return into.write(side.value, table) if into else materialize(table)
+
     if isinstance(users, Column):
         paired = matrix.cells.withColumn("partner", users)
         users = matrix.cells.select("user_id").distinct().withColumn("vector", users)
     else:
         paired = matrix.join(Side.USER, as_partners(users, Side.USER))
-    businesses = _keep(loss.best_vectors(paired, Side.BUSINESS, users), Side.BUSINESS, into)
-    return _keep(_best_users(matrix, loss, businesses), Side.USER, into), businesses
+    businesses = keep(loss.best_vectors(paired, Side.BUSINESS, users), Side.BUSINESS)
+    return keep(_best_users(matrix, loss, businesses), Side.USER), businesses
 
 
 def fit_users(ratings: DataFrame, model: FactorModel) -> DataFrame:
@@ -145,11 +155,16 @@ def continue_fit(ratings: DataFrame, model: FactorModel, into: Draft | None = No
 
 
 def _run_sweeps(
-    matrix: StarMatrix, loss: Loss, start: Column, count: int, into: Draft | None = None
+    matrix: StarMatrix,
+    loss: Loss,
+    start: Column,
+    count: int,
+    into: Draft | None = None,
+    blocks: Blocks | None = None,
 ) -> Tables:
     users, tables = start, ()
     for remaining in reversed(range(count)):
-        superseded, tables = tables, sweep(matrix, loss, users, None if remaining else into)
+        superseded, tables = tables, sweep(matrix, loss, users, None if remaining else into, blocks)
         users = tables[0]
         discard(*superseded)
     return tables
@@ -158,7 +173,3 @@ def _run_sweeps(
 def _best_users(matrix: StarMatrix, loss: Loss, businesses: DataFrame) -> DataFrame:
     paired = matrix.join(Side.BUSINESS, as_partners(businesses, Side.BUSINESS))
     return loss.best_vectors(paired, Side.USER, businesses)
-
-
-def _keep(table: DataFrame, side: Side, into: Draft | None) -> DataFrame:
-    return into.write(side.value, table) if into else materialize(table)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from starweave.concurrency import together
 from starweave.functions.vectors import dot
-from starweave.operators.blocked import needs_blocks
 from starweave.operators.factorization import matrix_for, start_vector
 from starweave.operators.losses import StarLoss
 from starweave.operators.model import FactorModel, Settings
@@ -70,8 +69,8 @@ class ModelFamily:
 
 
 def can_fit_together(variants: Sequence[Settings]) -> bool:
-    """Whether the models are explicit, narrow, and alike in sweeps and in sign constraint."""
-    plain = not any(variant.implicit or needs_blocks(variant) for variant in variants)
+    """Whether the models are explicit, and alike in sweeps and in sign constraint."""
+    plain = not any(variant.implicit for variant in variants)
     return plain and len({(variant.sweeps, variant.nonnegative) for variant in variants}) == 1
 
 

@@ -7,17 +7,18 @@ vector of every id on one side. It is one aggregation, so it also runs on a stre
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.ridge import components, gram_sums, moment_sums, solve
+from starweave.functions.ridge import components
 from starweave.operators.model import Settings
+from starweave.operators.regression import Regression, total_gram
 from starweave.sides import Side
 
-_MODEL_COLUMNS = ("id", "n_ratings", "mean_stars", "vector")
+_MODEL_COLUMNS = ("id", "n_ratings", "total_stars / n_ratings AS mean_stars", "vector")
 
 
 class Loss(Protocol):
@@ -51,16 +52,14 @@ class StarLoss:
     def best_vectors(
         self, paired: DataFrame, side: Side, partners: DataFrame | None = None
     ) -> DataFrame:
-        features, ridge = components("partner", self.rank), f"{self.reg} * n_ratings"
-        sums = [*gram_sums(features, "n"), *moment_sums(features, "total")]
-        per_id = _sum_per_id(paired, side, [F.expr("sum(squares) AS squares"), *sums], self.keys)
+        ridge, totals = f"{self.reg} * n_ratings", {"squares": "squares"}
+        equations = Regression("partner", self.rank, "n", "total", ridge, totals, self.nonnegative)
         own_length = " + ".join(f"{x} * {x}" for x in components("vector", self.rank))
-        partner_lengths = " + ".join(f"gram_{axis}_{axis}" for axis in range(self.rank))
-        return solve(per_id, self.rank, ridge, self.nonnegative).selectExpr(
+        return _solve_per_id(equations, paired, side, self.keys).selectExpr(
             *self.keys,
             *_MODEL_COLUMNS,
             f"greatest(squares - gain - {ridge} * ({own_length}), 0D) AS squared_error",
-            f"squares - gain + {self.reg} * ({partner_lengths}) AS loss",
+            f"squares - gain + {self.reg} * trace AS loss",
         )
 
 
@@ -76,15 +75,14 @@ class ImplicitLoss:
 
     def best_vectors(self, paired: DataFrame, side: Side, partners: DataFrame) -> DataFrame:
         rank, confidence = self.settings.rank, f"{self.settings.alpha!r}D * total"
-        everyone = partners.agg(*gram_sums(components("vector", rank))).first().asDict()
-        features = components("partner", rank)
-        sums = [*gram_sums(features, confidence), *moment_sums(features, f"(1 + {confidence})")]
-        per_id = _sum_per_id(paired, side, [F.count("*").alias("n_partners"), *sums]).withColumns(
-            {name: F.col(name) + (shared or 0.0) for name, shared in everyone.items()}
+        equations = Regression(
+            *("partner", rank, confidence, f"(1 + {confidence})"),
+            ridge=f"{self.settings.reg!r}D * n_partners",
+            totals={"n_partners": "1"},
+            nonnegative=self.settings.nonnegative,
+            shared=total_gram(partners, rank),
         )
-        ridge = f"{self.settings.reg!r}D * n_partners"
-        solved = solve(per_id, rank, ridge, self.settings.nonnegative)
-        return solved.select(*_MODEL_COLUMNS, "n_partners")
+        return _solve_per_id(equations, paired, side).selectExpr(*_MODEL_COLUMNS, "n_partners")
 
 
 @dataclass(frozen=True)
@@ -108,15 +106,17 @@ class OffsetLoss:
             expected = f"({self.mean!r}D + partner[{self.n_tastes}])"
             tail = ["1D", f"{self.mean!r}D + {offset}"]
         features = [*components("partner", self.n_tastes), "1D"]
-        sums = [*gram_sums(features, "n"), *moment_sums(features, f"(total - n * {expected})")]
-        solved = solve(_sum_per_id(paired, side, sums), len(features), f"{self.ridge!r}D")
+        described = paired.selectExpr("*", f"array({', '.join(features)}) AS features")
+        target = f"(total - n * {expected})"
+        equations = Regression("features", len(features), "n", target, f"{self.ridge!r}D")
         vector = F.expr(f"array({', '.join([*components('vector', self.n_tastes), *tail])})")
-        return solved.withColumn("vector", vector).select(*_MODEL_COLUMNS)
+        solved = _solve_per_id(equations, described, side)
+        return solved.withColumn("vector", vector).selectExpr(*_MODEL_COLUMNS)
 
 
-def _sum_per_id(
-    paired: DataFrame, side: Side, sums: Sequence[Column], keys: Sequence[str] = ()
+def _solve_per_id(
+    equations: Regression, paired: DataFrame, side: Side, keys: Sequence[str] = ()
 ) -> DataFrame:
-    return paired.groupBy(F.col(side.key).alias("id"), *keys).agg(
-        F.expr("sum(n) AS n_ratings"), F.expr("sum(total) / sum(n) AS mean_stars"), *sums
-    )
+    totals = {"n_ratings": "n", "total_stars": "total", **equations.totals}
+    by_id = paired.withColumn("id", F.col(side.key))
+    return replace(equations, totals=totals).per_group(by_id, ["id", *keys])

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.ratings import LIKED_ABOVE, is_liked
+from starweave.functions.ratings import LIKED_ABOVE, is_liked, per_side
 from starweave.operators.ordering import running_totals
 from starweave.sources.scratch import materialize
 
@@ -31,6 +31,12 @@ def mae(prediction: str = "prediction") -> Column:
     return F.expr(f"avg(abs(stars - {prediction}))")
 
 
+def squared_errors_by_id(scored: DataFrame) -> DataFrame:
+    """``side, id, squared_error``: the sum over the ratings of each user and of each business."""
+    errors = scored.select(per_side("id"), squared_error().alias("error"))
+    return errors.groupBy("side", "id").agg(F.sum("error").alias("squared_error"))
+
+
 def error_quantiles(
     scored: DataFrame, shares: Sequence[float], accuracy: int = 10_000
 ) -> DataFrame:

@@ -29,7 +29,8 @@ class Settings:
         alpha: confidence that one star adds; it matters only if ``implicit``.
         start: users start at ``seeded`` random directions or at the ``digest`` of their id.
         seed: seed of the seeded start.
-        user_blocks, business_blocks: setting either asks for MLlib's blocked solver.
+        user_blocks, business_blocks: parts that each side's vectors are kept in. They change no
+            vector, and by default Spark chooses them by size.
     """
 
     rank: int = 3
@@ -48,10 +49,13 @@ class Settings:
             raise ValueError(f"rank, sweeps and reg must be positive, alpha not negative: {self}")
         if self.start not in ("seeded", "digest"):
             raise ValueError(f"start must be 'seeded' or 'digest', not {self.start!r}")
+        if any(n is not None and n < 1 for n in (self.user_blocks, self.business_blocks)):
+            raise ValueError(f"block counts must be positive: {self}")
 
     def effective(self) -> Settings:
         """These settings without differences that can't change the model."""
-        return self if self.implicit else replace(self, alpha=Settings.alpha)
+        alpha = self.alpha if self.implicit else Settings.alpha
+        return replace(self, alpha=alpha, user_blocks=None, business_blocks=None)
 
 
 # With a single positive direction there is nothing random left: a business's factor is its mean

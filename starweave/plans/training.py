@@ -9,12 +9,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starweave.functions.vectors import as_floats
+from starweave.functions.vectors import as_floats, norm
 from starweave.operators.baselines import fit_offsets
 from starweave.operators.convergence import fit_until_converged
 from starweave.operators.factorization import continue_fit, fit, fold_in, load_or_fit, warm_starts
 from starweave.operators.indexing import number_ids
+from starweave.operators.metrics import squared_errors_by_id
 from starweave.operators.model import DEFAULT_SEED, FactorModel, Settings, stack_sides
 from starweave.operators.splits import DEFAULT_CUTOFF, split_by_delivery
 from starweave.sides import Side
@@ -36,6 +38,26 @@ def fit_explicit_factors(
     return model.vectors().select(*_VECTORS)
 
 
+def fit_wide_factors(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = Settings(rank=16, start="digest"),
+) -> DataFrame:
+    """Factorise all ratings at a wide rank from a reproducible start, and save the model.
+
+    Each id's ``loss`` is its squared errors under the finished model plus its own penalty.
+    """
+    ratings = read_ratings(spark, data_dir).select("user_id", "business_id", "stars")
+    draft = Store(spark, output_folder(spark, out_dir)).draft("model")
+    model = fit(ratings, settings, draft)
+    model.commit(draft)
+    errors = squared_errors_by_id(model.predict(ratings, like=ratings))
+    penalty = settings.reg * F.col("n_ratings") * norm(F.col("vector")) ** 2
+    described = model.vectors().select(*_VECTORS).join(errors, ["side", "id"])
+    return described.select(*_VECTORS, (F.col("squared_error") + penalty).alias("loss"))
+
+
 def fit_nonnegative_factors(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:

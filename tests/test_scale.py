@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starweave import limits
-from starweave.operators import ordering
+from starweave.operators import ordering, regression
 from starweave.operators.matrix import CachedStarMatrix, StarMatrix
 from starweave.operators.skew import lookup
 from starweave.plans import preparation
@@ -65,6 +65,19 @@ def test_cached_cells_are_balanced_and_rebuilt_when_the_cache_is_lost(spark, ske
         assert matrix.join(Side.BUSINESS, businesses).count() == expected
 
 
+def test_a_hot_id_crosses_the_shuffle_once_per_task_at_a_wide_rank(skewed, settings, monkeypatch):
+    summed, stages = regression._summed_in_tasks, []
+    monkeypatch.setattr(
+        regression, "_summed_in_tasks", lambda *args: stages.append(summed(*args)) or stages[-1]
+    )
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "700"})
+    cells = skewed.coalesce(4).withColumn("x", F.array_repeat(F.lit(0.25), 16))
+    equations = regression.Regression("x", 16, "1", "3", "n", {"n": "1"})
+    hot = equations.per_group(cells, ["business_id"]).where("business_id = 0").first()
+    assert hot.n > N_ROWS / 3 and hot.vector == pytest.approx([0.375] * 16)
+    assert stages[0].where("business_id = 0").count() == 4
+
+
 def test_one_huge_group_is_numbered_by_many_tasks(skewed):
     order = [F.desc("user_id")]
     for placed in (
