@@ -18,6 +18,7 @@ from starweave.operators.matrix import CachedStarMatrix, StarMatrix, merged_cell
 from starweave.operators.metrics import rmse
 from starweave.operators.model import FactorModel, Settings
 from starweave.sides import Side
+from starweave.sources.fingerprints import ratings_fingerprint
 from starweave.sources.store import Store, Version
 
 logger = logging.getLogger(__name__)
@@ -62,32 +63,39 @@ def fit_until_converged(
     """Sweep until one more sweep lowers the loss by less than the share ``min_gain``.
 
     Every sweep is a version of ``store``, with the losses so far as its facts, and a rerun goes on
-    from the last one. The final model is the sweep whose successor proved it to be converged.
+    from the last one, for up to ``max_sweeps`` more. Other ratings start a new run in the same
+    store. The final model is the sweep whose successor proved it to be converged.
     """
-    latest = store.latest()
+    latest, fingerprint = store.latest(), ratings_fingerprint(ratings)
     if latest and replace(FactorModel.load(latest).settings, sweeps=settings.sweeps) != settings:
         raise ValueError(f"{store.path} holds a run with other settings than {settings}")
+    if latest and latest.facts.get("ratings") != fingerprint:
+        logger.info("the ratings have changed since %s; starting over", latest.name)
+        latest = None
     if latest and latest.label == FINAL_LABEL:
         return FactorModel.load(latest)
 
+    last_sweep = len(_losses(latest)) + max_sweeps
     with CachedStarMatrix(merged_cells(ratings)) as matrix:
         while not _has_converged(_losses(latest), min_gain):
-            if len(_losses(latest)) >= max_sweeps:
+            if len(_losses(latest)) >= last_sweep:
                 raise RuntimeError(f"no convergence in {max_sweeps} sweeps; a rerun continues")
-            latest = _save_next_sweep(matrix, settings, store, latest)
+            latest = _save_next_sweep(matrix, settings, store, latest, fingerprint)
     converged = FactorModel.load(store.versions()[-2])
-    return FactorModel.load(converged.save(store, FINAL_LABEL, losses=_losses(latest)[:-1]))
+    saved = converged.save(store, FINAL_LABEL, losses=_losses(latest)[:-1], ratings=fingerprint)
+    return FactorModel.load(saved)
 
 
 def _save_next_sweep(
-    matrix: StarMatrix, settings: Settings, store: Store, previous: Version | None
+    matrix: StarMatrix, settings: Settings, store: Store, previous: Version | None, fingerprint: str
 ) -> Version:
     draft = store.draft(SWEEP_LABEL)
     start = previous.table(Side.USER.value) if previous else _balanced_start(matrix, settings)
     users, _ = sweep(matrix, StarLoss.of(settings), start, draft)
     losses = [*_losses(previous), users.agg(F.sum("loss")).first()[0] or 0.0]
     logger.info("sweep %d: loss %.6g", len(losses), losses[-1])
-    return draft.commit(settings=asdict(replace(settings, sweeps=len(losses))), losses=losses)
+    reached = asdict(replace(settings, sweeps=len(losses)))
+    return draft.commit(settings=reached, losses=losses, ratings=fingerprint)
 
 
 def _balanced_start(matrix: StarMatrix, settings: Settings) -> Column:

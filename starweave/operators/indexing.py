@@ -77,12 +77,12 @@ class StoredDictionary(AppendTable):
         super().__init__(spark, path, "side string, id string, id_no int, batch string")
 
     def extend(self, ratings: DataFrame, label: str) -> None:
-        """Number those ids of ``ratings`` that have no number yet, once for each label."""
-        if self.has(label):
-            return
+        """Number those ids of ``ratings`` that have no number yet; if none, write nothing."""
+        before = self.facts
         unknown = count_ids(ratings).join(self.read(), ["side", "id"], "left_anti")
-        numbered, taken = _number_newcomers(unknown.withColumn("is_new", F.lit(True)), self.facts)
-        self.write(numbered.withColumn("batch", F.lit(label)), label, **taken)
+        numbered, taken = _number_newcomers(unknown.withColumn("is_new", F.lit(True)), before)
+        if taken != before:
+            self.append(numbered.withColumn("batch", F.lit(label)), label, **taken)
 
 
 class CountingDictionary(HighWaterTable):

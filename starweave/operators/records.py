@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.sources.changelog import UpsertTable
@@ -23,19 +23,21 @@ def latest_records(records: DataFrame, key: str, fields: Sequence[str]) -> DataF
     return latest.select(key, "latest.*", "n_records")
 
 
+def outcome(old: Column, new: Column) -> Column:
+    """``inserted`` where there was no old value, and otherwise ``unchanged`` or ``updated``."""
+    return F.when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
+
+
 def merge_into(table: UpsertTable, incoming: DataFrame, label: str) -> DataFrame:
-    """Upsert the ``incoming`` rows that differ from the table, once for each label.
+    """Upsert the ``incoming`` rows that differ from the table. ``label`` must identify them.
 
     Returns ``incoming`` with the ``stored`` values and an ``outcome``: ``inserted``, ``updated`` or
-    ``unchanged``. A rerun with the same label writes nothing and reports the same outcomes.
+    ``unchanged``. A rerun of the newest batch writes nothing and reports the same outcomes.
     """
-    values = F.struct(*table.values)
-    stored = table.read(before=label).select(*table.keys, values.alias("stored"))
-    outcome = (
-        F.when(F.isnull("stored"), "inserted")
-        .when(F.col("stored") == values, "unchanged")
-        .otherwise("updated")
-    )
-    compared = materialize(incoming.join(stored, table.keys, "left").withColumn("outcome", outcome))
-    table.write(compared.where("outcome != 'unchanged'"), label)
+    values, is_rerun = F.struct(*table.values), table.ends_with(label)
+    stored = table.read(label if is_rerun else None).select(*table.keys, values.alias("stored"))
+    joined = incoming.join(stored, table.keys, "left")
+    compared = materialize(joined.withColumn("outcome", outcome(F.col("stored"), values)))
+    if not is_rerun:
+        table.append(compared.where("outcome != 'unchanged'"), label)
     return compared

@@ -4,18 +4,19 @@ All of its state lives in one folder::
 
     ratings/, user_names/, business_names/   current records, upserted from every export
     dictionary/                              numbers that never change
-    models/                                  the first model and each night's challenger
-    decisions/                               which model serves after each night, and why
-    published/                               each night's named lists
-
-Every step commits its result under the night's label and is skipped if that label is there, so a
-run that stopped anywhere can simply be started again.
+    runs/                                    the fingerprint of each run's input files
+    models/                                  the first model and each run's challenger
+    decisions/                               whose settings serve after each run, and why
+    serving/                                 the model with those settings, fitted to all ratings
+    published/                               each run's named lists
+
+New input files begin a new run. Every step commits its result under the run's label and is skipped
+if that label is there, so a run that stopped anywhere can simply be started again, on any day.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starweave.concurrency import together
 from starweave.operators import tuning
-from starweave.operators.factorization import fit_users, load_or_fit
+from starweave.operators.factorization import load_or_fit
 from starweave.operators.indexing import StoredDictionary
 from starweave.operators.metrics import rmse
 from starweave.operators.model import FactorModel, Settings
@@ -33,10 +34,11 @@ from starweave.operators.splits import TUNING_TRAIN_SHARE, digest_split
 from starweave.plans.loading import merge_export, open_ratings_table
 from starweave.sides import Side
 from starweave.sources.changelog import UpsertTable
-from starweave.sources.exports import NAME_EXPORTS, RATING_EXPORT
+from starweave.sources.exports import EXPORTS, NAME_EXPORTS, RATING_EXPORT
+from starweave.sources.fingerprints import files_fingerprint
 from starweave.sources.scratch import materialize, output_folder
 from starweave.sources.store import Store, Version
-from starweave.sources.tables import read_names
+from starweave.sources.tables import read_names, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -50,16 +52,18 @@ def nightly_retrain_and_publish(
     """Merge the new export, retune, promote the model if it is better, and publish named lists.
 
     The first run in ``out_dir`` starts from the site's tables and the standard model. ``night``
-    defaults to today; pass it to finish an earlier night. Returns the published recommendations,
+    names a new run, and defaults to today. Returns the published recommendations,
     which leave out what a user has reviewed, with the decision about the model on every row.
     """
-    label = f"night-{night or date.today()}"
     site = _Site(spark, data_dir, output_folder(spark, out_dir))
-    ratings = site.take_in_export(label)
-    decision = site.decisions.latest(label) or site.challenge(ratings, label)
-    published = site.published.latest(label) or site.publish(ratings, decision, label)
-
-    facts = decision.facts
+    label = site.begin_or_resume(night or date.today())
+    published = site.published.latest(label)
+    if not published:
+        ratings = site.take_in_export(label)
+        decision = site.decisions.latest(label) or site.challenge(ratings, label)
+        published = site.publish(ratings, decision, label)
+
+    facts = published.facts
     return published.table("named").select(
         *("user_no", "pos", "user_id", "user_name", "business_no", "business_id", "business_name"),
         "score",
@@ -82,17 +86,29 @@ class _Site:
             for side in Side
         }
         self.dictionary = StoredDictionary(spark, f"{folder}/dictionary")
+        self.runs = Store(spark, f"{folder}/runs")
         self.models = Store(spark, f"{folder}/models")
         self.decisions = Store(spark, f"{folder}/decisions")
+        self.serving = Store(spark, f"{folder}/serving")
         self.published = Store(spark, f"{folder}/published")
         if not self.decisions.latest():
             self._set_up()
 
+    def begin_or_resume(self, night: date) -> str:
+        """The label of the last run if the input files are still the same, or else of a new one."""
+        paths = [export.path(self.spark, self.data_dir) for export in EXPORTS]
+        inputs = files_fingerprint(self.spark, table_path(self.data_dir, "reviews"), *paths)
+        runs, label = self.runs.versions(), f"night-{night}"
+        if runs and runs[-1].facts["inputs"] == inputs:
+            return runs[-1].label
+        if n_earlier := sum(run.label.startswith(label) for run in runs):
+            label = f"{label}-run-{n_earlier + 1}"
+        return self.runs.commit({}, label, inputs=inputs).label
+
     def take_in_export(self, label: str) -> DataFrame:
         """Merge the three exports, number the new ids, and return all current ratings."""
         merges = [(self.ratings, RATING_EXPORT), *zip(self.names.values(), NAME_EXPORTS.values())]
-        pending = [(table, export) for table, export in merges if not table.has(label)]
-        together(self.spark, *(partial(merge_export, *x, self.data_dir, label) for x in pending))
+        together(self.spark, *(partial(merge_export, *x, self.data_dir, label) for x in merges))
         ratings = materialize(self.ratings.read())
         self.dictionary.extend(ratings, label)
         return ratings
@@ -128,9 +144,9 @@ class _Site:
         return self.decisions.commit({}, label, **facts)
 
     def publish(self, ratings: DataFrame, decision: Version, label: str) -> Version:
-        """Fit every user to the serving model's businesses, and write their named lists."""
-        model = self._model(decision.facts["serving"])
-        model = replace(model, users=materialize(fit_users(ratings, model)))
+        """Refit the winner to all ratings, held-out ones included, and write the named lists."""
+        winner = self._model(decision.facts["serving"])
+        model = load_or_fit(self.serving, label, ratings, winner.settings)
         lists = materialize(recommend(model, seen=ratings))
         names = {side: table.read() for side, table in self.names.items()}
         named = named_recommendations(lists, self.dictionary.read(), names)

@@ -72,7 +72,10 @@ def index_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_id_index(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Store the dictionaries as of ``cutoff``, then add later ids without moving any number."""
+    """Store the dictionaries as of ``cutoff``, then add later ids without moving any number.
+
+    A rerun adds the ids of whatever reviews have landed since.
+    """
     earlier, later = split_by_delivery(read_ratings(spark, data_dir), cutoff)
     dictionary = StoredDictionary(spark, output_folder(spark, out_dir))
     dictionary.extend(earlier, f"before-{cutoff}")

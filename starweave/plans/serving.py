@@ -18,13 +18,14 @@ from starweave.operators.model import FactorModel, Settings, stack_sides
 from starweave.operators.popularity import popular_unrated
 from starweave.operators.reasons import strongest_reasons
 from starweave.operators.recommendations import TOP_K, published_matches, recommend
-from starweave.operators.records import merge_into
+from starweave.operators.records import merge_into, outcome
 from starweave.operators.search import VectorIndex
 from starweave.operators.shortlists import approximate_search
 from starweave.operators.skew import lookup
 from starweave.operators.splits import DEFAULT_CUTOFF, split_by_delivery
 from starweave.sides import Side
 from starweave.sources.changelog import UpsertTable
+from starweave.sources.fingerprints import ratings_fingerprint
 from starweave.sources.scratch import materialize, output_folder
 from starweave.sources.store import Store
 from starweave.sources.tables import read_names, read_ratings, read_table
@@ -132,20 +133,30 @@ def catalogue_exposure(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Da
 def refresh_recommendation_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Publish the lists as of ``cutoff``, retrain, and upsert only the lists that changed."""
+    """Publish the lists as of ``cutoff``, retrain, and upsert only the lists that changed.
+
+    The result always compares with the lists as of ``cutoff``. A rerun retrains only if the
+    ratings have changed, and then upserts what differs from the lists that it published last.
+    """
     folder, ratings = output_folder(spark, out_dir), read_ratings(spark, data_dir)
-    models = Store(spark, f"{folder}/model")
     table = UpsertTable(spark, f"{folder}/lists", "id string, list array<string>", ["id"])
-    old_label, new_label = f"before-{cutoff}", f"from-{cutoff}"
 
-    old_model = load_or_fit(models, old_label, split_by_delivery(ratings, cutoff)[0])
-    new_model, _ = together(
+    def trained(store: str, rows: DataFrame) -> tuple[str, FactorModel, DataFrame]:
+        label = f"ratings-{ratings_fingerprint(rows)}"
+        model = load_or_fit(Store(spark, f"{folder}/{store}"), label, rows)
+        return label, model, materialize(_id_lists(model))
+
+    (_, old_model, old_lists), (label, new_model, new_lists) = together(
         spark,
-        lambda: load_or_fit(models, new_label, ratings),
-        lambda: table.write(_id_lists(old_model), old_label),
+        lambda: trained("old_model", split_by_delivery(ratings, cutoff)[0]),
+        lambda: trained("model", ratings),
     )
-    changes = merge_into(table, _id_lists(new_model), new_label).selectExpr(
-        "id", "vector", "stored.list AS old_list", "list AS new_list", "outcome"
+    table.write(old_lists, "initial")
+    merge_into(table, new_lists, label)
+    changes = (
+        new_lists.withColumnRenamed("list", "new_list")
+        .join(old_lists.selectExpr("id", "list AS old_list"), "id", "left")
+        .withColumn("outcome", outcome(F.col("old_list"), F.col("new_list")))
     )
 
     old_vectors = old_model.vectors().selectExpr("side", "id", "vector AS old_vector")

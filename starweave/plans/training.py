@@ -75,11 +75,18 @@ def fit_implicit_factors(
 
 
 def fit_factors_until_converged(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_sweeps: int = 200,
 ) -> DataFrame:
-    """Train until a sweep gains less than 1%; a rerun resumes from the last saved sweep."""
-    store = Store(spark, output_folder(spark, out_dir))
-    model = fit_until_converged(read_ratings(spark, data_dir), store, Settings(seed=seed))
+    """Train until a sweep gains less than 1%; a rerun resumes from the last saved sweep.
+
+    One run gives up after ``max_sweeps`` new sweeps. If the ratings have changed it starts over.
+    """
+    store, ratings = Store(spark, output_folder(spark, out_dir)), read_ratings(spark, data_dir)
+    model = fit_until_converged(ratings, store, Settings(seed=seed), max_sweeps=max_sweeps)
     return model.vectors().select(*_VECTORS)
 
 

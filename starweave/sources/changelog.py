@@ -8,7 +8,6 @@ a snapshot, and readers start from there.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +31,11 @@ class AppendTable:
         """Whether the batch with this label is in the table."""
         return self.store.latest(label) is not None
 
+    def ends_with(self, label: str) -> bool:
+        """Whether the newest batch has this label."""
+        labels = [version.label for version in self.store.versions() if version.label != _SNAPSHOT]
+        return labels[-1:] == [label]
+
     @property
     def facts(self) -> dict[str, Any]:
         """What was recorded with the newest batch."""
@@ -40,16 +44,20 @@ class AppendTable:
 
     def write(self, rows: DataFrame, label: str, **facts: Any) -> None:
         """Add a batch, unless a batch with this label was added before."""
-        if self.has(label):
-            return
+        if not self.has(label):
+            self.append(rows, label, **facts)
+
+    def append(self, rows: DataFrame, label: str, **facts: Any) -> None:
+        """Add a batch, whatever the labels before it."""
         self._commit(rows, label, facts)
         if len(_since_snapshot(self.store.versions())) > BATCHES_PER_SNAPSHOT:
             self._compact()
 
     def read(self, before: str | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the batch with the given label."""
-        history = takewhile(lambda version: version.label != before, self.store.versions())
-        batches = _since_snapshot(list(history))
+        """The table as it is now, or as it was before the last batch with the given label."""
+        history = self.store.versions()
+        places = [place for place, version in enumerate(history) if version.label == before]
+        batches = _since_snapshot(history[: max(places, default=None)])
         rows = self._read_batches(batches)
         return (self._fold(rows) if len(batches) > 1 else rows).select(*self.schema.names)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -28,6 +28,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path, length, modificationTime`` of every data file there; no content is read."""
+    return spark.read.format("binaryFile").load(list(paths)).drop("content")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = locate(spark, path)

@@ -33,9 +33,14 @@ SCHEMAS = {
 BATCH_BYTES_PER_CORE = 256 << 20
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where one of the tables lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in :data:`SCHEMAS`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +56,7 @@ def read_names(spark: SparkSession, data_dir: str, side: Side) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow one of the tables as a stream: its files so far, then those that land later."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", "parquet", SCHEMAS[name])
+    return stream_files(spark, table_path(data_dir, name), "parquet", SCHEMAS[name])
 
 
 def stream_files(spark: SparkSession, path: str, file_format: str, schema: str) -> DataFrame:

@@ -117,7 +117,8 @@ def test_nights_resume_keep_numbers_and_refuse_worse_models(spark, odd_site, tmp
     assert Store(spark, f"{state}/published").latest() is None
 
     first = nightly.nightly_retrain_and_publish(spark, odd_site, state, monday).collect()
-    for part in ("ratings", "dictionary", "models", "decisions"):
+    assert len(Store(spark, f"{state}/ratings").versions()) == 2
+    for part in ("dictionary", "models", "decisions"):
         labels = [version.label for version in Store(spark, f"{state}/{part}").versions()]
         assert labels == ["initial", "night-2025-01-06"]
     assert first[0].promoted and first[0].challenger_rmse < first[0].current_rmse
@@ -135,3 +136,7 @@ def test_nights_resume_keep_numbers_and_refuse_worse_models(spark, odd_site, tmp
     before, after = ({row.user_id: row.user_no for row in rows} for rows in (first, second))
     assert after == before | {"latecomer": after["latecomer"]}
     assert after["latecomer"] > max(before.values())
+    served = Store(spark, f"{state}/serving").latest().table("business").collect()
+    assert {row.id for row in served} == {business for _, business in merged}
+    n_merged = len(checks.run_sql(odd_site, loading_sql.MERGED_RATINGS)[1])
+    assert sum(row.n_ratings for row in served) == n_merged + 1
