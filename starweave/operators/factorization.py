@@ -118,6 +118,7 @@ def sweep(
     else:
         paired = matrix.join(Side.USER, as_partners(users, Side.USER))
     businesses = keep(loss.best_vectors(paired, Side.BUSINESS, users), Side.BUSINESS)
+    matrix.learn_counts(Side.BUSINESS, businesses)
     return keep(_best_users(matrix, loss, businesses), Side.USER), businesses
 
 

@@ -18,7 +18,7 @@ from starweave.functions.vectors import dot
 from starweave.operators.factorization import matrix_for, start_vector
 from starweave.operators.losses import StarLoss
 from starweave.operators.model import FactorModel, Settings
-from starweave.operators.skew import lookup
+from starweave.operators.skew import lookup_reading_once
 from starweave.sides import Side
 from starweave.sources.scratch import materialize
 
@@ -62,7 +62,8 @@ class ModelFamily:
             "user_id": self.users.toDF("user_id", "of_user"),
             "business_id": self.businesses.toDF("business_id", "of_business"),
         }
-        known = lookup(ratings, tables).select("*", F.explode("of_user").alias(VARIANT, "vector"))
+        each_model = F.explode("of_user").alias(VARIANT, "vector")
+        known = lookup_reading_once(ratings, tables).select("*", each_model)
         score = dot(F.col("vector"), F.col("of_business")[F.col(VARIANT)], self.rank)
         scored = known.select(*ratings.columns, VARIANT, score.alias("prediction"))
         return scored.where("prediction IS NOT NULL")

@@ -32,6 +32,7 @@ class StarMatrix:
     def __init__(self, cells: DataFrame):
         self.cells = cells
         self._saltings: dict[Side, Salting] = {}
+        self._counts: dict[Side, DataFrame] = {}
 
     def __enter__(self) -> StarMatrix:
         return self
@@ -45,6 +46,10 @@ class StarMatrix:
             return self.cells.join(F.broadcast(table), side.key)
         return self._salting(side).join(self.cells, table)
 
+    def learn_counts(self, side: Side, table: DataFrame) -> None:
+        """Take the hot ids from a stored ``id, n_ratings`` of these cells, which spares a sample."""
+        self._counts[side] = table.selectExpr(f"id AS {side.key}", "n_ratings")
+
     def gather(self, cells: DataFrame, side: Side) -> DataFrame:
         """Bring each id's ``cells`` together in one task, or in several if the id is hot."""
         salting = self._salting(side)
@@ -52,7 +57,9 @@ class StarMatrix:
 
     def _salting(self, side: Side) -> Salting:
         if side not in self._saltings:
-            self._saltings[side] = Salting(self.cells, [side.key])
+            counted_in = "n_ratings" if side in self._counts else None
+            rows = self._counts.get(side, self.cells)
+            self._saltings[side] = Salting(rows, [side.key], counted_in=counted_in)
         return self._saltings[side]
 
 

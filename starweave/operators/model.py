@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.vectors import as_floats, dot
-from starweave.operators.skew import lookup
+from starweave.operators.skew import lookup, lookup_reading_once
 from starweave.sides import Side
 from starweave.sources.store import Draft, Store, Version
 
@@ -88,7 +89,7 @@ class FactorModel:
         """Add the unclamped ``prediction``, and each side's values as ``user_*``, ``business_*``.
 
         Rows whose user or business wasn't trained are dropped, or get nulls with ``keep_cold``.
-        For a stream, ``like`` gives stored ratings from which to learn the hot ids.
+        ``like`` gives stored ratings from which to learn the hot ids; a stream needs it.
         """
         tables = {
             side.key: self.table(side).selectExpr(
@@ -96,7 +97,8 @@ class FactorModel:
             )
             for side in Side
         }
-        known = lookup(ratings, tables, "left" if keep_cold else "inner", like=like)
+        join = lookup_reading_once if like is None else partial(lookup, like=like)
+        known = join(ratings, tables, "left" if keep_cold else "inner")
         score = dot(F.col("user_vector"), F.col("business_vector"), self.settings.rank)
         return known.withColumn("prediction", score)
 

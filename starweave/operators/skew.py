@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.limits import HOT_KEY_ROWS, fits_broadcast
+from starweave.sources.scratch import materialize
 
 SALT = "_salt"
 # Bounds the broadcast list of hot keys. Any other key holds less than one in so many of the rows.
@@ -27,16 +28,27 @@ class Salting:
 
     :meth:`spread` deals the rows of a hot key over its pieces and :meth:`replicate` copies the
     other input to all of them; then the two meet on :attr:`keys`. Without hot keys both do nothing.
-    Give ``rows_per_piece`` where a row costs more than it does in a join.
+    Give ``rows_per_piece`` where a row costs more than it does in a join. If ``rows`` already
+    counts the rows of each key, name that column as ``counted_in``; otherwise they are sampled.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_piece: int | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        rows_per_piece: int | None = None,
+        counted_in: str | None = None,
+    ):
         self._key_hash = F.xxhash64(*keys)
         self._hot = None
-        if rows_per_piece:
-            self._hot = self._find_hot(rows, rows_per_piece)
+        usual = HOT_KEY_ROWS.of(rows.sparkSession)
+        if counted_in:
+            sizes = rows.select(self._key_hash, F.col(counted_in) / (rows_per_piece or usual))
+            self._hot = self._largest(sizes, _MAX_JOIN_PIECES)
+        elif rows_per_piece:
+            self._hot = self._largest(self._sampled_sizes(rows, rows_per_piece))
         elif not fits_broadcast(rows):
-            self._hot = self._find_hot(rows, HOT_KEY_ROWS.of(rows.sparkSession), _MAX_JOIN_PIECES)
+            self._hot = self._largest(self._sampled_sizes(rows, usual), _MAX_JOIN_PIECES)
         self.keys = list(keys) if self._hot is None else [*keys, SALT]
 
     def spread(self, rows: DataFrame, by: Column | None = None) -> DataFrame:
@@ -56,18 +68,23 @@ class Salting:
         """Join the skewed ``rows`` to a ``table`` that has few rows per key."""
         return self.spread(rows).join(self.replicate(table), self.keys, how).drop(SALT)
 
-    def _find_hot(self, rows: DataFrame, piece: int, most: int | None = None) -> DataFrame | None:
+    def _sampled_sizes(self, rows: DataFrame, piece: int) -> DataFrame:
+        """The hash of each key, and about how many pieces its rows fill."""
         sampled = min(piece, _SAMPLED_PER_PIECE)
+        by_key = rows.sample(sampled / piece, seed=0).groupBy(self._key_hash)
+        return by_key.agg(F.count("*") / sampled)
+
+    @staticmethod
+    def _largest(sizes: DataFrame, most: int | None = None) -> DataFrame | None:
         hot = (
-            rows.sample(sampled / piece, seed=0)
-            .groupBy(self._key_hash.alias("_hot_key"))
-            .agg(F.least(F.ceil(F.count("*") / sampled), F.lit(most)).cast("int").alias("_pieces"))
+            sizes.toDF("_hot_key", "_pieces")
+            .withColumn("_pieces", F.least(F.ceil("_pieces"), F.lit(most)).cast("int"))
             .where("_pieces > 1")
             .orderBy(F.desc("_pieces"), "_hot_key")
             .limit(MAX_HOT_KEYS)
             .toArrow()
         )
-        return rows.sparkSession.createDataFrame(hot) if len(hot) else None
+        return sizes.sparkSession.createDataFrame(hot) if len(hot) else None
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self._hot is None:
@@ -104,3 +121,26 @@ def lookup(
     for key in small:
         joined = joined.join(F.broadcast(tables[key]), key, how)
     return joined
+
+
+def stored_if_large(rows: DataFrame) -> DataFrame:
+    """Rows that can be sampled and joined again and again without rereading their source."""
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
+def lookup_reading_once(
+    rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner"
+) -> DataFrame:
+    """Like :func:`lookup`, but ``rows`` are stored first if their hot keys have to be measured."""
+    needs_salt = not all(map(fits_broadcast, tables.values()))
+    return lookup(stored_if_large(rows) if needs_salt else rows, tables, how)
+
+
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a large table that a few stored rows can match, found without shuffling it.
+
+    The table comes back whole if it can be broadcast itself, or if the rows cannot.
+    """
+    if fits_broadcast(table) or not fits_broadcast(rows):
+        return table
+    return materialize(table.join(F.broadcast(rows.select(key)), key, "left_semi"))

@@ -38,6 +38,11 @@ def seeded_subset(weights: Mapping[str, float], seed: int) -> Column:
     return F.coalesce(*choices, F.lit(last))
 
 
+def digest_below(share: float) -> Column:
+    """Whether a review's MD5 lies in the lowest ``share`` of its range."""
+    return F.md5("review_id") < f"{int(share * 16**4):04x}"
+
+
 def digest_split(ratings: DataFrame, *cuts: float) -> list[DataFrame]:
     """Split at ascending cumulative shares of the MD5 range, which any system can reproduce.
 
@@ -45,7 +50,7 @@ def digest_split(ratings: DataFrame, *cuts: float) -> list[DataFrame]:
     """
     if not cuts or any(low >= high for low, high in pairwise([0, *cuts, 1])):
         raise ValueError(f"cuts must ascend between 0 and 1, not {cuts}")
-    below = [F.md5("review_id") < f"{int(cut * 16**4):04x}" for cut in cuts]
+    below = [digest_below(cut) for cut in cuts]
     between = [~lower & upper for lower, upper in pairwise(below)]
     return [ratings.where(part) for part in (below[0], *between, ~below[-1])]
 

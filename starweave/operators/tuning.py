@@ -22,9 +22,11 @@ from starweave.operators.families import VARIANT, ModelFamily, can_fit_together,
 from starweave.operators.metrics import rmse
 from starweave.operators.model import FactorModel, Settings
 from starweave.operators.search import VectorIndex
+from starweave.operators.skew import stored_if_large
 from starweave.operators.splits import (
     TUNING_FIT_SHARE,
     TUNING_TRAIN_SHARE,
+    digest_below,
     digest_fold,
     digest_split,
 )
@@ -36,6 +38,8 @@ logger = logging.getLogger(__name__)
 # Errors that agree to this many decimals are tied, and the earlier candidate wins.
 ERROR_DECIMALS = 6
 
+_RATING = ("user_id", "business_id", "stars")
+
 
 @dataclass(frozen=True)
 class Error:
@@ -113,10 +117,10 @@ def search_grid(
     ratings: DataFrame, candidates: Sequence[Settings], into: Draft | None = None
 ) -> Search:
     """Set 30% aside, choose a candidate on a quarter of the rest, and refit it on all the rest."""
-    fitting, validation, _ = digest_split(ratings, TUNING_FIT_SHARE, TUNING_TRAIN_SHARE)
-    errors = validate(fitting, validation, candidates)
+    train, test = digest_split(ratings.select("review_id", *_RATING), TUNING_TRAIN_SHARE)
+    train = stored_if_large(train.select(*_RATING, digest_below(TUNING_FIT_SHARE).alias("fits")))
+    errors = validate(train.where("fits"), train.where("NOT fits"), candidates)
     best = best_place([error.rmse for error in errors])
-    train, test = digest_split(ratings, TUNING_TRAIN_SHARE)
     search = Search(candidates, errors, best, fit(train, candidates[best], into), test)
     for point in search.report():
         logger.info("grid point: %s", point)
@@ -199,6 +203,7 @@ def _list_agreement(models: ModelFamily, k: int) -> DataFrame:
 def _fit_and_measure(
     ratings: DataFrame, variants: Sequence[Settings], trains_on: Column, tests_on: Column
 ) -> list[Error]:
+    ratings = ratings.select(*_RATING, "part")
     scored = fit_family(ratings, variants, trains_on).predict(ratings).where(tests_on)
     return _measure_variants(scored, len(variants))
 

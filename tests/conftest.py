@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starweave.session import build_session
+from starweave.sources import scratch
 from tests import sites
-from tests.runs import LARGE_DATA_SETTINGS, Order, Run
+from tests.runs import LARGE_DATA_SETTINGS, Order, Run, Written, plan_of
 
 # Short jobs on tiny tables are fastest with the simplest compiler and collector.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=600m -Xms2g"
@@ -60,8 +61,24 @@ def either_path(request, settings) -> None:
         settings(LARGE_DATA_SETTINGS)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[Written]:
+    """The intermediate tables that a test writes."""
+    tables, write = [], scratch.write_table
+
+    def record(rows, path):
+        table = write(rows, path)
+        tables.append(Written(plan_of(rows), table.count()))
+        return table
+
+    monkeypatch.setattr(scratch, "write_table", record)
+    return tables
+
+
 @pytest.fixture(scope="session")
 def sample_site() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

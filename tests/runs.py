@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pytest
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 # Makes a few hundred rows take the paths that are meant for billions.
 LARGE_DATA_SETTINGS = {
@@ -34,6 +34,19 @@ class Run:
     rows: list[Row]
 
 
+@dataclass(frozen=True)
+class Written:
+    """An intermediate table: the plan that made it, and its size."""
+
+    plan: str
+    n_rows: int
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @dataclass(frozen=True)
 class Order:
     """A run that a test asks for. The odd site runs on the paths for large data."""

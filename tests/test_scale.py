@@ -7,9 +7,11 @@ from starweave import limits
 from starweave.operators import ordering, regression
 from starweave.operators.matrix import CachedStarMatrix, StarMatrix
 from starweave.operators.skew import lookup
-from starweave.plans import preparation
+from starweave.plans import evaluation, experiments, preparation
 from starweave.sides import Side
 from starweave.sources.scratch import materialize
+from starweave.sources.tables import read_ratings
+from tests import checks
 
 N_ROWS = 60_000
 
@@ -102,3 +104,24 @@ def test_a_split_reads_only_its_columns_and_never_shuffles(spark, sample_site, c
     assert "struct<review_id:string,user_id:string,business_id:string,stars:double>" in plan
     assert "GreaterThanOrEqual(stars,1.0)" in plan
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("job", [evaluation.predict_held_out, experiments.tune_model_grid])
+def test_without_broadcasts_the_reviews_are_read_three_times_at_most(
+    spark, settings, sample_site, monkeypatch, job
+):
+    ratings, rows_read = read_ratings(spark, sample_site), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def result():
+        return job(spark, sample_site).drop("user_vector", "business_vector").collect()
+
+    expected, counted = result(), ratings.mapInArrow(counting, ratings.schema)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", limits.HOT_KEY_ROWS.setting: "200"})
+    monkeypatch.setattr(f"{job.__module__}.read_ratings", lambda *_: counted)
+    checks.assert_same_rows(result(), expected)
+    assert 0 < rows_read.value <= 3 * ratings.count()
