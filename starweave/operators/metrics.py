@@ -133,7 +133,8 @@ def ranked_and_liked_lists(ranked: DataFrame, k: int) -> DataFrame:
 def quality_report(scored: DataFrame, k: int) -> DataFrame:
     """Error and ranking measures of every user, and of everyone in a row with a null user.
 
-    ``scored`` is read more than once. A user's row lists their ratings in ``scored``.
+    ``scored`` is read more than once. A user's row lists their ratings in ``scored``; the list is
+    attached last, so no measure waits for it and it costs nothing if that column is dropped.
     """
     errors = [F.count("*").alias("n_scored"), rmse().alias("rmse")]
     listed = F.collect_list(F.struct("business_id", "stars", "prediction")).alias("scored")
@@ -144,7 +145,7 @@ def quality_report(scored: DataFrame, k: int) -> DataFrame:
         "avg_precision",
         f"if(n_liked > 0, hits_at_{k} / {k}, NULL) AS {precision}",
     )
-    users = materialize(scored.groupBy("user_id").agg(listed, *errors).join(rankings, "user_id"))
+    users = materialize(scored.groupBy("user_id").agg(*errors).join(rankings, "user_id"))
     everyone = users.selectExpr(
         "coalesce(sum(n_scored), 0) AS n_scored",
         "coalesce(sum(n_liked), 0) AS n_liked",
@@ -152,6 +153,7 @@ def quality_report(scored: DataFrame, k: int) -> DataFrame:
         "avg(avg_precision) AS avg_precision",
         f"avg({precision}) AS {precision}",
     )
-    return users.unionByName(everyone, allowMissingColumns=True).select(
+    with_lists = users.join(scored.groupBy("user_id").agg(listed), "user_id", "left")
+    return with_lists.unionByName(everyone, allowMissingColumns=True).select(
         "user_id", "scored", "n_scored", "n_liked", "rmse", "avg_precision", precision
     )

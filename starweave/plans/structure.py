@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starweave.operators.graph import connected_components, dense_core
+from starweave.operators.dense_core import dense_core
+from starweave.operators.graph import connected_components
 from starweave.operators.profile import matrix_growth, matrix_profile
 from starweave.sources.tables import read_ratings
 

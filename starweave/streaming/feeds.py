@@ -14,7 +14,7 @@ from starweave.operators.losses import StarLoss
 from starweave.operators.matrix import single_cells
 from starweave.operators.metrics import rmse
 from starweave.operators.model import FactorModel
-from starweave.operators.skew import lookup
+from starweave.operators.skew import lookup, narrowed_to
 from starweave.sides import Side
 from starweave.sources.changelog import AppendTable, TotalsTable, UpsertTable
 from starweave.sources.exports import OK, RATING_EXPORT
@@ -98,7 +98,8 @@ def answers(requests: DataFrame, folder: str, lists: DataFrame, popular: Sequenc
 
     def answer(batch: DataFrame) -> DataFrame:
         fallback = F.lit(list(popular)).cast("array<string>")
-        return lookup(materialize(batch), {"user_id": lists}, "left").withColumns(
+        batch = materialize(batch)
+        return lookup(batch, {"user_id": narrowed_to(lists, batch, "user_id")}, "left").withColumns(
             {
                 "source": F.when(F.isnull("business_ids"), "popular").otherwise("model"),
                 "business_ids": F.coalesce("business_ids", fallback),

@@ -8,7 +8,7 @@ from starweave.operators import bootstrap, metrics
 from starweave.plans import evaluation
 from starweave.sources.store import Store
 from tests import checks
-from tests.runs import runs_of
+from tests.runs import plan_of, runs_of
 
 SCORED = "user_id string, business_id string, stars double, prediction double"
 REVIEW = ("review_id", "user_id", "business_id", "stars")
@@ -161,3 +161,9 @@ def test_hit_rate_counts_liked_businesses_among_the_best_unrated(spark, run):
     rates = {"hit_rate": np.mean(recalls > 0), "mean_recall": recalls.mean()}
     expected = {"n_users": len(recalls), **rates}
     assert Store(spark, run.out_dir).latest().facts == pytest.approx(expected)
+
+
+def test_no_measure_depends_on_the_lists_of_scored_ratings(spark, odd_site, written):
+    report = evaluation.evaluate_fixed_model(spark, odd_site)
+    plans = [plan_of(report.drop("scored")), *(table.plan for table in written)]
+    assert "collect_list" in plan_of(report) and not any("collect_list" in plan for plan in plans)

@@ -8,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from starweave.plans import loading_sql
 from starweave.sources.changelog import AppendTable
+from starweave.sources.scratch import materialize
 from starweave.sources.store import Store
-from starweave.streaming import jobs, jobs_sql
+from starweave.sources.tables import stream_table
+from starweave.streaming import feeds, jobs, jobs_sql
 from tests import checks, sites
 
 
@@ -131,3 +133,18 @@ def test_every_request_is_answered_once(replay, odd_site):
             checks.assert_best_ids(row.business_ids, np.array(row.user_vector), listed)
         else:
             assert row[2:] == ("popular", popular, None, None)
+
+
+def test_a_few_requests_do_not_shuffle_all_lists(spark, settings, odd_site, tmp_path, written):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100k", "spark.sql.shuffle.partitions": "2"})
+    lists = spark.range(100_000).selectExpr(
+        "'u' || id AS user_id",
+        "array(md5(string(id))) AS business_ids",
+        "array(1F) AS user_vector",
+        "array(array(1F)) AS business_vectors",
+    )
+    requests = stream_table(spark, odd_site, "rec_requests")
+    answered = feeds.answers(requests, str(tmp_path), materialize(lists), []).catch_up()
+    served = {row.user_id for row in answered.where("source = 'model'").collect()}
+    assert written[-1].n_rows == len(served) > 0
+    assert "LeftSemi" in written[-1].plan and "hashpartitioning" not in written[-1].plan

@@ -2,7 +2,8 @@
 
 import pytest
 
-from starweave.operators.graph import connected_components, dense_core
+from starweave.operators.dense_core import dense_core
+from starweave.operators.graph import connected_components
 from starweave.plans import structure
 from tests import checks
 from tests.runs import runs_of
@@ -36,10 +37,13 @@ def test_long_chains_are_components(spark):
     }
 
 
-def test_one_weak_end_unravels_a_whole_band_but_not_the_core(spark):
+@pytest.mark.parametrize("length", [7, 1000])
+def test_one_weak_end_unravels_a_whole_band_but_not_the_core(spark, caplog, length):
+    caplog.set_level("INFO", "starweave")
     core = [(f"u{user}", f"b{business}") for user in range(3) for business in range(3)]
-    band = [(f"v{n}", f"c{n + step}") for n in range(7) for step in range(3)]
+    band = [(f"v{n}", f"c{n + step}") for n in range(length) for step in range(3)]
     links = spark.createDataFrame([*core, *core, *band, ("u0", "c0")], LINKS)
     assert sorted(row[1:] for row in dense_core(links).collect()) == [
         (f"{side}{n}", 3) for side in "bu" for n in range(3)
     ]
+    assert 1 < sum("dense core, pass" in line for line in caplog.messages) <= 8
