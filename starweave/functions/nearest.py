@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +22,14 @@ SCORE_DECIMALS = 9
 _BUNDLE_SIZE = 256
 # Vectors with this many axes gain more from large matrix products than from tight bundles.
 _WIDE = 16
+MAX_QUERY_BUNDLE = 4 * _BUNDLE_SIZE
 # So many bundles of items are scored at once.
 _BUNDLES_PER_STEP = 16
 # The likeliest items of a step go first, and their scores rule out most of the others.
 _FIRST_TURN = 64
 # Bounds are widened by more than their floating-point error.
 _SLACK = 1e-12
+_BATCHES_PER_CALL = 8
 
 # The helpers travel with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -169,16 +172,23 @@ class _Leaders(_Seekers):
         self._to_beat = np.maximum(self._to_beat, self.scores[:, -1] + self._margin)
 
 
-def rival_cells(queries: pa.Table, cells: Balls, margin: float) -> pa.ListArray:
-    """For each query the numbers of the cells that could beat its ``floor``."""
+def rival_cells(
+    queries: pa.Table, cells: Balls | None, margin: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bundles of similar queries as row numbers, each with the cells that could beat a ``floor``.
+
+    Queries that no cell can improve are left out. Without balls there is only cell zero.
+    """
     points, floors = to_matrix(queries["vector"]), queries["floor"].to_numpy()
-    bundles, lists = list(_query_bundles(points)), []
-    for rows in bundles:
+    for rows in _query_bundles(points):
+        if cells is None:
+            yield rows, np.zeros(1, int)
+            continue
         seekers = _Seekers(points[rows], floors[rows] + margin)
         near = np.flatnonzero(seekers.reach(cells) > seekers.lowest_need())
         rivals = seekers.may_gain_from(cells.take(near))
-        lists.append(_to_lists(pa.array(near[rivals.nonzero()[1]]), rivals.sum(axis=1)))
-    return pa.concat_arrays(lists).take(np.argsort(np.concatenate(bundles)))
+        if rivals.any():
+            yield rows[rivals.any(axis=1)], near[rivals.any(axis=0)]
 
 
 def by_group(rows: pa.Table) -> Iterator[tuple[object, pa.Table]]:
@@ -190,13 +200,21 @@ def by_group(rows: pa.Table) -> Iterator[tuple[object, pa.Table]]:
         yield group, rows.take(places)
 
 
+def by_group_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[object, pa.Table]]:
+    """Like :func:`by_group`, for a few of the batches at a time."""
+    batches = iter(batches)
+    while several := list(islice(batches, _BATCHES_PER_CALL)):
+        yield from by_group(pa.Table.from_batches(several))
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long vectors as the rows of a matrix."""
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
 
 
 def _query_bundles(points: np.ndarray) -> Iterator[np.ndarray]:
-    return _bundles(_directions(points), _BUNDLE_SIZE * (4 if points.shape[1] >= _WIDE else 1))
+    is_wide = points.shape[1] >= _WIDE
+    return _bundles(_directions(points), MAX_QUERY_BUNDLE if is_wide else _BUNDLE_SIZE)
 
 
 def _bundles(points: np.ndarray, size: int = _BUNDLE_SIZE) -> Iterator[np.ndarray]:

@@ -3,20 +3,21 @@
 The *head* of a catalogue is as much of it as fits a size limit, and is sent to the tasks that hold
 the queries. It is made of the longest vectors, which win most often, and of an even sample, so
 every query finds a good score to beat there. The *tail*, if there is one, is sorted along a
-space-filling curve and cut into cells, each described by a ball. A query travels only to the cells
-whose balls could beat its score. For the narrow vectors of a factor model that is a handful of
-cells, or none. Wide vectors without structure defeat any exact bound; for them the cells are made
-larger, and the work becomes evenly spread matrix products that keep ``k`` results each.
+space-filling curve and cut into cells, each described by a ball. Queries of similar direction are
+stored once, in packs, and a pack meets only the cells whose balls could beat one of its scores.
+For the narrow vectors of a factor model that is a handful of cells, or none. Wide vectors without
+structure defeat any exact bound; for them cells and packs are made larger, and the work becomes
+evenly spread matrix products. Only ids and scores leave those, for a top-k reduction.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from starweave import limits
 from starweave.functions import nearest
 from starweave.functions.draws import uniform
 from starweave.functions.vectors import norm
-from starweave.operators.ordering import ranged_running_totals
+from starweave.operators.ordering import ranged_running_totals, top_per_group
 from starweave.operators.skew import Salting, lookup
 from starweave.sources.scratch import materialize, materialize_measured
 
@@ -42,7 +43,6 @@ _ROW_BYTES = "8 * size(vector) + octet_length(string(id)) + octet_length(string(
 _SAMPLED_SHARE = 0.5
 _ITEMS_PER_CELL_AND_AXIS = 2048
 _BYTES_PER_TILE_SIDE = 32 << 20
-_BATCHES_PER_CALL = 8
 # Bounds the broadcast balls: there are at most twice this many.
 _MAX_CELLS = 1 << 16
 _NO_FLOOR = float("-inf")
@@ -87,13 +87,8 @@ class VectorIndex:
         if k < 1:
             raise ValueError(f"k must be positive, not {k}")
         ready = _with_group(limits.over_all_cores(queries)).withColumn("floor", F.lit(_NO_FLOOR))
-        found = _with_list_column(
-            _with_exclusions(ready, excluded, self._head),
-            StructField("matches", _matches_type(self._head)),
-            self._blocks,
-            lambda rows, block: block.best_matches(rows, k, margin),
-            otherwise=[],
-        )
+        ready = _with_exclusions(ready, excluded, self._head)
+        found = _with_matches(ready, self._blocks, _matches_type(self._head), k, margin)
         if self._tail:
             found = self._tail.improve(materialize(found.drop("excluded")), k, excluded, margin)
         return found.select(*queries.columns, "matches")
@@ -118,20 +113,16 @@ class _Cells:
     ) -> DataFrame:
         """Merge into each query's stored ``matches`` whatever the cells hold that is better."""
         to_beat = F.coalesce(F.get("matches", k - 1)["score"], F.lit(_NO_FLOOR)).alias("floor")
-        routed = _with_list_column(
-            found.select("group", "id", "vector", to_beat),
-            StructField("cells", DataType.fromDDL("array<int>")),
-            self._balls,
-            lambda rows, balls: nearest.rival_cells(rows, balls, margin),
-            otherwise=[0],
-        )
-        visits, measured = materialize_measured(
-            routed.withColumn("cell", F.explode("cells")).drop("cells"), n_visits=F.count("*")
-        )
-        if not measured["n_visits"]:
+        packs = self._pack(found.select("group", "id", "vector", to_beat), margin)
+        packs, measured = materialize_measured(packs, n_packs=F.count("*"))
+        if not measured["n_packs"]:
             return found
-        more = self._visit(visits, k, excluded, margin).where(F.size("matches") > 0)
-        more = more.groupBy("group", "id").agg(F.flatten(F.collect_list("matches")).alias("more"))
+        order = [F.round("score", nearest.SCORE_DECIMALS).desc(), "match_id"]
+        best = top_per_group(self._score(packs, k, excluded, margin), ["group", "id"], order, k)
+        best = materialize(best.selectExpr("*", "struct(group, match_id AS id) AS item"))
+        vectors = {"item": self._items.selectExpr("struct(group, id) AS item", "vector")}
+        matches = F.expr("collect_list(struct(match_id AS id, score, vector)) AS more")
+        more = lookup(best, vectors).groupBy("group", "id").agg(matches)
         merged = F.coalesce(_best_of(F.concat("matches", "more"), k), "matches")
         return found.join(more, ["group", "id"], "left").withColumn("matches", merged)
 
@@ -155,29 +146,66 @@ class _Cells:
             for group, x in nearest.by_group(described)
         }
 
-    def _visit(
-        self, visits: DataFrame, k: int, excluded: DataFrame | None, margin: float
+    def _pack(self, queries: DataFrame, margin: float) -> DataFrame:
+        """``group, queries, cells, pack``: each open query once, with the cells to meet."""
+        balls, members = self._balls, ArrayType(queries.drop("group").schema)
+        schema = StructType([queries.schema["group"], StructField("queries", members)])
+        schema = schema.add("cells", DataType.fromDDL("array<int>"))
+        arrow_schema = to_arrow_schema(schema)
+
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            per_group = pickle.loads(balls.value)
+            for group, rows in nearest.by_group_in(batches):
+                for bundle, cells in nearest.rival_cells(rows, per_group.get(group), margin):
+                    own = rows.drop_columns("group").take(bundle).to_struct_array().combine_chunks()
+                    packed = pa.ListArray.from_arrays([0, len(own)], own)
+                    yield pa.record_batch([[group], packed, [cells]], arrow_schema)
+
+        return queries.mapInArrow(pack, schema).withColumn("pack", F.monotonically_increasing_id())
+
+    def _score(
+        self, packs: DataFrame, k: int, excluded: DataFrame | None, margin: float
     ) -> DataFrame:
-        """``group, id, matches`` for each visit to a ``cell``; a busy cell is copied as needed."""
-        schema = visits.select("group", "id").schema
-        schema = StructType([*schema, StructField("matches", _matches_type(self._items))])
+        """``group, id, match_id, score`` of what beats a floor; a busy cell is copied as needed."""
+        schema = self._items.selectExpr("id AS match_id", "0D AS score").schema
+        schema = StructType([*packs.selectExpr("group", "queries[0].id AS id").schema, *schema])
         nothing = to_arrow_schema(schema).empty_table()
 
-        def score_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
-            if not (len(queries) and len(items)):
+        def score_tile(packed: pa.Table, items: pa.Table) -> pa.Table:
+            if not (len(packed) and len(items)):
                 return nothing
+            queries = pa.Table.from_struct_array(pc.list_flatten(packed["queries"]))
+            ids, bans = pc.list_flatten(packed["bans"]).combine_chunks().flatten()
+            queries = queries.append_column("excluded", bans.take(pc.index_in(queries["id"], ids)))
             matches = nearest.Block(items).best_matches(queries, k, margin)
-            return queries.select(["group", "id"]).append_column("matches", matches)
-
-        salting = Salting(visits, ["group", "cell"], self._tile_rows)
-        queries = salting.spread(_with_exclusions(visits, excluded, self._items), F.xxhash64("id"))
-        tasks = max(limits.task_count(visits), limits.task_count(self._items))
+            match_ids, scores, _ = matches.flatten().flatten()
+            groups = pa.repeat(packed["group"][0], len(scores))
+            owners = queries["id"].take(matches.value_parent_indices())
+            return pa.table([groups, owners, match_ids, scores], nothing.schema)
+
+        meetings = packs.withColumn("cell", F.explode("cells")).drop("cells")
+        packs_per_tile = max(1, self._tile_rows // nearest.MAX_QUERY_BUNDLE)
+        salting = Salting(meetings, ["group", "cell"], packs_per_tile)
+        meetings = salting.spread(self._with_bans(meetings, packs, excluded), F.xxhash64("pack"))
+        tasks = max(limits.task_count(packs), limits.task_count(self._items))
         left, right = (
             rows.repartition(tasks, *salting.keys).groupBy(*salting.keys)
-            for rows in (queries, salting.replicate(self._items))
+            for rows in (meetings, salting.replicate(self._items))
         )
         return left.cogroup(right).applyInArrow(score_tile, schema)
 
+    def _with_bans(
+        self, meetings: DataFrame, packs: DataFrame, excluded: DataFrame | None
+    ) -> DataFrame:
+        """Add ``bans``: the queries of the pack with the items that they exclude in the cell."""
+        members = packs.selectExpr("group", "pack", "explode(queries.id) AS id")
+        if excluded is None:
+            ban = members.select("id").schema.add("excluded", _id_list_type(self._items))
+            return meetings.withColumn("bans", F.array().cast(ArrayType(ban)))
+        own = _exclusion_lists(excluded, self._items).join(members, ["group", "id"])
+        bans = own.groupBy("pack", "cell").agg(F.expr("collect_list(struct(id, excluded)) AS bans"))
+        return meetings.join(bans, ["pack", "cell"], "left")
+
 
 def _cut_head(items: DataFrame, limit: int, sampled: float) -> tuple[DataFrame, DataFrame]:
     """At most ``limit`` bytes of a ``sampled`` share and then the longest items; and the rest."""
@@ -198,15 +226,21 @@ def _matches_type(items: DataFrame) -> DataType:
     return DataType.fromDDL(f"array<struct<id: {id_type}, score: double, vector: array<double>>>")
 
 
-def _with_exclusions(queries: DataFrame, excluded: DataFrame | None, items: DataFrame) -> DataFrame:
-    """Add the ids ``excluded`` in a query's own group or cell, so no list outgrows its block."""
+def _id_list_type(items: DataFrame) -> DataType:
+    return ArrayType(items.schema["id"].dataType)
+
+
+def _with_exclusions(queries: DataFrame, excluded: DataFrame | None, head: DataFrame) -> DataFrame:
     if excluded is None:
-        nothing = F.lit(None).cast(ArrayType(items.schema["id"].dataType))
-        return queries.withColumn("excluded", nothing)
+        return queries.withColumn("excluded", F.lit(None).cast(_id_list_type(head)))
+    return queries.join(_exclusion_lists(excluded, head), ["id", "group"], "left")
+
+
+def _exclusion_lists(excluded: DataFrame, items: DataFrame) -> DataFrame:
+    """The ids that a query has ``excluded`` in each group or cell; no list outgrows its block."""
     places = items.drop("vector").withColumnRenamed("id", "match_id")
-    keys = ["id", *places.drop("match_id").columns]
-    placed = lookup(excluded, {"match_id": places}).groupBy(*keys)
-    return queries.join(placed.agg(F.collect_set("match_id").alias("excluded")), keys, "left")
+    placed = lookup(excluded, {"match_id": places}).groupBy("id", *places.drop("match_id").columns)
+    return placed.agg(F.collect_set("match_id").alias("excluded"))
 
 
 def _broadcast(spark: SparkSession, per_group: dict) -> Broadcast:
@@ -214,23 +248,23 @@ def _broadcast(spark: SparkSession, per_group: dict) -> Broadcast:
     return spark.sparkContext.broadcast(cloudpickle.dumps(per_group))
 
 
-def _with_list_column(
-    queries: DataFrame, column: StructField, shared: Broadcast, compute: Callable, otherwise: list
+def _with_matches(
+    queries: DataFrame, blocks: Broadcast, kind: DataType, k: int, margin: float
 ) -> DataFrame:
-    """Add ``compute(rows, value)`` with each group's ``shared`` value, or else ``otherwise``."""
-    arrow_type = to_arrow_type(column.dataType)
-
-    def add_column(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches, per_group = iter(batches), pickle.loads(shared.value)
-        while several := list(islice(batches, _BATCHES_PER_CALL)):
-            for group, rows in nearest.by_group(pa.Table.from_batches(several)):
-                if group in per_group:
-                    lists = compute(rows, per_group[group]).cast(arrow_type)
-                else:
-                    lists = pa.array([otherwise] * len(rows), arrow_type)
-                yield from rows.append_column(column.name, lists).to_batches()
-
-    return queries.mapInArrow(add_column, StructType([*queries.schema, column]))
+    """Add the ``matches`` in the broadcast block of each query's group, if it has one."""
+    arrow_type = to_arrow_type(kind)
+
+    def add_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        per_group = pickle.loads(blocks.value)
+        for group, rows in nearest.by_group_in(batches):
+            if group in per_group:
+                lists = per_group[group].best_matches(rows, k, margin).cast(arrow_type)
+            else:
+                lists = pa.array([[]] * len(rows), arrow_type)
+            yield from rows.append_column("matches", lists).to_batches()
+
+    schema = StructType([*queries.schema, StructField("matches", kind)])
+    return queries.mapInArrow(add_matches, schema)
 
 
 def _on_curve(items: DataFrame, axes: int = 3, bits: int = 16) -> DataFrame:

@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from starweave import limits
 from starweave.functions import nearest
-from starweave.operators.recommendations import nearest_by_cosine
+from starweave.operators.recommendations import nearest_by_cosine, nearest_by_dot_product
 from starweave.operators.search import EXACT_TIES, VectorIndex
 
 SMALL_WHOLE_NUMBERS = st.integers(-4, 4).map(float)
@@ -30,7 +31,7 @@ def test_a_ball_never_rules_out_a_score_that_it_holds(queries, items):
     best = (queries @ items.T).max(axis=1)
     table = vector_table(queries, floor=best)
     rivals = nearest.rival_cells(table, nearest.Balls.around([items]), EXACT_TIES)
-    assert rivals.to_pylist() == [[0]] * len(queries)
+    assert [(len(rows), cells.tolist()) for rows, cells in rivals] == [(len(queries), [0])]
 
 
 SHAPES = {
@@ -76,6 +77,21 @@ def test_search_is_exact_with_ties_zero_vectors_and_long_exclusions(spark, eithe
     }
 
 
+def test_twice_the_wide_vectors_store_twice_the_rows(spark, written):
+    session, totals = spark.newSession(), []
+    session.conf.set(limits.SEARCH_BROADCAST_BYTES.setting, "20000")
+    session.conf.set(limits.SEARCH_CELL_SIZE.setting, "50")
+    for size in (700, 1400):
+        vectors = np.random.default_rng(size).normal(size=(size, 64))
+        found = nearest_by_dot_product(session.createDataFrame(vector_table(vectors))).collect()
+        assert [row.match_id for row in sorted(found)] == [
+            match for n, query in enumerate(vectors) for match in brute_force(query, vectors, 3, [n])
+        ]
+        totals.append(sum(table.n_rows for table in written))
+        written.clear()
+    assert totals[1] < 2.2 * totals[0]
+
+
 def test_zero_vectors_have_no_neighbours_and_are_none(spark, either_path):
     vectors = np.array([[0.0, 0.0], [1.0, 0.0], [-5.0, 0.0], [3.0, 3.0]])
     found = nearest_by_cosine(spark.createDataFrame(vector_table(vectors))).collect()
