@@ -1,149 +1,178 @@
 """Businesses whose fans overlap: people who liked this also liked.
 
-Only users with a limited number of likes propose pairs of businesses directly. The *heavy* users
-above that limit are handled in two ways. A pair with enough shared fans shares one who is not among
-the busiest few of either business, so those few propose nothing. What the other heavy users like is
-reduced to one business for each set of heavy fans. Every user counts, and the result is exact.
+Only users with a limited number of likes propose pairs of businesses. The *heavy* users above that
+limit are kept as a bit set for each business. A proposed pair adds the bits that its two sets
+share. Pairs that share heavy users alone are found by comparing bounded tiles of bit sets, of which
+only each business's best few leave the task. Every user counts, and the result is exact.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.limits import PAIRING_LIMIT
-from starweave.operators.ordering import top_per_group
+from starweave.limits import PAIRING_LIMIT, task_count
+from starweave.operators.ordering import places_in_huge_groups, top_per_group
 from starweave.operators.overlap import as_both_ends, meet, numbered_likes
 from starweave.operators.skew import lookup
 from starweave.sides import Side
-from starweave.sources.scratch import materialize, materialize_measured
+from starweave.sources.scratch import materialize
 
 _SIMILARITY_DECIMALS = 9
-# Up to this many likers, one more always lowers a similarity by more than its rounding.
-_MAX_TWIN_LIKERS = 400
+
+# The helpers travel with the tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def businesses_with_shared_fans(ratings: DataFrame, k: int, min_shared: int = 3) -> DataFrame:
     """``business_id, pos, other_id, n_shared, similarity``: the top ``k`` by cosine of likers."""
     likes, dictionaries = numbered_likes(ratings)
     limit = PAIRING_LIMIT.of(ratings.sparkSession)
-    is_heavy = F.col("user_no") < dictionaries[Side.USER].where(F.col("n_ratings") > limit).count()
-    heavy_likes = materialize(likes.where(is_heavy))
-    businesses = _with_heavy_fans(heavy_likes, dictionaries[Side.BUSINESS], min_shared)
-
-    described = lookup(likes, {"business_no": businesses.drop("id", "n_likers")})
-    prefixes, measured = materialize_measured(
-        described.where("NOT array_contains(busiest, user_no)").drop("busiest"),
-        n_heavy=F.count_if(is_heavy),
-    )
-    if measured["n_heavy"] <= limit:
-        candidates = _promising(_count_meetings(prefixes), min_shared).where("a < b")
-    else:
-        candidates = _candidates_through_twins(prefixes, is_heavy, businesses, k, min_shared)
-    pairs = _complete_counts(materialize(candidates), heavy_likes, businesses, min_shared)
-
-    both_ways = pairs.selectExpr(
-        "inline(array(struct(a, b), struct(b AS a, a AS b)))", "n_shared", "similarity"
+    n_heavy_users = dictionaries[Side.USER].where(F.col("n_ratings") > limit).count()
+    is_heavy = F.col("user_no") < n_heavy_users
+    words = materialize(
+        likes.where(is_heavy)
+        .groupBy("business_no", F.expr("user_no DIV 64 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, user_no % 64)) AS bits"))
     )
-    named = lookup(both_ways, as_both_ends(businesses, "business_no", "id"))
-    order = [F.round("similarity", _SIMILARITY_DECIMALS).desc(), "b_id"]
-    best = top_per_group(named, ["a"], order, k)
+    businesses = _described(dictionaries[Side.BUSINESS], words, min_shared)
+
+    pairs = materialize(_proposed(likes.where(~is_heavy), businesses, min_shared))
+    if n_heavy_users:
+        pairs = _complete_counts(pairs, words).where(F.col("n_shared") >= min_shared)
+    pairs = pairs.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))", "n_shared")
+    if n_heavy_users >= min_shared:
+        pairs = pairs.unionByName(_best_by_heavy_fans(words, businesses, k, min_shared))
+        pairs = pairs.groupBy("a", "b").agg(F.max("n_shared").alias("n_shared"))
+
+    named = lookup(materialize(pairs), as_both_ends(businesses, "business_no", "id", "n_likers"))
+    similarity = F.expr("n_shared / sqrt(double(a_n_likers) * b_n_likers)")
+    best = top_per_group(named.withColumn("similarity", similarity), ["a"], _best_first(), k)
     return best.selectExpr("a_id business_id", "pos", "b_id other_id", "n_shared", "similarity")
 
 
-def _with_heavy_fans(heavy_likes: DataFrame, businesses: DataFrame, min_shared: int) -> DataFrame:
-    """Businesses with enough likers: ``n_heavy`` heavy fans, and ``min_shared - 1`` ``busiest``.
+def _best_first() -> list[Column | str]:
+    return [F.round("similarity", _SIMILARITY_DECIMALS).desc(), "b_id"]
 
-    ``mask`` has one of 64 bits set for each heavy fan, to rule out most others without a join.
-    """
-    first = top_per_group(heavy_likes, ["business_no"], ["user_no"], min_shared - 1)
-    busiest = first.groupBy("business_no").agg(F.expr("sort_array(collect_list(user_no)) busiest"))
-    masks = heavy_likes.groupBy("business_no").agg(
-        F.expr("bit_or(shiftleft(1L, user_no % 64)) AS mask"), F.count("*").alias("n_heavy")
+
+def _described(dictionary: DataFrame, words: DataFrame, min_shared: int) -> DataFrame:
+    """Businesses with enough likers, with ``n_heavy`` heavy fans and all their words as a ``mask``."""
+    masks = words.groupBy("business_no").agg(
+        F.bit_or("bits").alias("mask"), F.sum(F.bit_count("bits")).alias("n_heavy")
     )
-    enough = businesses.where(F.col("n_ratings") >= min_shared).selectExpr(
+    enough = dictionary.where(F.col("n_ratings") >= min_shared).selectExpr(
         "id_no AS business_no", "id", "n_ratings AS n_likers"
     )
-    described = enough.join(busiest.join(masks, "business_no"), "business_no", "left").fillna(0)
-    return materialize(described.withColumn("busiest", F.expr("coalesce(busiest, array())")))
+    return materialize(enough.join(masks, "business_no", "left").fillna(0))
 
 
-def _count_meetings(prefixes: DataFrame) -> DataFrame:
-    """``a, b, count`` of the fans that two prefixes share, and the ``most_heavy`` they may."""
+def _proposed(light_likes: DataFrame, businesses: DataFrame, min_shared: int) -> DataFrame:
+    """``a, b`` with their ``n_shared`` light fans, if heavy fans could make that enough.
+
+    Each pair comes once, and ``a`` is the end with fewer heavy fans.
+    """
+    described = lookup(light_likes, {"business_no": businesses.drop("id", "n_likers")})
     a, b = (
-        prefixes.selectExpr("user_no", f"business_no {x}", f"mask {x}_mask", f"n_heavy {x}_heavy")
+        described.selectExpr("user_no", f"business_no {x}", f"mask {x}_mask", f"n_heavy {x}_heavy")
         for x in "ab"
     )
-    most_heavy = F.expr("max(if((a_mask & b_mask) = 0, 0, least(a_heavy, b_heavy))) AS most_heavy")
-    return meet(a, b, "user_no", "a").groupBy("a", "b").agg(F.count("*").alias("count"), most_heavy)
+    most_heavy = F.expr("max(if((a_mask & b_mask) = 0, 0, a_heavy)) AS most_heavy")
+    return (
+        meet(a, b, "user_no", "a")
+        .where("a_heavy < b_heavy OR a_heavy = b_heavy AND a < b")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("n_shared"), most_heavy)
+        .where(f"n_shared + most_heavy >= {min_shared}")
+        .drop("most_heavy")
+    )
 
 
-def _promising(meetings: DataFrame, min_shared: int) -> DataFrame:
-    return meetings.where(f"count + most_heavy >= {min_shared}").drop("most_heavy")
+def _complete_counts(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Add the heavy fans of both ends to ``n_shared``, looking up only the words of ``a``."""
+    of_a = lookup(pairs, {"a": words.toDF("a", "word", "a_bits")}, "left")
+    of_both = of_a.join(words.toDF("b", "word", "b_bits"), ["b", "word"], "left")
+    n_heavy = "coalesce(sum(bit_count(a_bits & b_bits)), 0)"
+    return of_both.groupBy("a", "b").agg(F.expr(f"max(n_shared) + {n_heavy} AS n_shared"))
 
 
-def _candidates_through_twins(
-    prefixes: DataFrame, is_heavy: Column, businesses: DataFrame, k: int, min_shared: int
+def _best_by_heavy_fans(
+    words: DataFrame, businesses: DataFrame, k: int, min_shared: int
 ) -> DataFrame:
-    """``a, b, count``: the pairs that may be in a top ``k``, and the fans their prefixes share."""
-    twins = _group_twins(prefixes.where(is_heavy), businesses)
-    one_of_each = twins.where("business_no = kind").select("business_no")
-    reduced = materialize(lookup(prefixes.where(is_heavy), {"business_no": one_of_each}))
-    kinds = materialize(_count_meetings(reduced))
-
-    direct = _promising(_count_meetings(prefixes.where(~is_heavy)), min_shared)
-    proposed = direct.union(_best_twins(twins, kinds, k)).where("a < b")
-    pairs = materialize(proposed.groupBy("a", "b").agg(F.max("count").alias("n")))
-    placed = lookup(pairs, as_both_ends(twins, "business_no", "kind"), "left")
-    placed = materialize(placed.selectExpr("a", "b", "n", "array(a_kind, b_kind) AS kinds"))
-    heavy = {"kinds": kinds.selectExpr("array(a, b) AS kinds", "count AS n_heavy")}
-    return lookup(placed, heavy, "left").selectExpr("a", "b", "n + coalesce(n_heavy, 0) AS count")
-
+    """``a, b, n_shared``: each business's best ``k`` if only heavy fans were shared.
 
-def _group_twins(heavy_prefixes: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Give one ``kind`` to *twins*: businesses with few likers and exactly the same heavy fans.
-
-    A kind is the number of its first business. A business with many likers is its own kind.
+    Light fans can only add to a similarity, so no other pair without any can be among the best.
+    Businesses of one ``kind`` have the same heavy fans and as many likers. They have the same
+    list, and only the lowest ids among them can be on one.
     """
-    described = lookup(heavy_prefixes, {"business_no": businesses.drop("mask", "n_heavy")})
-    mark = F.expr(f"if(n_likers <= {_MAX_TWIN_LIKERS}, user_no, -1 - business_no)")
-    marks = described.groupBy("business_no", "id", "n_likers", "busiest")
-    marked = marks.agg(F.concat("busiest", F.sort_array(F.collect_set(mark))).alias("fans"))
-    marked = materialize(marked)
-    kinds = materialize(marked.groupBy("fans").agg(F.min("business_no").alias("kind")))
-    return materialize(lookup(marked, {"fans": kinds}).drop("fans", "busiest"))
-
-
-def _best_twins(twins: DataFrame, kinds: DataFrame, k: int) -> DataFrame:
-    """Pair each business with the smallest twins of every kind that its own kind meets.
+    sets = words.groupBy("business_no").agg(F.expr("sort_array(collect_list((word, bits))) fans"))
+    members = businesses.where(F.col("n_heavy") >= min_shared).join(sets, "business_no")
+    members = materialize(members.selectExpr("business_no", "id", "struct(fans, n_likers) AS kind"))
+    lowest = materialize(top_per_group(members, ["kind"], ["id"], k + 1))
+
+    compare = partial(_compare_tiles, keep=k + 1, min_shared=min_shared)
+    compared = _tiles(lowest, min_shared).mapInArrow(
+        compare, "a int, b int, b_id string, n_shared bigint, similarity double"
+    )
+    firsts = lowest.where("pos = 1").selectExpr("business_no AS a", "kind")
+    lists = top_per_group(compared, ["a"], _best_first(), k + 1).join(firsts, "a")
+    listed = lookup(members, {"kind": materialize(lists.select("kind", "b", "n_shared"))})
+    return listed.selectExpr("business_no AS a", "b", "n_shared").where("a != b")
 
-    Where only heavy fans are shared, the twins with the fewest likers are the most similar.
-    """
-    smallest = materialize(top_per_group(twins, ["kind"], ["n_likers", "id"], k + 1))
-    partners = lookup(kinds, {"b": smallest.selectExpr("kind AS b", "business_no AS other")})
-    paired = lookup(twins, {"kind": materialize(partners.selectExpr("a AS kind", "other"))})
-    return paired.selectExpr("least(business_no, other)", "greatest(business_no, other)", "0L")
 
+def _tiles(members: DataFrame, min_shared: int) -> DataFrame:
+    """``a_block, b_block``: bounded blocks of businesses with enough heavy fans in common."""
+    size = PAIRING_LIMIT.of(members.sparkSession)
+    placed = places_in_huge_groups(members, [], ["kind", "id"]).selectExpr(
+        f"(place - 1) DIV {size} AS block", "id", "business_no", "kind.n_likers", "kind.fans"
+    )
+    member = F.struct(*placed.drop("block").columns)
+    blocks = materialize(placed.groupBy("block").agg(F.sort_array(F.collect_list(member)).alias("all")))
+    fans = placed.selectExpr("block", "inline(fans)").groupBy("block", "word")
+    fans = materialize(fans.agg(F.bit_or("bits").alias("bits")))
+    met = meet(*(fans.toDF(end, "word", f"{end}_bits") for end in "ab"), "word", "a")
+    pairs = met.groupBy("a", "b").agg(F.expr("sum(bit_count(a_bits & b_bits)) AS n"))
+    return (
+        pairs.where(F.col("n") >= min_shared)
+        .join(blocks.toDF("b", "b_block"), "b")
+        .repartition(task_count(blocks), "a")
+        .join(blocks.toDF("a", "a_block"), "a")
+        .select("a_block", "b_block")
+    )
 
-def _complete_counts(
-    met: DataFrame, heavy_likes: DataFrame, businesses: DataFrame, min_shared: int
-) -> DataFrame:
-    """Add the shared likers that the prefixes left out, and keep the pairs with enough.
 
-    They are all among the busiest fans of one end: the end whose last busy fan is the less active.
-    """
-    ends = as_both_ends(businesses, "business_no", "busiest", "mask", "n_likers")
-    from_a = "array_max(a_busiest) >= array_max(b_busiest)"
-    pairs = lookup(met, ends).selectExpr(
-        *("a", "b", "count AS n_shared", "sqrt(double(a_n_likers) * b_n_likers) AS scale"),
-        f"if({from_a}, b, a) AS business_no",
-        f"filter(if({from_a}, a_busiest, b_busiest),"
-        f" fan -> getbit(if({from_a}, b_mask, a_mask), fan % 64) = 1) AS unchecked",
+def _compare_tiles(
+    batches: Iterable[pa.RecordBatch], keep: int, min_shared: int
+) -> Iterator[pa.RecordBatch]:
+    """The best matches of each ``a`` in each tile. Blocks are sorted by id, which settles ties."""
+    for tile in (tile for batch in batches for tile in zip(*batch.columns)):
+        (_, a, a_likers, a_fans), (ids, b, b_likers, b_fans) = (x.values.flatten() for x in tile)
+        shared = _shared_bits(a_fans, b_fans)
+        similarity = shared / np.sqrt(np.outer(a_likers.cast(pa.float64()), b_likers))
+        ranked = np.where(shared >= min_shared, similarity.round(_SIMILARITY_DECIMALS), -1.0)
+        for _ in range(keep):
+            rows = np.flatnonzero(ranked.max(axis=1) >= 0)
+            cells = rows, (columns := ranked.argmax(axis=1)[rows])
+            ranked[cells] = -1
+            ends = {"a": a.take(rows), "b": b.take(columns), "b_id": ids.take(columns)}
+            yield pa.record_batch(ends | {"n_shared": shared[cells], "similarity": similarity[cells]})
+
+
+def _shared_bits(a_sets: pa.ListArray, b_sets: pa.ListArray) -> np.ndarray:
+    """A matrix of the sizes of the intersections of sparse bit sets."""
+    (a_rows, a_words, a_bits), (b_rows, b_words, b_bits) = (
+        map(np.asarray, (sets.value_parent_indices(), *sets.flatten().flatten()))
+        for sets in (a_sets, b_sets)
     )
-    possible = pairs.where(f"n_shared + size(unchecked) >= {min_shared}")
-    checks = possible.withColumn("user_no", F.explode_outer("unchecked"))
-    known = heavy_likes.withColumn("likes", F.lit(1))
-    checked = checks.join(known, ["user_no", "business_no"], "left")
-    total = F.expr("max(n_shared) + count(likes) AS n_shared")
-    enough = checked.groupBy("a", "b", "scale").agg(total).where(F.col("n_shared") >= min_shared)
-    return materialize(enough.selectExpr("a", "b", "n_shared", "n_shared / scale AS similarity"))
+    shared = np.zeros((len(a_sets), len(b_sets)), np.int64)
+    for word in np.intersect1d(a_words, b_words):
+        in_a, in_b = a_words == word, b_words == word
+        common = (a_bits[in_a, None] & b_bits[in_b]).view(np.uint64)
+        shared[np.ix_(a_rows[in_a], b_rows[in_b])] += np.bitwise_count(common)
+    return shared

@@ -31,3 +31,22 @@ def test_heavy_users_count_exactly_without_pairing_all_their_likes(
     _, expected = checks.run_sql(site, similarity_sql.BUSINESSES_WITH_SHARED_FANS)
     checks.assert_same_rows(similarity.similar_businesses_by_likes(spark, site).collect(), expected)
     assert n_candidates[0] < 20 * len(places)
+
+
+def test_twice_the_catalogue_of_many_heavy_users_stores_twice_the_rows(
+    spark, settings, tmp_path, written
+):
+    settings({PAIRING_LIMIT.setting: "50"})
+    chance, totals = random.Random(4), []
+    for size in (400, 800):
+        likes = [(f"bot{n}", f"b{x}") for n in range(20) for x in chance.sample(range(size), size // 2)]
+        likes += [(f"keen{n}", f"b{x}") for n in range(size // 6) for x in range(5 * n, 5 * n + 55)]
+        likes += [(f"u{n}", f"b{x}") for n in range(size) for x in chance.sample(range(size), 3)]
+        reviews = sites.reviews_of((*like, 5.0) for like in likes)
+        site = sites.write_site(tmp_path / str(size), reviews=reviews)
+        found = similarity.similar_businesses_by_likes(spark, site).collect()
+        _, expected = checks.run_sql(site, similarity_sql.BUSINESSES_WITH_SHARED_FANS)
+        checks.assert_same_rows(found, expected)
+        totals.append(sum(table.n_rows for table in written))
+        written.clear()
+    assert totals[1] < 2.2 * totals[0]
