@@ -20,6 +20,7 @@ from starweave.plans import (
     loading,
     nightly,
     preparation,
+    saved_unit,
     serving,
     similarity,
     structure,
@@ -32,7 +33,7 @@ from starweave.streaming import jobs as streams
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(end_to_end, nightly, loading, preparation, structure, training),
+    *(end_to_end, nightly, saved_unit, loading, preparation, structure, training),
     *(evaluation, experiments, serving, similarity, streams),
 )
 

@@ -1,12 +1,15 @@
 """Numbering and factorising as ``pyspark.ml`` stages.
 
 They stand in for ``StringIndexer`` and ``ALS`` in code that is built on ``Pipeline``,
-``ParamGridBuilder`` and ``TrainValidationSplit``, and they use the same parameter names.
-Unlike those two they keep no ids in one process, and no id's ratings in one task.
+``ParamGridBuilder`` and ``TrainValidationSplit``. They have the same parameter names, setters and
+getters, and they are saved and loaded in the same way, fitted or not. Unlike those two they keep no
+ids in one process, and no id's ratings in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (
@@ -17,6 +20,14 @@ from pyspark.ml.param.shared import (
     HasRegParam,
     HasSeed,
 )
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLWritable,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +37,7 @@ from starweave.operators.model import FactorModel, Settings
 from starweave.operators.recommendations import audiences, recommend
 from starweave.operators.skew import lookup
 from starweave.sources.scratch import materialize
+from starweave.sources.store import Store, Version
 
 # The parameter that stands for each of the settings.
 _PARAMETER_NAMES = {
@@ -35,13 +47,69 @@ _PARAMETER_NAMES = {
     "nonnegative": "nonnegative",
     "implicit": "implicitPrefs",
     "alpha": "alpha",
+    "start": "start",
     "seed": "seed",
     "user_blocks": "numUserBlocks",
     "business_blocks": "numItemBlocks",
 }
 
 
-class IdIndexer(Estimator, HasInputCol, HasOutputCol):
+def _parameter(name: str, meaning: str, converter: Callable) -> Param:
+    return Param(Params._dummy(), name, meaning, converter)
+
+
+def _with_accessors(stage: type[Params]) -> type[Params]:
+    """Give every parameter, such as ``rank``, its ``setRank`` and ``getRank``."""
+
+    def add(name: str) -> None:
+        title = name[0].upper() + name[1:]
+        setattr(stage, f"set{title}", lambda self, value: self._set(**{name: value}))
+        setattr(stage, f"get{title}", lambda self: self.getOrDefault(name))
+
+    for name in dir(stage):
+        if isinstance(getattr(stage, name), Param):
+            add(name)
+    stage.setParams = Params._set
+    return stage
+
+
+class _StoredModel(Model, MLReadable, MLWritable):
+    """A model that is saved as its parameters and, beside them, a store of its tables."""
+
+    def write(self) -> _ModelWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> _ModelReader:
+        return _ModelReader(cls)
+
+
+class _ModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        self.instance._save_tables(Store(self.sparkSession, f"{path}/tables"))
+        super().saveImpl(path)
+
+
+class _ModelReader(DefaultParamsReader):
+    def load(self, path: str) -> _StoredModel:
+        metadata = self.loadMetadata(path, self.sparkSession)
+        model = self.cls._load_tables(Store(self.sparkSession, f"{path}/tables").latest())
+        self.getAndSetParams(model._resetUid(metadata["uid"]), metadata)
+        return model
+
+
+@_with_accessors
+class _IndexerParams(HasInputCol, HasOutputCol):
+    handleInvalid = _parameter(
+        "handleInvalid", "for unknown values: null, skip, keep or error", TypeConverters.toString
+    )
+
+    def __init__(self):
+        super().__init__()
+        self._setDefault(handleInvalid="null")
+
+
+class IdIndexer(Estimator, _IndexerParams, DefaultParamsReadable, DefaultParamsWritable):
     """Numbers the values of ``inputCol`` from zero, the most frequent first."""
 
     def __init__(self, **parameters):
@@ -55,23 +123,37 @@ class IdIndexer(Estimator, HasInputCol, HasOutputCol):
         return self._copyValues(IdIndexerModel(materialize(number_ids(counts))))
 
 
-class IdIndexerModel(Model, HasInputCol, HasOutputCol):
-    """Adds each value's number as ``outputCol``; it is null for a value that wasn't counted."""
+class IdIndexerModel(_StoredModel, _IndexerParams):
+    """Adds each value's number as ``outputCol``.
+
+    By ``handleInvalid``, a value that wasn't counted gets ``null``, is dropped (``skip``), gets the
+    first unused number (``keep``), or is an ``error``.
+    """
 
     def __init__(self, dictionary: DataFrame):
         super().__init__()
         self.dictionary = dictionary
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        key, number = self.getInputCol(), self.getOutputCol()
+        key, number, invalid = self.getInputCol(), self.getOutputCol(), self.getHandleInvalid()
+        if invalid not in ("null", "skip", "keep", "error"):
+            raise ValueError(f"handleInvalid must be null, skip, keep or error, not {invalid!r}")
+        otherwise = F.lit(self.dictionary.count() if invalid == "keep" else None)
+        if invalid == "error":
+            otherwise = F.raise_error(F.concat_ws(" ", F.lit(f"unknown {key}:"), key))
         numbers = self.dictionary.select("id", "id_no").toDF(key, number)
-        return lookup(dataset, {key: numbers}, "left").select(*dataset.columns, number)
+        numbered = lookup(dataset, {key: numbers}, "inner" if invalid == "skip" else "left")
+        return numbered.select(*dataset.columns, F.coalesce(number, otherwise).alias(number))
 
+    def _save_tables(self, store: Store) -> None:
+        store.commit({"dictionary": self.dictionary})
 
-def _parameter(name: str, meaning: str, converter) -> Param:
-    return Param(Params._dummy(), name, meaning, converter)
+    @classmethod
+    def _load_tables(cls, version: Version) -> IdIndexerModel:
+        return cls(version.table("dictionary"))
 
 
+@_with_accessors
 class _FactorParams(HasMaxIter, HasRegParam, HasSeed, HasPredictionCol):
     userCol = _parameter("userCol", "column of user ids", TypeConverters.toString)
     itemCol = _parameter("itemCol", "column of business ids", TypeConverters.toString)
@@ -80,8 +162,9 @@ class _FactorParams(HasMaxIter, HasRegParam, HasSeed, HasPredictionCol):
     nonnegative = _parameter("nonnegative", "allow no negative factor", TypeConverters.toBoolean)
     implicitPrefs = _parameter("implicitPrefs", "fit who rated what", TypeConverters.toBoolean)
     alpha = _parameter("alpha", "confidence that a star adds", TypeConverters.toFloat)
-    numUserBlocks = _parameter("numUserBlocks", "use MLlib's solver", TypeConverters.toInt)
-    numItemBlocks = _parameter("numItemBlocks", "use MLlib's solver", TypeConverters.toInt)
+    start = _parameter("start", "seeded or digest", TypeConverters.toString)
+    numUserBlocks = _parameter("numUserBlocks", "parts of the user table", TypeConverters.toInt)
+    numItemBlocks = _parameter("numItemBlocks", "parts of the item table", TypeConverters.toInt)
     coldStartStrategy = _parameter("coldStartStrategy", "drop or nan", TypeConverters.toString)
 
     def __init__(self):
@@ -94,56 +177,76 @@ class _FactorParams(HasMaxIter, HasRegParam, HasSeed, HasPredictionCol):
             **{parameter: getattr(Settings, name) for name, parameter in _PARAMETER_NAMES.items()},
         )
 
-    def _values(self, *names: str) -> list:
-        return [self.getOrDefault(name) for name in names]
 
-
-class StarALS(Estimator, _FactorParams):
+class StarALS(Estimator, _FactorParams, DefaultParamsReadable, DefaultParamsWritable):
     """Fits a factor model. Ids may be of any type, so they needn't be numbered first."""
 
     def __init__(self, **parameters):
         super().__init__()
         self._set(**parameters)
 
+    @property
+    def settings(self) -> Settings:
+        """The parameters in the form that the operators take."""
+        return Settings(**{name: self.getOrDefault(x) for name, x in _PARAMETER_NAMES.items()})
+
     def _fit(self, dataset: DataFrame) -> StarALSModel:
-        ratings = dataset.select(self._values("userCol", "itemCol", "ratingCol")).dropna()
-        settings = Settings(**dict(zip(_PARAMETER_NAMES, self._values(*_PARAMETER_NAMES.values()))))
-        factors = fit(ratings.toDF("user_id", "business_id", "stars"), settings)
+        ratings = dataset.select(self.getUserCol(), self.getItemCol(), self.getRatingCol()).dropna()
+        factors = fit(ratings.toDF("user_id", "business_id", "stars"), self.settings)
         return self._copyValues(StarALSModel(factors))
 
 
-class StarALSModel(Model, _FactorParams):
-    """A fitted model with the methods of MLlib's ``ALSModel``. Save it through ``factors``."""
+class StarALSModel(_StoredModel, _FactorParams):
+    """A fitted model with the methods of MLlib's ``ALSModel``."""
 
     def __init__(self, factors: FactorModel):
         super().__init__()
         self.factors = factors
 
+    @property
+    def userFactors(self) -> DataFrame:
+        """The ``id`` and ``features`` of every user."""
+        return self.factors.users.selectExpr("id", "vector::array<float> AS features")
+
+    @property
+    def itemFactors(self) -> DataFrame:
+        """The ``id`` and ``features`` of every business."""
+        return self.factors.businesses.selectExpr("id", "vector::array<float> AS features")
+
     def recommendForAllUsers(self, numItems: int) -> DataFrame:
         """Every user with the ``recommendations`` of highest rating, best first."""
-        return self._nested(recommend(self.factors, numItems), "userCol", "itemCol")
+        return _nested(recommend(self.factors, numItems), self.getUserCol(), self.getItemCol())
 
     def recommendForUserSubset(self, dataset: DataFrame, numItems: int) -> DataFrame:
         """The same for the users in ``dataset`` whom the model knows."""
-        users = dataset.select(self._values("userCol")).toDF("user_id")
-        return self._nested(recommend(self.factors, numItems, users=users), "userCol", "itemCol")
+        users = dataset.select(self.getUserCol()).toDF("user_id")
+        lists = recommend(self.factors, numItems, users=users)
+        return _nested(lists, self.getUserCol(), self.getItemCol())
 
     def recommendForAllItems(self, numUsers: int) -> DataFrame:
         """Every business with the users of highest rating, best first."""
-        return self._nested(audiences(self.factors, numUsers), "itemCol", "userCol")
+        return _nested(audiences(self.factors, numUsers), self.getItemCol(), self.getUserCol())
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        user, item, strategy = self._values("userCol", "itemCol", "coldStartStrategy")
+        strategy = self.getColdStartStrategy()
         if strategy not in ("drop", "nan"):
             raise ValueError(f"coldStartStrategy must be 'drop' or 'nan', not {strategy!r}")
-        pairs = dataset.select(user, item, F.struct("*")).toDF("user_id", "business_id", "given")
-        scored = self.factors.predict(pairs, keep_cold=strategy == "nan")
+        pairs = dataset.select(self.getUserCol(), self.getItemCol(), F.struct("*"))
+        pairs = pairs.toDF("user_id", "business_id", "given")
+        scored = self.factors.predict(pairs, keep_cold=strategy == "nan", like=pairs)
         prediction = F.coalesce("prediction", F.lit(float("nan"))).alias(self.getPredictionCol())
         return scored.select("given.*", prediction)
 
-    def _nested(self, lists: DataFrame, owner: str, listed: str) -> DataFrame:
-        owner, listed = self._values(owner, listed)
-        entries = F.transform(
-            "matches", lambda x: F.struct(x.id.alias(listed), x.score.cast("float").alias("rating"))
-        )
-        return lists.select(F.col("id").alias(owner), entries.alias("recommendations"))
+    def _save_tables(self, store: Store) -> None:
+        self.factors.save(store)
+
+    @classmethod
+    def _load_tables(cls, version: Version) -> StarALSModel:
+        return cls(FactorModel.load(version))
+
+
+def _nested(lists: DataFrame, owner: str, listed: str) -> DataFrame:
+    entries = F.transform(
+        "matches", lambda x: F.struct(x.id.alias(listed), x.score.cast("float").alias("rating"))
+    )
+    return lists.select(F.col("id").alias(owner), entries.alias("recommendations"))

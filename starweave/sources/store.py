@@ -104,10 +104,14 @@ class Draft:
         self._folder = f"{version.name}-{uuid.uuid4().hex[:8]}"
         self._schemas: dict[str, Any] = {}
 
+    def path(self, name: str) -> str:
+        """The folder for a table, or for anything else that belongs to this version."""
+        return f"{self.version.store.path}/{self._folder}/{name}"
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Add a table and return the written copy."""
         self._schemas[name] = rows.schema.jsonValue()
-        return write_table(rows, f"{self.version.store.path}/{self._folder}/{name}")
+        return write_table(rows, self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Add several tables at the same time."""

@@ -2,14 +2,17 @@
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
 from starweave.estimators import IdIndexer, StarALS
+from starweave.plans import loading_sql, saved_unit
+from starweave.sources.store import Store
 from starweave.sources.tables import read_ratings
 from tests import checks
+from tests.runs import runs_of
 
 
 def test_numbers_equal_those_of_a_string_indexer(spark, sample_site):
@@ -62,3 +65,61 @@ def test_cold_rows_are_dropped_or_get_nan(spark):
     assert [row.user_id for row in kept.where("isnan(guess)").collect()] == ["new"]
     with pytest.raises(ValueError, match="coldStartStrategy"):
         model.transform(rows, {model.coldStartStrategy: "zero"})
+
+
+def test_unknown_values_are_handled_as_asked(spark):
+    rows = spark.createDataFrame([("a",), ("b",)], "id string")
+    model = IdIndexer().setParams(inputCol="id", outputCol="no").fit(rows.where("id = 'a'"))
+    assert dict(model.setHandleInvalid("keep").transform(rows).collect()) == {"a": 0, "b": 1}
+    assert dict(model.setHandleInvalid("skip").transform(rows).collect()) == {"a": 0}
+    with pytest.raises(Exception, match="unknown id: b"):
+        model.setHandleInvalid("error").transform(rows).collect()
+
+
+def test_a_tuned_pipeline_recommends_the_same_after_saving_and_loading(spark, odd_site, tmp_path):
+    indexer = IdIndexer().setInputCol("user_id").setOutputCol("who")
+    stage = StarALS().setUserCol("who").setPredictionCol("guess").setSeed(3).setNumUserBlocks(1)
+    Pipeline().setStages([indexer, stage]).save(str(tmp_path / "untrained"))
+    pipeline = Pipeline.load(str(tmp_path / "untrained"))
+    search = TrainValidationSplit(
+        estimator=pipeline,
+        estimatorParamMaps=ParamGridBuilder().addGrid(pipeline.getStages()[1].rank, [1, 2]).build(),
+        evaluator=RegressionEvaluator(labelCol="stars", predictionCol="guess"),
+        parallelism=2,
+    )
+    ratings = read_ratings(spark, odd_site)
+    tuned = search.fit(ratings).bestModel
+    tuned.save(str(tmp_path / "tuned"))
+    loaded = PipelineModel.load(str(tmp_path / "tuned"))
+
+    before, after = tuned.stages[1], loaded.stages[1]
+    assert (after.getUserCol(), after.getSeed(), after.getRank()) == ("who", 3, before.getRank())
+    checks.assert_same_rows(loaded.transform(ratings).collect(), tuned.transform(ratings).collect())
+    for table in (lambda x: x.recommendForAllUsers(3), lambda x: x.userFactors, lambda x: x.itemFactors):
+        assert sorted(table(after).collect()) == sorted(table(before).collect()) != []
+
+
+@runs_of(saved_unit.score_export_with_saved_model)
+def test_the_export_is_scored_by_the_saved_winner(spark, run):
+    def fitted(ratings, rank, reg):
+        return checks.sweep(ratings, checks.digest_starts(ratings, rank), reg=reg, nonnegative=True)
+
+    def error(point):
+        return round(checks.root_mean_square(checks.errors(held_out, *fitted(fitting, *point))), 6)
+
+    ratings = checks.ratings_of(run.site)
+    fitting, held_out = checks.split_at(ratings, "c000")
+    best = min(((rank, reg) for rank in (1, 2) for reg in (0.01, 0.02)), key=error)
+    users, businesses = fitted(ratings, *best)
+    _, lines = checks.run_sql(run.site, loading_sql.REVIEW_LINE_STATUSES)
+    known = [(x[0], x[3], x[4]) for x in lines if x[3] in users and x[4] in businesses]
+    expected = {line: users[user] @ businesses[business] for line, user, business in known}
+    assert {row.line_id: row.prediction for row in run.rows} == pytest.approx(expected, abs=1e-4)
+    assert {(row.n_factors, row.reg) for row in run.rows} == {best}
+
+    counts = checks.counts(ratings, "user_id")
+    order = sorted(counts, key=lambda user: (-counts[user], user))
+    assert all(order[row.user_no] == row.user_id for row in run.rows)
+    version = Store(spark, run.out_dir).latest()
+    assert version.facts == {"n_left_out": len(lines) - len(known)}
+    assert version.table("user_vectors").count() == len(users)
