@@ -1,78 +1,55 @@
 """Approximate top-k search through shortlists that similar queries share.
 
-The best items depend only on a query's direction. Directions are snapped to a grid, the catalogue
-is searched once for each grid point in use, and every query scores just the shortlist of its
-point. The search then grows with the number of distinct tastes rather than of users. The grid is
-the coarsest that reaches the wanted recall on a sample of the queries.
+The best items depend only on a query's direction. Directions are snapped to a grid, and the
+catalogue is searched once for each grid cell in use, along the mean direction of all its queries.
+Every query then scores just the shortlist of its cell, without leaving the JVM. So the search
+grows with the number of distinct tastes rather than of users.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.vectors import dot, norm
-from starweave.operators.search import OPEN_TIES, VectorIndex
+from starweave.functions.vectors import dot
+from starweave.operators.search import VectorIndex
 from starweave.operators.skew import lookup
 from starweave.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
-# Grid steps along one unit of direction.
-RESOLUTIONS = (4, 8, 16, 32, 64, 128, 256, 512, 1024)
-SHORTLIST_PER_MATCH = 5
-CALIBRATION_QUERIES = 1000
+RESOLUTION = 32
+SPARE_ITEMS = 3
 
 
 def approximate_search(
-    index: VectorIndex, queries: DataFrame, rank: int, k: int, recall: float = 0.97
+    index: VectorIndex, queries: DataFrame, rank: int, k: int, resolution: int = RESOLUTION
 ) -> DataFrame:
-    """Like ``index.search``, with true scores, of which about ``recall`` reach the true top k.
+    """Like ``index.search``, with true scores, of which most reach the true top ``k``.
 
-    Falls back on the exact search if no grid is fine enough.
+    ``resolution`` is the number of grid steps along one unit of direction. A finer grid misses
+    less and searches more often; a query that is alone in its cell gets the exact answer.
     """
-    resolution = _calibrate(index, queries, rank, k, recall)
-    if resolution is None:
-        return index.search(queries, k)
-    snapped = _snap(queries, F.lit(resolution))
-    return _score_shortlists(index, snapped, rank, k).select(*queries.columns, "matches")
-
-
-def _calibrate(
-    index: VectorIndex, queries: DataFrame, rank: int, k: int, wanted: float
-) -> int | None:
-    sample = queries.select("id", "vector").orderBy(F.xxhash64("id")).limit(CALIBRATION_QUERIES)
-    trials = materialize(index.search(sample, k)).select(
-        "vector",
-        F.array_min("matches.score").alias("needed"),
-        F.explode(F.lit(list(RESOLUTIONS))).alias("resolution"),
+    if resolution < 1:
+        raise ValueError(f"resolution must be positive, not {resolution}")
+    vector = F.col("vector")
+    length = F.greatest(F.sqrt(dot(vector, vector, rank)), F.lit(1e-300))
+    direction = [vector[axis] / length for axis in range(rank)]
+    snapped = queries.withColumn("cell", F.xxhash64(*(F.floor(x * resolution) for x in direction)))
+    probes = snapped.groupBy(F.col("cell").alias("id")).agg(
+        F.array(*map(F.avg, direction)).alias("vector")
     )
-    found = _score_shortlists(index, _snap(trials, F.col("resolution")), rank, k)
-    entries = found.select("resolution", "needed", F.explode("matches.score").alias("score"))
-    reached = (F.col("score") >= F.col("needed") - OPEN_TIES).cast("double")
-    recalls = dict(entries.groupBy("resolution").agg(F.avg(reached)).collect())
-    logger.info("recall by grid resolution: %s", dict(sorted(recalls.items())))
-    return min((step for step, recall in recalls.items() if recall >= wanted), default=None)
-
-
-def _snap(queries: DataFrame, resolution: Column) -> DataFrame:
-    stretch = F.coalesce(F.try_divide(resolution, norm(F.col("vector"))), F.lit(0.0))
-    point = F.expr("transform(vector, x -> int(rint(x * _stretch)))")
-    return queries.withColumn("_stretch", stretch).withColumn("point", point).drop("_stretch")
-
-
-def _score_shortlists(index: VectorIndex, snapped: DataFrame, rank: int, k: int) -> DataFrame:
-    points = snapped.select("point").distinct()
-    probes = points.selectExpr("point AS id", "point::array<double> AS vector")
-    shortlists = index.search(probes, SHORTLIST_PER_MATCH * k).selectExpr(
-        "id AS point", "matches AS shortlist"
+    shortlists = index.search(materialize(probes), k + SPARE_ITEMS)
+    shortlists = materialize(shortlists.selectExpr("id AS cell", "matches AS shortlist"))
+
+    # Spelled out for each place rather than as lambdas, so that Spark compiles it.
+    scores = [dot(vector, F.get("shortlist", n)["vector"], rank) for n in range(k + SPARE_ITEMS)]
+    scored = (F.struct(x.alias("score"), F.lit(n).alias("place")) for n, x in enumerate(scores))
+    best = (
+        F.get("shortlist", F.col("ranked")[n]["place"]).withField("score", F.col("ranked")[n].score)
+        for n in range(k)
+    )
+    matches = F.slice(F.array(*best), 1, F.size("shortlist"))
+    return (
+        lookup(snapped, {"cell": shortlists})
+        .withColumn("ranked", F.sort_array(F.array(*scored), asc=False))
+        .select(*queries.columns, matches.alias("matches"))
     )
-
-    def rescored(item: Column) -> Column:
-        score = dot(F.col("vector"), item["vector"], rank)
-        return F.struct((-score).alias("rank"), item.withField("score", score).alias("match"))
-
-    best = F.slice(F.sort_array(F.transform("shortlist", rescored)), 1, k)["match"]
-    return lookup(snapped, {"point": materialize(shortlists)}).withColumn("matches", best)

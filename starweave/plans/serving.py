@@ -20,17 +20,18 @@ from starweave.operators.reasons import strongest_reasons
 from starweave.operators.recommendations import TOP_K, published_matches, recommend
 from starweave.operators.records import merge_into, outcome
 from starweave.operators.search import VectorIndex
-from starweave.operators.shortlists import approximate_search
+from starweave.operators.shortlists import RESOLUTION, approximate_search
 from starweave.operators.skew import lookup
 from starweave.operators.splits import DEFAULT_CUTOFF, split_by_delivery
 from starweave.sides import Side
 from starweave.sources.changelog import UpsertTable
 from starweave.sources.fingerprints import ratings_fingerprint
-from starweave.sources.scratch import materialize, output_folder
+from starweave.sources.scratch import frees_intermediates, materialize, output_folder
 from starweave.sources.store import Store
 from starweave.sources.tables import read_names, read_ratings, read_table
 
 
+@frees_intermediates
 def recommend_all_users(
     spark: SparkSession,
     data_dir: str,
@@ -51,6 +52,7 @@ def recommend_all_users(
     return _beside_model(published.table("lists"), model)
 
 
+@frees_intermediates
 def recommend_requested_users(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = TOP_K
 ) -> DataFrame:
@@ -64,6 +66,7 @@ def recommend_requested_users(
     return _beside_model(_with_lists(lists), model)
 
 
+@frees_intermediates
 def recommend_unseen(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Recommend to each user the best businesses that they haven't reviewed yet."""
     ratings = read_ratings(spark, data_dir)
@@ -71,6 +74,7 @@ def recommend_unseen(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Data
     return _beside_model(_with_lists(recommend(model, k, seen=ratings)), model)
 
 
+@frees_intermediates
 def recommend_in_home_city(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Recommend only open businesses in the city where the user reviews most."""
     ratings, businesses = read_ratings(spark, data_dir), read_table(spark, data_dir, "businesses")
@@ -79,13 +83,21 @@ def recommend_in_home_city(spark: SparkSession, data_dir: str, k: int = TOP_K) -
     return _beside_model(_with_lists(lists), model, "home_city")
 
 
-def approx_top_recommendations(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """Find nearly the best businesses for everyone, searching once per taste and not per user."""
+@frees_intermediates
+def approx_top_recommendations(
+    spark: SparkSession, data_dir: str, k: int = TOP_K, resolution: int = RESOLUTION
+) -> DataFrame:
+    """Find nearly the best businesses for everyone, searching once per taste and not per user.
+
+    ``resolution`` is the number of steps into which each axis of a taste's direction is cut.
+    """
     model = fit(read_ratings(spark, data_dir))
-    lists = approximate_search(VectorIndex(model.businesses), model.users, model.settings.rank, k)
+    index, users = VectorIndex(model.businesses), model.users.select("id", "vector")
+    lists = approximate_search(index, users, model.settings.rank, k, resolution)
     return _beside_model(_with_lists(lists), model)
 
 
+@frees_intermediates
 def recommend_audiences(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Find for each business the users most likely to rate it highly."""
     model = fit(read_ratings(spark, data_dir))
@@ -93,6 +105,7 @@ def recommend_audiences(spark: SparkSession, data_dir: str, k: int = TOP_K) -> D
     return stack_sides(model.users, lists).select("side", "id", "vector", "audience")
 
 
+@frees_intermediates
 def recommend_popular_named(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Give every registered user the most liked businesses they haven't reviewed, best last."""
     users = read_names(spark, data_dir, Side.USER).toDF("user_id", "user_name")
@@ -103,6 +116,7 @@ def recommend_popular_named(spark: SparkSession, data_dir: str, k: int = TOP_K)
     return named.select(*columns).orderBy("user_id", F.desc("pos"))
 
 
+@frees_intermediates
 def recommend_from_friends(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Give registered users who haven't rated anything the lists that suit their friends best.
 
@@ -114,6 +128,7 @@ def recommend_from_friends(spark: SparkSession, data_dir: str, k: int = TOP_K) -
     return lists.selectExpr("id AS user_id", "n_friends", "recommendations")
 
 
+@frees_intermediates
 def explain_recommendations(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Say for each unseen recommendation which of the user's own ratings did most to cause it."""
     ratings = read_ratings(spark, data_dir)
@@ -121,6 +136,7 @@ def explain_recommendations(spark: SparkSession, data_dir: str, k: int = TOP_K)
     return strongest_reasons(recommend(model, k, seen=ratings), model, ratings)
 
 
+@frees_intermediates
 def catalogue_exposure(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Audit how many lists hold each business, beside how many ratings it has."""
     model = fit(read_ratings(spark, data_dir))
@@ -130,6 +146,7 @@ def catalogue_exposure(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Da
     return vectors.select("side", "id", "vector", "n_ratings", "n_listed", "reach")
 
 
+@frees_intermediates
 def refresh_recommendation_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
