@@ -30,7 +30,12 @@ from starweave.operators.splits import hold_out, sample
 from starweave.operators.tuning import search_grid, standard_grid
 from starweave.sides import Side
 from starweave.sources.exports import NAME_EXPORTS, RATING_EXPORT
-from starweave.sources.scratch import materialize, materialize_measured, output_folder
+from starweave.sources.scratch import (
+    frees_intermediates,
+    materialize,
+    materialize_measured,
+    output_folder,
+)
 from starweave.sources.store import Draft, Store
 
 logger = logging.getLogger(__name__)
@@ -41,6 +46,7 @@ PREVIEW_USERS = 3
 Trainer = Callable[[DataFrame, Draft], tuple[FactorModel, DataFrame, Mapping[str, Any]]]
 
 
+@frees_intermediates
 def recommend_fixed_model(
     spark: SparkSession,
     data_dir: str,
@@ -62,6 +68,7 @@ def recommend_fixed_model(
     return _run(spark, data_dir, out_dir, train, half_sample, preview, settings.seed)
 
 
+@frees_intermediates
 def recommend_tuned_model(
     spark: SparkSession,
     data_dir: str,

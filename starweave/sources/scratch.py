@@ -126,9 +126,10 @@ def _tables_read(result: DataFrame, tables: list[DataFrame]) -> list[DataFrame]:
     """Those of the intermediate tables that the plan of ``result`` scans, cached or not."""
     names = set()
     leaves = result._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    while leaves.hasNext():
+    while tables and leaves.hasNext():
         leaf = leaves.next()
-        if leaf.nodeName() == "LogicalRelation" and "location" in dir(leaf.relation()):
-            roots = leaf.relation().location().rootPaths().mkString("\n")
+        source = leaf.relation() if leaf.nodeName() == "LogicalRelation" else leaf
+        if source.getClass().getSimpleName() == "HadoopFsRelation":
+            roots = source.location().rootPaths().mkString("\n")
             names.update(root.rpartition("/")[2] for root in roots.splitlines())
     return [table for table in tables if _OWN_FOLDERS.get(table, "").rpartition("/")[2] in names]

@@ -65,6 +65,26 @@ def test_only_intermediate_tables_of_the_block_are_removed(spark, tmp_path):
     assert (earlier.count(), delivered.count()) == (1, 2)
 
 
+def test_a_step_keeps_only_the_tables_that_its_result_reads(spark):
+    folders = []
+
+    @scratch.frees_intermediates
+    def step():
+        first = scratch.materialize(spark.range(3))
+        second = scratch.materialize(first.where("id > 0"))
+        folders.extend(map(folder_of, (first, second)))
+        return second.selectExpr("sum(id)")
+
+    with scratch.temporary_tables():
+        assert step().first()[0] == 3
+        assert [folder.exists() for folder in folders] == [False, True]
+    assert not folders[1].exists()
+
+
+def test_a_chosen_output_folder_is_logged(spark, caplog):
+    assert scratch.output_folder(spark, None) in caplog.text
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={scratch.CHECKPOINT_SETTING: "/shared/"})
