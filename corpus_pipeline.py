@@ -30,11 +30,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that came earlier, up to one edit, and the documents left blank by that.
 
-    Texts that were null or blank before are left alone, and repeated rows share their fate.
+    ``n_chars`` follows the new text. Texts that were null or blank before are left alone, and
+    repeated rows share their fate.
     """
     removed = unused_name(docs, "removed")
     shortened = drop_repeated_lines(docs, report_as=removed)
-    return shortened.where((F.size(removed) == 0) | F.col("text").rlike(r"\S")).drop(removed)
+    is_untouched = F.size(removed) == 0
+    if "n_chars" in docs.columns:
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(is_untouched, F.col("n_chars")).otherwise(n_chars)
+        shortened = shortened.withColumn("n_chars", n_chars)
+    return shortened.where(is_untouched | F.col("text").rlike(r"\S")).drop(removed)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
