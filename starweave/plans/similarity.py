@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starweave.operators.factorization import fit
-from starweave.operators.model import stack_sides
+from starweave.operators.model import DEFAULT_SEED, stack_sides
 from starweave.operators.recommendations import (
     TOP_K,
     nearest_by_cosine,
     nearest_by_dot_product,
     published_matches,
 )
+from starweave.operators.segments import segment_by_taste
 from starweave.operators.shared_fans import businesses_with_shared_fans
 from starweave.operators.shared_likes import users_with_shared_likes
 from starweave.sides import Side
@@ -49,3 +50,13 @@ def top_dot_products(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Data
     """Match each stored embedding with the others of highest dot product, exactly."""
     vectors = read_table(spark, data_dir, "embeddings").toDF("id", "vector")
     return nearest_by_dot_product(vectors, k).withColumnRenamed("id", "vec_id")
+
+
+@frees_intermediates
+def segment_users_by_taste(
+    spark: SparkSession, data_dir: str, n_segments: int = 8, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Group all users by the direction of their vectors, to see which kinds of customer there are."""
+    model = fit(read_ratings(spark, data_dir))
+    users = segment_by_taste(model.users, model.settings.rank, n_segments, seed)
+    return stack_sides(users, model.businesses).select("side", "id", "vector", "segment", "centre")

@@ -18,11 +18,12 @@ from starweave.operators.factorization import continue_fit, fit, fold_in, load_o
 from starweave.operators.indexing import number_ids
 from starweave.operators.metrics import squared_errors_by_id
 from starweave.operators.model import DEFAULT_SEED, FactorModel, Settings, stack_sides
+from starweave.operators.peers import place_unrated
 from starweave.operators.splits import DEFAULT_CUTOFF, split_by_delivery
 from starweave.sides import Side
 from starweave.sources.scratch import frees_intermediates, output_folder
 from starweave.sources.store import Store
-from starweave.sources.tables import read_ratings
+from starweave.sources.tables import read_ratings, read_table
 
 _VECTORS = ("side", "id", "n_ratings", "vector")
 
@@ -127,3 +128,16 @@ def refresh_model_warm_start(
     refreshed.commit(draft)
     vectors = stack_sides(*(warm_starts(refreshed.table(side), saved, side) for side in Side))
     return vectors.select("side", "id", "is_new", "n_ratings", as_floats("start_vector"), "vector")
+
+
+@frees_intermediates
+def place_unrated_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each listed business without ratings the mean vector of rated ones that share a trade.
+
+    ``source`` is ``model`` for rated ids, and otherwise ``peers``, or ``overall`` without any.
+    """
+    model = fit(read_ratings(spark, data_dir))
+    placed = place_unrated(read_table(spark, data_dir, "businesses"), model)
+    businesses = model.businesses.unionByName(placed, allowMissingColumns=True)
+    vectors = stack_sides(model.users, businesses).fillna("model", "source")
+    return vectors.select("side", "id", "source", "n_peers", "vector")

@@ -28,7 +28,13 @@ SCHEMAS = {
     ),
     "reviewers": pa.schema({"user_id": _TEXT, "name": _TEXT, "friends": pa.list_(_TEXT)}),
     "businesses": pa.schema(
-        {"business_id": _TEXT, "name": _TEXT, "city": _TEXT, "is_open": pa.int32()}
+        {
+            "business_id": _TEXT,
+            "name": _TEXT,
+            "city": _TEXT,
+            "is_open": pa.int32(),
+            "categories": _TEXT,
+        }
     ),
     "review_lines": _LINES,
     "reviewer_lines": _LINES,
@@ -40,6 +46,7 @@ SCHEMAS = {
 # Ids that differ only in case, padding or Unicode form, and two that UTF-8 and UTF-16 order
 # differently. Users and businesses share them.
 ODD_IDS = ["", " ", "same", "Same", "same ", "é", "é", "～", "\U0001f600"]
+_CATEGORIES = [None, "", " ,", "Bar", "bar, Inn ,BAR", "inn,a,b", "Spa", ",".join("abcdefghij")]
 _BROKEN_LINES = [None, "", " \t", "null", "[]", "17", "export resumed", '{"user_id":"cut of']
 
 
@@ -125,9 +132,12 @@ def odd_tables() -> dict[str, list[dict]]:
             "name": chance.choice(names),
             "city": chance.choice(cities),
             "is_open": chance.choice([1, 1, 1, 0, None]),
+            "categories": _CATEGORIES[number % len(_CATEGORIES)],
         }
-        for place in [*places[3:], "famous", "unrated"]
+        for number, place in enumerate([*places[3:], "famous", "unrated"])
     ]
+    trades = [*_CATEGORIES, "zoo", "spa,bar,inn", ",".join(["spa", *"abcdefgh"])]
+    unrated = [{"business_id": f"new{n}", "categories": own} for n, own in enumerate(trades)]
     reviewers = [
         {"user_id": user, "name": chance.choice(names)} for user in [*users[3:], "busy", "silent"]
     ]
@@ -142,7 +152,7 @@ def odd_tables() -> dict[str, list[dict]]:
     return {
         "reviews": reviews,
         "reviewers": reviewers + lurkers,
-        "businesses": businesses,
+        "businesses": businesses + unrated,
         "review_lines": lines_of([*exported, *_BROKEN_LINES, *exported[:10]]),
         "reviewer_lines": lines_of(
             [*reviewers[10:], *_BROKEN_LINES, {"user_id": "u20"}, {"user_id": "u21", "name": "New"}]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from starweave.operators.factorization import fit
+from starweave.operators.segments import segment_by_taste
 from starweave.plans import serving, similarity
 from starweave.sources.changelog import UpsertTable
 from starweave.sources.store import Store
@@ -159,3 +160,25 @@ def test_refresh_writes_only_changed_lists_and_only_once(spark, run):
     assert dict(table.read().collect()) == checks.column(run.rows, "user", "new_list")
     changed = sum(row.outcome in ("inserted", "updated") for row in run.rows)
     assert table.changes().count() == len(old_users) + changed
+
+
+@runs_of(similarity.segment_users_by_taste)
+def test_taste_segments_gain_little_from_another_step(run):
+    def means_and_cost(segments):
+        means = np.array([tastes[segments == number].mean(axis=0) for number in range(8)])
+        return means, np.sum((tastes - means[segments]) ** 2)
+
+    users, _ = checks.assert_fitted(run.rows, checks.ratings_of(run.site))
+    tastes = np.array([vector / np.linalg.norm(vector) for vector in users.values()])
+    segments, centres = ([x for _, x in lists_of(run.rows, name=n)] for n in ("segment", "centre"))
+    means, cost = means_and_cost(np.array(segments))
+    np.testing.assert_allclose(centres, means[segments], atol=1e-5)
+    nearest = np.linalg.norm(tastes[:, None] - means, axis=2).argmin(axis=1)
+    assert means_and_cost(nearest)[1] > 0.99 * cost
+
+
+def test_there_are_no_more_segments_than_tastes(spark):
+    vectors = [(1, [1.0, 0.0]), (2, [3.0, 0.0]), (3, [0.0, 0.0])]
+    rows = segment_by_taste(spark.createDataFrame(vectors, ["id", "vector"]), 2, 8, 0).collect()
+    assert {row.segment for row in rows} == {0, 1}
+    assert {row.id: row.centre for row in rows} == {1: [1, 0], 2: [1, 0], 3: [0, 0]}
