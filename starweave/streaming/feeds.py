@@ -12,7 +12,7 @@ from starweave.operators.factorization import as_partners
 from starweave.operators.indexing import CountingDictionary
 from starweave.operators.losses import StarLoss
 from starweave.operators.matrix import single_cells
-from starweave.operators.metrics import rmse
+from starweave.operators.metrics import squared_error
 from starweave.operators.model import FactorModel
 from starweave.operators.skew import lookup, narrowed_to
 from starweave.sides import Side
@@ -67,18 +67,25 @@ def weekly_totals(ratings: DataFrame, folder: str) -> Feed:
     return Feed(reviews, table, add_up)
 
 
-def daily_errors(ratings: DataFrame, folder: str, model: FactorModel, history: DataFrame) -> Feed:
-    """``n_ratings, n_scored, rmse`` of a frozen model per day of delivery.
+def daily_errors(ratings: DataFrame, folder: str, model: FactorModel) -> Feed:
+    """``n_ratings, n_scored, squared_error`` of a frozen model per day of delivery."""
 
-    ``history`` is stored ratings, from which the join learns which ids are hot.
-    """
-    days = model.predict(ratings, keep_cold=True, like=history).groupBy("delivered_on")
-    changes = days.agg(
-        F.count("*").alias("n_ratings"),
-        F.count("prediction").alias("n_scored"),
-        rmse().alias("rmse"),
-    )
-    return _upserted(changes, folder, ["delivered_on"])
+    def add_up(batch: DataFrame) -> DataFrame:
+        batch = materialize(batch)
+        users, businesses = (
+            narrowed_to(model.table(side), batch.selectExpr(f"{side.key} AS id"), "id")
+            for side in Side
+        )
+        scored = FactorModel(users, businesses, model.settings).predict(batch, keep_cold=True, like=batch)
+        return scored.groupBy("delivered_on").agg(
+            F.count("*").alias("n_ratings"),
+            F.count("prediction").alias("n_scored"),
+            F.sum(squared_error()).alias("squared_error"),
+        )
+
+    schema = "delivered_on date, n_ratings bigint, n_scored bigint, squared_error double"
+    table = TotalsTable(ratings.sparkSession, folder, schema, ["delivered_on"])
+    return Feed(ratings.select("user_id", "business_id", "stars", "delivered_on"), table, add_up)
 
 
 def user_vectors(ratings: DataFrame, folder: str, model: FactorModel, history: DataFrame) -> Feed:

@@ -65,10 +65,13 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Track the daily error and coverage of the rank-one model that was frozen at ``cutoff``."""
     folder = output_folder(spark, out_dir)
-    earlier, later = split_by_delivery(read_ratings(spark, data_dir), cutoff)
+    earlier, _ = split_by_delivery(read_ratings(spark, data_dir), cutoff)
     model = load_or_fit(Store(spark, f"{folder}/model"), f"before-{cutoff}", earlier, RANK_ONE)
     _, arriving = split_by_delivery(_stream_ratings(spark, data_dir), cutoff)
-    return feeds.daily_errors(arriving, f"{folder}/errors-{cutoff}", model, later).catch_up()
+    totals = feeds.daily_errors(arriving, f"{folder}/error-totals-{cutoff}", model).catch_up()
+    return totals.selectExpr(
+        "* EXCEPT (squared_error)", "sqrt(try_divide(squared_error, n_scored)) AS rmse"
+    )
 
 
 @frees_intermediates
