@@ -47,7 +47,7 @@ class StarMatrix:
         return self._salting(side).join(self.cells, table)
 
     def learn_counts(self, side: Side, table: DataFrame) -> None:
-        """Take the hot ids from a stored ``id, n_ratings`` of these cells, which spares a sample."""
+        """Take the hot ids from a stored ``id, n_ratings`` of these cells, not from a sample."""
         self._counts[side] = table.selectExpr(f"id AS {side.key}", "n_ratings")
 
     def gather(self, cells: DataFrame, side: Side) -> DataFrame:

@@ -49,12 +49,13 @@ def place_unrated(businesses: DataFrame, model: FactorModel) -> DataFrame:
 def _sums_over_peers(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """For each wanted set of ``trades``, the sums of the known sets that share a trade with it."""
     values, is_short = known.drop("trades").columns, F.size("trades") <= MAX_SPLIT_TRADES
+    short, long = wanted.where(is_short), wanted.where(~is_short)
     by_subset = _summed(known.where(is_short).select(_subsets(), *values), "subset")
-    terms = lookup(wanted.where(is_short).select("trades", _subsets()), {"subset": materialize(by_subset)})
+    terms = lookup(short.select("trades", _subsets()), {"subset": materialize(by_subset)})
     sign = F.size("subset") % 2 * 2 - 1
     parts = terms.select("trades", *((sign * F.col(name)).alias(name) for name in values))
 
-    for own, others in ((wanted.where(~is_short), known), (wanted.where(is_short), known.where(~is_short))):
+    for own, others in ((long, known), (short, known.where(~is_short))):
         by_trade = others.selectExpr("explode(trades) AS trade", "trades AS other", *values)
         met = lookup(own.withColumn("trade", F.explode("trades")), {"trade": materialize(by_trade)})
         once = met.where("trade = array_min(array_intersect(trades, other))")

@@ -29,7 +29,8 @@ def segment_by_taste(
     asked for only if there are fewer different tastes.
     """
     stretch = F.coalesce(F.try_divide(F.lit(1.0), norm(F.col("vector"))), F.lit(0.0))
-    tastes = materialize(users.select("id", "vector", scaled(F.col("vector"), stretch).alias("taste")))
+    taste = scaled(F.col("vector"), stretch).alias("taste")
+    tastes = materialize(users.select("id", "vector", taste))
     centres = _filled_up(tastes, [], n_segments, seed) or [[0.0] * rank]
     means, cost = _step(tastes, centres)
     while means:

@@ -63,7 +63,7 @@ def _best_first() -> list[Column | str]:
 
 
 def _described(dictionary: DataFrame, words: DataFrame, min_shared: int) -> DataFrame:
-    """Businesses with enough likers, with ``n_heavy`` heavy fans and all their words as a ``mask``."""
+    """Businesses with enough likers: ``n_heavy`` heavy fans, and all their words as a ``mask``."""
     masks = words.groupBy("business_no").agg(
         F.bit_or("bits").alias("mask"), F.sum(F.bit_count("bits")).alias("n_heavy")
     )
@@ -132,8 +132,8 @@ def _tiles(members: DataFrame, min_shared: int) -> DataFrame:
     placed = places_in_huge_groups(members, [], ["kind", "id"]).selectExpr(
         f"(place - 1) DIV {size} AS block", "id", "business_no", "kind.n_likers", "kind.fans"
     )
-    member = F.struct(*placed.drop("block").columns)
-    blocks = materialize(placed.groupBy("block").agg(F.sort_array(F.collect_list(member)).alias("all")))
+    by_id = F.sort_array(F.collect_list(F.struct(*placed.drop("block").columns)))
+    blocks = materialize(placed.groupBy("block").agg(by_id.alias("members")))
     fans = placed.selectExpr("block", "inline(fans)").groupBy("block", "word")
     fans = materialize(fans.agg(F.bit_or("bits").alias("bits")))
     met = meet(*(fans.toDF(end, "word", f"{end}_bits") for end in "ab"), "word", "a")
@@ -161,7 +161,8 @@ def _compare_tiles(
             cells = rows, (columns := ranked.argmax(axis=1)[rows])
             ranked[cells] = -1
             ends = {"a": a.take(rows), "b": b.take(columns), "b_id": ids.take(columns)}
-            yield pa.record_batch(ends | {"n_shared": shared[cells], "similarity": similarity[cells]})
+            measures = {"n_shared": shared[cells], "similarity": similarity[cells]}
+            yield pa.record_batch(ends | measures)
 
 
 def _shared_bits(a_sets: pa.ListArray, b_sets: pa.ListArray) -> np.ndarray:

@@ -56,7 +56,7 @@ def top_dot_products(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Data
 def segment_users_by_taste(
     spark: SparkSession, data_dir: str, n_segments: int = 8, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Group all users by the direction of their vectors, to see which kinds of customer there are."""
+    """Group all users by the direction of their vectors, to see the kinds of customer."""
     model = fit(read_ratings(spark, data_dir))
     users = segment_by_taste(model.users, model.settings.rank, n_segments, seed)
     return stack_sides(users, model.businesses).select("side", "id", "vector", "segment", "centre")

@@ -76,7 +76,8 @@ def daily_errors(ratings: DataFrame, folder: str, model: FactorModel) -> Feed:
             narrowed_to(model.table(side), batch.selectExpr(f"{side.key} AS id"), "id")
             for side in Side
         )
-        scored = FactorModel(users, businesses, model.settings).predict(batch, keep_cold=True, like=batch)
+        needed = FactorModel(users, businesses, model.settings)
+        scored = needed.predict(batch, keep_cold=True, like=batch)
         return scored.groupBy("delivered_on").agg(
             F.count("*").alias("n_ratings"),
             F.count("prediction").alias("n_scored"),

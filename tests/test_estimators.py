@@ -95,8 +95,9 @@ def test_a_tuned_pipeline_recommends_the_same_after_saving_and_loading(spark, od
     before, after = tuned.stages[1], loaded.stages[1]
     assert (after.getUserCol(), after.getSeed(), after.getRank()) == ("who", 3, before.getRank())
     checks.assert_same_rows(loaded.transform(ratings).collect(), tuned.transform(ratings).collect())
-    for table in (lambda x: x.recommendForAllUsers(3), lambda x: x.userFactors, lambda x: x.itemFactors):
-        assert sorted(table(after).collect()) == sorted(table(before).collect()) != []
+    tables = ((x.recommendForAllUsers(3), x.userFactors, x.itemFactors) for x in (before, after))
+    for original, reloaded in zip(*tables):
+        assert sorted(reloaded.collect()) == sorted(original.collect()) != []
 
 
 @runs_of(saved_unit.score_export_with_saved_model)

@@ -39,7 +39,8 @@ def test_twice_the_catalogue_of_many_heavy_users_stores_twice_the_rows(
     settings({PAIRING_LIMIT.setting: "50"})
     chance, totals = random.Random(4), []
     for size in (400, 800):
-        likes = [(f"bot{n}", f"b{x}") for n in range(20) for x in chance.sample(range(size), size // 2)]
+        halves = (chance.sample(range(size), size // 2) for _ in range(20))
+        likes = [(f"bot{n}", f"b{x}") for n, half in enumerate(halves) for x in half]
         likes += [(f"keen{n}", f"b{x}") for n in range(size // 6) for x in range(5 * n, 5 * n + 55)]
         likes += [(f"u{n}", f"b{x}") for n in range(size) for x in chance.sample(range(size), 3)]
         reviews = sites.reviews_of((*like, 5.0) for like in likes)

@@ -57,7 +57,7 @@ def test_each_new_export_and_review_is_merged(spark, site):
     site.land_review("landed")
     rows = site.run_twice(loading.merge_review_export)
     outcomes = {row.review_id: row.outcome for row in rows}
-    assert [outcomes[name] for name in ("first", "second", "landed")] == ["kept", "inserted", "kept"]
+    assert [outcomes[x] for x in ("first", "second", "landed")] == ["kept", "inserted", "kept"]
     stored = UpsertTable(spark, str(site.out), loading.RATING_SCHEMA, ["review_id"]).read()
     checks.assert_same_rows(stored.collect(), [row[:-1] for row in rows])
 

@@ -85,7 +85,7 @@ def test_twice_the_wide_vectors_store_twice_the_rows(spark, written):
         vectors = np.random.default_rng(size).normal(size=(size, 64))
         found = nearest_by_dot_product(session.createDataFrame(vector_table(vectors))).collect()
         assert [row.match_id for row in sorted(found)] == [
-            match for n, query in enumerate(vectors) for match in brute_force(query, vectors, 3, [n])
+            other for n, own in enumerate(vectors) for other in brute_force(own, vectors, 3, [n])
         ]
         totals.append(sum(table.n_rows for table in written))
         written.clear()
