@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
+from types import ModuleType
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,11 +39,11 @@ _MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
     """Every public function of the job modules that turns a session and a folder into a table."""
     return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__
         and not name.startswith("_")
@@ -51,11 +52,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """A parser whose commands, options and help all come from the jobs themselves."""
-    parser = argparse.ArgumentParser("starweave", description="Recommendations from star ratings.")
+    parser = argparse.ArgumentParser("starweave", description="Run one job on a data folder.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         text = inspect.getdoc(job).replace("``", "")
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
@@ -86,9 +87,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
             result.show(truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Entry point of ``starweave`` and of ``spark-submit``."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starweave").setLevel(logging.INFO)
     with build_session(f"starweave {arguments.job.__name__}") as spark:
