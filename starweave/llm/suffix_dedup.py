@@ -6,7 +6,7 @@ for each byte of its longest document, so the windows are first dealt into small
 
 1. A window's *anchor* is the least hash of its shorter substrings, so equal windows have equal
    anchors. Consecutive windows with one anchor form a *segment* of under two windows' length.
-2. A segment whose anchor no other window has cannot repeat. The others are dealt into blocks by
+2. A segment whose anchor occurs nowhere else cannot repeat. The others are dealt into blocks by
    their anchors, each distinct segment at most twice, since a third copy tells nothing new.
 3. An anchor with too many distinct segments is cut anew by longer substrings, at last by whole
    windows. No block grows with the corpus, and equal windows still meet.
@@ -98,10 +98,14 @@ def _anchor_lengths(window: int) -> tuple[int, ...]:
 
 
 def _outline(texts: pa.Array, window: int, anchor_length: int) -> pa.Array:
-    """The ``anchor``, ``offset`` and ``size`` of each text's segments."""
+    """The ``anchor``, ``offset`` and ``size`` of each text's segments.
+
+    ``uses`` is 2 if the anchor may occur twice in the segment itself, and otherwise 1.
+    """
     data, bounds = bytes_of(texts)
     choices = window - anchor_length + 1
-    anchors = window_minima(window_hashes(data, anchor_length), choices)
+    hashes = window_hashes(data, anchor_length)
+    anchors = window_minima(hashes, choices)
     past_last_window = np.maximum(bounds[1:] - window + 1, bounds[:-1])
     changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
     edges = np.unique(np.concatenate([changes, bounds, past_last_window]))
@@ -112,6 +116,8 @@ def _outline(texts: pa.Array, window: int, anchor_length: int) -> pa.Array:
     n_parts = -((run_starts - run_ends) // choices)
     starts = ranges(run_starts, n_parts, choices)
     n_windows = np.minimum(np.repeat(run_ends, n_parts) - starts, choices)
+    twins = _twin_anchors(hashes, anchors, choices)
+    has_twin = np.searchsorted(twins, starts) < np.searchsorted(twins, starts + n_windows + choices)
     rows = owners_of(starts, bounds)
     return records(
         rows,
@@ -119,25 +125,35 @@ def _outline(texts: pa.Array, window: int, anchor_length: int) -> pa.Array:
         anchor=anchors[starts].view(np.int64),
         offset=(starts - bounds[rows]).astype(np.int32),
         size=(n_windows + window - 1).astype(np.int32),
+        uses=has_twin + np.int32(1),
     )
 
 
+def _twin_anchors(hashes: np.ndarray, anchors: np.ndarray, choices: int) -> np.ndarray:
+    """The positions of substrings that are some window's anchor, and equal to the next such."""
+    if not len(anchors):
+        return np.zeros(0, np.int64)
+    highest_around = ~window_minima(~np.pad(anchors, choices - 1), choices)
+    chosen = np.flatnonzero(hashes == highest_around)
+    return chosen[:-1][np.diff(hashes[chosen]) == 0]
+
+
 def _outlines(window: int, anchor_length: int) -> Column:
     outline = partial(_outline, window=window, anchor_length=anchor_length)
-    returns = "array<struct<anchor: long, offset: int, size: int>>"
+    returns = "array<struct<anchor: long, offset: int, size: int, uses: int>>"
     return per_text(outline, returns, slice_bytes=_SLICE_BYTES).alias("outlines")
 
 
 @frees_intermediates
 def _suspects(docs: DataFrame, window: int) -> DataFrame:
-    """The stored segments whose anchor belongs to more than one window."""
+    """The stored segments whose anchor occurs more than once."""
     outlined = store(docs.select(doc_key(), _outlines(window, _anchor_lengths(window)[0])))
     outlines = outlined.select("doc", F.inline("outlines"))
-    n_windows = outlines.groupBy("anchor").agg(F.sum(F.col("size") - window + 1).alias("n"))
+    uses = outlines.groupBy("anchor").agg(F.sum("uses").alias("uses"))
     wanted = store(
-        matching(outlines, store(n_windows.where("n > 1").select("anchor")), "anchor")
+        matching(outlines, store(uses.where("uses > 1").select("anchor")), "anchor")
         .groupBy("doc")
-        .agg(F.collect_set(F.struct("anchor", "offset", "size")).alias("outlines"))
+        .agg(F.collect_set(F.struct("anchor", "offset", "size", "uses")).alias("outlines"))
     )
     discard(outlined)
     texts = docs.select(doc_key(), F.lit(0).alias("start"), "text")
@@ -145,24 +161,23 @@ def _suspects(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _segments(outlined: DataFrame) -> DataFrame:
-    """``doc, start, anchor, text, digest`` of the segments that ``outlines`` marks in ``text``."""
+    """``doc, start, anchor, uses, text, digest`` of the segments that ``outlines`` marks."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
             rows = np.repeat(np.arange(len(part)), part["outlines"].value_lengths())
-            anchors, offsets, sizes = map(np.asarray, part["outlines"].flatten().flatten())
+            anchors, offsets, sizes, uses = map(np.asarray, part["outlines"].flatten().flatten())
             texts = part["text"].to_pylist()
             places = zip(rows.tolist(), offsets.tolist(), sizes.tolist())
             segments = pa.array([texts[row][at : at + n] for row, at, n in places], pa.binary())
             starts = part["start"].to_numpy()[rows] + offsets
-            yield pa.record_batch(
-                {"doc": part["doc"].take(rows), "start": starts, "anchor": anchors, "text": segments}
-            )
+            placed = {"doc": part["doc"].take(rows), "start": starts}
+            yield pa.record_batch(placed | {"anchor": anchors, "uses": uses, "text": segments})
 
     doc_type = outlined.schema["doc"].dataType.simpleString()
     return (
         outlined.select("doc", "start", F.col("text").cast("binary"), "outlines")
-        .mapInArrow(cut, f"doc {doc_type}, start int, anchor long, text binary")
+        .mapInArrow(cut, f"doc {doc_type}, start int, anchor long, uses int, text binary")
         .withColumn("digest", F.unhex(F.sha2("text", 224)))
     )
 
@@ -171,11 +186,11 @@ def _uncrowded(segments: DataFrame, window: int, crowd: int) -> tuple[DataFrame,
     """Segments among which no anchor is crowded, and ``anchor, text, copies`` of the distinct."""
     levels, settled = [segments], []
     for longer in (*_anchor_lengths(window)[1:], None):
-        distinct = store(segments.groupBy("anchor", "text").agg(F.count("*").alias("copies")))
-        n_windows = F.sum(F.col("copies") * (F.length("text") - window + 1))
+        uses = F.sum("uses").alias("uses")
+        distinct = store(segments.groupBy("anchor", "text").agg(F.count("*").alias("copies"), uses))
         is_crowded = (F.count("*") > crowd) & F.lit(longer is not None)
-        anchors = distinct.groupBy("anchor").agg(n_windows.alias("n"), is_crowded.alias("crowded"))
-        unfit = store(anchors.where("crowded OR n = 1").select("anchor", "crowded"))
+        anchors = distinct.groupBy("anchor").agg(uses, is_crowded.alias("crowded"))
+        unfit = store(anchors.where("crowded OR uses = 1").select("anchor", "crowded"))
         settled.append(lookup(distinct, {"anchor": unfit}, "left_anti"))
         crowded = unfit.where("crowded")
         if crowded.isEmpty():
