@@ -121,7 +121,8 @@ def pack(
     id_type = rows.schema["doc_id"].dataType.simpleString()
     numbers = ", ".join(f"{name} long" for name in ("doc_tokens", *_PIECE_COLUMNS))
     return (
-        rows.withColumn("pool", F.pmod(F.xxhash64(*rows.columns), F.lit(n_pools)))
+        rows.withColumn("pool", F.pmod(F.xxhash64(*rows.columns), F.lit(n_pools)).cast("int"))
+        .repartitionById(n_pools, "pool")
         .groupBy("pool")
         .applyInArrow(pack_pool, f"doc_id {id_type}, {numbers}, ids binary")
     )

@@ -45,7 +45,10 @@ class WordMemo:
         self._values = compute(self._words)
 
     def __call__(self, distinct: pa.Array) -> pa.Array:
-        rows = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        # Arrow builds a hash table of the second argument, so that has to be the short one.
+        asked_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        rows = np.full(len(distinct), -1)
+        rows[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
         new = distinct.filter(rows < 0)
         values = self._values
         if len(new):
