@@ -19,7 +19,11 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def per_text(
-    function: Callable[..., pa.Array], returns: str, *more: Column, slice_bytes: int = SLICE_BYTES
+    function: Callable[..., pa.Array],
+    returns: str,
+    *more: Column,
+    text: Column | str = "text",
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column of ``function(texts, *more)``, which is given empty texts in place of nulls."""
 
@@ -29,7 +33,7 @@ def per_text(
 
     # Keeps Spark from copying the call into filters, which would run it twice.
     udf = F.arrow_udf(in_slices, returns).asNondeterministic()
-    return udf(F.coalesce(F.col("text"), F.lit("")), *more)
+    return udf(F.coalesce(text, F.lit("")), *more)
 
 
 def share(spark: SparkSession, value: Any) -> Broadcast:

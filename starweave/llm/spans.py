@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.llm.batches import per_text
+from starweave.llm.corpus import unused_name
 
 Span = tuple[int, int]
 
@@ -25,17 +26,21 @@ def merged(spans: Iterable[Span]) -> list[Span]:
 
 
 def cut_out(
-    spans: Column,
+    docs: DataFrame,
+    spans: str,
+    into: str = "text",
     *,
     in_bytes: bool = False,
     mark: str = "",
     choose: Callable[[str, list[Span]], list[Span]] | None = None,
-) -> Column:
-    """A record of the ``rest`` of ``text`` without the spans, and the merged ``spans`` that went.
+) -> DataFrame:
+    """Put what is left of ``text`` ``into`` a column, and the merged spans into ``removed``.
+
+    Only the texts that have spans leave the JVM.
 
     Args:
-        spans: may be null, unsorted and overlapping.
-        in_bytes: the spans count UTF-8 bytes instead of code points, and the rest is binary.
+        spans: a column of spans, which may be null, unsorted and overlapping.
+        in_bytes: they count UTF-8 bytes instead of code points, and what is left is binary.
         mark: what takes the place of each cut.
         choose: picks from a text's merged spans those to cut.
     """
@@ -51,12 +56,21 @@ def cut_out(
             rows.append((joint.join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), runs))
         return pa.array(rows, pa.struct({"rest": rest_type, "spans": pa.list_(span_type)}))
 
-    return per_text(cut, f"rest {rest_type}, spans array<struct<start: int, end: int>>", spans)
-
-
-def redacted(spans: Column, mark: str = "[redacted]") -> Column:
-    """``text`` with a mark in place of personal data, secrets or any other spans."""
-    return cut_out(spans, mark=mark)["rest"]
+    result, has_spans = unused_name(docs, "cut"), F.size(spans) > 0
+    returns = f"rest {rest_type}, spans array<struct<start: int, end: int>>"
+    whole = F.coalesce("text", F.lit("")).cast("binary") if in_bytes else F.col("text")
+    rest = F.when(has_spans, F.col(result)["rest"]).otherwise(whole)
+    cuts = per_text(cut, returns, F.col(spans), text=F.when(has_spans, F.col("text")))
+    return (
+        docs.withColumn(result, cuts)
+        .withColumns({into: rest, "removed": F.col(result)["spans"]})
+        .drop(result)
+    )
+
+
+def redact(docs: DataFrame, spans: str, mark: str = "[redacted]") -> DataFrame:
+    """Put a mark into ``text`` in place of personal data, secrets or any other column of spans."""
+    return cut_out(docs, spans, mark=mark)
 
 
 def listed(spans: Column, kinds: Sequence[str], order: Sequence[str]) -> Column:

@@ -73,11 +73,7 @@ def remove_repeated_bytes(
     """
     repeats = repeated_bytes(docs, min_length, layout)
     notes = store(repeats.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("all")))
-    return (
-        with_notes(docs, notes, "removed")
-        .withColumn("removed", cut_out(F.col("removed"), in_bytes=True))
-        .withColumns({"kept": F.col("removed.rest"), "removed": F.col("removed.spans")})
-    )
+    return cut_out(with_notes(docs, notes, "removed"), "removed", "kept", in_bytes=True)
 
 
 @frees_intermediates

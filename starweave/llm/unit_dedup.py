@@ -35,13 +35,14 @@ class Units:
 
     Args:
         kind: ``line`` or ``paragraph``.
-        sentences: also hash each sentence of a unit, to find passages pasted into its middle.
+        min_sentence: a unit's sentences are hashed too, to find passages pasted into its middle.
+            One of fewer characters than this is taken together with the next. None hashes none.
         min_run: repeated units go only where so many of their characters stand together, with
             nothing but white space between them. It protects short phrases that recur by chance.
     """
 
     kind: str = "line"
-    sentences: bool = True
+    min_sentence: int | None = 30
     min_run: int = 100
 
     def __post_init__(self) -> None:
@@ -52,9 +53,11 @@ class Units:
         """Where the units of a text lie."""
         for start, end in _divide(text, 0, len(text), UNIT_ENDS[self.kind]):
             yield start, end
-            if self.sentences:
-                parts = _divide(text, start, start + len(text[start:end].rstrip()), SENTENCE_END)
-                yield from parts if len(parts) > 1 else ()
+            if self.min_sentence is not None:
+                end = start + len(text[start:end].rstrip())
+                sentences = _divide(text, start, end, SENTENCE_END)[:-1]
+                if cuts := [b for a, b in sentences if b - a >= self.min_sentence]:
+                    yield from pairwise([start, *cuts, end])
 
     def digests(self, texts: pa.Array) -> pa.Array:
         """The offsets and the two halves of the 128-bit digest of each unit that isn't blank."""
@@ -97,13 +100,7 @@ def remove_repeated_units(
         F.collect_set(F.struct("start", "end")).alias("spans"), F.expr("sum(end - start) AS size")
     )
     notes = store(repeats.where(F.col("size") >= units.min_run).drop("size"))
-    cut = cut_out(F.col("removed"), choose=units.long_runs)
-    return (
-        with_notes(docs, notes, "removed")
-        .withColumn("removed", cut)
-        .withColumn("text", F.when(F.col("text").isNotNull(), F.col("removed.rest")))
-        .withColumn("removed", F.col("removed.spans"))
-    )
+    return cut_out(with_notes(docs, notes, "removed"), "removed", choose=units.long_runs)
 
 
 @frees_intermediates

@@ -15,7 +15,7 @@ from starweave.llm import jobs
 from starweave.llm.corpus import store
 from starweave.llm.randomness import ENCODINGS, not_rejected, with_p_values
 from starweave.llm.secret_scan import find_secrets
-from starweave.llm.spans import redacted
+from starweave.llm.spans import redact
 from tests.llm.corpora import documents, has_its_extras, odd_rows, prose, same_rows, sample_texts
 from tests.runs import runs_of
 
@@ -63,7 +63,7 @@ def test_random_tokens_are_added_and_structured_ones_are_not(spark):
     )
     rows = [(1, f"key {RANDOM_TOKEN}."), (2, f"token={RANDOM_TOKEN}"), (3, harmless)]
     found = find_secrets(documents(spark, rows))
-    shown = found.select("doc_id", F.array_join("secrets.kind", ","), redacted(F.col("secrets"), "*"))
+    shown = redact(found, "secrets", "*").select("doc_id", F.array_join("secrets.kind", ","), "text")
     same_rows(shown.collect(), [(1, "random", "key *."), (2, "assign", "*"), (3, "", harmless)])
 
 

@@ -8,22 +8,22 @@ from starweave.llm.unit_dedup import Units, normalise, remove_repeated_units, re
 from tests.llm.corpora import documents, has_its_extras, odd_rows, prose, same_rows, sample_texts
 from tests.runs import runs_of
 
-PASSAGE = "One fish swims upstream. Two birds sing all day long. Three cats sleep on a warm roof. "
+PASSAGE = "One fish swims up the cold stream. Two birds sing. Three cats sleep on a warm roof. "
 
 
 def test_later_occurrences_go_and_their_offsets_are_kept(spark, either_path):
     long = prose(1, 30_000)
     rows = [
-        (1, f"Intro. {PASSAGE}End."),
-        (2, f"😀 Other start. {PASSAGE.upper().replace(' ', '  ')}Other end."),
-        (3, "Two birds sing all day long. That alone is too short."),
+        (1, f"This is where the passage first appears. {PASSAGE}End."),
+        (2, f"😀 Here it is pasted into another line. {PASSAGE.upper().replace(' ', '  ')}Other end."),
+        (3, "One fish swims up the cold stream. That alone is too short."),
         (4, f"{long}\nbetween\n{long}"),
     ]
     units = Units(min_run=60)
     result = remove_repeated_units(documents(spark, rows + odd_rows()), units).collect()
     expected = [
         (*rows[0], ()),
-        (2, "😀 Other start. Other end.", ((15, len(rows[1][1]) - 10),)),
+        (2, "😀 Here it is pasted into another line. Other end.", ((39, len(rows[1][1]) - 10),)),
         (*rows[2], ()),
         (4, f"{long}\nbetween\n", ((len(long) + 9, 2 * len(long) + 9),)),
         *((*row, ()) for row in odd_rows()),
@@ -34,7 +34,7 @@ def test_later_occurrences_go_and_their_offsets_are_kept(spark, either_path):
 
 def test_the_best_ranked_paragraph_stays(spark):
     rows = [(1, "a\nb\n\nc"), (2, "d\n\nA b\n\nc"), (3, "a\n\nb")]
-    repeats = repeated_units(documents(spark, rows), Units("paragraph", False), -F.col("doc_id"))
+    repeats = repeated_units(documents(spark, rows), Units("paragraph", None), -F.col("doc_id"))
     found = repeats.select("doc.doc_id", "start", "end", "first_doc_id", "first_start").collect()
     same_rows(found, [(1, 0, 5, 2, 3), (1, 5, 6, 2, 8)])
 
