@@ -11,9 +11,12 @@ from starweave.limits import fits_broadcast, over_all_cores
 from starweave.operators.skew import lookup
 from starweave.sources.scratch import materialize
 
-# A sieve has at most this many 64-bit words, whatever the size of the data.
-SIEVE_WORDS = 1 << 20
+# A sieve is a Bloom filter in rows of 128 bytes. It never has more than this many: 32 MiB.
+MAX_SIEVE_ROWS = 1 << 18
 
+_WORDS_PER_ROW = 16
+# With the usual load under 1% of other keys pass; with the highest, about half.
+_USUAL_KEYS_PER_ROW, _MOST_KEYS_PER_ROW = 64, 512
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -87,15 +90,20 @@ def with_notes(docs: DataFrame, notes: DataFrame, name: str) -> DataFrame:
 def _sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows whose key may be in the table, and those that need not be shuffled to find out.
 
-    A bitmap of the keys' hashes is broadcast. It is left out where the table itself is small
-    enough to broadcast, or so large that most bits would be set.
+    A sieve of the table's keys is broadcast. It is left out where the table itself is small enough
+    to broadcast, or so large that most rows would pass.
     """
-    if fits_broadcast(table) or table.count() > 64 * SIEVE_WORDS:
+    if fits_broadcast(table) or (n_keys := table.count()) > MAX_SIEVE_ROWS * _MOST_KEYS_PER_ROW:
         return rows, None
-    word, bits = unused_name(rows, "sieve_word"), unused_name(rows, "sieve_bits")
-    own_word = F.pmod(F.shiftright(F.xxhash64(key), 6), SIEVE_WORDS)
-    own_bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
-    sieve = store(table.groupBy(own_word.alias(word)).agg(F.bit_or(own_bit).alias(bits)))
-    tested = rows.join(F.broadcast(sieve), own_word == F.col(word), "left")
-    is_set = F.coalesce(bits, F.lit(0)).bitwiseAND(own_bit) != 0
-    return tested.where(is_set).drop(word, bits), tested.where(~is_set).drop(word, bits)
+    n_rows = min(n_keys // _USUAL_KEYS_PER_ROW + 1, MAX_SIEVE_ROWS)
+    digest, row, words = (unused_name(rows, f"sieve_{x}") for x in ("digest", "row", "words"))
+    own_row = F.shiftrightunsigned(digest, 24) % n_rows
+    own_word = (F.shiftrightunsigned(digest, 18) % _WORDS_PER_ROW).cast("int")
+    own_bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {n}) & 63))" for n in (0, 6, 12)))
+
+    sums = (F.bit_or(F.when(own_word == n, own_bits).otherwise(0)) for n in range(_WORDS_PER_ROW))
+    by_row = table.select(F.xxhash64(key).alias(digest)).groupBy(own_row.alias(row))
+    sieve = F.broadcast(store(by_row.agg(F.array(*sums).alias(words))))
+    tested = rows.withColumn(digest, F.xxhash64(key)).join(sieve, own_row == F.col(row), "left")
+    passes = F.col(words)[own_word].bitwiseAND(own_bits).eqNullSafe(own_bits)
+    return tuple(tested.where(side).drop(digest, row, words) for side in (passes, ~passes))

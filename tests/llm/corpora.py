@@ -21,7 +21,7 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "doc start end count key kind token line lines line_no place size fingerprint label stays "
-    "prediction pool prompt ids rank anchor digest sieve_word sieve_bits removed_key _removed"
+    "prediction pool prompt ids rank anchor digest sieve_row sieve_words removed_key _removed"
 ).split()
 
 
