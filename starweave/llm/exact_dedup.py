@@ -41,8 +41,7 @@ class Chunker:
     def chunks(self, texts: pa.Array) -> Iterator[list[bytes]]:
         """The chunks of each text, with A to Z in lower case if ``fold_case`` is set."""
         data, bounds = bytes_of(pc.ascii_lower(texts) if self.fold_case else texts)
-        is_cut = window_hashes(data, _HASHED_BYTES) < (1 << 64) // self.average
-        cuts = [*(np.flatnonzero(is_cut) + _HASHED_BYTES).tolist(), len(data)]
+        cuts = [*self._possible_cuts(data), len(data)]
         shortest, longest = max(self.average // 4, _HASHED_BYTES), self.average * 8
         for start, end in pairwise(bounds.tolist()):
             chunks = []
@@ -66,6 +65,12 @@ class Chunker:
         rows = [[(self._fingerprint(c), c) for c in chunks] for chunks in self.chunks(texts)]
         return pa.array(rows, pa.list_(pa.struct({"fingerprint": pa.int64(), "data": pa.binary()})))
 
+    def _possible_cuts(self, data: np.ndarray) -> Iterator[int]:
+        for first in range(_HASHED_BYTES, len(data), _SLICE_BYTES):
+            part = data[first - _HASHED_BYTES : first + _SLICE_BYTES - 1]
+            is_cut = window_hashes(part, _HASHED_BYTES) < (1 << 64) // self.average
+            yield from (first + np.flatnonzero(is_cut)).tolist()
+
     def _fingerprint(self, chunk: bytes) -> int:
         return xxhash.xxh3_64_intdigest(chunk) >> (64 - self.fingerprint_bits)
 

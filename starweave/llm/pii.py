@@ -8,6 +8,7 @@ Documents are tagged where they lie, without a shuffle.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -16,31 +17,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.batches import per_text, share
+from starweave.llm.batches import per_text, share, slices
 from starweave.llm.crf import Batch, Chain, fit_chain
 from starweave.llm.pii_patterns import is_plausible, standard_spans
 from starweave.llm.word_shapes import FEATURE_BITS, tokenize
 
 _EXAMPLES_PER_STEP = 50
 _SLICE_BYTES = 1 << 19
-_SPAN_FIELDS = {"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "found_by": pa.string()}
+_SPAN = pa.struct(
+    {"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "found_by": pa.string()}
+)
+# Texts are decoded in stretches, which end with a line if they can, or else a sentence or a word.
+_STRETCH = re.compile(
+    "|".join(rf".{{1,8000}}{end}" for end in (r"(\Z|\n)", r"[a-z]{5}[.!?] ", r"\s", "")), re.DOTALL
+)
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """State 0 is outside any span; kind ``k`` begins in state ``2k + 1`` and goes on in the next."""
+    """State 0 is outside any span; kind ``k`` begins in ``2k + 1`` and goes on in ``2k + 2``."""
 
     kinds: list[str]
     chain: Chain
 
     def tag(self, texts: Sequence[str]) -> Iterator[tuple[int, str, int, int]]:
         """``row, kind, start, end`` of the spans on the most probable path through each line."""
-        tokens = tokenize(texts)
-        states = self.chain.viterbi(tokens.batch)
-        goes_on = np.append((states[1:] > 0) & (states[1:] % 2 == 0), False)[: len(states)]
-        for first, last in zip(np.flatnonzero(states % 2), np.flatnonzero((states > 0) & ~goes_on)):
-            kind = self.kinds[states[first] // 2]
-            yield int(tokens.rows[first]), kind, int(tokens.starts[first]), int(tokens.ends[last])
+        found = [(n, match) for n, text in enumerate(texts) for match in _STRETCH.finditer(text)]
+        stretches = [match[0] for _, match in found]
+        for part in slices(pa.array(stretches, pa.string()), _SLICE_BYTES):
+            for number, kind, start, end in self._decode(stretches[part]):
+                row, match = found[part.start + number]
+                yield row, kind, match.start() + start, match.start() + end
 
     def spans(self, texts: pa.Array) -> pa.Array:
         """Each text's standard spans, and those of the model that lie outside all of them."""
@@ -50,7 +57,15 @@ class Tagger:
             if is_plausible(kind, texts[row][start:end]):
                 tagged[row].add((kind, start, end))
         rows = [sorted(_combined(text, own)) for text, own in zip(texts, tagged)]
-        return pa.array(rows, pa.list_(pa.struct(_SPAN_FIELDS)))
+        return pa.array(rows, pa.list_(_SPAN))
+
+    def _decode(self, texts: Sequence[str]) -> Iterator[tuple[int, str, int, int]]:
+        tokens = tokenize(texts)
+        states = self.chain.viterbi(tokens.batch)
+        goes_on = np.append((states[1:] > 0) & (states[1:] % 2 == 0), False)[: len(states)]
+        for first, last in zip(np.flatnonzero(states % 2), np.flatnonzero((states > 0) & ~goes_on)):
+            kind = self.kinds[states[first] // 2]
+            yield int(tokens.rows[first]), kind, int(tokens.starts[first]), int(tokens.ends[last])
 
 
 def train_tagger(labelled: DataFrame, max_examples: int = 5000, epochs: int = 4) -> Tagger:

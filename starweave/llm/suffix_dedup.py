@@ -42,6 +42,7 @@ from starweave.operators.skew import lookup
 from starweave.sources.scratch import discard, frees_intermediates
 
 _SLICE_BYTES = 1 << 17
+_WINDOWS_AT_A_TIME = 1 << 19
 _BLOCKS_PER_TASK = 64
 _STATE = ("symbols", "common", "fronts")
 
@@ -99,6 +100,28 @@ def _outline(texts: pa.Array, window: int, anchor_length: int) -> pa.Array:
     ``uses`` is 2 if the anchor may occur twice in the segment itself, and otherwise 1.
     """
     data, bounds = bytes_of(texts)
+    parts = []
+    for first in range(0, len(data) + 1, _WINDOWS_AT_A_TIME):
+        part = data[first : first + _WINDOWS_AT_A_TIME + window - 1]
+        own_bounds = (bounds - first).clip(0, len(part))
+        starts, *rest = _find_segments(part, own_bounds, window, anchor_length)
+        parts.append((first + starts, *rest))
+    starts, sizes, anchors, has_twin = map(np.concatenate, zip(*parts))
+    rows = owners_of(starts, bounds)
+    return records(
+        rows,
+        len(texts),
+        anchor=anchors.view(np.int64),
+        offset=(starts - bounds[rows]).astype(np.int32),
+        size=sizes.astype(np.int32),
+        uses=has_twin + np.int32(1),
+    )
+
+
+def _find_segments(
+    data: np.ndarray, bounds: np.ndarray, window: int, anchor_length: int
+) -> tuple[np.ndarray, ...]:
+    """The starts, sizes and anchors of the segments, and whether each may hold its anchor twice."""
     choices = window - anchor_length + 1
     hashes = window_hashes(data, anchor_length)
     anchors = window_minima(hashes, choices)
@@ -114,15 +137,7 @@ def _outline(texts: pa.Array, window: int, anchor_length: int) -> pa.Array:
     n_windows = np.minimum(np.repeat(run_ends, n_parts) - starts, choices)
     twins = _twin_anchors(hashes, anchors, choices)
     has_twin = np.searchsorted(twins, starts) < np.searchsorted(twins, starts + n_windows + choices)
-    rows = owners_of(starts, bounds)
-    return records(
-        rows,
-        len(texts),
-        anchor=anchors[starts].view(np.int64),
-        offset=(starts - bounds[rows]).astype(np.int32),
-        size=(n_windows + window - 1).astype(np.int32),
-        uses=has_twin + np.int32(1),
-    )
+    return starts, n_windows + window - 1, anchors[starts], has_twin
 
 
 def _twin_anchors(hashes: np.ndarray, anchors: np.ndarray, choices: int) -> np.ndarray:
