@@ -100,5 +100,6 @@ def _edited(rows: np.ndarray, length: int, edits: int, random: np.random.Generat
         shift = random.integers(-1, 2, size=(len(rows), 1))
         sources = np.clip(columns + shift * (columns >= place), 0, columns[-1])
         fresh = random.integers(1, 1 << 16, (len(rows), 1), dtype=np.uint32)
-        rows = np.where((columns == place) & (shift <= 0), fresh, np.take_along_axis(rows, sources, 1))
+        is_fresh = (columns == place) & (shift <= 0)
+        rows = np.where(is_fresh, fresh, np.take_along_axis(rows, sources, axis=1))
     return rows

@@ -67,7 +67,9 @@ def recurring(rows: DataFrame, key: str) -> DataFrame:
     return store(rows.groupBy(key).count().where("count > 1").select(key))
 
 
-def matching(rows: DataFrame, table: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
+def matching(
+    rows: DataFrame, table: DataFrame, key: str, like: DataFrame | None = None
+) -> DataFrame:
     """Inner join of many, possibly skewed rows to a stored table that few of them are in.
 
     ``like`` has the same hot keys as ``rows``; give it where ``rows`` is costly to compute.

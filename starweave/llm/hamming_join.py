@@ -71,7 +71,8 @@ def _walk_top(keys: DataFrame, front_budgets: list[int], budget: int, node_size:
         is_small = F.col("size") <= node_size
         n_small, n_large = sized.select(F.count_if(is_small), F.count_if(~is_small)).first()
         if n_small or not n_large:
-            finished.append(_with_keys(sized.where(is_small), keys).withColumn("depth", F.lit(depth)))
+            small = _with_keys(sized.where(is_small), keys)
+            finished.append(small.withColumn("depth", F.lit(depth)))
         if not n_large:
             break
         pairs = sized.where(~is_small)
@@ -170,7 +171,7 @@ class _Subtries:
         return self._keys[np.stack([led, leaders[led]])]
 
     def _groups(self, leaders: np.ndarray) -> np.ndarray:
-        """Equal for nodes whose keys are all connected already, so that they have nothing to add."""
+        """Equal for nodes whose keys are all connected already, and so have nothing to add."""
         changes = bounds_of(leaders[1:] != leaders[:-1])
         is_connected = changes[self._first] == changes[self._last]
         return np.where(is_connected, leaders[self._first], ~np.arange(len(self._first)))

@@ -122,7 +122,7 @@ def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The plan that packs all documents into sequences of 4096 tokens, with a checksum per piece."""
+    """Pack all documents into sequences of 4096 tokens, and list the pieces with checksums."""
     return packed_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
 
 

@@ -77,7 +77,7 @@ class Lattice:
         room = run_bounds[run_at + 1] - np.arange(len(data))
         starts, sizes, pieces = map(np.concatenate, zip(*vocabulary.matches(data, room)))
 
-        # Edges of one offset and size touch no node twice, so each such step is one array operation.
+        # Edges of one offset and size touch no node twice, so they take one array operation.
         steps = ((starts - run_bounds[run_at[starts]]) << 6 | sizes).astype(np.uint16)
         order = np.argsort(steps, kind="stable")
         cuts = np.flatnonzero(np.diff(steps[order])) + 1

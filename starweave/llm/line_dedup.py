@@ -165,7 +165,7 @@ def _meetings(variants: DataFrame) -> DataFrame:
     return (
         variants.join(earliest, "variant")
         .where("place != other")
-        .selectExpr("greatest(place, other) AS place", "least(place, other) AS other", "head", "tail")
+        .selectExpr("greatest(place, other) place", "least(place, other) other", "head", "tail")
         .distinct()
     )
 
@@ -175,7 +175,8 @@ def _verified(pairs: DataFrame, suspects: DataFrame) -> DataFrame:
     return (
         pairs.join(suspects.select("place", "line"), "place")
         .join(suspects.selectExpr("place AS other", "line AS earlier"), "other")
-        .where("left(line, head) = left(earlier, head) AND right(line, tail) = right(earlier, tail)")
+        .where("left(line, head) = left(earlier, head)")
+        .where("right(line, tail) = right(earlier, tail)")
         .where(F.levenshtein(_core("line"), _core("earlier"), 1) >= 0)
         .select("place")
         .distinct()

@@ -113,10 +113,11 @@ def pack(
         sizes = np.array([*map(len, ids)])
         placed = [*place(sizes, np.array([*map(len, prompts)]), limits)]
         owners, *numbers = np.array(placed).T
-        pieces = dict(zip(_PIECE_COLUMNS, numbers))
+        pieces = {"doc_id": pool["doc_id"].take(owners), "doc_tokens": sizes[owners]}
+        pieces |= dict(zip(_PIECE_COLUMNS, numbers))
         pieces["sequence_id"] = pieces["sequence_id"] * n_pools + key[0].as_py()
         pieces["ids"] = [ids[owner][start : start + n].tobytes() for owner, start, n, *_ in placed]
-        return pa.table({"doc_id": pool["doc_id"].take(owners), "doc_tokens": sizes[owners]} | pieces)
+        return pa.table(pieces)
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
     numbers = ", ".join(f"{name} long" for name in ("doc_tokens", *_PIECE_COLUMNS))

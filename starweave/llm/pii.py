@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starweave.llm.batches import per_text, share, slices
@@ -77,7 +77,7 @@ def train_tagger(labelled: DataFrame, max_examples: int = 5000, epochs: int = 4)
     """
     rows = labelled.select("text", "spans").where(F.col("text").rlike(r"\S"))
     rows = rows.orderBy(F.xxhash64("text"), "text", "spans").head(max_examples)
-    spans = [[x for x in row.spans or () if x and None not in (x.kind, x.start, x.end)] for row in rows]
+    spans = [[*filter(_is_complete, row.spans or ())] for row in rows]
     kinds = sorted({span.kind for own in spans for span in own})
     steps = (slice(n, n + _EXAMPLES_PER_STEP) for n in range(0, len(rows), _EXAMPLES_PER_STEP))
     examples = [_example([row.text for row in rows[step]], spans[step], kinds) for step in steps]
@@ -114,6 +114,10 @@ def _combined(text: str, tagged: set[tuple[str, int, int]]) -> Iterator[tuple[in
             yield start, end, kind, "model"
 
 
+def _is_complete(span: Row | None) -> bool:
+    return span is not None and None not in (span.kind, span.start, span.end)
+
+
 def _example(texts: list[str], spans: list[list], kinds: list[str]) -> tuple[Batch, np.ndarray]:
     """A batch with its true states. Of overlapping spans the first counts."""
     tokens = tokenize(texts)

@@ -43,18 +43,24 @@ def with_p_values(tokens: DataFrame) -> DataFrame:
     encoding = F.coalesce(
         *(F.when(F.col("token").rlike(f"^{look}$"), name) for name, (look, _) in ENCODINGS.items())
     )
-    alphabets = F.create_map(*(F.lit(x) for name, (_, own) in ENCODINGS.items() for x in (name, own)))
-    tests = ("p_symbols", "p_classes", "p_runs", "p_serial")
+    alphabets = F.map_from_arrays(F.lit([*ENCODINGS]), F.lit([x for _, x in ENCODINGS.values()]))
+    tests = {
+        "p_symbols": _symbol_test(),
+        "p_classes": _class_test(),
+        "p_runs": _runs_test(),
+        "p_serial": _serial_test(),
+    }
     # The variant of base64 for URLs only spells two symbols differently.
     symbols = F.translate("token", "-_", "+/")
     centred = "transform(split(symbols, ''), c -> instr(alphabet, c) - (k + 1) / 2)"
+    products = "zip_with(slice(centred, 1, n - 1), slice(centred, 2, n - 1), (a, b) -> a * b)"
     return (
         tokens.withColumns({"encoding": encoding, "symbols": symbols, "n": F.length("token")})
         .withColumn("alphabet", alphabets[F.col("encoding")])
         .withColumn("k", F.length("alphabet"))
         .withColumn("centred", F.expr(centred))
-        .withColumn("products", F.expr(_neighbour_products("centred")))
-        .withColumns(dict(zip(tests, (_symbol_test(), _class_test(), _runs_test(), _serial_test()))))
+        .withColumn("products", F.expr(products))
+        .withColumns(tests)
         .withColumn("p", F.least(F.least(*tests) * len(tests), F.lit(1.0)))
         .select(*tokens.columns, "encoding", *tests, "p")
     )
@@ -88,10 +94,6 @@ def not_rejected(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
     return judged.where("cutoff IS NULL OR step < cutoff").select(*tested.columns)
 
 
-def _neighbour_products(values: str) -> str:
-    return f"zip_with(slice({values}, 1, n - 1), slice({values}, 2, n - 1), (a, b) -> a * b)"
-
-
 def _symbol_test() -> Column:
     count = "n - length(replace(symbols, c, ''))"
     squares = f"aggregate(split(alphabet, ''), 0D, (total, c) -> total + pow({count}, 2))"
@@ -115,7 +117,8 @@ def _runs_test() -> Column:
 
 
 def _serial_test() -> Column:
-    z = F.expr("aggregate(products, 0D, (total, x) -> total + x) / ((k * k - 1) / 12 * sqrt(n - 1))")
+    variance = "(k * k - 1) / 12"
+    z = F.expr(f"aggregate(products, 0D, (total, x) -> total + x) / ({variance} * sqrt(n - 1))")
     return 2 * _normal_tail(F.abs(z))
 
 

@@ -15,7 +15,9 @@ from starweave.sources.scratch import frees_intermediates
 
 # The known forms: a value assigned to a telling name, an access key id, and a long hex string.
 PATTERNS = {
-    "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": (
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    ),
     "access": r"AKIA[A-Z0-9]{12,}",
     "hex": r"[0-9a-f]{32,}",
 }
@@ -37,7 +39,8 @@ def find_secrets(
     spans = secret_spans(docs, min_length, false_discovery_rate)
     span = F.struct("start", "end", "kind", "value_start")
     notes = store(spans.groupBy("doc").agg(F.sort_array(F.collect_list(span)).alias("spans")))
-    return with_notes(docs, notes, "secrets").withColumn("secrets", F.coalesce("secrets", F.array()))
+    noted = with_notes(docs, notes, "secrets")
+    return noted.withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
 @frees_intermediates

@@ -96,7 +96,8 @@ def remove_repeated_units(
     Adds ``removed``, the ``start, end`` of each cut in code points of the original text. Every
     row stays, and a null text stays null.
     """
-    repeats = repeated_units(docs, units, rank).groupBy("doc").agg(
+    by_document = repeated_units(docs, units, rank).groupBy("doc")
+    repeats = by_document.agg(
         F.collect_set(F.struct("start", "end")).alias("spans"), F.expr("sum(end - start) AS size")
     )
     notes = store(repeats.where(F.col("size") >= units.min_run).drop("size"))
@@ -104,7 +105,9 @@ def remove_repeated_units(
 
 
 @frees_intermediates
-def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
+def repeated_units(
+    docs: DataFrame, units: Units = Units(), rank: Column | None = None
+) -> DataFrame:
     """``doc, start, end`` of each unit that came earlier, at ``first_doc_id, first_start``.
 
     Units are ordered by ``rank``, if given, then by ``doc_id`` and offset; nulls come first.

@@ -58,7 +58,8 @@ def test_edited_items_are_found_at_the_target_recall_and_nothing_else(spark, mon
     rows, truth = [(-n, prose(-n, 300)) for n in range(1, 30)], set()
     for doc_id, (item_id, item) in enumerate(items * 15):
         leak = with_edits(item, item_id // 5 + 3 * (doc_id % 5 == 0), draw)
-        text = f"{prose(1000 + doc_id, doc_id % 3 * 9)} {leak} {prose(2000 + doc_id, doc_id % 2 * 9)}"
+        before, after = (prose(1000 * cycle + doc_id, doc_id % cycle * 9) for cycle in (2, 3))
+        text = f"{before} {leak} {after}"
         rows.append((doc_id, text))
         if (edits := edit_distance(words(item), words(text), anywhere=True)) <= item_id // 5:
             truth.add((doc_id, item_id, edits))
@@ -69,7 +70,8 @@ def test_edited_items_are_found_at_the_target_recall_and_nothing_else(spark, mon
 
 def test_odd_items_and_odd_rows(spark, either_path):
     item, long_item, chinese = prose(1, 20), prose(2, 300), "春眠不觉晓处处闻啼鸟"
-    items = [(1, item), (1, item), (2, long_item), (None, chinese), (3, None), (4, "..."), (5, "Yes")]
+    items = [(1, item), (1, item), (2, long_item), (None, chinese)]
+    items += [(3, None), (4, "..."), (5, "Yes")]
     leaking = [
         (1, f"{prose(3, 40_000)}\n({item.upper().replace(' ', ' , ')})"),
         (2, " ".join(long_item.split()[100:250])),

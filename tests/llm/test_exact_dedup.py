@@ -22,7 +22,9 @@ def grouped_by_text(rows):
         yield from ((x, keep, len(ids), x == keep, hashlib.sha256(text).hexdigest()) for x in ids)
 
 
-@pytest.mark.parametrize("bits, either_path", [(63, "small"), (2, "large")], indirect=["either_path"])
+@pytest.mark.parametrize(
+    "bits, either_path", [(63, "small"), (2, "large")], indirect=["either_path"]
+)
 def test_groups_are_exact_even_when_fingerprints_collide(spark, either_path, bits):
     a, b, long = prose(1, 200), prose(2, 200), prose(3, 40_000)
     rows = [(1, a), (2, a.upper()), (3, a + b), (4, b + a), (5, a + " "), (6, "É"), (7, "é")]

@@ -38,7 +38,8 @@ def test_lines_within_the_bound_of_an_earlier_one_go(spark, either_path, max_edi
         lines.append(edited(draw.choice(lines), draw))
     rows = [(n, draw.choice(["\n", "\r\n"]).join(draw.choices(lines, k=6))) for n in range(50)]
     result = drop_repeated_lines(documents(spark, rows), max_edits, min_length)
-    same_rows(result.select("doc_id", "text").collect(), without_repeats(rows, max_edits, min_length))
+    expected = without_repeats(rows, max_edits, min_length)
+    same_rows(result.select("doc_id", "text").collect(), expected)
 
 
 def test_an_edit_is_found_at_every_position_and_two_edits_are_not(spark):
@@ -48,7 +49,8 @@ def test_an_edit_is_found_at_every_position_and_two_edits_are_not(spark):
             line = prose(10 * at + way, 12).replace(" ", "_")[: 41 + way % 2]
             rows.append((len(rows), f"{line}\n{line[:at]}{new}{line[at + skip :]}"))
             expected.append((rows[-1][0], rows[-1][1] if new == "##" else line))
-    same_rows(drop_repeated_lines(documents(spark, rows)).select("doc_id", "text").collect(), expected)
+    result = drop_repeated_lines(documents(spark, rows))
+    same_rows(result.select("doc_id", "text").collect(), expected)
 
 
 def test_odd_rows_and_very_long_lines_with_built_in_functions_only(spark, written):

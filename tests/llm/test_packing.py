@@ -81,7 +81,8 @@ def test_instruction_data_comes_back_from_its_sequences(spark):
     found = []
     for row in sequences(pieces, limits, pad_id=7).collect():
         ids = np.frombuffer(row.input_ids, "<u4").tolist()
-        assert ids[row.n_tokens :] == [7] * (0 if row.n_tokens.bit_count() == 1 else 128 - row.n_tokens)
+        assert len(ids) == (row.n_tokens if row.n_tokens.bit_count() == 1 else 128)
+        assert set(ids[row.n_tokens :]) <= {7}
         assert len(row.segments) <= 4 and sum(x.loss_tokens for x in row.segments) <= 48
         found += [(x.doc_id, x.loss_tokens, *ids[x.offset :][: x.length]) for x in row.segments]
     answers = [[*encode(text or "").ids, 50256] for _, _, text in rows]
@@ -109,7 +110,8 @@ def test_the_job_packs_all_documents_with_little_padding(run, ids_of):
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for row in run.rows:
         own = np.array(ids[row.doc_id], "<u4")
-        assert (row.doc_tokens, row.ids_crc32) == (len(own), zlib.crc32(own[row.start :][: row.length]))
+        assert row.doc_tokens == len(own)
+        assert row.ids_crc32 == zlib.crc32(own[row.start :][: row.length])
         by_document[row.doc_id].append((row.start, row.length))
         by_sequence[row.sequence_id].append((row.offset, row.length))
     assert all(tiled(by_document[doc_id]) == len(own) for doc_id, own in ids.items())

@@ -27,7 +27,8 @@ def write_corpus(folder, rows):
 def corpus(tmp_path):
     footer = prose(99, 10)
     rows = [(n, f"{prose(n, 200, lang)}\n{footer}", lang) for n, lang in [(1, "en"), (2, "de")]]
-    rows += [(3, prose(3, 20_000), "en"), (None, prose(4, 50), None), *[(5, prose(5, 50), "en")] * 2]
+    rows += [(3, prose(3, 20_000), "en"), (None, prose(4, 50), None)]
+    rows += [(5, prose(5, 50), "en")] * 2
     rows += [(10, None, "en"), (11, "12 345", None), (12, "", "de")]
     rows += [(20, rows[0][1], "en"), (30, f"{prose(3, 20_000)} and two more words", "en")]
     return write_corpus(tmp_path, [*rows, (40, f"{prose(40, 99)} {ITEM} {prose(41, 99)}", "en")])

@@ -19,8 +19,9 @@ from starweave.llm.spans import redact
 from tests.llm.corpora import documents, has_its_extras, odd_rows, prose, same_rows, sample_texts
 from tests.runs import runs_of
 
+NAMES = "(?ai)(password|passwd|secret|token|api_?key)"
 KNOWN_FORMS = {
-    "assign": (r"(?ai)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([\w+/.=-]+)", 2, 8),
+    "assign": (NAMES + r"""["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
     "access": ("AKIA[A-Z0-9]+", 0, 16),
     "hex": ("[0-9a-f]+", 0, 32),
 }
@@ -44,8 +45,8 @@ def p_values(spark, tokens):
 
 def test_known_forms_with_built_in_functions_only(spark, either_path, written):
     draw = random.Random(0)
-    parts = ["token", "PassWd", "api_key", "=", ": ", "'", " ", "😀", "\n", "AKIA", "0123ABCD", "ſecret"]
-    parts += ["0123456789abcdef", "x", "token=token: abcdefghij"]
+    parts = ["token", "PassWd", "api_key", "=", ": ", "'", " ", "😀", "\n", "AKIA"]
+    parts += ["0123ABCD", "ſecret", "0123456789abcdef", "x", "token=token: abcdefghij"]
     rows = [(n, "".join(draw.choices(parts, k=60))) for n in range(150)]
     rows += [(None, "secret=12345678"), *[(200, "é token:abcdefgh " * 20_000)] * 2, *odd_rows()]
     result = find_secrets(documents(spark, rows)).collect()
@@ -62,8 +63,8 @@ def test_random_tokens_are_added_and_structured_ones_are_not(spark):
         "12345678901234567890123 ------------------------ very_long_name_of_a_variable"
     )
     rows = [(1, f"key {RANDOM_TOKEN}."), (2, f"token={RANDOM_TOKEN}"), (3, harmless)]
-    found = find_secrets(documents(spark, rows))
-    shown = redact(found, "secrets", "*").select("doc_id", F.array_join("secrets.kind", ","), "text")
+    found = redact(find_secrets(documents(spark, rows)), "secrets", "*")
+    shown = found.select("doc_id", F.array_join("secrets.kind", ","), "text")
     same_rows(shown.collect(), [(1, "random", "key *."), (2, "assign", "*"), (3, "", harmless)])
 
 

@@ -69,6 +69,6 @@ def test_exactly_the_bytes_of_repeated_windows_go(spark, either_path, size, layo
 def test_the_job_reports_what_each_document_loses(run):
     texts, expected = sample_texts(run.site), []
     for doc_id, kept, spans in by_counting_windows([*texts.items()], 200):
-        size = len(texts[doc_id].encode())
-        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        size, digest = len(texts[doc_id].encode()), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, size, size - len(kept), len(spans), digest))
     same_rows(run.rows, expected)

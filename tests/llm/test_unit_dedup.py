@@ -12,10 +12,10 @@ PASSAGE = "One fish swims up the cold stream. Two birds sing. Three cats sleep o
 
 
 def test_later_occurrences_go_and_their_offsets_are_kept(spark, either_path):
-    long = prose(1, 30_000)
+    long, shouted = prose(1, 30_000), PASSAGE.upper().replace(" ", "  ")
     rows = [
         (1, f"This is where the passage first appears. {PASSAGE}End."),
-        (2, f"😀 Here it is pasted into another line. {PASSAGE.upper().replace(' ', '  ')}Other end."),
+        (2, f"😀 Here it is pasted into another line. {shouted}Other end."),
         (3, "One fish swims up the cold stream. That alone is too short."),
         (4, f"{long}\nbetween\n{long}"),
     ]
