@@ -91,19 +91,20 @@ def records(owners: np.ndarray, n_rows: int, **fields: Any) -> pa.Array:
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of the ``width`` bytes from each position that has so many left."""
     hashes = data * MULTIPLIER
-    for step in _doubling_steps(width):
+    for step in doubling_steps(width):
         hashes = hashes[:-step] * np.uint64(pow(int(MULTIPLIER), step, 1 << 64)) + hashes[step:]
     return hashes
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The least of the ``width`` values from each position that has so many left."""
-    for step in _doubling_steps(width):
+    for step in doubling_steps(width):
         values = np.minimum(values[:-step], values[step:])
     return values
 
 
-def _doubling_steps(width: int) -> Iterator[int]:
+def doubling_steps(width: int) -> Iterator[int]:
+    """Shifts by which a window of one, combined with itself each time, grows to ``width``."""
     covered = 1
     while covered < width:
         yield (step := min(covered, width - covered))

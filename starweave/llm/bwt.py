@@ -7,80 +7,97 @@ the old common prefixes give the new ones, so no two suffixes are ever compared.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import io
+from dataclasses import dataclass, fields
 
 import numpy as np
 
+from starweave.llm.batches import doubling_steps
+
 
 @dataclass
-class PartialTransform:
-    """One row for each suffix inserted so far, in sorted order; the empty suffixes come first.
+class Construction:
+    """A transform under way, with a row for each suffix so far in sorted order, the empty first.
 
     Attributes:
+        lengths: of the whole strings, in descending order.
+        unread: the columns that are still to come, from the last to the first.
         symbols: the symbol in front of each suffix; not yet known in the rows of ``fronts``.
         common: how many symbols each suffix shares with the one in the row above.
-        fronts: for each string, the row of its longest suffix.
+        fronts: for each string that has begun, the row of its longest suffix.
     """
 
+    lengths: np.ndarray
+    unread: np.ndarray
     symbols: np.ndarray
     common: np.ndarray
     fronts: np.ndarray
 
     @classmethod
-    def from_bytes(cls, symbols: bytes, common: bytes, fronts: bytes) -> PartialTransform:
-        """The inverse of :meth:`to_bytes`. Three empty values are the transform of no strings."""
-        return cls(
-            np.frombuffer(symbols, np.uint8).copy(),
-            np.frombuffer(common, np.uint16),
-            np.frombuffer(fronts, np.int64),
-        )
-
-    def to_bytes(self) -> dict[str, bytes]:
-        """The three arrays under their names."""
-        return {name: array.tobytes() for name, array in vars(self).items()}
-
-    def prepend(self, column: np.ndarray) -> None:
+    def begin(cls, strings: np.ndarray, lengths: np.ndarray) -> Construction:
+        """Before the first round. ``strings`` has a row for each, padded with anything."""
+        columns = np.arange(strings.shape[1])[::-1]
+        unread = strings.T[::-1][columns[:, None] < lengths]
+        common = np.zeros(0, np.min_scalar_type(lengths[0]))
+        return cls(lengths, unread, unread[:0], common, np.zeros(0, np.int64))
+
+    @classmethod
+    def from_bytes(cls, state: bytes) -> Construction:
+        """The inverse of :meth:`to_bytes`."""
+        stream = io.BytesIO(state)
+        return cls(*(np.load(stream) for _ in fields(cls)))
+
+    def to_bytes(self) -> bytes:
+        """All arrays, one after the other."""
+        stream = io.BytesIO()
+        for array in vars(self).values():
+            np.save(stream, array)
+        return stream.getvalue()
+
+    def advance(self, down_to: int = 0) -> None:
+        """Run the rounds of all unread columns from ``down_to`` on."""
+        heights = np.cumsum(np.bincount(self.lengths)[:0:-1])[::-1]
+        n_unread = np.searchsorted(np.cumsum(heights), len(self.unread), side="right")
+        for height in heights[down_to:n_unread][::-1]:
+            column, self.unread = np.split(self.unread, [height])
+            self._prepend(column)
+
+    def longest_repeats(self) -> np.ndarray:
+        """At ``[i, p]``, the most symbols from position ``p`` of string ``i`` that recur elsewhere.
+
+        All columns must have been read.
+        """
+        shared = np.maximum(self.common, np.roll(self.common, -1))
+        extended = self._by_symbol()
+        longer = np.zeros(len(shared), np.int64)
+        longer[extended[~self._is_front()[extended]]] = np.arange(len(self.lengths), len(shared))
+
+        repeats = np.zeros((len(self.lengths), self.lengths[0]), shared.dtype)
+        rows = np.arange(len(self.lengths))
+        for taken in range(1, self.lengths[0] + 1):
+            strings = np.flatnonzero(self.lengths >= taken)
+            rows = longer[rows[strings]]
+            repeats[strings, self.lengths[strings] - taken] = shared[rows]
+        return repeats
+
+    def _prepend(self, column: np.ndarray) -> None:
         """Put ``column[i]`` in front of string ``i``. Symbols beyond the last begin new strings."""
         n_strings = len(column)
         self._begin_strings(n_strings)
         self.symbols[self.fronts] = column
-
-        # Sorted by their symbols, the rows are in the order of the suffixes that extend them.
-        extended = np.argsort(self.symbols, kind="stable")
-        is_front = np.zeros(len(extended), bool)
-        is_front[self.fronts] = True
-        is_new = is_front.take(extended)
+        extended = self._by_symbol()
+        is_new = self._is_front().take(extended)
         new = np.flatnonzero(is_new)
 
         is_old = np.concatenate([np.ones(n_strings, bool), ~is_new])
-        symbols, common = np.zeros(len(is_old), np.uint8), np.zeros(len(is_old), np.uint16)
+        symbols, common = (np.zeros(len(is_old), old.dtype) for old in (self.symbols, self.common))
         symbols[is_old], common[is_old] = self.symbols, self.common
-        changed = np.concatenate([new[new > 0], new[new + 1 < len(extended)] + 1])
+        changed = np.flatnonzero(is_new[1:] | is_new[:-1]) + 1
         common[n_strings + changed] = self._shared(extended[changed - 1], extended[changed])
 
-        fronts = np.empty_like(self.fronts)
-        fronts[np.argsort(column * np.int64(len(extended)) + self.fronts)] = n_strings + new
-        self.symbols, self.common, self.fronts = symbols, common, fronts
-
-    def longest_repeats(self, lengths: np.ndarray) -> np.ndarray:
-        """At ``[i, p]``, the most symbols from position ``p`` of string ``i`` that recur elsewhere.
-
-        The strings must be complete, and their ``lengths`` in descending order.
-        """
-        shared = np.maximum(self.common, np.append(self.common[1:], np.uint16(0)))
-        inner = np.delete(np.arange(len(shared)), self.fronts)
-        longer = np.zeros(len(shared), np.int64)
-        longer[inner[np.argsort(self.symbols[inner], kind="stable")]] = np.arange(
-            len(lengths), len(shared)
-        )
-
-        repeats = np.zeros((len(lengths), lengths[0]), np.uint16)
-        rows = np.arange(len(lengths))
-        for taken in range(1, lengths[0] + 1):
-            strings = np.flatnonzero(lengths >= taken)
-            rows = longer[rows[strings]]
-            repeats[strings, lengths[strings] - taken] = shared[rows]
-        return repeats
+        moved_to = np.empty_like(extended)
+        moved_to[extended[new]] = n_strings + new
+        self.symbols, self.common, self.fronts = symbols, common, moved_to[self.fronts]
 
     def _begin_strings(self, n_strings: int) -> None:
         begun = len(self.fronts)
@@ -90,11 +107,34 @@ class PartialTransform:
             self.common = np.concatenate([empty, self.common])
             self.fronts = np.concatenate([self.fronts + len(empty), np.arange(begun, n_strings)])
 
+    def _by_symbol(self) -> np.ndarray:
+        """The rows in the order of the suffixes that they become with their symbols in front."""
+        keys = self.symbols.astype(np.int64) << 32 | np.arange(len(self.symbols))
+        return np.sort(keys) & 0xFFFFFFFF
+
+    def _is_front(self) -> np.ndarray:
+        is_front = np.zeros(len(self.symbols), bool)
+        is_front[self.fronts] = True
+        return is_front
+
     def _shared(self, above: np.ndarray, below: np.ndarray) -> np.ndarray:
         """The common prefix of two rows' suffixes once each has its symbol in front."""
-        shared = np.zeros(len(above), np.uint16)
-        alike = np.flatnonzero(self.symbols[above] == self.symbols[below])
-        alike = alike[np.argsort(above[alike])]
-        edges = np.column_stack([above[alike], below[alike]]).ravel() + 1
-        shared[alike] = np.minimum.reduceat(np.append(self.common, np.uint16(0)), edges)[::2] + 1
-        return shared
+        alike = self.symbols[above] == self.symbols[below]
+        shared = self.common[below]
+        apart = np.flatnonzero(alike & (below > above + 1))
+        apart = apart[np.argsort(above[apart])]
+        edges = np.column_stack([above[apart] + 1, below[apart]]).ravel()
+        shared[apart] = np.minimum(shared[apart], np.minimum.reduceat(self.common, edges)[::2])
+        return (shared + 1) * alike
+
+
+def wide_symbols(data: np.ndarray, width: int) -> np.ndarray:
+    """For each position, the rank of the ``width`` bytes from there among all such."""
+    values, limit = data.astype(np.uint64), 256
+    for step in doubling_steps(width):
+        if limit > 1 << 32:
+            distinct, ranks = np.unique(values, return_inverse=True)
+            values, limit = ranks.astype(np.uint64), len(distinct)
+        values, limit = values[:-step] * limit + values[step:], limit * limit
+    distinct, ranks = np.unique(values, return_inverse=True)
+    return ranks.astype(np.min_scalar_type(len(distinct)))

@@ -1,17 +1,20 @@
 """Removing every byte of a long string that occurs twice, by sorting the suffixes of the corpus.
 
 A *window* is ``min_length`` bytes of one document. It repeats exactly if its suffix shares that
-many bytes with a neighbour in sorted order. One transform of the whole corpus would take a round
-for each byte of its longest document, so the windows are first dealt into small collections:
+much with a neighbour in sorted order. One transform of the whole corpus would take a round for
+each symbol of its longest document, so the windows are first dealt into small collections:
 
-1. A window's *anchor* is the least hash of its shorter substrings, so equal windows have equal
-   anchors. Consecutive windows with one anchor form a *segment* of under two windows' length.
-2. A segment whose anchor occurs nowhere else cannot repeat. The others are dealt into blocks by
-   their anchors, each distinct segment at most twice, since a third copy tells nothing new.
+1. Documents are cut into segments by :mod:`~starweave.llm.anchors`. A segment whose anchor occurs
+   nowhere else cannot repeat, and its bytes never move.
+2. The others are dealt into blocks by their anchors. Each distinct segment goes there at most
+   twice, since a third copy tells nothing new.
 3. An anchor with too many distinct segments is cut anew by longer substrings, at last by whole
    windows. No block grows with the corpus, and equal windows still meet.
 4. Each block's transform and common prefixes are built one column of symbols at a time. A pass
    reads the blocks in sequence from the shared folder, adds some columns, and writes them back.
+
+A symbol is several bytes, which divides the number of rounds by as many. A segment is therefore
+read once from each of its first offsets, and so still has a suffix for every byte.
 """
 
 from __future__ import annotations
@@ -25,26 +28,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.batches import (
-    bytes_of,
-    owners_of,
-    per_text,
-    ranges,
-    records,
-    slices,
-    window_hashes,
-    window_minima,
-)
-from starweave.llm.bwt import PartialTransform
+from starweave.llm.anchors import OUTLINES, cut_segments, outline_segments
+from starweave.llm.batches import bounds_of, owners_of, per_text, ranges, slices
+from starweave.llm.bwt import Construction, wide_symbols
 from starweave.llm.corpus import doc_key, matching, store, with_notes
 from starweave.llm.spans import cut_out
 from starweave.operators.skew import lookup
 from starweave.sources.scratch import discard, frees_intermediates
 
 _SLICE_BYTES = 1 << 17
-_WINDOWS_AT_A_TIME = 1 << 19
-_BLOCKS_PER_TASK = 64
-_STATE = ("symbols", "common", "fronts")
+_BLOCKS_PER_TASK = 128
+# Anchors with at most so many uses are pooled by the stretch of 2 ** 13 bytes where they first are.
+_RARE_USES, _STRETCH_BITS = 8, 13
 
 
 @dataclass(frozen=True)
@@ -54,12 +49,14 @@ class Layout:
     Args:
         block_bytes: the usual size of a block, best within a processor's cache.
         crowd: the most distinct segments that one anchor may bring into a block.
+        symbol_bytes: a symbol is the largest divisor of ``min_length`` up to so many bytes.
         columns_per_pass: rounds between two writings of the blocks.
     """
 
-    block_bytes: int = 1 << 17
-    crowd: int = 2000
-    columns_per_pass: int = 128
+    block_bytes: int = 1 << 16
+    crowd: int = 4000
+    symbol_bytes: int = 32
+    columns_per_pass: int = 32
 
 
 @frees_intermediates
@@ -80,8 +77,8 @@ def remove_repeated_bytes(
 @frees_intermediates
 def repeated_bytes(docs: DataFrame, min_length: int = 200, layout: Layout = Layout()) -> DataFrame:
     """``doc, start, end``: overlapping byte ranges that together cover all repeated windows."""
-    if not 1 <= min_length < 1 << 15:
-        raise ValueError("min_length must be between 1 and 32767")
+    if min_length < 1:
+        raise ValueError("min_length must be at least 1")
     segments, distinct = _uncrowded(_suspects(docs, min_length), min_length, layout.crowd)
     covered = store(_covered_parts(distinct, min_length, layout))
     placed = segments.select("doc", "start", "digest")
@@ -91,113 +88,56 @@ def repeated_bytes(docs: DataFrame, min_length: int = 200, layout: Layout = Layo
 
 
 def _anchor_lengths(window: int) -> tuple[int, ...]:
-    return -(-window // 3), window - window // 12, window
-
-
-def _outline(texts: pa.Array, window: int, anchor_length: int) -> pa.Array:
-    """The ``anchor``, ``offset`` and ``size`` of each text's segments.
-
-    ``uses`` is 2 if the anchor may occur twice in the segment itself, and otherwise 1.
-    """
-    data, bounds = bytes_of(texts)
-    parts = []
-    for first in range(0, len(data) + 1, _WINDOWS_AT_A_TIME):
-        part = data[first : first + _WINDOWS_AT_A_TIME + window - 1]
-        own_bounds = (bounds - first).clip(0, len(part))
-        starts, *rest = _find_segments(part, own_bounds, window, anchor_length)
-        parts.append((first + starts, *rest))
-    starts, sizes, anchors, has_twin = map(np.concatenate, zip(*parts))
-    rows = owners_of(starts, bounds)
-    return records(
-        rows,
-        len(texts),
-        anchor=anchors.view(np.int64),
-        offset=(starts - bounds[rows]).astype(np.int32),
-        size=sizes.astype(np.int32),
-        uses=has_twin + np.int32(1),
-    )
-
-
-def _find_segments(
-    data: np.ndarray, bounds: np.ndarray, window: int, anchor_length: int
-) -> tuple[np.ndarray, ...]:
-    """The starts, sizes and anchors of the segments, and whether each may hold its anchor twice."""
-    choices = window - anchor_length + 1
-    hashes = window_hashes(data, anchor_length)
-    anchors = window_minima(hashes, choices)
-    past_last_window = np.maximum(bounds[1:] - window + 1, bounds[:-1])
-    changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
-    edges = np.unique(np.concatenate([changes, bounds, past_last_window]))
-    inside = edges[:-1] < past_last_window[owners_of(edges[:-1], bounds)]
-    run_starts, run_ends = edges[:-1][inside], edges[1:][inside]
-
-    # In a periodic text an anchor may hold for any length.
-    n_parts = -((run_starts - run_ends) // choices)
-    starts = ranges(run_starts, n_parts, choices)
-    n_windows = np.minimum(np.repeat(run_ends, n_parts) - starts, choices)
-    twins = _twin_anchors(hashes, anchors, choices)
-    has_twin = np.searchsorted(twins, starts) < np.searchsorted(twins, starts + n_windows + choices)
-    return starts, n_windows + window - 1, anchors[starts], has_twin
-
-
-def _twin_anchors(hashes: np.ndarray, anchors: np.ndarray, choices: int) -> np.ndarray:
-    """The positions of substrings that are some window's anchor, and equal to the next such."""
-    if not len(anchors):
-        return np.zeros(0, np.int64)
-    highest_around = ~window_minima(~np.pad(anchors, choices - 1), choices)
-    chosen = np.flatnonzero(hashes == highest_around)
-    return chosen[:-1][np.diff(hashes[chosen]) == 0]
+    return window - window // 2, window - window // 12, window
 
 
 def _outlines(window: int, anchor_length: int) -> Column:
-    outline = partial(_outline, window=window, anchor_length=anchor_length)
-    returns = "array<struct<anchor: long, offset: int, size: int, uses: int>>"
-    return per_text(outline, returns, slice_bytes=_SLICE_BYTES).alias("outlines")
+    outline = partial(outline_segments, window=window, anchor_length=anchor_length)
+    return per_text(outline, OUTLINES, slice_bytes=_SLICE_BYTES).alias("outlines")
 
 
 @frees_intermediates
 def _suspects(docs: DataFrame, window: int) -> DataFrame:
-    """The stored segments whose anchor occurs more than once."""
+    """The stored segments whose anchor occurs more than once.
+
+    A rare anchor is renamed after the stretch of the corpus where it first occurs. Equal windows
+    still agree on that name, and a passage that a few documents share stays in one piece.
+    """
     outlined = store(docs.select(doc_key(), _outlines(window, _anchor_lengths(window)[0])))
     outlines = outlined.select("doc", F.inline("outlines"))
-    uses = outlines.groupBy("anchor").agg(F.sum("uses").alias("uses"))
-    wanted = store(
-        matching(outlines, store(uses.where("uses > 1").select("anchor")), "anchor")
-        .groupBy("doc")
-        .agg(F.collect_set(F.struct("anchor", "offset", "size", "uses")).alias("outlines"))
-    )
+    stretch = F.xxhash64("doc").bitwiseXOR(F.shiftright("offset", _STRETCH_BITS))
+    anchors = outlines.groupBy("anchor").agg(F.expr("sum(uses) n"), F.min(stretch).alias("first"))
+    names = anchors.where("n > 1").selectExpr("anchor", f"if(n > {_RARE_USES}, anchor, first) name")
+    renamed = F.expr("sort_array(collect_set(struct(offset, size, name AS anchor, uses))) outlines")
+    wanted = store(matching(outlines, store(names), "anchor").groupBy("doc").agg(renamed))
     discard(outlined)
     texts = docs.select(doc_key(), F.lit(0).alias("start"), "text")
-    return store(_segments(matching(texts, wanted, "doc", like=wanted)))
+    return store(_segments(matching(texts, wanted, "doc", like=wanted), window))
 
 
-def _segments(outlined: DataFrame) -> DataFrame:
+def _segments(outlined: DataFrame, window: int) -> DataFrame:
     """``doc, start, anchor, uses, text, digest`` of the segments that ``outlines`` marks."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-            rows = np.repeat(np.arange(len(part)), part["outlines"].value_lengths())
-            anchors, offsets, sizes, uses = map(np.asarray, part["outlines"].flatten().flatten())
-            texts = part["text"].to_pylist()
-            places = zip(rows.tolist(), offsets.tolist(), sizes.tolist())
-            segments = pa.array([texts[row][at : at + n] for row, at, n in places], pa.binary())
-            starts = part["start"].to_numpy()[rows] + offsets
-            placed = {"doc": part["doc"].take(rows), "start": starts}
-            yield pa.record_batch(placed | {"anchor": anchors, "uses": uses, "text": segments})
+        for batch in batches:
+            yield from (cut_segments(batch[rows], window) for rows in slices(batch["text"]))
 
     doc_type = outlined.schema["doc"].dataType.simpleString()
     return (
         outlined.select("doc", "start", F.col("text").cast("binary"), "outlines")
         .mapInArrow(cut, f"doc {doc_type}, start int, anchor long, uses int, text binary")
-        .withColumn("digest", F.unhex(F.sha2("text", 224)))
+        .withColumn("digest", _digest("text"))
     )
 
 
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 224))
+
+
 def _uncrowded(segments: DataFrame, window: int, crowd: int) -> tuple[DataFrame, DataFrame]:
     """Segments among which no anchor is crowded, and ``anchor, text, copies`` of the distinct."""
-    levels, settled = [segments], []
+    levels, settled, uses = [segments], [], F.sum("uses").alias("uses")
     for longer in (*_anchor_lengths(window)[1:], None):
-        uses = F.sum("uses").alias("uses")
         distinct = store(segments.groupBy("anchor", "text").agg(F.count("*").alias("copies"), uses))
         is_crowded = (F.count("*") > crowd) & F.lit(longer is not None)
         anchors = distinct.groupBy("anchor").agg(uses, is_crowded.alias("crowded"))
@@ -207,74 +147,89 @@ def _uncrowded(segments: DataFrame, window: int, crowd: int) -> tuple[DataFrame,
         if crowded.isEmpty():
             break
         again = lookup(segments, {"anchor": store(crowded)}, "left_semi")
-        segments = store(_segments(again.select("doc", "start", "text", _outlines(window, longer))))
-        levels.append(segments)
+        outlined = store(again.select("doc", "start", "text", _outlines(window, longer)))
+        levels.append(segments := store(_segments(outlined, window)))
     return reduce(DataFrame.union, levels), reduce(DataFrame.union, settled)
 
 
 def _covered_parts(distinct: DataFrame, window: int, layout: Layout) -> DataFrame:
-    """``digest, first, last``: the part of a segment that its repeated windows cover."""
+    """``digest, first, last``: the parts of a segment that its repeated windows cover."""
     strings = distinct.select("anchor", "text", F.expr("int(least(copies, 2)) AS copies"))
     n_bytes, longest = strings.selectExpr("sum(copies * length(text))", "max(length(text))").first()
     n_blocks = (n_bytes or 0) // layout.block_bytes + 1
     cores = distinct.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(n_blocks, 2 * cores), n_blocks // _BLOCKS_PER_TASK)
-
-    longest_first = "sort_array(collect_list(struct(length(text) AS size, text)), false)"
     blocks = (
         strings.withColumn("block", F.pmod(F.xxhash64("anchor"), n_blocks))
         .repartition(n_tasks, "block")
-        .selectExpr("block", "explode(array_repeat(text, copies)) AS text")
         .groupBy("block")
-        .agg(F.expr(longest_first).alias("strings"))
-        .selectExpr(
-            "transform(strings.text, text -> unhex(sha2(text, 224))) AS digests",
-            "strings.size AS sizes",
-            "strings.text AS unread",
-            *(f"binary('') AS {name}" for name in _STATE),
+        .agg(F.expr("flatten(collect_list(array_repeat(text, copies))) AS texts"))
+        .select(
+            "texts",
+            F.transform("texts", _digest).alias("digests"),
+            F.transform("texts", lambda text: F.length(text)).alias("sizes"),
+            F.lit(b"").alias("state"),
         )
     )
-    for column in range((longest or 0) - layout.columns_per_pass, 0, -layout.columns_per_pass):
-        before = blocks
-        blocks = store(before.mapInArrow(partial(_advance, down_to=column), before.schema))
+    width = max(n for n in range(1, layout.symbol_bytes + 1) if window % n == 0)
+    step = layout.columns_per_pass
+    for column in range((longest or 0) // width - step, 0, -step):
+        before, advance = blocks, partial(_advance, window=window, width=width, down_to=column)
+        blocks = store(before.mapInArrow(advance, before.schema))
         discard(before)
-    return blocks.mapInArrow(partial(_finish, window=window), "digest binary, first int, last int")
+    finish = partial(_finish, window=window, width=width)
+    return blocks.mapInArrow(finish, "digest binary, first int, last int")
+
 
+class _Block:
+    """The segments of a block as strings of wide symbols, and their construction so far.
+
+    ``bounds`` and ``starts`` place the segments and the strings in the block's bytes.
+    """
 
-def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Schema]]:
+    def __init__(self, row: dict, window: int, width: int):
+        self.bounds = bounds_of(row["sizes"])
+        n_readings = np.minimum(np.diff(self.bounds) - window + 1, width)
+        starts = ranges(self.bounds[:-1], n_readings)
+        lengths = (np.repeat(self.bounds[1:], n_readings) - starts) // width
+        longest_first = np.argsort(-lengths, kind="stable")
+        self.starts, lengths = starts[longest_first], lengths[longest_first]
+        if row["state"]:
+            self.construction = Construction.from_bytes(row["state"])
+        else:
+            symbols = wide_symbols(np.frombuffer(b"".join(row["texts"]), np.uint8), width)
+            places = self.starts[:, None] + width * np.arange(lengths[0])
+            self.construction = Construction.begin(symbols.take(places, mode="clip"), lengths)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Schema]]:
     for batch in batches:
-        for row in range(len(batch)):
-            yield batch.slice(row, 1).to_pylist()[0], batch.schema
-
-
-def _transform(block: dict, down_to: int) -> PartialTransform:
-    """The transform of a block after its unread columns down to ``down_to`` are inserted."""
-    transform = PartialTransform.from_bytes(*(block[name] for name in _STATE))
-    data, bounds = bytes_of(pa.array(block["unread"], pa.binary()))
-    starts, sizes = bounds[:-1], np.diff(bounds)
-    for column in reversed(range(down_to, sizes[0])):
-        transform.prepend(data[starts[sizes > column] + column])
-    return transform
-
-
-def _advance(batches: Iterator[pa.RecordBatch], down_to: int) -> Iterator[pa.RecordBatch]:
-    for block, schema in _each_block(batches):
-        state = _transform(block, down_to).to_bytes()
-        unread = [text[:down_to] for text in block["unread"]]
-        yield pa.RecordBatch.from_pylist([block | state | {"unread": unread}], schema)
-
-
-def _finish(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """All windows of a segment overlap, so its first and last repeated one tell what they cover."""
-    for block, _ in _each_block(batches):
-        repeats = _transform(block, 0).longest_repeats(np.array(block["sizes"])) >= window
-        firsts = repeats.argmax(axis=1)
-        lasts = repeats.shape[1] - 1 - repeats[:, ::-1].argmax(axis=1) + window
-        rows = {block["digests"][row]: row for row in np.flatnonzero(repeats.any(axis=1))}
+        yield from ((batch.slice(n, 1).to_pylist()[0], batch.schema) for n in range(len(batch)))
+
+
+def _advance(
+    batches: Iterator[pa.RecordBatch], window: int, width: int, down_to: int
+) -> Iterator[pa.RecordBatch]:
+    for row, schema in _rows(batches):
+        construction = _Block(row, window, width).construction
+        construction.advance(down_to)
+        row |= {"texts": [], "state": construction.to_bytes()}
+        yield pa.RecordBatch.from_pylist([row], schema)
+
+
+def _finish(batches: Iterator[pa.RecordBatch], window: int, width: int) -> Iterator[pa.RecordBatch]:
+    for row, _ in _rows(batches):
+        block = _Block(row, window, width)
+        block.construction.advance()
+        strings, columns = np.nonzero(block.construction.longest_repeats() >= window // width)
+        repeated = np.sort(block.starts[strings] + width * columns)
+        segments = owners_of(repeated, block.bounds)
+        offsets = (repeated - block.bounds[segments]).astype(np.int32)
+        begins_run = (np.diff(segments, prepend=-1) > 0) | (np.diff(repeated, prepend=0) > window)
         yield pa.record_batch(
             {
-                "digest": pa.array(list(rows), pa.binary()),
-                "first": firsts[list(rows.values())].astype(np.int32),
-                "last": lasts[list(rows.values())].astype(np.int32),
+                "digest": pa.array(row["digests"]).take(segments[begins_run]),
+                "first": offsets[begins_run],
+                "last": offsets[np.roll(begins_run, -1)] + window,
             }
         )

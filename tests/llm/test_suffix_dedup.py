@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starweave.llm import jobs
-from starweave.llm.bwt import PartialTransform
+from starweave.llm.bwt import Construction
 from starweave.llm.suffix_dedup import Layout, remove_repeated_bytes
 from tests.llm.corpora import documents, has_its_extras, odd_rows, prose, same_rows, sample_texts
 from tests.runs import runs_of
@@ -33,15 +33,16 @@ def by_counting_windows(rows, size):
 @given(st.lists(st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=9), min_size=1))
 def test_the_transform_equals_sorting_all_suffixes(strings):
     strings = sorted(map(bytes, strings), key=len, reverse=True)
-    transform = PartialTransform.from_bytes(b"", b"", b"")
-    for column in reversed(range(len(strings[0]))):
-        transform = PartialTransform.from_bytes(**transform.to_bytes())
-        transform.prepend(np.array([x[column] for x in strings if len(x) > column], np.uint8))
+    padded = np.array([[*string.ljust(len(strings[0]))] for string in strings], np.uint8)
+    transform = Construction.begin(padded, np.array([*map(len, strings)]))
+    for column in (20, 6, 3, 0):
+        transform = Construction.from_bytes(transform.to_bytes())
+        transform.advance(column)
 
     rows = sorted((x[at:], n, at) for n, x in enumerate(strings) for at in range(len(x) + 1))
     common = [0, *(len(commonprefix([a[0], b[0]])) for a, b in zip(rows, rows[1:]))]
     assert transform.common.tolist() == common
-    repeats = transform.longest_repeats(np.array([*map(len, strings)]))
+    repeats = transform.longest_repeats()
     for row, (suffix, n, at) in enumerate(rows):
         assert transform.symbols[row] == strings[n][at - 1] if at else transform.fronts[n] == row
         assert not suffix or repeats[n, at] == max(common[row : row + 2])
@@ -49,7 +50,10 @@ def test_the_transform_equals_sorting_all_suffixes(strings):
 
 @pytest.mark.parametrize(
     "size, layout, either_path",
-    [(200, Layout(), "small"), (30, Layout(2000, crowd=3, columns_per_pass=20), "large")],
+    [
+        (200, Layout(), "small"),
+        (30, Layout(2000, crowd=3, symbol_bytes=4, columns_per_pass=150), "large"),
+    ],
     indirect=["either_path"],
 )
 def test_exactly_the_bytes_of_repeated_windows_go(spark, either_path, size, layout):
