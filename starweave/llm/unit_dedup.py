@@ -43,7 +43,7 @@ class Units:
 
     kind: str = "line"
     min_sentence: int | None = 30
-    min_run: int = 100
+    min_run: int = 150
 
     def __post_init__(self) -> None:
         if self.kind not in UNIT_ENDS:
