@@ -82,7 +82,8 @@ def with_notes(docs: DataFrame, notes: DataFrame, name: str) -> DataFrame:
     """Add the column ``name`` from a stored table of :func:`doc_key` and one value; else null."""
     key = unused_name(docs, f"{name}_key")
     notes = notes.toDF(key, name)
-    possible, others = _sift(docs.drop(name).withColumn(key, doc_key()), notes, key)
+    keyed = docs.drop(name).withColumn(key, doc_key())
+    possible, others = (keyed, None) if fits_broadcast(notes) else _sift(keyed, notes, key)
     noted = possible.join(notes, key, "left")
     if others is not None:
         noted = noted.unionByName(others, allowMissingColumns=True)
@@ -92,10 +93,10 @@ def with_notes(docs: DataFrame, notes: DataFrame, name: str) -> DataFrame:
 def _sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows whose key may be in the table, and those that need not be shuffled to find out.
 
-    A sieve of the table's keys is broadcast. It is left out where the table itself is small enough
-    to broadcast, or so large that most rows would pass.
+    A sieve of the table's keys is broadcast, unless they are so many that most rows would pass.
     """
-    if fits_broadcast(table) or (n_keys := table.count()) > MAX_SIEVE_ROWS * _MOST_KEYS_PER_ROW:
+    n_keys = table.count()
+    if n_keys > MAX_SIEVE_ROWS * _MOST_KEYS_PER_ROW:
         return rows, None
     n_rows = min(n_keys // _USUAL_KEYS_PER_ROW + 1, MAX_SIEVE_ROWS)
     digest, row, words = (unused_name(rows, f"sieve_{x}") for x in ("digest", "row", "words"))
@@ -107,5 +108,6 @@ def _sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataF
     by_row = table.select(F.xxhash64(key).alias(digest)).groupBy(own_row.alias(row))
     sieve = F.broadcast(store(by_row.agg(F.array(*sums).alias(words))))
     tested = rows.withColumn(digest, F.xxhash64(key)).join(sieve, own_row == F.col(row), "left")
-    passes = F.col(words)[own_word].bitwiseAND(own_bits).eqNullSafe(own_bits)
-    return tuple(tested.where(side).drop(digest, row, words) for side in (passes, ~passes))
+    passes = F.col(words)[own_word].bitwiseAND(own_bits) == own_bits
+    sides = passes, ~passes | passes.isNull()
+    return tuple(tested.where(side).drop(digest, row, words) for side in sides)
