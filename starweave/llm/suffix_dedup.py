@@ -54,7 +54,7 @@ class Layout:
     """
 
     block_bytes: int = 1 << 16
-    crowd: int = 4000
+    crowd: int = 500
     symbol_bytes: int = 32
     columns_per_pass: int = 32
 
