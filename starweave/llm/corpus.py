@@ -67,6 +67,11 @@ def recurring(rows: DataFrame, key: str) -> DataFrame:
     return store(rows.groupBy(key).count().where("count > 1").select(key))
 
 
+def sieved(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in a stored table, and usually few others; nothing is shuffled."""
+    return _sift(rows, table, key)[0]
+
+
 def matching(
     rows: DataFrame, table: DataFrame, key: str, like: DataFrame | None = None
 ) -> DataFrame:
@@ -74,8 +79,7 @@ def matching(
 
     ``like`` has the same hot keys as ``rows``; give it where ``rows`` is costly to compute.
     """
-    possible, _ = _sift(rows, table, key)
-    return lookup(possible, {key: table}, like=rows if like is None else like)
+    return lookup(sieved(rows, table, key), {key: table}, like=rows if like is None else like)
 
 
 def with_notes(docs: DataFrame, notes: DataFrame, name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A text is cut where a rolling hash says so, and its recipe is the ordered list of its chunks'
 identifiers. An identifier is a fingerprint and a variant number: chunks that share a fingerprint
 are compared byte by byte, and get different numbers if they differ. So equal recipes prove equal
-texts. Only chunks whose fingerprint recurs are ever moved, and never a whole document.
+texts. Chunks whose fingerprint cannot recur are sieved out, and no whole document ever moves.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.llm.batches import bytes_of, per_text, window_hashes
-from starweave.llm.corpus import doc_key, matching, recurring, store
+from starweave.llm.corpus import doc_key, matching, recurring, sieved, store
 from starweave.operators.skew import lookup
 from starweave.sources.scratch import frees_intermediates
 
@@ -113,7 +113,7 @@ def chunk_recipes(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
         .selectExpr("doc", "posexplode(chunks) AS (position, chunk)")
         .select("doc", "position", "chunk.*")
     )
-    suspects = matching(chunks, recurring(fingerprints, "fingerprint"), "fingerprint", fingerprints)
+    suspects = sieved(chunks, recurring(fingerprints, "fingerprint"), "fingerprint")
 
     identifier = "struct(fingerprint, coalesce(variants[position], 0) AS variant)"
     return outlines.join(_variants(store(suspects)), "doc", "left").selectExpr(
