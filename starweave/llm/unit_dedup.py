@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.llm.batches import per_text, records
-from starweave.llm.corpus import doc_key, matching, recurring, store, with_notes
+from starweave.llm.corpus import doc_key, recurring, sieved, store, with_notes
 from starweave.llm.spans import Span, cut_out
 from starweave.operators.skew import lookup
 from starweave.sources.scratch import frees_intermediates
@@ -118,7 +118,7 @@ def repeated_units(
     hashed = store(docs.select(doc_key(), ranked, digests.alias("units")))
     everything = hashed.select("doc", "rank", F.inline("units"))
 
-    suspects = matching(everything, recurring(everything, "high"), "high")
+    suspects = sieved(everything, recurring(everything, "high"), "high")
     suspects = store(suspects.selectExpr("struct(high, low) digest", "rank", "doc", "start", "end"))
     firsts = suspects.groupBy("digest").agg(F.expr("min(struct(rank, doc, start)) AS first"))
     return (
