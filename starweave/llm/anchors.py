@@ -50,7 +50,7 @@ def outline_segments(texts: pa.Array, window: int, anchor_length: int) -> pa.Arr
 
 
 def cut_segments(outlined: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """From rows of ``doc, start, text`` and sorted ``outlines`` to a row for each segment.
+    """From rows of ``doc, text`` and sorted ``outlines`` to a row for each segment.
 
     Neighbours with the same anchor are joined, which spares repeating the bytes where they overlap.
     """
@@ -67,7 +67,7 @@ def cut_segments(outlined: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "doc": outlined["doc"].take(rows),
-            "start": outlined["start"].to_numpy()[rows] + offsets,
+            "start": offsets,
             "anchor": anchors[firsts],
             "uses": np.add.reduceat(uses, firsts, dtype=np.int32),
             "text": pa.array([texts[row][start:end] for row, start, end in places], pa.binary()),

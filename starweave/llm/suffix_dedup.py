@@ -8,8 +8,8 @@ each symbol of its longest document, so the windows are first dealt into small c
    nowhere else cannot repeat, and its bytes never move.
 2. The others are dealt into blocks by their anchors. Each distinct segment goes there at most
    twice, since a third copy tells nothing new.
-3. An anchor with too many distinct segments is cut anew by longer substrings, at last by whole
-   windows. No block grows with the corpus, and equal windows still meet.
+3. If an anchor has too many distinct segments, those are cut anew by longer substrings, at last by
+   whole windows. No block grows with the corpus, and equal windows still meet.
 4. Each block's transform and common prefixes are built one column of symbols at a time. A pass
    reads the blocks in sequence from the shared folder, adds some columns, and writes them back.
 
@@ -40,6 +40,7 @@ _SLICE_BYTES = 1 << 17
 _BLOCKS_PER_TASK = 128
 # Anchors with at most so many uses are pooled by the stretch of 2 ** 13 bytes where they first are.
 _RARE_USES, _STRETCH_BITS = 8, 13
+_COPIES = "array_repeat(text, int(least(copies, 2)))"
 
 
 @dataclass(frozen=True)
@@ -79,12 +80,20 @@ def repeated_bytes(docs: DataFrame, min_length: int = 200, layout: Layout = Layo
     """``doc, start, end``: overlapping byte ranges that together cover all repeated windows."""
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
-    segments, distinct = _uncrowded(_suspects(docs, min_length), min_length, layout.crowd)
+    levels, distinct = _uncrowded(_suspects(docs, min_length), min_length, layout.crowd)
     covered = store(_covered_parts(distinct, min_length, layout))
-    placed = segments.select("doc", "start", "digest")
-    return lookup(placed, {"digest": covered}).selectExpr(
-        "doc", "start + first AS start", "start + last AS end"
-    )
+    for segments in reversed(levels[1:]):
+        # Ranges that start less than a window apart overlap, and so merge into one.
+        nearby = _placed(segments, covered).groupBy("doc", F.expr(f"start DIV {min_length}"))
+        merged = nearby.agg(F.min("start").alias("first"), F.max("end").alias("last"))
+        covered = store(covered.union(merged.select("doc", "first", "last")))
+    return _placed(levels[0], covered)
+
+
+def _placed(segments: DataFrame, covered: DataFrame) -> DataFrame:
+    """The covered parts of segments as ranges of what the segments were cut from."""
+    found = lookup(segments.select("doc", "start", "digest"), {"digest": covered})
+    return found.selectExpr("doc", "start + first AS start", "start + last AS end")
 
 
 def _anchor_lengths(window: int) -> tuple[int, ...]:
@@ -111,7 +120,7 @@ def _suspects(docs: DataFrame, window: int) -> DataFrame:
     renamed = F.expr("sort_array(collect_set(struct(offset, size, name AS anchor, uses))) outlines")
     wanted = store(matching(outlines, store(names), "anchor").groupBy("doc").agg(renamed))
     discard(outlined)
-    texts = docs.select(doc_key(), F.lit(0).alias("start"), "text")
+    texts = docs.select(doc_key(), "text")
     return store(_segments(matching(texts, wanted, "doc", like=wanted), window))
 
 
@@ -124,7 +133,7 @@ def _segments(outlined: DataFrame, window: int) -> DataFrame:
 
     doc_type = outlined.schema["doc"].dataType.simpleString()
     return (
-        outlined.select("doc", "start", F.col("text").cast("binary"), "outlines")
+        outlined.select("doc", F.col("text").cast("binary"), "outlines")
         .mapInArrow(cut, f"doc {doc_type}, start int, anchor long, uses int, text binary")
         .withColumn("digest", _digest("text"))
     )
@@ -134,8 +143,11 @@ def _digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(text, 224))
 
 
-def _uncrowded(segments: DataFrame, window: int, crowd: int) -> tuple[DataFrame, DataFrame]:
-    """Segments among which no anchor is crowded, and ``anchor, text, copies`` of the distinct."""
+def _uncrowded(segments: DataFrame, window: int, crowd: int) -> tuple[list[DataFrame], DataFrame]:
+    """Each level of segments, and ``anchor, text, copies`` of the distinct ones without a crowd.
+
+    The documents of a later level are the crowded segments of the one before, named by digest.
+    """
     levels, settled, uses = [segments], [], F.sum("uses").alias("uses")
     for longer in (*_anchor_lengths(window)[1:], None):
         distinct = store(segments.groupBy("anchor", "text").agg(F.count("*").alias("copies"), uses))
@@ -146,24 +158,25 @@ def _uncrowded(segments: DataFrame, window: int, crowd: int) -> tuple[DataFrame,
         crowded = unfit.where("crowded")
         if crowded.isEmpty():
             break
-        again = lookup(segments, {"anchor": store(crowded)}, "left_semi")
-        outlined = store(again.select("doc", "start", "text", _outlines(window, longer)))
+        again = lookup(distinct, {"anchor": store(crowded)}, "left_semi")
+        again = again.select(_digest("text").alias("doc"), F.expr(f"explode({_COPIES}) AS text"))
+        outlined = store(again.select("doc", "text", _outlines(window, longer)))
         levels.append(segments := store(_segments(outlined, window)))
-    return reduce(DataFrame.union, levels), reduce(DataFrame.union, settled)
+    return levels, reduce(DataFrame.union, settled)
 
 
 def _covered_parts(distinct: DataFrame, window: int, layout: Layout) -> DataFrame:
     """``digest, first, last``: the parts of a segment that its repeated windows cover."""
-    strings = distinct.select("anchor", "text", F.expr("int(least(copies, 2)) AS copies"))
-    n_bytes, longest = strings.selectExpr("sum(copies * length(text))", "max(length(text))").first()
+    sizes = distinct.selectExpr("sum(least(copies, 2) * length(text))", "max(length(text))")
+    n_bytes, longest = sizes.first()
     n_blocks = (n_bytes or 0) // layout.block_bytes + 1
     cores = distinct.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(n_blocks, 2 * cores), n_blocks // _BLOCKS_PER_TASK)
     blocks = (
-        strings.withColumn("block", F.pmod(F.xxhash64("anchor"), n_blocks))
+        distinct.withColumn("block", F.pmod(F.xxhash64("anchor"), n_blocks))
         .repartition(n_tasks, "block")
         .groupBy("block")
-        .agg(F.expr("flatten(collect_list(array_repeat(text, copies))) AS texts"))
+        .agg(F.expr(f"flatten(collect_list({_COPIES})) AS texts"))
         .select(
             "texts",
             F.transform("texts", _digest).alias("digests"),
