@@ -11,7 +11,6 @@ is scanned against it, so no text is shuffled to find the leaks.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 

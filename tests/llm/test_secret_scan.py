@@ -16,7 +16,7 @@ from starweave.llm.corpus import store
 from starweave.llm.randomness import ENCODINGS, not_rejected, with_p_values
 from starweave.llm.secret_scan import find_secrets
 from starweave.llm.spans import redact
-from tests.llm.corpora import documents, has_its_extras, odd_rows, prose, same_rows, sample_texts
+from tests.llm.corpora import documents, has_its_extras, odd_rows, same_rows, sample_texts
 from tests.runs import runs_of
 
 NAMES = "(?ai)(password|passwd|secret|token|api_?key)"
