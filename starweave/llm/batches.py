@@ -29,13 +29,20 @@ def per_text(
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         parts = slices(columns[0], slice_bytes)
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        results = [function(*(column[part] for column in columns)) for part in parts]
+        release_memory()
+        return pa.concat_arrays(results)
 
     # Keeps Spark from copying the call into filters, which would run it twice.
     udf = F.arrow_udf(in_slices, returns).asNondeterministic()
     return udf(F.coalesce(text, F.lit("")), *more)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow's allocator has kept, which a worker would hold even when idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def share(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast an object with its code. A worker loads it once and keeps it between tasks."""
     return spark.sparkContext.broadcast(_WithCode(value))

@@ -139,11 +139,11 @@ class _Index:
                     owners.append(row)
         self._item_ids = items["item_id"].combine_chunks().take(np.array(owners, np.int64))
         self._tables = [_Table(passages, matching) for passages in by_size.values()]
-        self._memo = WordMemo(self._encode)
+        self._memo = WordMemo()
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the ``item_id`` and ``edits`` of the passages that it contains."""
-        numbers, bounds = encode_by_word(texts, self._memo)
+        numbers, bounds = encode_by_word(texts, self._encode, self._memo)
         # Unknown words after each text keep its windows from reaching into the next.
         gap, sizes = 2 * self._matching.max_words, np.diff(bounds)
         starts = bounds + gap * np.arange(len(bounds))

@@ -9,8 +9,7 @@ distinct words of the corpus with their counts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.batches import per_text, share, slices
+from starweave.llm.batches import per_text, release_memory, share, slices
 from starweave.llm.corpus import store, unused_name
 from starweave.llm.lattice import Lattice, Vocabulary
 from starweave.llm.words import WordMemo, split_words
@@ -43,11 +42,13 @@ class LanguageModel:
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    _memo: WordMemo = field(default_factory=WordMemo, init=False, repr=False)
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row for each text, with its log likelihood in each language."""
         words = split_words(texts)
-        scores = self._memo(words.distinct).flatten().to_numpy().reshape(len(words.distinct), -1)
+        scores = self._memo.values(self._word_scores, words.distinct).flatten()
+        scores = scores.to_numpy().reshape(len(words.distinct), -1)
         sums = [np.add.reduceat(own.take(words.codes), words.bounds[:-1]) for own in scores.T]
         return np.column_stack(sums)
 
@@ -70,10 +71,6 @@ class LanguageModel:
         uses = shares * words["n"].to_numpy()[lattice.words]
         return np.bincount(cells, uses, self.log_probabilities.size)
 
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._word_scores)
-
     def _word_scores(self, words: pa.Array) -> pa.Array:
         words, scores = pc.utf8_lower(words), np.empty((len(words), len(self.languages)))
         for part in slices(words, _LATTICE_BYTES // len(self.languages)):
@@ -157,6 +154,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = words.group_by("word", use_threads=False).aggregate([("n", "sum")])
             columns = {"lang": pa.repeat(lang, len(words)), "word": words[0], "n": words[1]}
             yield from pa.table(columns).filter(pc.not_equal(words[0], "")).to_batches()
+        release_memory()
 
 
 def _expectation(words: DataFrame, model: LanguageModel) -> np.ndarray:

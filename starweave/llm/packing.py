@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -61,21 +60,17 @@ class Encoding:
     def __init__(self, file: str, end_id: int, by_word: bool = False):
         self.end_id = end_id
         self._tokenizer = Tokenizer.from_file(file)
-        self._by_word = by_word
+        self._memo = WordMemo() if by_word else None
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, without special tokens."""
         for part in slices(texts, _ENCODED_BYTES):
-            if self._by_word:
-                ids, bounds = encode_by_word(texts[part], self._memo)
+            if self._memo:
+                ids, bounds = encode_by_word(texts[part], self._tokenize, self._memo)
                 yield from np.split(ids, bounds[1:-1])
             else:
                 yield from (ids.values.to_numpy() for ids in self._tokenize(texts[part]))
 
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._tokenize)
-
     def _tokenize(self, texts: pa.Array) -> pa.Array:
         encode = self._tokenizer.encode
         ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]

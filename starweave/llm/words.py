@@ -34,17 +34,19 @@ def split_words(texts: pa.Array) -> Words:
 
 
 class WordMemo:
-    """A function from words to values that remembers its results, up to :data:`MEMO_BYTES`.
+    """The results of one function from words to values, up to :data:`MEMO_BYTES`.
 
-    Nothing is ever evicted, because the frequent words are among the first to come.
+    Nothing is ever evicted, because the frequent words are among the first to come. The function
+    is not kept: it is a method of the memo's owner, and that cycle would delay freeing them both.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
-        self._compute = compute
-        self._words = pa.array([""])
-        self._values = compute(self._words)
+    def __init__(self):
+        self._words, self._values = pa.array([""]), None
 
-    def __call__(self, distinct: pa.Array) -> pa.Array:
+    def values(self, compute: Callable[[pa.Array], pa.Array], distinct: pa.Array) -> pa.Array:
+        """``compute(distinct)``, worked out only for the words that are not remembered."""
+        if self._values is None:
+            self._values = compute(self._words)
         # Arrow builds a hash table of the second argument, so that has to be the short one.
         asked_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         rows = np.full(len(distinct), -1)
@@ -53,16 +55,16 @@ class WordMemo:
         values = self._values
         if len(new):
             rows[rows < 0] = len(values) + np.arange(len(new))
-            values = pa.concat_arrays([values, self._compute(new)])
+            values = pa.concat_arrays([values, compute(new)])
             if self._words.nbytes + new.nbytes + values.nbytes <= MEMO_BYTES:
                 self._words, self._values = pa.concat_arrays([self._words, new]), values
         return values.take(rows)
 
 
 def encode_by_word(
-    texts: pa.Array, encode: Callable[[pa.Array], pa.Array]
+    texts: pa.Array, encode: Callable[[pa.Array], pa.Array], memo: WordMemo
 ) -> tuple[np.ndarray, np.ndarray]:
     """Join the lists of numbers that ``encode`` gives the words; also returns the texts' bounds."""
     words = split_words(texts)
-    encoded = encode(words.distinct).take(words.codes)
+    encoded = memo.values(encode, words.distinct).take(words.codes)
     return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.bounds].astype(np.int64)
