@@ -39,19 +39,20 @@ def drop_repeated_lines(
     repeats = repeated_lines(docs, max_edits, min_length)
     notes = store(repeats.groupBy("doc").agg(F.sort_array(F.collect_list("line_no")).alias("nos")))
     removed = report_as or unused_name(docs, "removed")
-    noted = with_notes(docs, notes, removed)
-    lines = unused_name(noted, "lines")
-    is_touched = F.col(removed).isNotNull()
 
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    shortened = F.array_join(F.transform(kept, lambda line_no: F.col(lines)[line_no]), "\n")
-    result = noted.withColumn(lines, F.when(is_touched, F.split("text", "\n"))).withColumns(
+    def shortened(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
+
+    # As the argument of a lambda the text is split once, and not again for each line.
+    text = F.transform(F.array(F.split("text", "\n")), shortened)[0]
+    result = with_notes(docs, notes, removed).withColumns(
         {
-            "text": F.when(is_touched, shortened).otherwise(F.col("text")),
+            "text": F.when(F.isnull(removed), F.col("text")).otherwise(text),
             removed: F.coalesce(removed, F.array()),
         }
     )
-    return result.drop(lines) if report_as else result.drop(lines, removed)
+    return result if report_as else result.drop(removed)
 
 
 @frees_intermediates

@@ -49,6 +49,13 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, corpus):
     assert [row.text for row in rows if row.doc_id == 2] == [prose(2, 200, "de")]
 
 
+def test_a_text_of_very_many_lines_is_shortened_in_linear_time(spark, tmp_path):
+    text = "the same long line\nshort\n" * 50_000
+    docs = read_documents(spark, write_corpus(tmp_path, [(1, text, "en")]))
+    (row,) = corpus_pipeline.strip_repeated_lines(spark, docs, str(tmp_path)).collect()
+    assert row.text == "the same long line\n" + "short\n" * 50_000
+
+
 def test_the_run_packs_what_all_stages_kept(spark, corpus):
     pieces = corpus_pipeline.run(spark, corpus).collect()
     same_rows((piece[:1] for piece in pieces if piece.start == 0), zip([1, 2, 3, None, 5]))
