@@ -144,9 +144,9 @@ class _Index:
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the ``item_id`` and ``edits`` of the passages that it contains."""
         numbers, bounds = encode_by_word(texts, self._encode, self._memo)
-        # Unknown words after each text keep its windows from reaching into the next.
+        # Unknown words around each text make its windows independent of its neighbours.
         gap, sizes = 2 * self._matching.max_words, np.diff(bounds)
-        starts = bounds + gap * np.arange(len(bounds))
+        starts = bounds + gap * np.arange(1, len(bounds) + 1)
         words = np.full(starts[-1], _UNKNOWN_WORD, np.uint32)
         words[ranges(starts[:-1], sizes)] = numbers
 
@@ -158,7 +158,7 @@ class _Index:
             for row, passage, first, last in zip(
                 *extents.aggregate([("at", "min"), ("at", "max")]).to_pydict().values()
             ):
-                if row < len(texts):
+                if 0 <= row < len(texts):
                     start = max(first - table.reach, starts[row])
                     end = min(last + 2 * table.reach, starts[row] + sizes[row])
                     edits = closest_match(self._passages[passage], words[start:end])
