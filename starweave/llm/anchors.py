@@ -21,8 +21,6 @@ from starweave.llm.batches import (
 OUTLINES = "array<struct<offset: int, size: int, anchor: long, uses: int>>"
 
 _WINDOWS_AT_A_TIME = 1 << 19
-# Segments are joined only if they start in the same stretch of so many bytes.
-_JOINED_BYTES = 1 << 10
 
 
 def outline_segments(texts: pa.Array, window: int, anchor_length: int) -> pa.Array:
@@ -49,16 +47,17 @@ def outline_segments(texts: pa.Array, window: int, anchor_length: int) -> pa.Arr
     )
 
 
-def cut_segments(outlined: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def cut_segments(outlined: pa.RecordBatch, window: int, reach: int) -> pa.RecordBatch:
     """From rows of ``doc, text`` and sorted ``outlines`` to a row for each segment.
 
-    Neighbours with the same anchor are joined, which spares repeating the bytes where they overlap.
+    Neighbours with the same anchor are joined if they start in the same stretch of ``reach`` bytes.
+    That spares repeating the bytes where they overlap.
     """
     rows = np.repeat(np.arange(len(outlined)), outlined["outlines"].value_lengths())
     offsets, sizes, anchors, uses = map(np.asarray, outlined["outlines"].flatten().flatten())
     ends = offsets + sizes
     goes_on = offsets[1:] == ends[:-1] - window + 1
-    for values in (rows, anchors, offsets // _JOINED_BYTES):
+    for values in (rows, anchors, offsets // reach):
         goes_on &= values[1:] == values[:-1]
     firsts = np.flatnonzero(np.append(True, ~goes_on))
     rows, offsets, ends = rows[firsts], offsets[firsts], np.maximum.reduceat(ends, firsts)

@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ from starweave.operators.skew import lookup
 from starweave.sources.scratch import discard, frees_intermediates
 
 _SLICE_BYTES = 1 << 17
+_JOINED_BYTES = 1 << 10
 _BLOCKS_PER_TASK = 128
 # Anchors with at most so many uses are pooled by the stretch of 2 ** 13 bytes where they first are.
 _RARE_USES, _STRETCH_BITS = 8, 13
@@ -121,15 +123,15 @@ def _suspects(docs: DataFrame, window: int) -> DataFrame:
     wanted = store(matching(outlines, store(names), "anchor").groupBy("doc").agg(renamed))
     discard(outlined)
     texts = docs.select(doc_key(), "text")
-    return store(_segments(matching(texts, wanted, "doc", like=wanted), window))
+    return store(_segments(matching(texts, wanted, "doc", like=wanted), window, _JOINED_BYTES))
 
 
-def _segments(outlined: DataFrame, window: int) -> DataFrame:
+def _segments(outlined: DataFrame, window: int, reach: int = 1) -> DataFrame:
     """``doc, start, anchor, uses, text, digest`` of the segments that ``outlines`` marks."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (cut_segments(batch[rows], window) for rows in slices(batch["text"]))
+            yield from (cut_segments(batch[rows], window, reach) for rows in slices(batch["text"]))
 
     doc_type = outlined.schema["doc"].dataType.simpleString()
     return (
@@ -236,6 +238,8 @@ def _finish(batches: Iterator[pa.RecordBatch], window: int, width: int) -> Itera
         block.construction.advance()
         strings, columns = np.nonzero(block.construction.longest_repeats() >= window // width)
         repeated = np.sort(block.starts[strings] + width * columns)
+        is_first_copy = np.array([a != b for a, b in pairwise([None, *row["digests"]])])
+        repeated = repeated[np.repeat(is_first_copy, row["sizes"])[repeated]]
         segments = owners_of(repeated, block.bounds)
         offsets = (repeated - block.bounds[segments]).astype(np.int32)
         begins_run = (np.diff(segments, prepend=-1) > 0) | (np.diff(repeated, prepend=0) > window)

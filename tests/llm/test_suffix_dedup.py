@@ -62,6 +62,7 @@ def test_exactly_the_bytes_of_repeated_windows_go(spark, either_path, size, layo
     rows += [(1, f"<{exact}>"), (2, f"[{exact}]"), (3, f"<{short}>"), (4, f"[{short}]")]
     rows += [(5, "a" * size), (6, "b" * (size + 1)), (7, "xyz" * 30_000), (8, prose(8, 90_000))]
     rows += [(9, prose(8, 90_000)[400_000:530_000])]
+    rows += [(100 + n, f"{n}{'-=' * (size // 2 + n)}{n}") for n in range(9)]
     rows += [(50, f"é{short}"), (51, f"©{short}"), (52, exact[:9]), (53, exact[9:]), *odd_rows()]
     result = remove_repeated_bytes(documents(spark, rows), size, layout).collect()
     found = ((row.doc_id, bytes(row.kept), tuple(map(tuple, row.removed))) for row in result)
