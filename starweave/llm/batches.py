@@ -28,9 +28,10 @@ def per_text(
     """The column of ``function(texts, *more)``, which is given empty texts in place of nulls."""
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        parts = slices(columns[0], slice_bytes)
-        results = [function(*(column[part] for column in columns)) for part in parts]
-        release_memory()
+        results = []
+        for part in slices(columns[0], slice_bytes):
+            results.append(function(*(column[part] for column in columns)))
+            release_memory()
         return pa.concat_arrays(results)
 
     # Keeps Spark from copying the call into filters, which would run it twice.

@@ -29,8 +29,8 @@ MAX_LANGUAGES = 500
 
 _COUNTED_BYTES = 8 << 20
 # Texts and words are taken in slices of so many bytes, divided by the number of languages.
-_SCORED_BYTES = 16 << 20
-_LATTICE_BYTES = 1 << 19
+_SCORED_BYTES = 12 << 20
+_LATTICE_BYTES = 1 << 18
 _SMOOTHING = 0.01
 
 

@@ -11,6 +11,7 @@ is the only shuffle. It mixes the sources, and makes the result independent of t
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starweave.llm.batches import share, slices
+from starweave.llm.batches import release_memory, share, slices
 from starweave.llm.words import WordMemo, encode_by_word
 
 # A pool holds about so many bytes of text, or so many examples if that is less.
@@ -70,11 +71,14 @@ class Encoding:
                 yield from np.split(ids, bounds[1:-1])
             else:
                 yield from (ids.values.to_numpy() for ids in self._tokenize(texts[part]))
+            release_memory()
 
     def _tokenize(self, texts: pa.Array) -> pa.Array:
-        encode = self._tokenizer.encode
-        ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.uint32()))
+        ids, bounds = array("I"), array("i", [0])
+        for text in texts.to_pylist():
+            ids.fromlist(self._tokenizer.encode(text, add_special_tokens=False).ids)
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids))
 
 
 def pack(

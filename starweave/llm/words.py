@@ -13,6 +13,8 @@ from starweave.llm.batches import bounds_of
 
 MEMO_BYTES = 48 << 20
 
+_WORDS_PER_PART = 1 << 15
+
 
 class Words(NamedTuple):
     """Text ``i`` consists of the words ``distinct[codes[bounds[i] : bounds[i + 1]]]``."""
@@ -41,24 +43,29 @@ class WordMemo:
     """
 
     def __init__(self):
-        self._words, self._values = pa.array([""]), None
+        self._words: list[pa.Array] = []
+        self._values: list[pa.Array] = []
 
     def values(self, compute: Callable[[pa.Array], pa.Array], distinct: pa.Array) -> pa.Array:
         """``compute(distinct)``, worked out only for the words that are not remembered."""
-        if self._values is None:
-            self._values = compute(self._words)
         # Arrow builds a hash table of the second argument, so that has to be the short one.
-        asked_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        rows = np.full(len(distinct), -1)
-        rows[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
-        new = distinct.filter(rows < 0)
-        values = self._values
-        if len(new):
-            rows[rows < 0] = len(values) + np.arange(len(new))
-            values = pa.concat_arrays([values, compute(new)])
-            if self._words.nbytes + new.nbytes + values.nbytes <= MEMO_BYTES:
-                self._words, self._values = pa.concat_arrays([self._words, new]), values
-        return values.take(rows)
+        asked_at = pc.index_in(pa.chunked_array(self._words, pa.string()), distinct)
+        places, parts = asked_at.drop_null().to_numpy(), []
+        if len(places):
+            parts += pa.chunked_array(self._values).filter(asked_at.is_valid()).chunks
+        missing = np.delete(np.arange(len(distinct)), places)
+        if len(missing):
+            parts.append(compute(new := distinct.take(missing)))
+            self._remember(new, parts[-1])
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate([places, missing])))
+
+    def _remember(self, words: pa.Array, values: pa.Array) -> None:
+        """Parts stay apart, so that growing never takes twice the memory; small ones are joined."""
+        if sum(part.nbytes for part in (*self._words, *self._values, words, values)) > MEMO_BYTES:
+            return
+        for parts, part in ((self._words, words), (self._values, values)):
+            is_small = parts and len(parts[-1]) < _WORDS_PER_PART
+            parts.append(pa.concat_arrays([parts.pop(), part]) if is_small else part)
 
 
 def encode_by_word(
