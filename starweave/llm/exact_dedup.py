@@ -108,10 +108,12 @@ def chunk_recipes(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
     content = per_text(
         chunker.contents, "array<struct<fingerprint: long, data: binary>>", slice_bytes=_SLICE_BYTES
     )
+    # The key is copied into the array, or else Spark would hash the text again for every chunk.
+    keyed = F.arrays_zip(F.array_repeat("doc", F.size("chunks")).alias("doc"), "chunks")
     chunks = (
         docs.select(doc_key(), content.alias("chunks"))
-        .selectExpr("doc", "posexplode(chunks) AS (position, chunk)")
-        .select("doc", "position", "chunk.*")
+        .select(F.posexplode(keyed).alias("position", "keyed"))
+        .select("keyed.doc", "position", "keyed.chunks.*")
     )
     suspects = sieved(chunks, recurring(fingerprints, "fingerprint"), "fingerprint")
 

@@ -83,7 +83,8 @@ def _lines(docs: DataFrame, min_length: int) -> DataFrame:
     """``place, line, size`` of the lines that are long enough."""
     stripped = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     return (
-        docs.select(doc_key(), F.posexplode(stripped).alias("line_no", "line"))
+        docs.select(doc_key(), "text")
+        .select("doc", F.posexplode(stripped).alias("line_no", "line"))
         .selectExpr("struct(doc, line_no) AS place", "line", "length(line) AS size")
         .where(F.col("size") >= min_length)
     )
