@@ -120,7 +120,11 @@ def _in_shared_context(gaps: DataFrame) -> DataFrame:
 
 
 def _blocks(suspects: DataFrame) -> DataFrame:
-    """Cut each half of ``n`` characters into ``sqrt(n)`` gaps, with their text as ``core``."""
+    """Cut each half into gaps, with their text as ``core``.
+
+    A gap costs a pass over the line, and its variants a pass over its core each. The cube root of
+    the half's width balances the two.
+    """
     names = ("surplus", "head", "tail")
     halves = F.array(*(F.struct(*(x.alias(n) for x, n in zip(gap, names))) for gap in _halves()))
     return (
@@ -128,7 +132,7 @@ def _blocks(suspects: DataFrame) -> DataFrame:
         .withColumn("gap", halves[F.col("half")])
         .select("place", "line", "size", "gap.*")
         .withColumn("width", F.expr("bigint(size - surplus - head - tail)"))
-        .withColumn("n_blocks", F.expr("greatest(int(sqrt(width)), 1)"))
+        .withColumn("n_blocks", F.expr("greatest(int(least(2 * cbrt(width), width)), 1)"))
         .withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
         .withColumns(
             {
