@@ -2,7 +2,8 @@
 
 Items and item-sized windows of a document are hashed by :mod:`starweave.llm.cgk`. Where they
 collide, the exact edit distance decides. A window starts at every word; it is spared the hashing
-only if it has too few of the items' word pairs to be within the allowed edits of any.
+only if it has too few of the items' n-grams to be within the allowed edits of any. To catch
+a document that quotes only part of an item, overlapping excerpts can be sought in the same way.
 
 The benchmark is taken in blocks of bounded size. Each block's index is broadcast and the corpus
 is scanned against it, so no text is shuffled to find the leaks.
@@ -11,6 +12,7 @@ is scanned against it, so no text is shuffled to find the leaks.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.batches import bounds_of, owners_of, per_text, ranges, records, share
+from starweave.llm.batches import (
+    bounds_of,
+    owners_of,
+    per_text,
+    ranges,
+    records,
+    share,
+    window_hashes,
+    window_minima,
+)
 from starweave.llm.cgk import PADDING, Walks, closest_match
 from starweave.llm.corpus import doc_key, store, unused_name, with_notes
 from starweave.llm.words import WordMemo, encode_by_word
@@ -30,8 +41,10 @@ from starweave.sources.scratch import frees_intermediates
 BLOCK_BYTES = 4 << 20
 
 _UNKNOWN_WORD = PADDING + 1
-_PAIR_BITS = 20
+# N-grams are hashed to at least so many slots for each word of a block.
+_SLOTS_PER_WORD = 10
 _KEYS_AT_A_TIME = 1 << 16
+_WORDS_AT_A_TIME = 1 << 17
 _SLICE_BYTES = 4 << 20
 _SIZE_STEP = 1.2
 
@@ -46,6 +59,8 @@ class Matching:
             found more surely, and verbatim ones always.
         min_words: shorter items turn up by chance, and are not looked for.
         max_words: longer items are cut into equal passages, each of which counts as the item.
+        excerpt_words: a stretch of so many of an item's words counts as the item too, with its
+            own share of edits. At the usual rate, 16 catches any quote of 13 words in a row.
         samples: positions of the embedding in one hash. More give fewer false candidates from a
             large benchmark, and need more repetitions.
     """
@@ -54,23 +69,35 @@ class Matching:
     recall: float = 0.99
     min_words: int = 5
     max_words: int = 64
+    excerpt_words: int | None = None
     samples: int = 3
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_rate < 0.5 and 1 <= self.min_words <= self.max_words // 2):
             raise ValueError("edit_rate must be below 0.5, and min_words at most half of max_words")
+        if self.excerpt_words not in (None, *range(self.min_words, self.max_words // 2 + 1)):
+            raise ValueError("excerpt_words must be between min_words and half of max_words")
 
     def edits(self, n_words: int) -> int:
         """The edits allowed in a passage of so many words."""
         return int(n_words * self.edit_rate + 1e-9)
 
+    def excerpts(self, n_words: int) -> list[slice]:
+        """An item's excerpts. They lie so close that a quote between two is in reach of one."""
+        size = self.excerpt_words
+        if size is None or n_words <= size:
+            return []
+        starts = [*range(0, n_words - size, self.edits(size) + 1), n_words - size]
+        return [slice(start, start + size) for start in starts]
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add ``leaks``: the ``item_id`` and word ``edits`` of each item in a row's text, by item.
 
     ``benchmark`` has ``item_id`` and ``text``. Null and empty texts on either side match nothing.
-    Repeated items count once, and repeated rows each get the same leaks.
+    Repeated items count once, and repeated rows each get the same leaks. Where only an excerpt is
+    quoted, the words that are left out count among the edits.
     """
     noted = with_notes(docs, _leaks_by_document(docs, benchmark, matching), "leaks")
     return noted.withColumn("leaks", F.coalesce("leaks", F.array()))
@@ -124,21 +151,30 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class _Index:
-    """The passages of some items as numbered words, in one :class:`_Table` for each size."""
+    """Some items as numbered words: a :class:`_Table` for each size of passage, then excerpts."""
 
     def __init__(self, items: pa.Table, matching: Matching):
         self._matching = matching
         words, bounds = _words(items["text"].combine_chunks())
         self._vocabulary = words.unique().sort()
-        self._passages, owners, by_size = [], [], defaultdict(dict)
+        self._passages, owners, by_size, excerpts = [], [], defaultdict(list), []
         for row, item in enumerate(np.split(self._numbers(words), bounds[1:-1])):
-            if len(item) >= matching.min_words:
-                for passage in np.array_split(item, -(-len(item) // matching.max_words)):
-                    by_size[np.log(len(passage)) // np.log(_SIZE_STEP)][len(owners)] = passage
-                    self._passages.append(passage)
-                    owners.append(row)
+            if len(item) < matching.min_words:
+                continue
+            passage_at = []
+            for passage in np.array_split(item, -(-len(item) // matching.max_words)):
+                by_size[np.log(len(passage)) // np.log(_SIZE_STEP)].append((len(owners), passage))
+                passage_at += [len(owners)] * len(passage)
+                self._passages.append(passage)
+                owners.append(row)
+            excerpts += [(passage_at[x.start], item[x]) for x in matching.excerpts(len(item))]
         self._item_ids = items["item_id"].combine_chunks().take(np.array(owners, np.int64))
-        self._tables = [_Table(passages, matching) for passages in by_size.values()]
+        self._tables = [_Table(own, matching) for own in (*by_size.values(), excerpts) if own]
+        self._slot_bits = (_SLOTS_PER_WORD * (len(words) + 1)).bit_length()
+        self._tables_with_gram = np.zeros(1 << self._slot_bits, np.uint16)
+        for number, table in enumerate(self._tables):
+            _, slots = self._grams(table.sought.ravel(), table.gram_words)
+            self._tables_with_gram[slots] |= _table_bit(number)
         self._memo = WordMemo()
 
     def leaks(self, texts: pa.Array) -> pa.Array:
@@ -150,22 +186,47 @@ class _Index:
         words = np.full(starts[-1], _UNKNOWN_WORD, np.uint32)
         words[ranges(starts[:-1], sizes)] = numbers
 
-        found, pairs = [], _pair_slots(words)
-        for table in self._tables:
-            passages, windows = table.collisions(words, pairs)
-            met = {"row": owners_of(windows + gap // 2, starts), "passage": passages, "at": windows}
-            extents = pa.table(met).group_by(["row", "passage"], use_threads=False)
-            for row, passage, first, last in zip(
+        found: dict[tuple[int, int], int] = {}
+        for row, passage, sought, start, end in self._candidates(words, starts - gap // 2):
+            if (row, passage) in found:
+                continue
+            text = numbers[bounds[row] : bounds[row + 1]]
+            edits = closest_match(sought, text[max(start - starts[row], 0) : end - starts[row]])
+            if edits <= self._matching.edits(len(sought)):
+                whole = self._passages[passage]
+                is_whole = len(sought) == len(whole)
+                found[row, passage] = edits if is_whole else closest_match(whole, text)
+        entries = sorted((*leak, edits) for leak, edits in found.items())
+        rows, passages, edits = np.array(entries, np.int64).reshape(-1, 3).T
+        return records(rows, len(texts), item_id=self._item_ids.take(passages), edits=edits)
+
+    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """``row, passage, sought, start, end``: where a passage or an excerpt of it may lie."""
+        shared = {n: self._shared_grams(words, n) for n in {x.gram_words for x in self._tables}}
+        for number, table in enumerate(self._tables):
+            places, holders = shared[table.gram_words]
+            entries, windows = table.collisions(words, places[holders & _table_bit(number) > 0])
+            met = {"row": owners_of(windows, bounds), "entry": entries, "at": windows}
+            extents = pa.table(met).group_by(["row", "entry"], use_threads=False)
+            for row, entry, first, last in zip(
                 *extents.aggregate([("at", "min"), ("at", "max")]).to_pydict().values()
             ):
-                if 0 <= row < len(texts):
-                    start = max(first - table.reach, starts[row])
-                    end = min(last + 2 * table.reach, starts[row] + sizes[row])
-                    edits = closest_match(self._passages[passage], words[start:end])
-                    if edits <= self._matching.edits(len(self._passages[passage])):
-                        found.append((row, passage, edits))
-        rows, passages, edits = np.array(sorted(found), np.int64).reshape(-1, 3).T
-        return records(rows, len(texts), item_id=self._item_ids.take(passages), edits=edits)
+                if 0 <= row < len(bounds) - 1:
+                    sought = table.sought[entry, : table.sizes[entry]]
+                    stretch = first - table.reach, last + 2 * table.reach
+                    yield row, table.passages[entry], sought, *stretch
+
+    def _shared_grams(self, words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the n-grams start that some table may hold, and the bits of those tables."""
+        places, slots = self._grams(words, length)
+        holders = self._tables_with_gram.take(slots)
+        return places[holders > 0], holders[holders > 0]
+
+    def _grams(self, words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where so many known words in a row start, and their hashes."""
+        places = np.flatnonzero(window_minima(words, length) > _UNKNOWN_WORD)
+        hashes = window_hashes(words, length)[places]
+        return places, (hashes >> (64 - self._slot_bits)).astype(np.intp)
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         words, bounds = _words(texts)
@@ -177,44 +238,76 @@ class _Index:
 
 
 class _Table:
-    """The hashes of passages that are so close in size that they can share windows."""
-
-    def __init__(self, passages: dict[int, np.ndarray], matching: Matching):
-        sizes = {len(passage) for passage in passages.values()}
-        self._size, longest = min(sizes), max(sizes)
-        self.reach = longest + matching.edits(longest)
-        # Each edit spoils at most two pairs of neighbouring words.
-        self._least_pairs = min(size - 1 - 2 * matching.edits(size) for size in sizes)
-        self._has_pair = np.zeros(1 << _PAIR_BITS, bool)
-        self._has_pair[np.concatenate([*map(_pair_slots, passages.values())])] = True
-
-        plan = longest, matching.edits(longest), matching.samples, matching.recall, matching.seed
+    """The hashes of word sequences that are so close in size that they can share windows.
+
+    Each entry is a padded row of ``sought``, whose match counts for one of the ``passages``.
+    """
+
+    def __init__(self, entries: list[tuple[int, np.ndarray]], matching: Matching):
+        passages, sequences = zip(*entries)
+        self.passages, self.sizes = np.array(passages), np.array([*map(len, sequences)])
+        sizes = np.unique(self.sizes).tolist()
+        self._size, longest = sizes[0], sizes[-1]
+        self._edits = matching.edits(longest)
+        self.reach = longest + self._edits
+        self.sought = np.full((len(entries), longest + 1), PADDING, np.uint32)
+        self.sought[np.arange(longest + 1) < self.sizes[:, None]] = np.concatenate(sequences)
+
+        def unspoilt(length: int) -> int:
+            """An edit spoils at most as many n-grams as each has words."""
+            return min(size + 1 - length * (matching.edits(size) + 1) for size in sizes)
+
+        self.gram_words = 3 if unspoilt(3) > 1 else 2 if unspoilt(2) > 0 else 1
+        self._least_grams = unspoilt(self.gram_words)
+
+        plan = longest, self._edits, matching.samples, matching.recall, matching.seed
         self._walks = Walks.for_recall(self._size, *plan)
-        keys = self._walks.keys(np.stack([words[: self._size] for words in passages.values()]))
+        keys = self._walks.keys(self.sought[:, : self._size])
         order = np.argsort(keys, axis=None)
         self._keys = keys.take(order)
-        self._owners = np.array([*passages], np.int32)[order % len(passages)]
-
-    def collisions(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Two rows: passages, and the starts of the windows that share a hash with them."""
-        known = np.zeros(len(words), np.int32)
-        np.cumsum(self._has_pair.take(pairs), dtype=np.int32, out=known[1:])
-        in_reach = known[self.reach - 1 :] - known[: len(known) - self.reach + 1]
-        starts = np.flatnonzero(in_reach >= self._least_pairs)
-
-        met = [np.zeros(0, np.int64)]
-        at_a_time = max(_KEYS_AT_A_TIME // self._walks.repetitions, 1)
-        for some in (starts[n : n + at_a_time] for n in range(0, len(starts), at_a_time)):
+        self._owners = (order % len(entries)).astype(np.int32)
+
+    def collisions(self, words: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Two rows: entries, and the starts of windows that share a hash and most words with them.
+
+        ``grams`` is where the n-grams start that an entry may hold, in ascending order.
+        """
+        starts, met = self._crowded_windows(grams), [np.zeros((2, 0), np.int64)]
+        starts = starts[(starts >= self._edits) & (starts <= len(words) - self.reach)]
+        for some in _in_parts(starts, _KEYS_AT_A_TIME // self._walks.repetitions):
             keys = self._walks.keys(words[some[:, None] + np.arange(self._size)]).ravel()
             firsts = np.searchsorted(self._keys[:-1], keys)
             hits = np.flatnonzero(self._keys[firsts] == keys)
             counts = np.searchsorted(self._keys, keys[hits], side="right") - firsts[hits]
             owners = self._owners[ranges(firsts[hits], counts)].astype(np.int64)
-            met.append(np.unique(owners * len(words) + np.repeat(some[hits % len(some)], counts)))
-        return np.stack(np.divmod(np.concatenate(met), len(words)))
-
-
-def _pair_slots(words: np.ndarray) -> np.ndarray:
-    """A hash of each two neighbouring words."""
-    mixed = (words[:-1] * np.uint32(0x85EBCA6B) + words[1:]) * np.uint32(0x9E3779B1)
-    return (mixed >> (32 - _PAIR_BITS)).astype(np.intp)
+            pairs = np.unique(owners * len(words) + np.repeat(some[hits % len(some)], counts))
+            for part in _in_parts(pairs, _WORDS_AT_A_TIME // self.reach):
+                candidates = np.stack(np.divmod(part, len(words)))
+                met.append(candidates[:, self._lacks_few_words(words, *candidates)])
+        return np.hstack(met)
+
+    def _crowded_windows(self, grams: np.ndarray) -> np.ndarray:
+        """The starts that have enough of these n-grams within reach."""
+        lasts = grams[self._least_grams - 1 :]
+        latest = grams[: len(lasts)]
+        earliest = np.maximum(lasts + self.gram_words - self.reach, np.append(0, latest + 1)[:-1])
+        return ranges(earliest, np.maximum(latest + 1 - earliest, 0))
+
+    def _lacks_few_words(
+        self, words: np.ndarray, entries: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """Each word of an entry that is nowhere around its window takes an edit."""
+        sought = self.sought[entries].T.copy()
+        is_lacking = sought != PADDING
+        for offset in range(-self._edits, self.reach):
+            is_lacking &= sought != words[starts + offset]
+        return is_lacking.sum(axis=0) <= self._edits
+
+
+def _in_parts(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[n : n + size] for n in range(0, len(values), size))
+
+
+def _table_bit(number: int) -> np.uint16:
+    """A table's mark on its n-grams. Tables that share one only let more windows be hashed."""
+    return np.uint16(1 << number % 16)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starweave.llm import pii_patterns, secret_scan
 from starweave.llm.corpus import read_benchmark, read_documents, tokenizer_file
-from starweave.llm.decontamination import find_leaks
+from starweave.llm.decontamination import Matching, find_leaks
 from starweave.llm.exact_dedup import group_exact_duplicates
 from starweave.llm.language import identify_languages, train_language_model
 from starweave.llm.lattice import Vocabulary
@@ -23,6 +23,8 @@ from starweave.llm.unit_dedup import remove_repeated_units
 
 # In plain documents every token bears loss, and a cut costs only some context.
 DOCUMENT_LIMITS = Limits(tokens=4096, segments=256, loss_tokens=4096, min_cut=16)
+# Thirteen of an item's words in a row give it away, even if the rest was cut off.
+LEAK_MATCHING = Matching(excerpt_words=16)
 
 
 def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
@@ -108,9 +110,9 @@ def dedup_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each document whether it contains benchmark items, which, and how closely."""
-    found = find_leaks(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
-    return found.selectExpr(
+    """Say for each document which benchmark items it quotes, whole or in part, and how closely."""
+    docs, benchmark = read_documents(spark, data_dir), read_benchmark(spark, data_dir)
+    return find_leaks(docs, benchmark, LEAK_MATCHING).selectExpr(
         "doc_id",
         "size(leaks) > 0 AS contaminated",
         "bigint(size(leaks)) AS n_items",

@@ -4,12 +4,13 @@ import random
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starweave.llm import jobs
 from starweave.llm.cgk import Walks, closest_match
-from starweave.llm.decontamination import drop_contaminated, find_leaks
+from starweave.llm.decontamination import Matching, drop_contaminated, find_leaks
 from tests.llm.corpora import (
     documents,
     edit_distance,
@@ -68,6 +69,52 @@ def test_edited_items_are_found_at_the_target_recall_and_nothing_else(spark, mon
     assert found <= truth and len(found) >= 0.98 * len(truth) > 300
 
 
+def test_thirteen_words_of_an_item_give_it_away_and_ten_do_not(spark):
+    items = {size: words(prose(size, size)) for size in (17, 40, 64, 150)}
+    rows, quoted = odd_rows(), {}
+    for item_id, item in items.items():
+        for start in range(len(item) - 12):
+            for length in (13, 10):
+                doc_id, quote = len(rows), " ".join(item[start : start + length])
+                before, after = (prose(doc_id + n, doc_id % n * 9, "de") for n in (3, 5))
+                rows.append((doc_id, f"{before} {quote} {after}"))
+                quoted |= {doc_id: item_id} if length == 13 else {}
+    benchmark = benchmark_of(spark, [(n, " ".join(item)) for n, item in items.items()])
+    result = find_leaks(documents(spark, rows), benchmark, Matching(excerpt_words=16)).collect()
+    leaks = [(row, *leak) for row in result for leak in row.leaks]
+    assert {(row.doc_id, item_id) for row, item_id, _ in leaks} <= quoted.items()
+    assert len(leaks) >= 0.98 * len(quoted) > 200
+    for row, item_id, edits in leaks:
+        if item_id <= Matching.max_words:
+            assert edits == edit_distance(items[item_id], words(row.text), anywhere=True)
+
+
+@pytest.mark.parametrize("edit_rate", [0.0, 0.2, 0.45])
+def test_verbatim_items_of_every_size_are_always_found(spark, edit_rate):
+    items = [(n, prose(n, n, "ru")) for n in range(1, 21)]
+    rows = [(n, f"{prose(n, n % 2 * 9)} {item} {prose(-n, n % 3 * 9)}") for n, item in items]
+    matching = Matching(edit_rate, min_words=1, max_words=16, excerpt_words=8)
+    result = find_leaks(documents(spark, rows), benchmark_of(spark, items), matching).collect()
+    assert all((row.doc_id, 0) in row.leaks for row in result) and len(result) == len(rows)
+
+
+def test_a_large_benchmark_of_common_words_flags_only_its_own_items(spark):
+    draw = random.Random(1)
+    common, weights = [f"w{n}" for n in range(5000)], [1 / n for n in range(1, 5001)]
+    items = [(n, " ".join(draw.choices(common, weights, k=20 + n % 30))) for n in range(3000)]
+    clean = [(-n, " ".join(draw.choices(common, weights, k=400))) for n in range(1, 200)]
+    leaking = [(n, f"{clean[n][1]} {with_edits(item, 2, draw)}") for n, item in items[:30]]
+    docs, benchmark = documents(spark, clean + leaking), benchmark_of(spark, items)
+    kept = drop_contaminated(docs, benchmark, jobs.LEAK_MATCHING)
+    same_rows(kept.select("doc_id", "text").collect(), clean)
+
+
+@pytest.mark.parametrize("excerpt_words", [0, 4, 33])
+def test_excerpts_of_an_unusable_size_are_refused(excerpt_words):
+    with pytest.raises(ValueError):
+        Matching(excerpt_words=excerpt_words)
+
+
 def test_odd_items_and_odd_rows(spark, either_path):
     item, long_item, chinese = prose(1, 20), prose(2, 300), "春眠不觉晓处处闻啼鸟"
     items = [(1, item), (1, item), (2, long_item), (None, chinese)]
