@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starweave.llm.corpus import read_benchmark, read_documents, store, unused_name
 from starweave.llm.decontamination import drop_contaminated
-from starweave.llm.jobs import packed_pieces, standard_vocabulary
+from starweave.llm.jobs import LEAK_MATCHING, packed_pieces, standard_vocabulary
 from starweave.llm.language import keep_identified, train_language_model
 from starweave.llm.line_dedup import drop_repeated_lines
 from starweave.llm.simhash import drop_near_duplicates
@@ -49,8 +49,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the data folder's benchmark. Null texts stay."""
-    return drop_contaminated(docs, read_benchmark(spark, data_dir))
+    """Drop the documents that quote an item of the data folder's benchmark. Null texts stay.
+
+    Part of an item is enough, because line dedup may have removed the rest.
+    """
+    return drop_contaminated(docs, read_benchmark(spark, data_dir), LEAK_MATCHING)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
