@@ -56,6 +56,15 @@ def test_a_text_of_very_many_lines_is_shortened_in_linear_time(spark, tmp_path):
     assert row.text == "the same long line\n" + "short\n" * 50_000
 
 
+def test_an_item_that_line_dedup_cut_short_is_still_a_leak(spark, tmp_path):
+    question, answer = " ".join(ITEM.split()[:18]), " ".join(ITEM.split()[18:])
+    rows = [(1, f"{prose(1, 99)}\n{answer}", "en"), (2, f"{question}\n{answer}", "en")]
+    folder = write_corpus(tmp_path, rows)
+    shortened = corpus_pipeline.strip_repeated_lines(spark, read_documents(spark, folder), folder)
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, store(shortened), folder)
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_the_run_packs_what_all_stages_kept(spark, corpus):
     pieces = corpus_pipeline.run(spark, corpus).collect()
     same_rows((piece[:1] for piece in pieces if piece.start == 0), zip([1, 2, 3, None, 5]))
