@@ -7,6 +7,7 @@ with a long prompt is drawn to a sequence that is running out of loss, and the o
 
 Examples are dealt by hash into pools of bounded size, each tokenized and packed by one task. That
 is the only shuffle. It mixes the sources, and makes the result independent of the input's layout.
+The exception is an id on very many rows: these are numbered first, so that equal ones scatter too.
 """
 
 from __future__ import annotations
@@ -17,17 +18,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starweave.llm.batches import release_memory, share, slices
+from starweave.llm.corpus import store
 from starweave.llm.words import WordMemo, encode_by_word
+from starweave.operators.skew import lookup
+from starweave.sources.scratch import frees_intermediates
 
 # A pool holds about so many bytes of text, or so many examples if that is less.
 POOL_BYTES = 8 << 20
 POOL_EXAMPLES = 4096
 
+# So many equal rows may go to the same pool.
+_COPIES_TOGETHER = 16
 _ENCODED_BYTES = 4 << 20
 _PIECE_COLUMNS = ("start", "length", "loss_tokens", "sequence_id", "offset")
 
@@ -81,6 +87,7 @@ class Encoding:
         return pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids))
 
 
+@frees_intermediates
 def pack(
     examples: DataFrame, encoding: Encoding, limits: Limits = Limits(), prompt: Column | None = None
 ) -> DataFrame:
@@ -102,7 +109,7 @@ def pack(
     )
     n_rows, n_bytes = rows.selectExpr("count(*)", "sum(octet_length(prompt || text))").first()
     n_pools = max(n_rows // POOL_EXAMPLES, (n_bytes or 0) // POOL_BYTES) + 1
-    shared = share(examples.sparkSession, encoding)
+    rows, shared = _with_copy_numbers(rows), share(examples.sparkSession, encoding)
 
     def pack_pool(key: tuple, pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "prompt", "text")])
@@ -128,6 +135,22 @@ def pack(
     )
 
 
+def _with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Tell equal rows apart by ``copy``, if their id is on many rows. A null id counts as one id.
+
+    They are counted within their input partition, so no task sees more of them than it read.
+    """
+    keyed = rows.withColumn("key", F.xxhash64("doc_id"))
+    crowded = store(keyed.groupBy("key").count().where(F.col("count") > _COPIES_TOGETHER))
+    if crowded.isEmpty():
+        return rows
+    keyed = keyed.withColumn("part", F.spark_partition_id())
+    many, few = (lookup(keyed, {"key": crowded}, how) for how in ("left_semi", "left_anti"))
+    equal = Window.partitionBy("part", F.xxhash64(*rows.columns)).orderBy(*rows.columns)
+    numbered = many.withColumn("copy", F.struct("part", F.row_number().over(equal)))
+    return few.unionByName(numbered, allowMissingColumns=True).drop("key", "part")
+
+
 def place(sizes: np.ndarray, prompts: np.ndarray, limits: Limits) -> Iterator[tuple[int, ...]]:
     """``example, start, length, loss_tokens, sequence, offset`` of the pieces of one pool."""
     done = np.zeros(len(sizes), np.int64)

@@ -104,6 +104,17 @@ def test_odd_rows_are_packed_alike_in_any_layout(spark, encoding, ids_of, monkey
     assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
 
 
+def test_a_flood_of_equal_rows_is_scattered_over_the_pools(
+    spark, either_path, encoding, monkeypatch
+):
+    monkeypatch.setattr("starweave.llm.packing.POOL_EXAMPLES", 100)
+    rows = [(7, "again"), (None, None)] * 400 + [(n, prose(n, 3)) for n in range(10, 409)]
+    pieces = pack(documents(spark, rows), encoding).collect()
+    same_rows((piece[:1] for piece in pieces), (row[:1] for row in rows))
+    pool_sizes = np.bincount([piece.sequence_id % 12 for piece in pieces])
+    assert pool_sizes.max() < 150
+
+
 @runs_of(jobs.pack_documents, on=["sample"])
 def test_the_job_packs_all_documents_with_little_padding(run, ids_of):
     ids = {doc_id: [*ids_of(text), 2] for doc_id, text in sample_texts(run.site).items()}
