@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starweave.sources.store import Store, Version
+from starweave.sources.store import Draft, Store, Version
 
 BATCHES_PER_SNAPSHOT = 32
 _SNAPSHOT = "_snapshot"
@@ -44,14 +44,13 @@ class AppendTable:
 
     def write(self, rows: DataFrame, label: str, **facts: Any) -> None:
         """Add a batch, unless a batch with this label was added before."""
-        if not self.has(label):
-            self.append(rows, label, **facts)
+        history = self.store.versions()
+        if all(version.label != label for version in history):
+            self._extend(history, rows, label, facts)
 
     def append(self, rows: DataFrame, label: str, **facts: Any) -> None:
         """Add a batch, whatever the labels before it."""
-        self._commit(rows, label, facts)
-        if len(_since_snapshot(self.store.versions())) > BATCHES_PER_SNAPSHOT:
-            self._compact()
+        self._extend(self.store.versions(), rows, label, facts)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was before the last batch with the given label."""
@@ -71,12 +70,18 @@ class AppendTable:
             return spark.createDataFrame([], schema).limit(0)
         return spark.read.schema(schema).parquet(*(batch.table_path("rows") for batch in batches))
 
-    def _commit(self, rows: DataFrame, label: str, facts: dict[str, Any]) -> None:
-        draft = self.store.draft(label)
+    def _extend(
+        self, history: list[Version], rows: DataFrame, label: str, facts: dict[str, Any]
+    ) -> None:
+        added = self._commit(self.store.draft(label, history), rows, facts)
+        if len(_since_snapshot([*history, added])) > BATCHES_PER_SNAPSHOT:
+            self._compact()
+
+    def _commit(self, draft: Draft, rows: DataFrame, facts: dict[str, Any]) -> Version:
         columns = [F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema]
         number = F.lit(draft.version.number).cast("long").alias("_version")
         draft.write("rows", rows.select(*columns, number))
-        draft.commit(**facts)
+        return draft.commit(**facts)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -96,7 +101,7 @@ class _KeyedTable(AppendTable):
         self.values = [name for name in self.schema.names if name not in self.keys]
 
     def _compact(self) -> None:
-        self._commit(self.read(), _SNAPSHOT, self.facts)
+        self._commit(self.store.draft(_SNAPSHOT), self.read(), self.facts)
 
 
 class UpsertTable(_KeyedTable):

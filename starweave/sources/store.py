@@ -25,6 +25,7 @@ from starweave.sources.scratch import write_table
 
 _LABEL = r"[A-Za-z0-9_-]+"
 _MANIFEST_NAME = re.compile(rf"(\d+)-({_LABEL})\.json")
+_FOLDER_NAME = re.compile(rf"\d+-{_LABEL}-[0-9a-f]{{8}}")
 
 
 @dataclass(frozen=True)
@@ -45,12 +46,17 @@ class Store:
         found = [version for version in self.versions() if label in (None, version.label)]
         return found[-1] if found else None
 
-    def draft(self, label: str = "run") -> Draft:
-        """Begin the next version."""
+    def folders(self) -> list[str]:
+        """The folders of all versions, including those that were never committed."""
+        names = filter(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
+        return [f"{self.path}/{name}" for name in names]
+
+    def draft(self, label: str = "run", history: list[Version] | None = None) -> Draft:
+        """Begin the next version. A caller who has just listed the versions can pass them on."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold letters, digits, '-' and '_' only: {label!r}")
-        latest = self.latest()
-        return Draft(Version(self, latest.number + 1 if latest else 1, label))
+        history = self.versions() if history is None else history
+        return Draft(Version(self, history[-1].number + 1 if history else 1, label))
 
     def commit(self, tables: Mapping[str, DataFrame], label: str = "run", **facts: Any) -> Version:
         """Write ``tables`` and JSON-serialisable ``facts`` as the next version."""
@@ -82,9 +88,14 @@ class Version:
         """Figures and settings that were committed with the tables."""
         return self._manifest["facts"]
 
+    @property
+    def folder(self) -> str:
+        """The folder that holds the tables."""
+        return f"{self.store.path}/{self._manifest['folder']}"
+
     def table_path(self, name: str) -> str:
         """The Parquet folder of one table."""
-        return f"{self.store.path}/{self._manifest['folder']}/{name}"
+        return f"{self.folder}/{name}"
 
     def table(self, name: str) -> DataFrame:
         """Read one table."""
@@ -103,6 +114,7 @@ class Draft:
         self.version = version
         self._folder = f"{version.name}-{uuid.uuid4().hex[:8]}"
         self._schemas: dict[str, Any] = {}
+        self._own_paths = [f"{version.store.path}/{self._folder}"]
 
     def path(self, name: str) -> str:
         """The folder for a table, or for anything else that belongs to this version."""
@@ -122,4 +134,12 @@ class Draft:
         manifest = {"folder": self._folder, "facts": facts, "schemas": self._schemas}
         spark = self.version.store.spark
         files.publish_text(spark, self.version.manifest_path, json.dumps(manifest, indent=1))
+        self._own_paths.append(self.version.manifest_path)
         return self.version
+
+    def withdraw(self) -> None:
+        """Delete what this very draft wrote: its manifest, if it got so far, then its folder."""
+        while self._own_paths:
+            file_system, location = files.locate(self.version.store.spark, self._own_paths.pop())
+            if file_system.exists(location) and not file_system.delete(location, True):
+                raise OSError(f"could not delete {location}")
