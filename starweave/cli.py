@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starweave.operators.model import Settings
 from starweave.plans import (
     end_to_end,
+    erasure,
     evaluation,
     experiments,
     loading,
@@ -34,7 +35,7 @@ from starweave.streaming import jobs as streams
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(end_to_end, nightly, saved_unit, loading, preparation, structure, training),
+    *(end_to_end, nightly, saved_unit, erasure, loading, preparation, structure, training),
     *(evaluation, experiments, serving, similarity, streams),
 )
 

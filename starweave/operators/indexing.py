@@ -80,7 +80,7 @@ class StoredDictionary(AppendTable):
         """Number those ids of ``ratings`` that have no number yet; if none, write nothing."""
         before = self.facts
         unknown = count_ids(ratings).join(self.read(), ["side", "id"], "left_anti")
-        numbered, taken = _number_newcomers(unknown.withColumn("is_new", F.lit(True)), before)
+        numbered, taken = number_newcomers(unknown.withColumn("is_new", F.lit(True)), before)
         if taken != before:
             self.append(numbered.withColumn("batch", F.lit(label)), label, **taken)
 
@@ -97,11 +97,11 @@ class CountingDictionary(HighWaterTable):
 
     def write(self, rows: DataFrame, label: str, **facts: Any) -> None:
         """Number the new ids of a batch and update the counts of the others."""
-        numbered, taken = _number_newcomers(rows, self.facts)
+        numbered, taken = number_newcomers(rows, self.facts)
         super().write(numbered, label, **facts, **taken)
 
 
-def _number_newcomers(
+def number_newcomers(
     counts: DataFrame, facts: Mapping[str, Any]
 ) -> tuple[DataFrame, dict[str, int]]:
     """Add ``id_no`` where an id ``is_new``; also return how many numbers each side has then used.
