@@ -61,32 +61,34 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = MIN_LE
 
     Lines count from zero and are ordered by ``doc_id``, then by their number. The earlier line
     may be in the same document, and may itself be a repeat. White space at the ends of a line is
-    ignored, and lines of fewer than ``min_length`` characters take no part. Repeated rows are one
-    document delivered twice: they don't repeat each other's lines.
+    ignored, and blank lines take no part. An exact copy counts at any length; an edited one only
+    if both lines have ``min_length`` characters, since shorter ones are that close by chance.
+    Repeated rows are one document delivered twice: they don't repeat each other's lines.
     """
     if max_edits not in (0, 1) or min_length < 1:
         raise ValueError("max_edits must be 0 or 1, and min_length at least 1")
-    lines = _lines(docs, min_length)
+    lines, is_long = _lines(docs), F.col("size") >= min_length
 
     # The contexts of a line's halves cover all of it, and so they also stand for its text.
     contexts = {f"context_{n}": _context(*gap) for n, gap in enumerate(_halves())}
-    hashed = store(lines.withColumns(contexts).select("place", *contexts))
-    firsts = store(hashed.groupBy(*contexts).agg(F.min("place").alias("place")))
+    hashed = store(lines.withColumns(contexts).select("place", "size", *contexts))
+    firsts = store(hashed.groupBy("size", *contexts).agg(F.min("place").alias("place")))
     repeats = hashed.select("place").join(firsts.select("place"), "place", "left_anti")
     if max_edits:
-        halves = firsts.select("place", F.posexplode(F.array(*contexts)).alias("half", "context"))
-        repeats = repeats.union(_near_repeats(lines, halves))
+        each_half = F.posexplode(F.array(*contexts)).alias("half", "context")
+        halves = firsts.where(is_long).select("place", each_half)
+        repeats = repeats.union(_near_repeats(lines.where(is_long), halves))
     return repeats.select("place.*")
 
 
-def _lines(docs: DataFrame, min_length: int) -> DataFrame:
-    """``place, line, size`` of the lines that are long enough."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """``place, line, size`` of the lines that aren't blank."""
     stripped = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     return (
         docs.select(doc_key(), "text")
         .select("doc", F.posexplode(stripped).alias("line_no", "line"))
         .selectExpr("struct(doc, line_no) AS place", "line", "length(line) AS size")
-        .where(F.col("size") >= min_length)
+        .where("size > 0")
     )
 
 

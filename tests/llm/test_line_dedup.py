@@ -19,10 +19,11 @@ def without_repeats(rows, max_edits, min_length):
         kept = []
         for line in text.split("\n"):
             own = line.strip(" \t\r")
-            close = (x for x in earlier if abs(len(x) - len(own)) <= max_edits)
-            if len(own) < min_length or all(edit_distance(own, x) > max_edits for x in close):
+            long = (x for x in earlier if min(len(x), len(own)) >= min_length)
+            close = (x for x in long if abs(len(x) - len(own)) <= max_edits)
+            if own not in earlier and all(edit_distance(own, x) > max_edits for x in close):
                 kept.append(line)
-            earlier |= {own} if len(own) >= min_length else set()
+            earlier |= {own} if own else set()
         yield doc_id, "\n".join(kept)
 
 
@@ -42,6 +43,16 @@ def test_lines_within_the_bound_of_an_earlier_one_go(spark, either_path, max_edi
     same_rows(result.select("doc_id", "text").collect(), expected)
 
 
+def test_short_lines_go_as_exact_copies_only_and_blank_lines_stay(spark):
+    rows = [(1, "Top.\n\nx\n123456789\nabcdefghij\nx")]
+    rows += [(2, " Top.\r\n\n \nTip.\n1234567890\nabcdefghi")]
+    result = drop_repeated_lines(documents(spark, rows), report_as="gone").orderBy("doc_id")
+    assert [tuple(row) for row in result.select("text", "gone").collect()] == [
+        ("Top.\n\nx\n123456789\nabcdefghij", [5]),
+        ("\n \nTip.\n1234567890\nabcdefghi", [0]),
+    ]
+
+
 def test_an_edit_is_found_at_every_position_and_two_edits_are_not(spark):
     rows, expected = [], []
     for at in range(42):

@@ -50,10 +50,17 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, corpus):
 
 
 def test_a_text_of_very_many_lines_is_shortened_in_linear_time(spark, tmp_path):
-    text = "the same long line\nshort\n" * 50_000
+    text = "".join(f"the same long line\nshort\n{n}\n" for n in range(50_000))
     docs = read_documents(spark, write_corpus(tmp_path, [(1, text, "en")]))
     (row,) = corpus_pipeline.strip_repeated_lines(spark, docs, str(tmp_path)).collect()
-    assert row.text == "the same long line\n" + "short\n" * 50_000
+    assert row.text == "the same long line\nshort\n" + "".join(f"{n}\n" for n in range(50_000))
+
+
+def test_a_copy_with_a_short_line_leaves_no_stub(spark, tmp_path):
+    text = f"{prose(1, 40)}\nThe end.\n\n{prose(2, 40)}"
+    folder = write_corpus(tmp_path, [(1, text, "en"), (2, text, "en")])
+    kept = corpus_pipeline.strip_repeated_lines(spark, read_documents(spark, folder), folder)
+    same_rows(kept.select("doc_id", "text").collect(), [(1, text)])
 
 
 def test_an_item_that_line_dedup_cut_short_is_still_a_leak(spark, tmp_path):
