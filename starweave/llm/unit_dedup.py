@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -37,13 +38,14 @@ class Units:
         kind: ``line`` or ``paragraph``.
         min_sentence: a unit's sentences are hashed too, to find passages pasted into its middle.
             One of fewer characters than this is taken together with the next. None hashes none.
-        min_run: repeated units go only where so many of their characters stand together, with
-            nothing but white space between them. It protects short phrases that recur by chance.
+        min_run: sentences go only where so many repeated characters stand together, with nothing
+            but white space between them. It protects short phrases that recur by chance. A whole
+            line or paragraph goes at any length.
     """
 
     kind: str = "line"
     min_sentence: int | None = 30
-    min_run: int = 150
+    min_run: int = 30
 
     def __post_init__(self) -> None:
         if self.kind not in UNIT_ENDS:
@@ -72,14 +74,27 @@ class Units:
         return records(rows, len(texts), start=starts, end=ends, high=high, low=low)
 
     def long_runs(self, text: str, repeats: Iterable[Span]) -> list[Span]:
-        """Join disjoint, sorted repeats across white space, and keep the runs that are long."""
+        """Join disjoint, sorted repeats across white space, and keep what is long enough to go.
+
+        The whole lines or paragraphs in a run always are.
+        """
         runs: list[list[int]] = []
         for start, end in repeats:
             if runs and text[runs[-1][1] : start].isspace():
                 runs[-1][1:] = end, runs[-1][2] + end - start
             else:
                 runs.append([start, end, end - start])
-        return [(start, end) for start, end, repeated in runs if repeated >= self.min_run]
+
+        parts = _divide(text, 0, len(text), UNIT_ENDS[self.kind])
+        wholes = [(a, b) for a, b in parts if not text[a:b].isspace()]
+        starts, ends = [a for a, _ in wholes], [b for _, b in wholes]
+        chosen = []
+        for start, end, repeated in runs:
+            if repeated >= self.min_run:
+                chosen.append((start, end))
+            elif inside := wholes[bisect_left(starts, start) : bisect_right(ends, end)]:
+                chosen.append((inside[0][0], inside[-1][1]))
+        return chosen
 
 
 def normalise(unit: str) -> str:
@@ -91,16 +106,13 @@ def normalise(unit: str) -> str:
 def remove_repeated_units(
     docs: DataFrame, units: Units = Units(), rank: Column | None = None
 ) -> DataFrame:
-    """``docs`` with long runs of :func:`repeated_units` cut out of ``text``.
+    """``docs`` with :func:`repeated_units` cut out of ``text``, except for lone short sentences.
 
     Adds ``removed``, the ``start, end`` of each cut in code points of the original text. Every
     row stays, and a null text stays null.
     """
     by_document = repeated_units(docs, units, rank).groupBy("doc")
-    repeats = by_document.agg(
-        F.collect_set(F.struct("start", "end")).alias("spans"), F.expr("sum(end - start) AS size")
-    )
-    notes = store(repeats.where(F.col("size") >= units.min_run).drop("size"))
+    notes = store(by_document.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     return cut_out(with_notes(docs, notes, "removed"), "removed", choose=units.long_runs)
 
 

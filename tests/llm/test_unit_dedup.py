@@ -1,5 +1,6 @@
 """Repeated passages, by hand and against a sequential pass over the corpus."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from starweave.llm import jobs
@@ -32,6 +33,28 @@ def test_later_occurrences_go_and_their_offsets_are_kept(spark, either_path):
     assert all(map(has_its_extras, result))
 
 
+@pytest.mark.parametrize("units, end", [(Units(), "\n"), (Units("paragraph"), "\n\n")])
+def test_whole_units_go_however_short_but_a_short_sentence_stays(spark, units, end):
+    footer = "Sign up today to get our news in your mail each week."
+    first = end.join(["Top.", "", "x", footer])
+    rows, expected = [(0, first), (1, f"Top.{end}{end}x")], [(0, first), (1, "")]
+    for n in range(2, 30):
+        own = f"{prose(n, 12).replace('.', '')}. Yes.{end}"
+        rows.append((n, f"{footer}{end}{own}TOP.{end}{n}"))
+        expected.append((n, f"{own}{n}"))
+    result = remove_repeated_units(documents(spark, rows), units)
+    same_rows(result.select("doc_id", "text").collect(), expected)
+
+
+def test_by_default_a_passage_pasted_into_a_line_loses_its_whole_sentences(spark):
+    opening, closing = (prose(seed, 22).replace(".", "") for seed in (1, 2))
+    passage = f"{opening}. One fish swims up the cold stream. {closing}"
+    assert len(passage.split()) == 51
+    rows = [(1, f"First {passage} here."), (2, f"Then {passage} again.")]
+    result = remove_repeated_units(documents(spark, rows)).select("doc_id", "text")
+    same_rows(result.collect(), [rows[0], (2, f"Then {opening}. {closing} again.")])
+
+
 def test_the_best_ranked_paragraph_stays(spark):
     rows = [(1, "a\nb\n\nc"), (2, "d\n\nA b\n\nc"), (3, "a\n\nb")]
     repeats = repeated_units(documents(spark, rows), Units("paragraph", None), -F.col("doc_id"))
