@@ -91,7 +91,8 @@ def as_partners(table: DataFrame, side: Side) -> DataFrame:
 def matrix_for(ratings: DataFrame, settings: Settings, *extra_keys: str) -> StarMatrix:
     """The cheapest form of the ratings for a fit; ``extra_keys`` stay columns of its cells."""
     if settings.sweeps == 1 and not settings.implicit:
-        return StarMatrix(single_cells(ratings))
+        needed = ratings.select("user_id", "business_id", "stars", *extra_keys)
+        return StarMatrix(single_cells(needed).drop("stars"))
     return CachedStarMatrix(merged_cells(ratings, *extra_keys))
 
 

@@ -18,7 +18,7 @@ from starweave.functions.vectors import dot
 from starweave.operators.factorization import matrix_for, start_vector
 from starweave.operators.losses import StarLoss
 from starweave.operators.model import FactorModel, Settings
-from starweave.operators.skew import lookup_reading_once
+from starweave.operators.skew import lookup, lookup_reading_once
 from starweave.sides import Side
 from starweave.sources.scratch import materialize
 
@@ -56,14 +56,18 @@ class ModelFamily:
         table = self.users if side is Side.USER else self.businesses
         return table.select("id", F.explode("vectors").alias(VARIANT, "vector"))
 
-    def predict(self, ratings: DataFrame) -> DataFrame:
-        """Each rating with a ``variant`` and ``prediction`` for every model that can score it."""
+    def predict(self, ratings: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
+        """Each rating with a ``variant`` and ``prediction`` for every model that can score it.
+
+        ``like`` and the order of the joins are as in :meth:`FactorModel.predict`.
+        """
         tables = {
-            "user_id": self.users.toDF("user_id", "of_user"),
             "business_id": self.businesses.toDF("business_id", "of_business"),
+            "user_id": self.users.toDF("user_id", "of_user"),
         }
+        join = lookup_reading_once if like is None else partial(lookup, like=like)
         each_model = F.explode("of_user").alias(VARIANT, "vector")
-        known = lookup_reading_once(ratings, tables).select("*", each_model)
+        known = join(ratings, tables).select("*", each_model)
         score = dot(F.col("vector"), F.col("of_business")[F.col(VARIANT)], self.rank)
         scored = known.select(*ratings.columns, VARIANT, score.alias("prediction"))
         return scored.where("prediction IS NOT NULL")
@@ -100,7 +104,7 @@ def fit_family(
             each_model = F.explode("vectors").alias(VARIANT, "partner")
             return best_vectors(matrix.gather(packed, side).select("*", each_model), side)
 
-        started = _with_starts(matrix.gather(matrix.cells, Side.BUSINESS), variants, widest.rank)
+        started = _with_starts(matrix.layout(Side.BUSINESS), variants, widest.rank)
         businesses = best_vectors(started, Side.BUSINESS)
         for _ in range(widest.sweeps - 1):
             businesses = given(given(businesses, Side.USER), Side.BUSINESS)

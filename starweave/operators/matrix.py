@@ -5,8 +5,10 @@ A cell holds ``user_id``, ``business_id`` and the count ``n``, ``total`` and ``s
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.limits import fits_broadcast, task_count
@@ -33,17 +35,22 @@ class StarMatrix:
         self.cells = cells
         self._saltings: dict[Side, Salting] = {}
         self._counts: dict[Side, DataFrame] = {}
+        self._layouts: dict[Side, DataFrame] = {}
 
     def __enter__(self) -> StarMatrix:
         return self
 
     def __exit__(self, *_) -> None:
         """Release whatever was cached."""
+        for cells in self._layouts.values():
+            cells.unpersist()
 
     def join(self, side: Side, table: DataFrame) -> DataFrame:
         """The cells with the rows of ``table`` that have the same ``side.key``."""
         if fits_broadcast(table):
             return self.cells.join(F.broadcast(table), side.key)
+        if side in self._layouts:
+            return self._join_to_layout(side, table)
         return self._salting(side).join(self.cells, table)
 
     def learn_counts(self, side: Side, table: DataFrame) -> None:
@@ -53,7 +60,37 @@ class StarMatrix:
     def gather(self, cells: DataFrame, side: Side) -> DataFrame:
         """Bring each id's ``cells`` together in one task, or in several if the id is hot."""
         salting = self._salting(side)
-        return salting.spread(cells).repartition(task_count(self.cells), *salting.keys)
+        return salting.spread(cells).repartition(self._partitions, *salting.keys)
+
+    def layout(self, side: Side) -> DataFrame:
+        """All cells gathered by one side, and cached until the ``with`` block ends.
+
+        Later joins on that side find the cells in place.
+        """
+        if side not in self._layouts:
+            salting = self._salting(side)
+            self._layouts[side] = (
+                salting.spread(self.cells, by=self._piece_chooser(side))
+                .repartition(self._partitions, *salting.keys)
+                .sortWithinPartitions(*salting.keys)
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            )
+            # Spark plans around the partitioning of a cache only after the cache is filled.
+            self._layouts[side].count()
+        return self._layouts[side]
+
+    @cached_property
+    def _partitions(self) -> int:
+        return task_count(self.cells)
+
+    def _piece_chooser(self, side: Side) -> Column | None:
+        """Single cells may be copies of each other, which only their partition tells apart."""
+        return None
+
+    def _join_to_layout(self, side: Side, table: DataFrame) -> DataFrame:
+        salting = self._salting(side)
+        pieces = salting.replicate(table).repartition(self._partitions, *salting.keys)
+        return self.layout(side).join(pieces.hint("merge"), salting.keys).drop(SALT)
 
     def _salting(self, side: Side) -> Salting:
         if side not in self._saltings:
@@ -73,31 +110,13 @@ class CachedStarMatrix(StarMatrix):
 
     def __init__(self, cells: DataFrame):
         super().__init__(materialize(cells))
-        self._partitions = task_count(self.cells)
-        self._layouts: dict[Side, DataFrame] = {}
-
-    def __exit__(self, *_) -> None:
-        for cells in self._layouts.values():
-            cells.unpersist()
 
     def join(self, side: Side, table: DataFrame) -> DataFrame:
         if fits_broadcast(table):
             # What follows is a sum per id of the other side, which that side's layout keeps local.
             cells = self._layouts.get(side.other, self.cells)
             return cells.join(F.broadcast(table), side.key).drop(SALT)
-        salting = self._salting(side)
-        pieces = salting.replicate(table).repartition(self._partitions, *salting.keys)
-        return self._layout(side).join(pieces.hint("merge"), salting.keys).drop(SALT)
+        return self._join_to_layout(side, table)
 
-    def _layout(self, side: Side) -> DataFrame:
-        if side not in self._layouts:
-            salting = self._salting(side)
-            self._layouts[side] = (
-                salting.spread(self.cells, by=F.xxhash64(side.other.key))
-                .repartition(self._partitions, *salting.keys)
-                .sortWithinPartitions(*salting.keys)
-                .persist(StorageLevel.MEMORY_AND_DISK)
-            )
-            # Spark plans around the partitioning of a cache only after the cache is filled.
-            self._layouts[side].count()
-        return self._layouts[side]
+    def _piece_chooser(self, side: Side) -> Column:
+        return F.xxhash64(side.other.key)

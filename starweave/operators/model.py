@@ -98,9 +98,13 @@ class FactorModel:
             for side in Side
         }
         join = lookup_reading_once if like is None else partial(lookup, like=like)
-        known = join(ratings, tables, "left" if keep_cold else "inner")
+        # The first join's vectors cross the second one's shuffle. A business has more ratings than
+        # a user, so its vector comes in longer runs, which the shuffle compresses.
+        known = join(ratings, dict(reversed(tables.items())), "left" if keep_cold else "inner")
+        added = [name for table in tables.values() for name in table.columns]
+        names = dict.fromkeys(["business_id", "user_id", *ratings.columns, *added])
         score = dot(F.col("user_vector"), F.col("business_vector"), self.settings.rank)
-        return known.withColumn("prediction", score)
+        return known.select(*names).withColumn("prediction", score)
 
     def save(self, store: Store, label: str = "model", **facts: Any) -> Version:
         """Write the model as the store's next version."""

@@ -35,8 +35,8 @@ def merge_into(table: UpsertTable, incoming: DataFrame, label: str) -> DataFrame
     ``unchanged``. A rerun of the newest batch writes nothing and reports the same outcomes.
     """
     values, is_rerun = F.struct(*table.values), table.ends_with(label)
-    stored = table.read(label if is_rerun else None).select(*table.keys, values.alias("stored"))
-    joined = incoming.join(stored, table.keys, "left")
+    stored = table.read(label if is_rerun else None, needed=incoming.select(table.keys))
+    joined = incoming.join(stored.select(*table.keys, values.alias("stored")), table.keys, "left")
     compared = materialize(joined.withColumn("outcome", outcome(F.col("stored"), values)))
     if not is_rerun:
         table.append(compared.where("outcome != 'unchanged'"), label)

@@ -8,6 +8,9 @@ stored once, in packs, and a pack meets only the cells whose balls could beat on
 For the narrow vectors of a factor model that is a handful of cells, or none. Wide vectors without
 structure defeat any exact bound; for them cells and packs are made larger, and the work becomes
 evenly spread matrix products. Only ids and scores leave those, for a top-k reduction.
+
+Few items ever lead a list, so most exclusions change nothing. Where there are many, all queries are
+first searched without them, and only those that exclude some listed item are searched again.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from starweave.functions.draws import uniform
 from starweave.functions.vectors import norm
 from starweave.operators.ordering import ranged_running_totals, top_per_group
 from starweave.operators.skew import Salting, lookup
+from starweave.sieves import sift
 from starweave.sources.scratch import materialize, materialize_measured
 
 # How far an item must beat a query's k-th best to be worth looking at. The positive margin leaves
@@ -86,6 +90,21 @@ class VectorIndex:
         """
         if k < 1:
             raise ValueError(f"k must be positive, not {k}")
+        if excluded is None or limits.fits_broadcast(excluded):
+            return self._search(queries, k, excluded, margin)
+        found = materialize(self._search(queries, k, None, margin))
+        listed = materialize(found.selectExpr("explode(matches.id) AS match_id").distinct())
+        clashing = lookup(excluded, {"match_id": listed}, "left_semi").select("id").distinct()
+        clashing, measured = materialize_measured(clashing, n_queries=F.count("*"))
+        if not measured["n_queries"]:
+            return found
+        again = found.join(clashing, "id", "left_semi").select(queries.columns)
+        corrected = self._search(again, k, sift(excluded, clashing, "id")[0], margin)
+        return corrected.unionByName(found.join(clashing, "id", "left_anti"))
+
+    def _search(
+        self, queries: DataFrame, k: int, excluded: DataFrame | None, margin: float
+    ) -> DataFrame:
         ready = _with_group(limits.over_all_cores(queries)).withColumn("floor", F.lit(_NO_FLOOR))
         ready = _with_exclusions(ready, excluded, self._head)
         found = _with_matches(ready, self._blocks, _matches_type(self._head), k, margin)

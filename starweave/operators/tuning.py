@@ -83,7 +83,7 @@ def validate(train: DataFrame, held_out: DataFrame, candidates: Sequence[Setting
         if len(batch) == 1:
             errors[batch[0]] = measure(fit(train, batch[0]).predict(held_out))
         else:
-            scored = fit_family(train, batch).predict(held_out)
+            scored = fit_family(train, batch).predict(held_out, like=held_out)
             errors.update(zip(batch, _measure_variants(scored, len(batch))))
     return [errors[candidate.effective()] for candidate in candidates]
 

@@ -30,6 +30,7 @@ from starweave.operators.indexing import StoredDictionary
 from starweave.operators.metrics import rmse
 from starweave.operators.model import FactorModel, Settings
 from starweave.operators.recommendations import named_recommendations, recommend
+from starweave.operators.skew import stored_if_large
 from starweave.operators.splits import TUNING_TRAIN_SHARE, digest_split
 from starweave.plans.loading import merge_export, open_ratings_table
 from starweave.sides import Side
@@ -110,7 +111,7 @@ class _Site:
         """Merge the three exports, number the new ids, and return all current ratings."""
         merges = [(self.ratings, RATING_EXPORT), *zip(self.names.values(), NAME_EXPORTS.values())]
         together(self.spark, *(partial(merge_export, *x, self.data_dir, label) for x in merges))
-        ratings = materialize(self.ratings.read())
+        ratings = self.ratings.settled()
         self.dictionary.extend(ratings, label)
         return ratings
 
@@ -126,8 +127,9 @@ class _Site:
             search.model.commit(draft, grid=search.report())
         serving = self.decisions.latest().facts["serving"]
         _, test = digest_split(ratings, TUNING_TRAIN_SHARE)
-        by_current = self._model(serving).predict(test).selectExpr(
-            "user_id", "business_id", "stars", "prediction AS current"
+        test = stored_if_large(test.select("user_id", "business_id", "stars"))
+        by_current = self._model(serving).predict(test, like=test).selectExpr(
+            *test.columns, "prediction AS current"
         )
         by_both = self._model(label).predict(by_current, like=test)
         n_compared, current, challenger = by_both.agg(F.count("*"), rmse("current"), rmse()).first()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starweave.sieves import fold_repeats, possibly_among
 from starweave.sources.store import Draft, Store, Version
 
 BATCHES_PER_SNAPSHOT = 32
@@ -52,12 +53,17 @@ class AppendTable:
         """Add a batch, whatever the labels before it."""
         self._extend(self.store.versions(), rows, label, facts)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the last batch with the given label."""
+    def read(self, before: str | None = None, needed: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was before the last batch with the given label.
+
+        Given the keys that are ``needed``, rows with other keys may be left out.
+        """
         history = self.store.versions()
         places = [place for place, version in enumerate(history) if version.label == before]
         batches = _since_snapshot(history[: max(places, default=None)])
         rows = self._read_batches(batches)
+        if needed is not None:
+            rows = possibly_among(rows, needed)
         return (self._fold(rows) if len(batches) > 1 else rows).select(*self.schema.names)
 
     def changes(self) -> DataFrame:
@@ -107,6 +113,10 @@ class _KeyedTable(AppendTable):
 class UpsertTable(_KeyedTable):
     """A keyed table in which the row of the newest batch wins."""
 
+    def settled(self) -> DataFrame:
+        """The table for many passes: replaced rows are folded once, the rest read in place."""
+        return fold_repeats(self.changes(), self.keys, self._fold)
+
     def _fold(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self.values), "_version").alias("_newest")
         return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "_newest.*")

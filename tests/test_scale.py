@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from starweave import limits
 from starweave.operators import ordering, regression
 from starweave.operators.matrix import CachedStarMatrix, StarMatrix
+from starweave.operators.records import merge_into
 from starweave.operators.skew import lookup
 from starweave.plans import evaluation, experiments, preparation
 from starweave.sides import Side
+from starweave.sources.changelog import UpsertTable
 from starweave.sources.scratch import materialize
 from starweave.sources.tables import read_ratings
 from tests import checks
@@ -80,6 +82,30 @@ def test_a_hot_id_crosses_the_shuffle_once_per_task_at_a_wide_rank(skewed, setti
     assert stages[0].where("business_id = 0").count() == 4
 
 
+def test_cells_that_were_gathered_once_are_joined_where_they_lie(skewed, businesses, capsys):
+    with StarMatrix(skewed) as matrix:
+        assert largest_share(matrix.layout(Side.BUSINESS)) < 1 / 4
+        joined = matrix.join(Side.BUSINESS, businesses)
+        assert joined.count() == skewed.where("business_id < 900").count()
+        above_cells, cache, _ = plan_of(joined, capsys).partition("InMemoryTableScan")
+        assert cache and "Exchange" not in above_cells
+
+
+def test_a_merge_moves_only_the_stored_rows_that_it_touches(spark, settings, tmp_path, written):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = UpsertTable(spark, str(tmp_path), "key bigint, value int", ["key"])
+    table.write(spark.range(5000).selectExpr("nullif(id, 0) AS key", "0 AS value"), "old")
+    incoming = spark.createDataFrame([(1, 0), (2, 7), (-1, 8), (None, 9)], "key int, value int")
+    assert table.read(needed=incoming.select("key")).count() < 50
+
+    outcomes = {row.key: row.outcome for row in merge_into(table, incoming, "new").collect()}
+    assert outcomes == {1: "unchanged", 2: "updated", -1: "inserted", None: "inserted"}
+    rows = table.settled().collect()
+    assert len(rows) == 5001
+    assert dict(rows) == dict.fromkeys(range(1, 5000), 0) | {2: 7, -1: 8, None: 9}
+    assert sum(copy.n_rows for copy in written) < 100
+
+
 def test_one_huge_group_is_numbered_by_many_tasks(skewed):
     order = [F.desc("user_id")]
     for placed in (

@@ -9,6 +9,7 @@ from hypothesis.extra.numpy import arrays
 
 from starweave import limits
 from starweave.functions import nearest
+from starweave.operators import search
 from starweave.operators.recommendations import nearest_by_cosine, nearest_by_dot_product
 from starweave.operators.search import EXACT_TIES, VectorIndex
 
@@ -77,6 +78,22 @@ def test_search_is_exact_with_ties_zero_vectors_and_long_exclusions(spark, eithe
     }
 
 
+def test_exclusions_are_gathered_only_where_they_can_matter(spark, monkeypatch):
+    session, gather, gathered = spark.newSession(), search._exclusion_lists, []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(
+        search, "_exclusion_lists", lambda *args: gathered.append(args[0].count()) or gather(*args)
+    )
+    vectors = session.createDataFrame(vector_table(np.arange(1.0, 201)[:, None]))
+    pairs = [(query, item) for query in range(200) for item in range(10)] + [(7, 199), (7, 197)]
+    excluded = session.createDataFrame(pairs, "id bigint, match_id bigint")
+    found = VectorIndex(vectors).search(vectors, 2, excluded).collect()
+    assert sorted((row.id, [match.id for match in row.matches]) for row in found) == [
+        (query, [198, 196] if query == 7 else [199, 198]) for query in range(200)
+    ]
+    assert sum(gathered) < len(pairs) / 20
+
+
 def test_twice_the_wide_vectors_store_twice_the_rows(spark, written):
     session, totals = spark.newSession(), []
     session.conf.set(limits.SEARCH_BROADCAST_BYTES.setting, "20000")
