@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import pickle
+import sys
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -51,6 +52,9 @@ _BYTES_PER_TILE_SIDE = 32 << 20
 _MAX_CELLS = 1 << 16
 _NO_FLOOR = float("-inf")
 
+# The helpers travel with the tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class VectorIndex:
     """A catalogue of ``id, vector`` rows that can be searched any number of times.
@@ -173,7 +177,7 @@ class _Cells:
         arrow_schema = to_arrow_schema(schema)
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            per_group = pickle.loads(balls.value)
+            per_group = _received(balls)
             for group, rows in nearest.by_group_in(batches):
                 for bundle, cells in nearest.rival_cells(rows, per_group.get(group), margin):
                     own = rows.drop_columns("group").take(bundle).to_struct_array().combine_chunks()
@@ -264,7 +268,15 @@ def _exclusion_lists(excluded: DataFrame, items: DataFrame) -> DataFrame:
 
 def _broadcast(spark: SparkSession, per_group: dict) -> Broadcast:
     """Send objects together with their classes, which the executors may not have."""
-    return spark.sparkContext.broadcast(cloudpickle.dumps(per_group))
+    arrays: list[pickle.PickleBuffer] = []
+    objects = cloudpickle.dumps(per_group, protocol=5, buffer_callback=arrays.append)
+    return spark.sparkContext.broadcast((objects, [bytes(array.raw()) for array in arrays]))
+
+
+def _received(sent: Broadcast) -> dict:
+    """The objects of :func:`_broadcast`. Their arrays are views of it, so a task copies none."""
+    objects, arrays = sent.value
+    return pickle.loads(objects, buffers=arrays)
 
 
 def _with_matches(
@@ -274,7 +286,7 @@ def _with_matches(
     arrow_type = to_arrow_type(kind)
 
     def add_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        per_group = pickle.loads(blocks.value)
+        per_group = _received(blocks)
         for group, rows in nearest.by_group_in(batches):
             if group in per_group:
                 lists = per_group[group].best_matches(rows, k, margin).cast(arrow_type)

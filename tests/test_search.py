@@ -1,5 +1,7 @@
 """The vector search, on its own, against scoring every pair."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -94,6 +96,22 @@ def test_exclusions_are_gathered_only_where_they_can_matter(spark, monkeypatch):
     assert sum(gathered) < len(pairs) / 20
 
 
+def test_a_task_does_not_copy_the_broadcast_head(spark):
+    items = np.random.default_rng(2).normal(size=(200_000, 3))
+    sent = search._broadcast(spark, {0: nearest.Block(vector_table(items))})
+    n_bytes = sum(map(len, sent.value[1]))
+    tracemalloc.start()
+    try:
+        block = search._received(sent)[0]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < n_bytes / 8
+    query = vector_table(items[:1], floor=[-np.inf], excluded=[[]])
+    (matches,) = block.best_matches(query, 3, EXACT_TIES).to_pylist()
+    assert [match["id"] for match in matches] == brute_force(items[0], items, 3)
+
+
 def test_twice_the_wide_vectors_store_twice_the_rows(spark, written):
     session, totals = spark.newSession(), []
     session.conf.set(limits.SEARCH_BROADCAST_BYTES.setting, "20000")
