@@ -2,14 +2,15 @@
 
 Every task sums the normal equations of its own rows, so a group of any size crosses the shuffle as
 one set of sums per task. Narrow equations are columns and are solved in generated code. Wide ones
-would take too many columns; they travel as packed arrays and are solved in Arrow batches. Both
-forms give the same minimiser.
+would take too many columns; they travel as packed arrays and are solved in Arrow batches. Those
+sums grow with the square of the rank, so a task sends a group's rows instead wherever they are the
+smaller. Both forms give the same minimiser.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -79,8 +80,9 @@ class Regression:
         rank, nonnegative, shared = self.rank, self.nonnegative, self.shared
         numbers = ", ".join([self.weight, self.target, *self.totals.values()])
         packed = rows.selectExpr(*keys, f"{self.features} || array({numbers})::array<double> sums")
-        partial = _summed_in_tasks(packed, keys, rank, _products)
-        sums = _summed_in_tasks(partial.repartition(*keys), keys, rank)
+        n_totals = len(self.totals)
+        partial = _summed_in_tasks(packed, keys, rank, n_totals, _sums_width(rank, n_totals))
+        sums = _summed_in_tasks(partial.repartition(*keys), keys, rank, n_totals)
 
         types = rows.selectExpr(*(f"sum({x}) AS {name}" for name, x in self.totals.items())).dtypes
         totals = [
@@ -105,34 +107,69 @@ def total_gram(vectors: DataFrame, rank: int) -> list[float]:
     if rank <= MAX_COLUMN_RANK:
         return [x or 0.0 for x in vectors.agg(*gram_sums(components("vector", rank))).first()]
     packed = vectors.selectExpr("0 AS key", "vector || array(1D, 0D) AS sums")
-    cells = _summed_in_tasks(packed, ["key"], rank, _products).select(F.posexplode("sums"))
+    cells = _summed_in_tasks(packed, ["key"], rank).select(F.posexplode("sums"))
     sums = dict(cells.groupBy("pos").sum("col").collect())
     return [sums.get(cell, 0.0) for cell in range(rank * (rank + 1) // 2)]
 
 
+def _sums_width(rank: int, n_totals: int) -> int:
+    return rank * (rank + 1) // 2 + rank + n_totals
+
+
 def _summed_in_tasks(
-    rows: DataFrame, keys: Sequence[str], rank: int, expand: Callable | None = None
+    rows: DataFrame, keys: Sequence[str], rank: int, n_totals: int = 0, at_least: int = 0
 ) -> DataFrame:
-    """One row for each key in each partition, with the total of its (expanded) arrays ``sums``."""
+    """One row of ``sums`` for each key whose rows in a partition hold ``at_least`` so many numbers.
+
+    The rows of other keys pass as they are. The array ``sums`` of a given row is either a plain
+    ``x, weight, target, totals`` or earlier sums; its length tells which.
+    """
+    width = _sums_width(rank, n_totals)
+
+    def shortened(batch: pa.RecordBatch) -> pa.RecordBatch:
+        firsts = _group_starts(batch, keys)
+        is_long = np.add.reduceat(_widths(batch), firsts) >= at_least
+        if not is_long.any():
+            return batch
+        chosen = is_long.repeat(np.diff(firsts, append=len(batch)))
+        long = batch.filter(chosen)
+        firsts = _group_starts(long, keys)
+        summed = _with_sums(long.take(firsts), np.add.reduceat(_shares(long, rank, width), firsts))
+        return pa.concat_batches([summed.cast(batch.schema), batch.filter(~chosen)])
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = None
         for batch in _small_batches(batches, rank):
-            if expand:
-                batch = _with_sums(batch, expand(_matrix(batch), rank))
             if unfinished is not None:
-                batch = pa.concat_batches([unfinished.cast(batch.schema), batch])
-            changes = [pc.not_equal(batch[key][1:], batch[key][:-1]) for key in keys]
-            firsts = np.flatnonzero(np.append(True, np.any(changes, axis=0)))
-            summed = _with_sums(batch.take(firsts), np.add.reduceat(_matrix(batch), firsts))
-            unfinished = summed[-1:]
-            yield summed[:-1]
+                batch = pa.concat_batches([unfinished, batch])
+            if last := int(_group_starts(batch, keys)[-1]):
+                yield shortened(batch[:last])
+            unfinished = shortened(batch[last:])
         if unfinished is not None:
             yield unfinished
 
     return rows.sortWithinPartitions(*keys).mapInArrow(add_up, rows.schema)
 
 
+def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    changes = [pc.not_equal(batch[key][1:], batch[key][:-1]) for key in keys]
+    return np.flatnonzero(np.append(True, np.any(changes, axis=0)))
+
+
+def _widths(batch: pa.RecordBatch) -> np.ndarray:
+    return pc.list_value_length(batch["sums"]).to_numpy()
+
+
+def _shares(batch: pa.RecordBatch, rank: int, width: int) -> np.ndarray:
+    """What each row, plain or summed, adds to the sums of its group."""
+    shares, is_plain = np.empty((len(batch), width)), _widths(batch) != width
+    if is_plain.any():
+        shares[is_plain] = _products(_matrix(batch.filter(is_plain)), rank)
+    if not is_plain.all():
+        shares[~is_plain] = _matrix(batch.filter(~is_plain))
+    return shares
+
+
 def _small_batches(batches: Iterable[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
     size = max(1, _NUMBERS_AT_A_TIME // rank**2)
     return (batch.slice(at, size) for batch in batches for at in range(0, len(batch), size))

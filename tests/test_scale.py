@@ -1,5 +1,6 @@
 """What must hold for the jobs to scale: balanced tasks, narrow scans and checked broadcasts."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +83,27 @@ def test_a_hot_id_crosses_the_shuffle_once_per_task_at_a_wide_rank(skewed, setti
     assert stages[0].where("business_id = 0").count() == 4
 
 
+def test_wide_sums_never_outweigh_the_rows_that_they_stand_for(spark, settings, monkeypatch):
+    summed, stages = regression._summed_in_tasks, []
+    monkeypatch.setattr(
+        regression, "_summed_in_tasks", lambda *args: stages.append(summed(*args)) or stages[-1]
+    )
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    # Groups of 1 to 39 rows, dealt evenly over four tasks.
+    rows = spark.range(0, 400, numPartitions=4).selectExpr(
+        "int(sqrt(id % 100 * 4 + id div 100)) AS key",
+        "transform(sequence(1, 16), axis -> sin(id * axis)) AS x",
+    )
+    solved = regression.Regression("x", 16, "2", "3", "n", {"n": "1"}).per_group(rows, ["key"])
+    vectors, given = dict(solved.select("key", "vector").collect()), rows.collect()
+    for key in range(20):
+        x = np.array([row.x for row in given if row.key == key])
+        expected = np.linalg.solve(2 * x.T @ x + len(x) * np.eye(16), 3 * x.sum(axis=0))
+        assert vectors[key] == pytest.approx(expected)
+    sent = stages[0].groupBy("key").agg(F.sum(F.size("sums"))).collect()
+    assert all(n_numbers <= (2 * key + 1) * (16 + 3) for key, n_numbers in sent)
+
+
 def test_cells_that_were_gathered_once_are_joined_where_they_lie(skewed, businesses, capsys):
     with StarMatrix(skewed) as matrix:
         assert largest_share(matrix.layout(Side.BUSINESS)) < 1 / 4
