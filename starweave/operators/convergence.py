@@ -13,6 +13,7 @@ from starweave.functions.draws import seeded_direction
 from starweave.functions.vectors import scaled
 from starweave.operators.factorization import start_vector, sweep
 from starweave.operators.families import VARIANT, ModelFamily
+from starweave.operators.indexing import build_dictionary, split_dictionary, with_numbers
 from starweave.operators.losses import StarLoss
 from starweave.operators.matrix import CachedStarMatrix, StarMatrix, merged_cells
 from starweave.operators.metrics import rmse
@@ -32,9 +33,14 @@ def errors_by_sweep(train: DataFrame, test: DataFrame, settings: Settings) -> Da
     """``sweep, loss, train_rmse, test_rmse`` after each of ``settings.sweeps`` sweeps.
 
     The training figures fall out of the normal equations, and one pass over the test ratings
-    scores all the sweeps, so following the errors adds almost nothing to the fit.
+    scores all the sweeps, so following the errors adds almost nothing to the fit. No id is part of
+    the result, so the sweeps move and store dense numbers in place of the much longer text ids.
     """
-    users, models = start_vector(settings), []
+    dictionaries = split_dictionary(build_dictionary(train))
+    columns = ["stars", *(f"{side.number} AS {side.key}" for side in Side)]
+    train, test = (with_numbers(x, dictionaries).selectExpr(*columns) for x in (train, test))
+    starts = dictionaries[Side.USER].withColumn("vector", start_vector(settings, "id"))
+    users, models = starts.selectExpr("id_no AS id", "vector"), []
     with CachedStarMatrix(merged_cells(train)) as matrix:
         for _ in range(settings.sweeps):
             users, businesses = sweep(matrix, StarLoss.of(settings), users)

@@ -173,5 +173,5 @@ def _run_sweeps(
 
 
 def _best_users(matrix: StarMatrix, loss: Loss, businesses: DataFrame) -> DataFrame:
-    paired = matrix.join(Side.BUSINESS, as_partners(businesses, Side.BUSINESS))
+    paired = matrix.join_for_users(as_partners(businesses, Side.BUSINESS))
     return loss.best_vectors(paired, Side.USER, businesses)

@@ -53,6 +53,10 @@ class StarMatrix:
             return self._join_to_layout(side, table)
         return self._salting(side).join(self.cells, table)
 
+    def join_for_users(self, businesses: DataFrame) -> DataFrame:
+        """The cells with their rows of ``businesses``, to be summed per user."""
+        return self.join(Side.BUSINESS, businesses)
+
     def learn_counts(self, side: Side, table: DataFrame) -> None:
         """Take the hot ids from a stored ``id, n_ratings`` of these cells, not from a sample."""
         self._counts[side] = table.selectExpr(f"id AS {side.key}", "n_ratings")
@@ -104,8 +108,8 @@ class CachedStarMatrix(StarMatrix):
     """Merged cells laid out for many passes. Use it in a ``with`` block.
 
     A table that is too large to broadcast is shuffled to a cached copy of the cells, which is
-    salted, partitioned and sorted by that side once. So a pass moves per-id values and partial
-    sums, never the ratings. Lost cache blocks are rebuilt from the written cells.
+    salted, partitioned and sorted by that side once. So a join moves per-id values, never the
+    ratings. Lost cache blocks are rebuilt from the written cells.
     """
 
     def __init__(self, cells: DataFrame):
@@ -118,5 +122,10 @@ class CachedStarMatrix(StarMatrix):
             return cells.join(F.broadcast(table), side.key).drop(SALT)
         return self._join_to_layout(side, table)
 
+    def join_for_users(self, businesses: DataFrame) -> DataFrame:
+        # Laid out by business, a task has about one cell of a user, which is smaller than its sums.
+        paired = super().join_for_users(businesses)
+        return paired if fits_broadcast(businesses) else self.gather(paired, Side.USER)
+
     def _piece_chooser(self, side: Side) -> Column:
         return F.xxhash64(side.other.key)

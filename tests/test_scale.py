@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starweave import limits
-from starweave.operators import ordering, regression
+from starweave.operators import convergence, ordering, regression
+from starweave.operators.losses import StarLoss
 from starweave.operators.matrix import CachedStarMatrix, StarMatrix
+from starweave.operators.model import Settings
 from starweave.operators.records import merge_into
 from starweave.operators.skew import lookup
 from starweave.plans import evaluation, experiments, preparation
@@ -104,6 +106,25 @@ def test_wide_sums_never_outweigh_the_rows_that_they_stand_for(spark, settings,
     assert all(n_numbers <= (2 * key + 1) * (16 + 3) for key, n_numbers in sent)
 
 
+def test_a_followed_sweep_moves_numbers_and_sums_a_user_in_one_task(spark, settings, monkeypatch):
+    solve, halves = StarLoss.best_vectors, {}
+
+    def record(loss, paired, side, partners):
+        tasks = paired.select(side.key, F.spark_partition_id()).distinct()
+        halves[side] = dict(paired.dtypes)[side.key], tasks.count()
+        return solve(loss, paired, side, partners)
+
+    monkeypatch.setattr(StarLoss, "best_vectors", record)
+    monkeypatch.setattr("starweave.operators.matrix.task_count", lambda cells: 8)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ratings = spark.range(300).selectExpr(
+        "'u' || id % 50 AS user_id", "'b' || id % 31 AS business_id", "1D + id % 4 AS stars"
+    )
+    (figures,) = convergence.errors_by_sweep(ratings, ratings, Settings(start="digest")).collect()
+    assert figures.test_rmse == pytest.approx(figures.train_rmse)
+    assert halves[Side.USER] == ("int", 50) and halves[Side.BUSINESS][0] == "int"
+
+
 def test_cells_that_were_gathered_once_are_joined_where_they_lie(skewed, businesses, capsys):
     with StarMatrix(skewed) as matrix:
         assert largest_share(matrix.layout(Side.BUSINESS)) < 1 / 4
