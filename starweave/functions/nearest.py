@@ -82,10 +82,11 @@ class Block:
         than ``margin``, the query's ``floor`` or its k-th best so far.
         """
         points, floors = to_matrix(queries["vector"]), queries["floor"].to_numpy()
-        banned = self._places_of(queries["excluded"])
+        excluded = queries["excluded"].combine_chunks()
         scores, places = np.empty((len(points), k)), np.empty((len(points), k), dtype=np.int64)
         for rows in _query_bundles(points):
-            leaders = _Leaders(points[rows], floors[rows], banned.take(rows), k, margin)
+            banned = self._places_of(excluded.take(rows))
+            leaders = _Leaders(points[rows], floors[rows], banned, k, margin)
             self._scan(leaders)
             scores[rows], places[rows] = leaders.scores, leaders.places
 
@@ -93,10 +94,14 @@ class Block:
         chosen = self._items.take(places[found]).add_column(1, "score", pa.array(scores[found]))
         return _to_lists(chosen.to_struct_array(), found.sum(axis=1))
 
-    def _places_of(self, id_lists: pa.ChunkedArray) -> pa.ListArray:
-        ids = pc.list_flatten(id_lists).combine_chunks()
-        places = pc.index_in(ids, self._items["id"]) if len(ids) else pa.array([], pa.int32())
-        return _to_lists(places, pc.list_value_length(id_lists).fill_null(0).to_numpy())
+    def _places_of(self, id_lists: pa.ListArray) -> pa.ListArray:
+        """Bisect for ids of the block; a hash table would be larger than the block itself."""
+        ids, own = id_lists.flatten(), self._items["id"]
+        places = np.zeros(len(ids), np.int64)
+        for bit in reversed(range(len(own).bit_length() if len(ids) else 0)):
+            ahead = np.minimum(places + (1 << bit), len(own) - 1)
+            places = np.where(pc.less_equal(own.take(ahead), ids).fill_null(False), ahead, places)
+        return _to_lists(pa.array(places), pc.list_value_length(id_lists).fill_null(0).to_numpy())
 
     def _scan(self, leaders: _Leaders) -> None:
         """Score the most promising items first, until no bundle can hold a better one."""

@@ -17,6 +17,8 @@ from starweave.operators.search import EXACT_TIES, VectorIndex
 
 SMALL_WHOLE_NUMBERS = st.integers(-4, 4).map(float)
 matrices = arrays(float, st.tuples(st.integers(1, 12), st.just(3)), elements=SMALL_WHOLE_NUMBERS)
+# A pool must outlive every array that it has handed out.
+COUNTING_POOL = pa.proxy_memory_pool(pa.default_memory_pool())
 
 
 def vector_table(vectors: np.ndarray, **columns) -> pa.Table:
@@ -60,6 +62,22 @@ def test_a_block_of_many_bundles_is_scored_exactly(shape):
     ]
 
 
+def test_exclusions_take_no_memory_in_proportion_to_the_block():
+    items = np.random.default_rng(3).normal(size=(100_000, 3))
+    names = pa.array([f"é{n}" if n % 2 else f"z{n}" for n in range(len(items))])
+    block = nearest.Block(vector_table(items, id=names))
+    best = names.take(brute_force(items[0], items, 9)).to_pylist()
+    query = vector_table(items[:1], floor=[-np.inf], excluded=[[*best[:6], "z0", "é99999"]])
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(COUNTING_POOL)
+    try:
+        (matches,) = block.best_matches(query, 3, EXACT_TIES).to_pylist()
+    finally:
+        pa.set_memory_pool(usual)
+    assert [match["id"] for match in matches] == best[6:]
+    assert COUNTING_POOL.max_memory() < names.nbytes / 10
+
+
 def test_search_is_exact_with_ties_zero_vectors_and_long_exclusions(spark, either_path):
     random = np.random.default_rng(1)
     items, queries = (random.integers(-3, 4, (n, 3)).astype(float) for n in (150, 60))
