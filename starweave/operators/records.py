@@ -28,14 +28,18 @@ def outcome(old: Column, new: Column) -> Column:
     return F.when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
 
 
-def merge_into(table: UpsertTable, incoming: DataFrame, label: str) -> DataFrame:
+def merge_into(
+    table: UpsertTable, incoming: DataFrame, label: str, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Upsert the ``incoming`` rows that differ from the table. ``label`` must identify them.
 
     Returns ``incoming`` with the ``stored`` values and an ``outcome``: ``inserted``, ``updated`` or
     ``unchanged``. A rerun of the newest batch writes nothing and reports the same outcomes.
+    ``keys_from`` is a stored table with the same keys; give it where ``incoming`` is not stored.
     """
     values, is_rerun = F.struct(*table.values), table.ends_with(label)
-    stored = table.read(label if is_rerun else None, needed=incoming.select(table.keys))
+    needed = (incoming if keys_from is None else keys_from).select(table.keys)
+    stored = table.read(label if is_rerun else None, needed=needed)
     joined = incoming.join(stored.select(*table.keys, values.alias("stored")), table.keys, "left")
     compared = materialize(joined.withColumn("outcome", outcome(F.col("stored"), values)))
     if not is_rerun:

@@ -54,12 +54,15 @@ def sift(
 
 
 def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All rows that agree with a row of ``keys`` in its columns, and perhaps some others."""
+    """All rows that agree with a row of ``keys`` in its columns, and perhaps some others.
+
+    The keys may repeat. They are counted and then read, so they should come from a stored table.
+    """
     if fits_broadcast(rows):
         return rows
     name = unused_name(rows, "key_hash")
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys.columns))
-    wanted = materialize(keys.select(key_hash.alias(name)))
+    wanted = keys.select(key_hash.alias(name))
     return sift(rows.withColumn(name, key_hash), wanted, name)[0].drop(name)
 
 

@@ -53,10 +53,13 @@ class AppendTable:
         """Add a batch, whatever the labels before it."""
         self._extend(self.store.versions(), rows, label, facts)
 
-    def read(self, before: str | None = None, needed: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: str | None = None, needed: DataFrame | None = None, always_fold: bool = False
+    ) -> DataFrame:
         """The table as it is now, or as it was before the last batch with the given label.
 
-        Given the keys that are ``needed``, rows with other keys may be left out.
+        Given the keys that are ``needed``, rows with other keys may be left out. A table's only
+        batch is trusted to hold each key once, unless ``always_fold`` is set.
         """
         history = self.store.versions()
         places = [place for place, version in enumerate(history) if version.label == before]
@@ -64,7 +67,9 @@ class AppendTable:
         rows = self._read_batches(batches)
         if needed is not None:
             rows = possibly_among(rows, needed)
-        return (self._fold(rows) if len(batches) > 1 else rows).select(*self.schema.names)
+        if always_fold or len(batches) > 1:
+            rows = self._fold(rows)
+        return rows.select(*self.schema.names)
 
     def changes(self) -> DataFrame:
         """The rows that make up the table, not yet folded, for questions that don't need that."""
