Personal data: bound the Viterbi search by the field's weights

Symptom: personal_data_report took 408 CPU seconds a GB, 384 of them in Python.
Evidence: Most of that was the decoder, which weighed every pair of states at every token, also in lines where no state comes near "outside".
Fix: Work out from the weights the most that a span can gain at each token, and leave a line out of the recursion when that proves its best path has no span. The bound allows for rounding, so the paths are the same.
Effect: at 0.6 GB of input CPU 389 -> 277 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2548 -> 1350 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 57 -> 32 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 252 -> 184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from starweave.llm.batches import bounds_of, ranges
+from starweave.llm.batches import bounds_of, owners_of, ranges
 
 _FORBIDDEN = -1e4
 
@@ -46,27 +46,38 @@ class Chain:
     emissions: np.ndarray
     transitions: np.ndarray
 
+    def __post_init__(self):
+        # The most by which each feature favours any other state over state 0.
+        self._leads = self.emissions[:, 1:].max(axis=1, initial=-np.inf) - self.emissions[:, 0]
+        self._largest_emission = max(self.emissions.max(), -self.emissions.min())
+
     def viterbi(self, batch: Batch) -> np.ndarray:
-        """The state of each token on the most probable path through its sequence."""
-        order, steps = batch.by_time()
-        best = np.ascontiguousarray(self.scores(batch.features)[order].T)
+        """The state of each token on the most probable path through its sequence.
+
+        The recursion is spared the sequences whose weights prove that this path stays in state 0.
+        """
+        contested = self._contested(batch)
+        sizes = batch.sizes[contested]
+        order, steps = batch._replace(sizes=sizes).by_time()
+        order = ranges(bounds_of(batch.sizes)[contested], sizes)[order]
+        best = np.ascontiguousarray(self.scores(batch.features, order).T)
         for first in steps[:1]:
             best[:, first] += self.transitions[0, :, None]
         for earlier, step in pairwise(steps):
             before = best[:, None, earlier.start : earlier.start + step.stop - step.start]
             best[:, step] += (before + self.transitions[:, :, None]).max(axis=0)
 
-        states, following = np.empty(len(order), np.int64), order[:0]
+        states, following = np.zeros(batch.sizes.sum(), np.int64), order[:0]
         for step in reversed(steps):
             best[:, step.start : step.start + len(following)] += self.transitions[:, following]
             states[order[step]] = following = best[:, step].argmax(axis=0)
         return states
 
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        """A row for each token, with the summed weights of its features for each state."""
-        scores = self.emissions.take(features[0], axis=0)
+    def scores(self, features: np.ndarray, tokens: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A row for each of the tokens, with the summed weights of its features for each state."""
+        scores = self.emissions.take(features[0, tokens], axis=0)
         for template in features[1:]:
-            scores += self.emissions.take(template, axis=0)
+            scores += self.emissions.take(template[tokens], axis=0)
         return scores
 
     def expectations(self, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
@@ -90,6 +101,27 @@ class Chain:
         marginals[order] = forward * backward
         return marginals, moves * (before.T @ (backward * local))
 
+    def _contested(self, batch: Batch) -> np.ndarray:
+        """The sequences in which some path may score as high as the one that stays in state 0.
+
+        Over that path, another gains at most its state's lead plus ``move`` at each token where it
+        is not in state 0. So it needs a token at which this sum is not negative.
+        """
+        gains = self.transitions - self.transitions[0, 0]
+        enter, go_on = (part.max(initial=-np.inf) for part in (gains[0, 1:], gains[1:, 1:]))
+        move = max(enter + gains[:, 0].max(), go_on)
+        # What rounding in the recursion's running sums could decide counts as contested too.
+        n_templates, longest = len(batch.features), batch.sizes.max(initial=0)
+        step = n_templates * self._largest_emission + abs(self.transitions[0, 0]) + gains.max()
+        rounding = 4 * np.finfo(self.emissions.dtype).eps * (longest + n_templates) * step
+        needed = -move - rounding
+
+        # The leads of a token's features bound its own, at one number each instead of a row.
+        tokens = np.flatnonzero(sum(map(self._leads.take, batch.features)) >= needed)
+        scores = self.scores(batch.features, tokens)
+        tokens = tokens[(scores[:, 1:] - scores[:, :1] >= needed).any(axis=1)]
+        return np.unique(owners_of(tokens, bounds_of(batch.sizes)))
+
 
 def fit_chain(
     examples: Sequence[tuple[Batch, np.ndarray]],
@@ -120,4 +152,5 @@ def fit_chain(
         gradient = np.column_stack(sums) + penalty * emissions[used]
         emission_squares[used] += gradient**2
         emissions[used] -= rate * gradient / np.sqrt(emission_squares[used])
-    return chain
+    # A chain works out its bounds when it is made, so the final weights need a new one.
+    return Chain(emissions, chain.transitions)

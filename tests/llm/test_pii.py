@@ -63,6 +63,41 @@ def test_viterbi_and_expectations_equal_listing_all_paths():
         np.testing.assert_allclose(found, expected)
 
 
+def plain_viterbi(chain, scores):
+    best = [scores[0] + chain.transitions[0]]
+    for row in scores[1:]:
+        best.append(row + (best[-1][:, None] + chain.transitions).max(axis=0))
+    path = [best.pop().argmax()]
+    while best:
+        path.append((best.pop() + chain.transitions[:, path[-1]]).argmax())
+    return path[::-1]
+
+
+@pytest.mark.parametrize("n_states", [1, 2, 5])
+@pytest.mark.parametrize("offset", [0, 3e6], ids=["ties", "rounding"])
+def test_viterbi_equals_the_plain_recursion_where_state_0_nearly_always_wins(n_states, offset):
+    for seed in range(40):
+        draw = np.random.default_rng(seed)
+        emissions = draw.integers(-3, 4, (30, n_states)) + offset
+        emissions[:, 0] += seed % 5
+        transitions = draw.integers(-4, 5, (n_states, n_states))
+        chain = Chain(emissions.astype(np.float32), transitions.astype(np.float32))
+        sizes = draw.integers(1, 20, 30)
+        batch = Batch(draw.integers(30, size=(3, sizes.sum())), sizes)
+        sequences = np.split(chain.scores(batch.features), np.cumsum(sizes)[:-1])
+        expected = [state for scores in sequences for state in plain_viterbi(chain, scores)]
+        assert chain.viterbi(batch).tolist() == expected
+
+
+def test_the_recursion_skips_lines_in_which_no_span_can_win(labelled, monkeypatch):
+    tagger, by_time, walked = train_tagger(labelled), Batch.by_time, []
+    monkeypatch.setattr(Batch, "by_time", lambda x: walked.extend(x.sizes) or by_time(x))
+    texts = ["", " \n", "ask Dr. Ada Eins", *(prose(seed, 30) for seed in range(200))]
+    assert [*tagger.tag(texts)] == [(2, "name", 8, 16)]
+    assert 1 <= len(walked) < 20
+    assert [*tagger.tag(texts[:2])] == [*tagger.tag(texts[3:])] == []
+
+
 def test_the_tagger_finds_held_out_spans_and_leaves_other_text_alone(spark, labelled):
     cases = {seed: example(seed) for seed in range(1000, 1200)}
     long = prose(1, 20_000)
